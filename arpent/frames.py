@@ -13,6 +13,8 @@ from arpent.errors import MissingColumnsError
 
 # Estimates come from compressed file sizes, and a hash table in memory is many times larger.
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# Below this, one core is done before a shuffle would be.
+MIN_SPREAD_BYTES = 1024 * 1024
 
 
 def named(**expressions: str) -> list[Column]:
@@ -51,6 +53,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a scanned table by `keys` ahead of costly row work, but only if its few files would leave cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_narrow = estimated_bytes(rows) > MIN_SPREAD_BYTES and rows.rdd.getNumPartitions() * 2 < cores
+    return rows.repartition(cores, *keys) if is_narrow else rows
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataFrame:
     """Return the rows, or fail with the sorted names of the columns they lack."""
     missing = sorted(set(names) - set(rows.columns))

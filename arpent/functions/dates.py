@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from arpent.functions.text import matches, trim
+from arpent.functions.text import let, matches, trim
 
 _YEAR = "((?!0000)[0-9]{4})"
 _MONTH = "(0?[1-9]|1[0-2])"
@@ -31,13 +31,14 @@ def to_date(cell: str, forms: tuple[DateForm, ...] = DATE_FORMS) -> str:
 
     With the default forms '03/04/2020' is 4 March and '13/04/2020' is 13 April.
     """
-    return f"coalesce({', '.join(_read_form(trim(cell), form) for form in forms)})"
+    any_form = let(trim(cell), lambda text: f"coalesce({', '.join(_read_form(text, form) for form in forms)})")
+    return f"if({matches(cell, ISO.pattern)}, try_cast({cell} AS DATE), {any_form})" if ISO in forms else any_form
 
 
 def is_ambiguous_date(cell: str) -> str:
     """Whether swapping day and month gives another real day. Never null."""
-    text = trim(cell)
-    return f"coalesce({_read_form(text, MONTH_FIRST)} <> {_read_form(text, DAY_FIRST)}, false)"
+    differ = let(trim(cell), lambda text: f"{_read_form(text, MONTH_FIRST)} <> {_read_form(text, DAY_FIRST)}")
+    return f"coalesce(contains({cell}, '/') AND {differ}, false)"
 
 
 def parse_date(text: str) -> str:

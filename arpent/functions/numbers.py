@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from arpent.functions.text import matches, trim
+from arpent.functions.text import let, matches, trim
 
 _NUMBER = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?"
-# The usual, short form, which a plain cast reads exactly.
-_PLAIN_NUMBER = r"-?[0-9]{1,18}+(\.[0-9]{1,18}+)?"
+# The usual, short forms, which a plain cast reads exactly.
+_PLAIN_INTEGER = "-?[0-9]{1,18}+"
+_PLAIN_DECIMAL = rf"{_PLAIN_INTEGER}(?:\.[0-9]{{1,18}}+)?"
 # More digits than any Spark number holds.
 _TOO_MANY_DIGITS = 42
 
@@ -16,16 +17,12 @@ def to_integer(cell: str) -> str:
 
     Anything that isn't a number, or doesn't fit 64 bits, gives null.
     """
-    number = _tidy(cell)
-    return f"""try_cast(CASE
-        WHEN {matches(number, _PLAIN_NUMBER)} THEN substring_index({number}, '.', 1)
-        WHEN {matches(number, _NUMBER)} THEN {_leading_digits(number, places=0)}
-    END AS BIGINT)"""
+    return f"try_cast(if(NOT {matches(cell, _PLAIN_INTEGER)}, {let(_tidy(cell), _integer_text)}, {cell}) AS BIGINT)"
 
 
 def to_decimal(cell: str, decimal_type: str) -> str:
     """Read an untidy cell as a two-place decimal: '165 000,50' gives 165000.50 and '1,234' gives 1.23."""
-    return parse_decimal(_tidy(cell), decimal_type)
+    return _read_decimal(cell, _tidy(cell), decimal_type)
 
 
 def parse_integer(text: str) -> str:
@@ -38,10 +35,7 @@ def parse_decimal(text: str, decimal_type: str) -> str:
 
     Anything else gives null, as does a value that doesn't fit `decimal_type`.
     """
-    return f"""try_cast(CASE
-        WHEN {matches(text, _PLAIN_NUMBER)} THEN {text}
-        WHEN {matches(text, _NUMBER)} THEN concat({_leading_digits(text, places=3)}, 'e-3')
-    END AS {decimal_type})"""
+    return _read_decimal(text, text, decimal_type)
 
 
 def weighted_sum(intercept: float, weights: Mapping[str, float], terms: Mapping[str, str]) -> str:
@@ -54,6 +48,25 @@ def _tidy(cell: str) -> str:
     return f"replace(replace({trim(cell)}, ' ', ''), ',', '.')"
 
 
+def _read_decimal(cell: str, tidied: str, decimal_type: str) -> str:
+    text = f"if(NOT {matches(cell, _PLAIN_DECIMAL)}, {let(tidied, _decimal_text)}, {cell})"
+    return f"try_cast({text} AS {decimal_type})"
+
+
+def _integer_text(number: str) -> str:
+    return f"""CASE
+        WHEN {matches(number, _PLAIN_DECIMAL)} THEN substring_index({number}, '.', 1)
+        WHEN {matches(number, _NUMBER)} THEN {_leading_digits(number, places=0)}
+    END"""
+
+
+def _decimal_text(number: str) -> str:
+    return f"""CASE
+        WHEN {matches(number, _PLAIN_DECIMAL)} THEN {number}
+        WHEN {matches(number, _NUMBER)} THEN concat({_leading_digits(number, places=3)}, 'e-3')
+    END"""
+
+
 def _leading_digits(number: str, places: int) -> str:
     """The signed digits of a number up to `places` after the point.
 

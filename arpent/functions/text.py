@@ -1,13 +1,13 @@
 """Rules for text cells and codes."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# What spreadsheet exports write for a missing value, in any case.
+# What spreadsheet exports write for a missing value, in any case. All of them start with an N.
 MISSING_WORDS = ("nan", "none", "nat")
 
 REGION_WIDTH = 2
@@ -32,33 +32,41 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
+def let(value: str, rule: Callable[[str], str]) -> str:
+    """Apply a rule to a value that is computed once, however often the rule mentions it.
+
+    Rules handle the usual, tidy cell in generated code and leave the rare untidy one to a `let`, which Spark
+    interprets. Written out in full, a sheet's rules would make a method too large for the JVM to compile.
+    """
+    return f"transform(array({value}), it -> {rule('it')})[0]"
+
+
 def trim(text: str) -> str:
     """Remove Unicode white space from both ends; Spark's own `trim` removes plain spaces only."""
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
 def blank_to_null(cell: str) -> str:
-    """Trim a cell, giving null if nothing but a missing-value word is left."""
-    text = trim(cell)
-    return f"if({_is_missing(text)}, NULL, {text})"
+    """Trim a cell, giving null if nothing, or nothing but a missing-value word, is left."""
+    return f"if({_may_be_untidy(cell)}, {let(trim(cell), _unless_missing)}, {cell})"
 
 
 def clean_text(cell: str) -> str:
     """Like `blank_to_null`, and undo a spreadsheet's rendering of whole numbers: '12.0' gives '12'."""
-    text = trim(cell)
-    is_whole_number = matches(text, r"[0-9]++\.0")
-    return f"""CASE
-        WHEN {_is_missing(text)} THEN NULL
-        WHEN endswith({text}, '.0') AND {is_whole_number} THEN substring_index({text}, '.', 1)
-        ELSE {text}
-    END"""
+
+    def clean(text: str) -> str:
+        return f"if({matches(text, r'[0-9]++\.0')}, substring_index({text}, '.', 1), {_unless_missing(text)})"
+
+    return f"if({_may_be_untidy(cell)} OR endswith({cell}, '.0'), {let(trim(cell), clean)}, {cell})"
 
 
 def pad_code(cell: str, width: int) -> str:
     """Clean a code and restore its leading zeros. Longer codes and those with letters stay whole."""
-    text = trim(cell)
-    is_short_number = matches(text, rf"[0-9]{{1,{width}}}(\.0)?")
-    return f"if({is_short_number}, lpad(substring_index({text}, '.', 1), {width}, '0'), {clean_text(cell)})"
+
+    def pad(code: str, otherwise: str) -> str:
+        return f"if({matches(code, f'[0-9]{{1,{width}}}')}, lpad({code}, {width}, '0'), {otherwise})"
+
+    return pad(cell, let(clean_text(cell), lambda code: pad(code, code)))
 
 
 def commune_key(department: str, local_code: str) -> str:
@@ -76,7 +84,12 @@ def fingerprint(values: Iterable[str]) -> str:
     return f"unhex(sha2(to_json(array({', '.join(f'string({value})' for value in values)})), 256))"
 
 
-def _is_missing(text: str) -> str:
-    # The length test spares nearly every cell the regular expression.
-    is_word = matches(text, f"(?i:{'|'.join(MISSING_WORDS)})?")
-    return f"(octet_length({text}) <= {max(map(len, MISSING_WORDS))} AND {is_word})"
+def _unless_missing(text: str) -> str:
+    is_missing = matches(text, f"(?i:{'|'.join(MISSING_WORDS)})?")
+    return f"if({is_missing}, NULL, {text})"
+
+
+def _may_be_untidy(cell: str) -> str:
+    """A cheap test that clears nearly every cell: visible ASCII at both ends, and no N at the start."""
+    ends = f"{cell}, substr({cell}, -1)"
+    return f"(least({ends}) < '!' OR greatest({ends}) > '~' OR startswith({cell}, 'n') OR startswith({cell}, 'N'))"

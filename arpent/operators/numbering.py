@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import with_columns
+from arpent.frames import broadcast_if_small, with_columns
+from arpent.functions.text import identifier
+from arpent.sources.scratch import materialise
 
 
 def blocks_of(position: str) -> list[str]:
@@ -27,7 +29,7 @@ def assign_ids(
 ) -> DataFrame:
     """Number the rows 1..N without gaps by `blocks`, then by the unique `order_by`.
 
-    By default the blocks are ranges of `order_by` itself.
+    Blocks are integer expressions, widest first; by default they are ranges of `order_by` itself.
     """
     return running_total(rows, name, "1L", order_by, blocks)
 
@@ -36,19 +38,16 @@ def running_total(
     rows: DataFrame, name: str, amount: str, order_by: str, blocks: Sequence[str] | None = None
 ) -> DataFrame:
     """Add the sum of `amount` over each row and all rows before it, in the order of `assign_ids`."""
-    # A struct is never null, so the joins below add no filters and all tiers share one scan.
-    tiers = {
-        f"_tier{depth}": f"named_struct('block', {block})"
-        for depth, block in enumerate(blocks or blocks_of(order_by))
-    }
+    # Tiers that can't be null get no inferred filters in the joins, so they all share one scan of the rows.
+    tiers = {f"_tier{depth}": f"coalesce({block}, 0)" for depth, block in enumerate(blocks or blocks_of(order_by))}
     tiered = with_columns(rows, **tiers)
     totals = tiered.groupBy(*tiers).agg(F.sum(F.expr(amount)).alias("_total"))
+    offsets = materialise(_totals_before(totals, list(tiers)))
     in_block = Window.partitionBy(*tiers).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         tiered.withColumn(name, F.sum(F.expr(amount)).over(in_block))
-        .join(_totals_before(totals, list(tiers)), list(tiers))
-        .withColumn(name, F.col(name) + F.col("_before"))
-        .drop("_before", *tiers)
+        .join(broadcast_if_small(offsets), list(tiers))
+        .selectExpr(*map(identifier, rows.columns), f"{name} + _before AS {name}")
     )
 
 

@@ -5,11 +5,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, small_table, with_columns
+from arpent.frames import broadcast_if_small, named, small_table, spread, with_columns
 from arpent.functions import ratios, text
 from arpent.model import BIEN, VENTE
 from arpent.operators import cleaning, normalise
-from arpent.operators.numbering import assign_ids
 from arpent.sheets import BUYER_CELL, SALES
 
 # The rows of one deed share these columns.
@@ -24,7 +23,7 @@ def coercion_losses(sales: DataFrame) -> DataFrame:
         cell: f"if({value} IS NOT NULL, '', {text.clean_text(cell)})" for cell, value in conversions.items()
     }
     texts = (
-        cleaning.drop_blank_rows(sales)
+        cleaning.drop_blank_rows(spread(sales, "src_row"))
         .select(*named(**outcomes))
         .unpivot([], list(outcomes), "column_name", "lost")
         .groupBy("column_name", "lost")
@@ -55,7 +54,7 @@ def with_fingerprint(sales: DataFrame) -> DataFrame:
 
 def repeated_rows(sales: DataFrame) -> DataFrame:
     """One row per group of rows that were sent more than once."""
-    groups = with_fingerprint(sales).groupBy("fingerprint")
+    groups = with_fingerprint(spread(sales, "src_row")).groupBy("fingerprint")
     copies = groups.agg(
         *named(
             first_src_row="min(src_row)",
@@ -71,7 +70,7 @@ def repeated_rows(sales: DataFrame) -> DataFrame:
 def buyer_leaks(sales: DataFrame) -> DataFrame:
     """One row per exported text cell that contains its own row's buyer. Neither text is returned."""
     compared = (BUYER_CELL, *normalise.TEXT_CELLS)
-    cleaned = cleaning.clean_text(sales.where(f"{BUYER_CELL} IS NOT NULL"), compared)
+    cleaned = cleaning.clean_text(spread(sales, "src_row").where(f"{BUYER_CELL} IS NOT NULL"), compared)
     folded = with_columns(cleaned, **{cell: text.fold(cell) for cell in compared})
     leaks = ", ".join(f"if(contains({cell}, {BUYER_CELL}), '{cell}', NULL)" for cell in normalise.TEXT_CELLS)
     cells = folded.selectExpr("src_row", f"explode(array({leaks})) AS column_name", "src_file")
@@ -113,28 +112,23 @@ def propose_communes(sales: DataFrame, commune: DataFrame) -> DataFrame:
     )
 
 
-def consolidate_deeds(kept: DataFrame) -> DataFrame:
-    """One row per deed of the kept sales, its price counted once against the area of all its properties.
+def consolidate_deeds(numbered: DataFrame) -> DataFrame:
+    """One row per deed of the numbered sales, its price counted once against the area of all its properties.
 
     Rows that were merely sent twice count once. Rows without a date or a price belong to no deed.
     """
-    carried = (*DEED_KEY, "surface_reelle_bati")
-    others = [name for name in BIEN.columns + VENTE.columns if name not in (*carried, "id_bien", "id_vente")]
-    narrow = normalise.clean_sales(kept).select("src_row", *carried, *named(rest=text.fingerprint(others)))
     properties = (
-        assign_ids(narrow, "id_vente")
-        .where("date_mutation IS NOT NULL AND valeur_fonciere IS NOT NULL")
-        .groupBy(*carried, "rest")
+        numbered.groupBy(*(name for name in BIEN.columns + VENTE.columns if name not in (BIEN.key, VENTE.key)))
         .agg(F.min("id_vente").alias("id_vente"))
     )
     deeds = properties.groupBy(*DEED_KEY).agg(
         *named(
             first_id_vente="min(id_vente)",
-            properties="count(*)",
+            properties="count(date_mutation, valeur_fonciere)",
             surface_totale="sum(surface_reelle_bati) FILTER (WHERE surface_reelle_bati > 0)",
         )
     )
-    return deeds.select(
+    return deeds.where("properties > 0").select(
         "first_id_vente",
         "id_commune",
         "date_mutation",

@@ -30,7 +30,7 @@ def prepare_sales_incrementally(
     stored sale with its month and source row.
     """
     sales = read_sheet(spark, data_dir, SALES)
-    commune = normalise.build_commune(read_sheet(spark, data_dir, DIRECTORY))
+    commune = materialise(normalise.build_commune(read_sheet(spark, data_dir, DIRECTORY)).select("id_commune"))
     store = Store.for_job(spark, output_dir, "prepare_sales_incrementally")
 
     received = sorted(month for (month,) in sales.selectExpr(_BATCH_MONTH).distinct().collect())
@@ -51,8 +51,7 @@ def _add_batches(store: Store, sales: DataFrame, commune: DataFrame, months: Seq
         arrivals = arrivals.where(f"received_at >= {start} AND received_at < {end}")
 
     last_id = store.notes.get("last_id", 0)
-    widest, *narrower = blocks_of("src_row")
-    blocks = [f"struct({_BATCH_MONTH}, {widest})", *narrower]
+    blocks = [f"unix_date({_BATCH_MONTH})", *blocks_of("src_row")]
     numbered = materialise(normalise.number_sales(normalise.kept_sales(arrivals, commune), blocks, last_id))
     additions = {
         "bien": numbered.select(*BIEN.columns),

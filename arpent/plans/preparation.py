@@ -78,19 +78,25 @@ def prepare(
     sales: DataFrame, directory: DataFrame, census: DataFrame, store: Store, blocks: Sequence[str] | None = None
 ) -> Prepared:
     """Build the model from three sheets and, once it has passed the integrity gate, commit it as CSV."""
-    commune = normalise.build_commune(directory)
-    parts = {
-        "sales": normalise.number_sales(normalise.kept_sales(sales, commune), blocks),
-        "region": normalise.build_region(directory),
-        "departement": normalise.build_departement(directory),
+    commune = materialise(normalise.build_commune(directory))
+    numbered, region, departement, population = run_together(
+        store.spark,
+        [
+            lambda: materialise(normalise.number_sales(normalise.kept_sales(sales, commune), blocks)),
+            lambda: materialise(normalise.build_region(directory)),
+            lambda: materialise(normalise.build_departement(directory)),
+            lambda: materialise(normalise.build_population(census, commune)),
+        ],
+    )
+    model = {
+        "region": region,
+        "departement": departement,
         "commune": commune,
-        "population_commune": normalise.build_population(census, commune),
+        "population_commune": population,
+        "type_local": materialise(normalise.build_type_local(numbered)),
+        "bien": numbered.select(*BIEN.columns),
+        "vente": numbered.select(*VENTE.columns),
     }
-    model = dict(zip(parts, run_together(store.spark, [partial(materialise, rows) for rows in parts.values()])))
-    numbered = model.pop("sales")
-    model["type_local"] = normalise.build_type_local(numbered)
-    model["bien"] = numbered.select(*BIEN.columns)
-    model["vente"] = numbered.select(*VENTE.columns)
     constraints.require_integrity(model)
 
     write_tables = partial(csv_files.write_tables, model, store.reserve("csv"), in_key_order=True)
@@ -184,7 +190,7 @@ def recover_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup rows that repeat one deed's price, so that it counts once against the deed's whole area."""
-    return sheet_quality.consolidate_deeds(_kept_sales(spark, data_dir))
+    return sheet_quality.consolidate_deeds(normalise.number_sales(_kept_sales(spark, data_dir)))
 
 
 def _kept_sales(spark: SparkSession, data_dir: str) -> DataFrame:
