@@ -9,7 +9,8 @@ from arpent.model import TABLES, TEXT, Model
 
 def row_counts(model: Model, column: str) -> DataFrame:
     """One row per table, with its number of rows in `column`."""
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}") for name, rows in model.items())
+    counts = (rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}") for name, rows in model.items())
+    return union_all(counts)
 
 
 def filled_fields(model: Model) -> DataFrame:

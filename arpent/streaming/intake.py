@@ -44,13 +44,16 @@ def stream_monthly_prices(
 ) -> DataFrame:
     """Keep `monthly_prices`, each department's monthly sales and price per square metre, current."""
     commune = _communes(spark, data_dir)
-    keyed = cleaning.compose_commune_key(_arrivals(spark, data_dir, files_per_batch), "code_departement", "code_commune")
+    arrivals = _arrivals(spark, data_dir, files_per_batch)
+    keyed = cleaning.compose_commune_key(arrivals, "code_departement", "code_commune")
     sales = normalise.clean_sales(keyed.select(*_SALE)).join(broadcast_if_small(commune), "id_commune")
 
     is_priced = "valeur_fonciere IS NOT NULL AND surface_reelle_bati > 0"
     price, area = (f"sum(if({is_priced}, {name}, NULL))" for name in ("valeur_fonciere", "surface_reelle_bati"))
     month = ["code_departement", "sale_month"]
-    figures = named(nombre_ventes="count(*)", ventes_avec_prix=f"count_if({is_priced})", prix_moyen_m2=quotient(price, area))
+    figures = named(
+        nombre_ventes="count(*)", ventes_avec_prix=f"count_if({is_priced})", prix_moyen_m2=quotient(price, area)
+    )
     months = with_columns(sales, sale_month=SALE_MONTH).where("sale_month IS NOT NULL").groupBy(*month).agg(*figures)
     store = Store.for_job(spark, output_dir, "stream_monthly_prices")
     return runner.upsert_changes(months, store, "monthly_prices", month)

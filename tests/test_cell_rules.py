@@ -104,10 +104,11 @@ def test_to_decimal(apply):
 def test_numbers_match_exact_arithmetic(apply):
     cells = junk(["0", "1", "5", "49", "999999", "00", ".", ",", " ", "-", "+", "e", "E-", "\t", "x"])
     exact = {cell: exact_number(cell) for cell in cells if not re.search(r"[eE][-+ ]*[\d ]{4}", cell)}
-    integers = {cell: value is not None and abs(value) < 2**63 and [int(value)] for cell, value in exact.items()}
-    cents = {cell: value is not None and abs(to_cents(value)) < 1e12 and [to_cents(value)] for cell, value in exact.items()}
-    for rule, wanted in ((numbers.to_integer("cell"), integers), (numbers.to_decimal("cell", PRICE), cents)):
-        assert apply(rule, exact) == {cell: value[0] if value else None for cell, value in wanted.items()}
+    valid = {cell: value for cell, value in exact.items() if value is not None}
+    integers = {cell: int(value) for cell, value in valid.items() if abs(value) < 2**63}
+    cents = {cell: to_cents(value) for cell, value in valid.items() if abs(to_cents(value)) < 10**12}
+    assert apply(numbers.to_integer("cell"), exact) == dict.fromkeys(exact) | integers
+    assert apply(numbers.to_decimal("cell", PRICE), exact) == dict.fromkeys(exact) | cents
 
 
 def test_strict_parsing_refuses_what_cleaning_accepts(apply):
@@ -119,7 +120,8 @@ def test_strict_parsing_refuses_what_cleaning_accepts(apply):
 
 def test_to_date(apply):
     cases = {
-        **dict.fromkeys(["2020-01-02 00:00:00", "2020-1-2T23:59", " 2020/01/02\t", "20200102", "20200102.0"], "2020-01-02"),
+        **dict.fromkeys(["2020-01-02 00:00:00", "2020-1-2T23:59", " 2020/01/02\t"], "2020-01-02"),
+        **dict.fromkeys(["20200102", "20200102.0"], "2020-01-02"),
         "03/04/2020": "2020-03-04",
         "13/04/2020 09:15": "2020-04-13",
         "0001-01-01": "0001-01-01",
@@ -166,7 +168,8 @@ def test_fingerprint_tells_nulls_and_boundaries_apart(spark):
 def test_quotient_is_rounded_once(spark):
     generator = random.Random(3)
     pairs = [(1, 200), (-1, 200), (1, -200), (4_999_999_999, 10**12), (10**25 + 1, 3 * 10**9), (5, 0)]
-    pairs += [(generator.randint(-(10**14), 10**14), generator.randint(1, 10 ** generator.randint(1, 14))) for _ in range(500)]
+    for _ in range(500):
+        pairs.append((generator.randint(-(10**14), 10**14), generator.randint(1, 10 ** generator.randint(1, 14))))
     table = small_table(spark, [tuple(map(Decimal, pair)) for pair in pairs], "a decimal(38, 2), b decimal(38, 2)")
     found = [value for (value,) in table.selectExpr(ratios.quotient("a", "b")).collect()]
     assert found == [to_cents(Fraction(a, b)) if b else None for a, b in pairs]

@@ -31,7 +31,12 @@ UNTIDY_REGIONS = [
     "seule",
     'a\\;"";x;surplus',
 ]
-UNTIDY_CELLS = [(2, "06", 'Baie; "Sud"\nHaute', False), (3, None, " NA ", False), (4, None, "seule", True), (5, None, "a\\", True)]
+UNTIDY_CELLS = [
+    (2, "06", 'Baie; "Sud"\nHaute', False),
+    (3, None, " NA ", False),
+    (4, None, "seule", True),
+    (5, None, "a\\", True),
+]
 
 
 def test_files_are_read_by_their_own_headers(spark, data):
@@ -62,7 +67,11 @@ def test_a_folder_without_deliveries_is_an_error(spark, data):
 
 
 def test_typing_counts_the_cells_that_do_not_fit(spark, data):
-    sales = [header("vente") + ";numero_voie", " +07 ;nan;;2020-02-29; NA ;1.005e3;-1;x", "1.0;x;1;29/02/2020;None;1,5;1;x"]
+    sales = [
+        header("vente") + ";numero_voie",
+        " +07 ;nan;;2020-02-29; NA ;1.005e3;-1;x",
+        "1.0;x;1;29/02/2020;None;1,5;1;x",
+    ]
     assert rows(delivered_files.load_typed(spark, write_deliveries(data, {1: {"vente.csv": sales}}))) == [
         (1, 2, 7, None, None, date(2020, 2, 29), "NA", Decimal(1005), -1, 0),
         (1, 3, None, None, 1, None, None, None, 1, 4),

@@ -90,7 +90,8 @@ def test_any_parent_key_can_be_renumbered(spark, data):
     assert [outcome for _, _, outcome, _, _ in rows(change.outcomes)] == ["applied", "refused", "refused", "refused"]
     assert rows(change.tables["vente"], "id_vente", "id_bien") == [(1, 50), (2, 2)]
 
-    change = constraints.remap_keys(model, DEPARTEMENT, small_table(spark, [("75", "7A")], "old_id string, new_id string"))
+    requests = small_table(spark, [("75", "7A")], "old_id string, new_id string")
+    change = constraints.remap_keys(model, DEPARTEMENT, requests)
     assert ("75101", "7A", "101", "Haut-Pré") in rows(change.tables["commune"])
 
 

@@ -1,7 +1,7 @@
 """The fits against dense least squares, and the models against rows that they weren't trained on."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -21,7 +21,9 @@ def least_squares(design, target) -> np.ndarray:
 def test_the_mix_adjusted_index_matches_a_regression_on_dummies(spark, data):
     generator = random.Random(1)
     months = [date(2020, month, 1) for month in (1, 2, 3, 5)] + [date(2019, 12, 1)]
-    sales = [(generator.choice("aaaabcdefg"), generator.choice(months), generator.randint(1000, 900_000)) for _ in range(80)]
+    sales = [
+        (generator.choice("aaaabcdefg"), generator.choice(months), generator.randint(1000, 900_000)) for _ in range(80)
+    ]
     ignored = [("a", months[1], 999), (None, months[1], 5000), ("a", None, 5000)]
     island = [("z", date(2021, month, 1), 5000) for month in (1, 2)]
     everything = list(enumerate(sales + ignored + island))
@@ -30,7 +32,8 @@ def test_the_mix_adjusted_index_matches_a_regression_on_dummies(spark, data):
 
     design = [[day == month for month in months[1:]] + [place == name for name in "abcdefg"] for place, day, _ in sales]
     effects = [0, *least_squares(design, [np.log(price / 50) for _, _, price in sales])]
-    wanted = [(month, sum(day == month for _, day, _ in sales), 100 * np.exp(effect)) for month, effect in zip(months, effects)]
+    counts = Counter(day for _, day, _ in sales)
+    wanted = [(month, counts[month], 100 * np.exp(effect)) for month, effect in zip(months, effects)]
     wanted += [(month, 1, None) for _, month, _ in island]
     assert_same_rows(learning.mix_adjusted_price_index(spark, data).collect(), wanted, 1e-9)
     assert set(rows(learning.mix_adjusted_price_index(spark, data, base=date(2018, 1, 1)), "price_index")) == {(None,)}
@@ -71,9 +74,11 @@ def test_price_factors_match_a_regression_per_region(spark, sample_dir):
 @pytest.mark.parametrize("flaw", ["one town", "type follows town", "equal prices"])
 def test_undetermined_price_factors_are_null(spark, data, flaw):
     towns = ["06088", "06088" if flaw == "one town" else "06029"]
-    bien = [home(n, towns[n % 2], kind=1 + (n if flaw == "type follows town" else n // 2) % 2, area=20 + n) for n in range(30)]
+    kinds = [1, 2, 1, 2] if flaw == "type follows town" else [1, 1, 2, 2]
+    bien = [home(n, towns[n % 2], kind=kinds[n % 4], area=20 + n) for n in range(30)]
     vente = [sale(n, n, price=5000 if flaw == "equal prices" else 5000 + n * n) for n in range(30)]
-    assert rows(learning.fit_price_drivers(spark, write_warehouse(data, bien=bien, vente=vente))) == [("93", 30, *[None] * 5)]
+    write_warehouse(data, bien=bien, vente=vente)
+    assert rows(learning.fit_price_drivers(spark, data)) == [("93", 30, *[None] * 5)]
 
 
 def test_estimates_beat_the_baseline_and_a_saved_model_repeats_them(spark, sample_dir, out):
@@ -137,7 +142,7 @@ def test_segments_are_compact_and_stable(spark, sample_dir):
     assert ((points - means[segments]) ** 2).sum() <= 0.55 * (points**2).sum()
 
 
-@pytest.mark.parametrize("prices", [[2000], [2000, 2001, 2002, 2003, 900_000, 900_000]], ids=["one point", "five points"])
+@pytest.mark.parametrize("prices", [[2000], [2000, 2001, 2002, 2003, 900_000, 900_000]], ids=["one", "five"])
 def test_each_of_a_few_distinct_municipalities_gets_a_segment(spark, data, prices):
     write_warehouse(
         data,

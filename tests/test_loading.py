@@ -8,7 +8,16 @@ from arpent.plans import loading
 from arpent.sources import catalog
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
-from tests.support import BUYER, delivery, header, holds_text, rows, stopped_at_commit, write_deliveries, write_warehouse
+from tests.support import (
+    BUYER,
+    delivery,
+    header,
+    holds_text,
+    rows,
+    stopped_at_commit,
+    write_deliveries,
+    write_warehouse,
+)
 
 
 def outcomes(summary) -> dict[int, str]:

@@ -27,7 +27,10 @@ ANSWERS = {
     questions.sales_count: [(6,)],
     questions.sales_by_region: [("Côte", 4), ("Capitale", 2)],
     questions.room_share: [(None, 1, SIXTH), (2, 2, THIRD), (3, 2, THIRD), (5, 1, SIXTH)],
-    questions.top_departments_by_price_m2: [("75", "Centre", Decimal("10769.23")), ("06", "Rivage", Decimal("5952.38"))],
+    questions.top_departments_by_price_m2: [
+        ("75", "Centre", Decimal("10769.23")),
+        ("06", "Rivage", Decimal("5952.38")),
+    ],
     questions.regional_price_m2: [(10_000,)],
     questions.top_sales: [
         (4, "Baie", "Côte", 100, 700_000),
@@ -51,7 +54,8 @@ ANSWERS = {
 
 def write_market(folder: str, sales: list[tuple]) -> str:
     bien = [home(key, *record[:4]) for key, record in enumerate(sales, 1)]
-    return write_warehouse(folder, bien=bien, vente=[sale(key, key, *record[4:]) for key, record in enumerate(sales, 1)])
+    vente = [sale(key, key, *record[4:]) for key, record in enumerate(sales, 1)]
+    return write_warehouse(folder, bien=bien, vente=vente)
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +95,8 @@ def test_the_room_gap_comes_from_unrounded_prices(spark, data):
 
 
 def test_the_country_has_a_row_even_without_sales(spark, data):
-    assert rows(analyses.price_rollup(spark, write_market(data, []))) == [("pays", None, None, None, 0, None, None, None)]
+    write_market(data, [])
+    assert rows(analyses.price_rollup(spark, data)) == [("pays", None, None, None, 0, None, None, None)]
 
 
 def test_the_monthly_trend_fills_empty_months(spark, data):

@@ -37,7 +37,8 @@ def test_a_directory_edition_deletes_nothing(spark, data, out):
         ("13001", "absent", 0),
         ("75101", "unchanged", 1),
     ]
-    assert rows(merges.merge_directory_edition(spark, data, out), "merge_action") == [("absent",), *[("unchanged",)] * 3]
+    again = merges.merge_directory_edition(spark, data, out)
+    assert rows(again, "merge_action") == [("absent",), *[("unchanged",)] * 3]
 
 
 def test_a_census_edition_reports_each_change_and_leaves_a_whole_warehouse(spark, data, out):

@@ -89,8 +89,12 @@ def test_copies_of_raw_rows_hold_no_buyer(spark, data, out, job):
 
 
 def test_rejected_sales_are_recovered_by_key_or_unique_name(spark, data):
-    places = [("971", "97101", "Îlet"), ("2A", "2A004", "L'Étang-Bleu"), ("75", "75102", "HAUT PRE")]
-    directory = [*DIRECTORY_ROWS, *((9 + n, "1", "R", dep, "D", key, name, None) for n, (dep, key, name) in enumerate(places))]
+    directory = [
+        *DIRECTORY_ROWS,
+        (9, "1", "R", "971", "D", "97101", "Îlet", None),
+        (10, "1", "R", "2A", "D", "2A004", "L'Étang-Bleu", None),
+        (11, "1", "R", "75", "D", "75102", "HAUT PRE", None),
+    ]
     sales = [
         raw_sale(1, code_departement="971", code_commune="101"),
         raw_sale(2, code_departement="2a", code_commune="4", nom_commune="L E\N{COMBINING ACUTE ACCENT}TANG BLEU"),
@@ -106,7 +110,11 @@ def test_rejected_sales_are_recovered_by_key_or_unique_name(spark, data):
 
 
 def test_a_buyer_leaks_whatever_the_case_and_spacing(spark, data):
-    sales = [raw_sale(1, voie="CHEZ zorbalix\n quentelle"), raw_sale(2, voie="ZORBALIX"), raw_sale(3, nom_acquereur=" ")]
+    sales = [
+        raw_sale(1, voie="CHEZ zorbalix\n quentelle"),
+        raw_sale(2, voie="ZORBALIX"),
+        raw_sale(3, nom_acquereur=" "),
+    ]
     assert rows(cells.buyer_leak_scan(spark, write_sheets(data, sales))) == [(1, "voie", "sales.xlsx")]
 
 

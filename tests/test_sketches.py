@@ -41,7 +41,7 @@ def test_distinct_addresses_are_close(spark, sample_dir):
 
 
 def test_an_address_sold_in_two_quarters_counts_once_in_all(spark, data):
-    bien = [home(1, numero_voie=3, voie="des  lilas"), home(2, numero_voie=3, voie="DES LILAS "), home(3, numero_voie=3, voie=" ")]
+    bien = [home(key, numero_voie=3, voie=voie) for key, voie in enumerate(["des  lilas", "DES LILAS ", " "], 1)]
     write_warehouse(data, bien=bien, vente=[sale(1, 1, "2020-01-05"), sale(2, 2, "2020-04-05"), sale(3, 3)])
     assert [row[2:] for row in rows(analyses.approx_distinct_addresses(spark, data))] == [(2, 1), (1, 1), (1, 1)]
     assert rows(analyses.approx_busiest_streets(spark, data)) == [("75101", "DES LILAS", 2, 2)]

@@ -56,7 +56,11 @@ def test_kept_and_rejected_rows_go_to_separate_outputs_without_the_buyer(spark,
 
 
 def test_copies_differ_in_padding_or_buyer_but_not_in_number_form(spark, data, out):
-    copies = [raw_sale(1), raw_sale(2, voie=" DES LILAS", btq="nan", nom_acquereur=None), raw_sale(3, no_disposition="1.0")]
+    copies = [
+        raw_sale(1),
+        raw_sale(2, voie=" DES LILAS", btq="nan", nom_acquereur=None),
+        raw_sale(3, no_disposition="1.0"),
+    ]
     write_sheets(data, [*copies, raw_sale(4, no_disposition="01")])
     assert rows(intake.stream_distinct_sales(spark, data, out), "src_row > 3") == [(False,), (True,)]
     assert not holds_text(out, BUYER)

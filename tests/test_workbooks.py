@@ -26,7 +26,10 @@ def package(sheet_rows: str, shared: str = "", properties: str = "") -> bytes:
     """An XLSX file whose first tab is not sheet1.xml. Styles 1 and 2 are dates, 3 and 4 are not."""
 
     def links(*targets: tuple[str, str]) -> str:
-        listed = (f'<Relationship Id="r{n}" Type="{OFFICE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        listed = (
+            f'<Relationship Id="r{number}" Type="{OFFICE}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode=\'[Red]0 "m²"\'/>'
@@ -36,7 +39,10 @@ def package(sheet_rows: str, shared: str = "", properties: str = "") -> bytes:
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{OFFICE}">{properties}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": links(
-            ("worksheet", "sheet1.xml"), ("worksheet", "/xl/sheet2.xml"), ("styles", "s.xml"), ("sharedStrings", "t.xml")
+            ("worksheet", "sheet1.xml"),
+            ("worksheet", "/xl/sheet2.xml"),
+            ("styles", "s.xml"),
+            ("sharedStrings", "t.xml"),
         ),
         "xl/sheet1.xml": f"<worksheet {MAIN}><sheetData/></worksheet>",
         "xl/sheet2.xml": f"<worksheet {MAIN}><sheetData>{sheet_rows}</sheetData></worksheet>",
@@ -63,7 +69,8 @@ def sales_workbook(*sales: dict, headers: dict = HEADERS, tail: str = "") -> byt
 
 def upload(folder: str, *contents: bytes) -> str:
     records = [(number, f"{number}.xlsx", content) for number, content in enumerate(contents, 1)]
-    write_parquet(table_path(folder, "workbook"), {"file_id": INTEGER, "file_name": TEXT, "file_bytes": "binary"}, records)
+    types = {"file_id": INTEGER, "file_name": TEXT, "file_bytes": "binary"}
+    write_parquet(table_path(folder, "workbook"), types, records)
     return folder
 
 
@@ -90,7 +97,8 @@ def upload(folder: str, *contents: bytes) -> str:
 )
 def test_cell_kinds(cell, wanted):
     shared = "<si><t> padded </t></si><si><r><t>two </t></r><r><t>runs</t></r><rPh><t>hint</t></rPh></si>"
-    assert list(FirstTab(package(f'<row r="7"><c r="AB7" {cell}</c></row>', shared))) == [(7, {28: wanted} if wanted else {})]
+    content = package(f'<row r="7"><c r="AB7" {cell}</c></row>', shared)
+    assert list(FirstTab(content)) == [(7, {28: wanted} if wanted else {})]
 
 
 def test_the_1904_calendar():
