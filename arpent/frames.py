@@ -11,10 +11,8 @@ from pyspark.sql.types import StructType
 
 from arpent.errors import MissingColumnsError
 
-# Estimates come from compressed file sizes, and a hash table in memory is many times larger.
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 # Below this, one core is done before a shuffle would be.
-MIN_SPREAD_BYTES = 1024 * 1024
+TRIVIAL_BYTES = 1024 * 1024
 
 
 def named(**expressions: str) -> list[Column]:
@@ -44,19 +42,28 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows fit in one task: they are trivial, or within spark.sql.autoBroadcastJoinThreshold."""
+    return estimated_bytes(rows) <= max(TRIVIAL_BYTES, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast a join side only if its size allows.
+    """Broadcast a join side only if its size allows; a larger one is shuffled.
 
-    A larger side is shuffled, and adaptive execution then splits the partitions of hot keys. It can't do
-    so next to an aggregate, so materialise an aggregate that grows with the data before joining it.
+    Where both sides grow with the data and a key may be hot, use `arpent.operators.joins` instead.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def in_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort rows for writing. Small ones become a single partition, which needs no sampling and no shuffle."""
+    return rows.coalesce(1).sortWithinPartitions(*keys) if is_small(rows) else rows.orderBy(*keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle a scanned table by `keys` ahead of costly row work, but only if its few files would leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = estimated_bytes(rows) > MIN_SPREAD_BYTES and rows.rdd.getNumPartitions() * 2 < cores
+    is_narrow = estimated_bytes(rows) > TRIVIAL_BYTES and rows.rdd.getNumPartitions() * 2 < cores
     return rows.repartition(cores, *keys) if is_narrow else rows
 
 

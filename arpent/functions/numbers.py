@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from arpent.functions.text import let, matches, trim
+from arpent.functions.text import has_only_digits, let, matches, trim
 
 _NUMBER = r"[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?"
 # The usual, short forms, which a plain cast reads exactly.
-_PLAIN_INTEGER = "-?[0-9]{1,18}+"
-_PLAIN_DECIMAL = rf"{_PLAIN_INTEGER}(?:\.[0-9]{{1,18}}+)?"
+_PLAIN_DECIMAL = r"-?[0-9]{1,18}+(?:\.[0-9]{1,18}+)?"
+_PLAIN_FRENCH_DECIMAL = "[0-9][0-9 ]{0,17}+,[0-9]{1,18}+"
 # More digits than any Spark number holds.
 _TOO_MANY_DIGITS = 42
 
@@ -17,17 +17,27 @@ def to_integer(cell: str) -> str:
 
     Anything that isn't a number, or doesn't fit 64 bits, gives null.
     """
-    return f"try_cast(if(NOT {matches(cell, _PLAIN_INTEGER)}, {let(_tidy(cell), _integer_text)}, {cell}) AS BIGINT)"
+    text = f"""CASE
+        WHEN {cell} IS NULL OR {has_only_digits(cell)} THEN {cell}
+        WHEN {matches(cell, _PLAIN_DECIMAL)} THEN substring_index({cell}, '.', 1)
+        ELSE {let(_tidy(trim(cell)), _integer_text)}
+    END"""
+    return f"try_cast({text} AS BIGINT)"
 
 
 def to_decimal(cell: str, decimal_type: str) -> str:
     """Read an untidy cell as a two-place decimal: '165 000,50' gives 165000.50 and '1,234' gives 1.23."""
-    return _read_decimal(cell, _tidy(cell), decimal_type)
+    text = f"""CASE
+        WHEN {cell} IS NULL OR {matches(cell, _PLAIN_DECIMAL)} THEN {cell}
+        WHEN {matches(cell, _PLAIN_FRENCH_DECIMAL)} THEN {_tidy(cell)}
+        ELSE {let(_tidy(trim(cell)), _decimal_text)}
+    END"""
+    return f"try_cast({text} AS {decimal_type})"
 
 
 def parse_integer(text: str) -> str:
     """Read a sign and digits as a bigint; anything else, '12.0' included, gives null."""
-    return f"if({matches(text, '[+-]?[0-9]++')}, try_cast({text} AS BIGINT), NULL)"
+    return f"if({has_only_digits(text)} OR {matches(text, '[+-][0-9]++')}, try_cast({text} AS BIGINT), NULL)"
 
 
 def parse_decimal(text: str, decimal_type: str) -> str:
@@ -35,7 +45,7 @@ def parse_decimal(text: str, decimal_type: str) -> str:
 
     Anything else gives null, as does a value that doesn't fit `decimal_type`.
     """
-    return _read_decimal(text, text, decimal_type)
+    return f"try_cast(if(NOT {matches(text, _PLAIN_DECIMAL)}, {let(text, _decimal_text)}, {text}) AS {decimal_type})"
 
 
 def weighted_sum(intercept: float, weights: Mapping[str, float], terms: Mapping[str, str]) -> str:
@@ -43,28 +53,17 @@ def weighted_sum(intercept: float, weights: Mapping[str, float], terms: Mapping[
     return "(" + " + ".join([f"{intercept!r}D", *(f"{weights[name]!r}D * {terms[name]}" for name in weights)]) + ")"
 
 
-def _tidy(cell: str) -> str:
+def _tidy(text: str) -> str:
     """French number text in the form Spark reads: no grouping spaces, and a point for the comma."""
-    return f"replace(replace({trim(cell)}, ' ', ''), ',', '.')"
-
-
-def _read_decimal(cell: str, tidied: str, decimal_type: str) -> str:
-    text = f"if(NOT {matches(cell, _PLAIN_DECIMAL)}, {let(tidied, _decimal_text)}, {cell})"
-    return f"try_cast({text} AS {decimal_type})"
+    return f"replace(replace({text}, ' ', ''), ',', '.')"
 
 
 def _integer_text(number: str) -> str:
-    return f"""CASE
-        WHEN {matches(number, _PLAIN_DECIMAL)} THEN substring_index({number}, '.', 1)
-        WHEN {matches(number, _NUMBER)} THEN {_leading_digits(number, places=0)}
-    END"""
+    return f"if({matches(number, _NUMBER)}, {_leading_digits(number, places=0)}, NULL)"
 
 
 def _decimal_text(number: str) -> str:
-    return f"""CASE
-        WHEN {matches(number, _PLAIN_DECIMAL)} THEN {number}
-        WHEN {matches(number, _NUMBER)} THEN concat({_leading_digits(number, places=3)}, 'e-3')
-    END"""
+    return f"if({matches(number, _NUMBER)}, concat({_leading_digits(number, places=3)}, 'e-3'), NULL)"
 
 
 def _leading_digits(number: str, places: int) -> str:

@@ -32,6 +32,11 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
+def has_only_digits(text: str) -> str:
+    """Whether the text has nothing but digits 0-9, as empty text does too. Cheaper than a pattern."""
+    return f"(trim(LEADING '0123456789' FROM {text}) = '')"
+
+
 def let(value: str, rule: Callable[[str], str]) -> str:
     """Apply a rule to a value that is computed once, however often the rule mentions it.
 
@@ -64,7 +69,8 @@ def pad_code(cell: str, width: int) -> str:
     """Clean a code and restore its leading zeros. Longer codes and those with letters stay whole."""
 
     def pad(code: str, otherwise: str) -> str:
-        return f"if({matches(code, f'[0-9]{{1,{width}}}')}, lpad({code}, {width}, '0'), {otherwise})"
+        is_short_number = f"octet_length({code}) BETWEEN 1 AND {width} AND {has_only_digits(code)}"
+        return f"if({is_short_number}, lpad({code}, {width}, '0'), {otherwise})"
 
     return pad(cell, let(clean_text(cell), lambda code: pad(code, code)))
 
@@ -76,7 +82,9 @@ def commune_key(department: str, local_code: str) -> str:
 
 def fold(text: str) -> str:
     """The form in which names are compared: trimmed, upper-cased, with single spaces. Accents count."""
-    return rf"upper(regexp_replace({trim(text)}, r'\p{{IsWhite_Space}}+', ' '))"
+    respaced = rf"regexp_replace({trim(text)}, r'\p{{IsWhite_Space}}+', ' ')"
+    is_tidy = f"{matches(text, '(?! )[ -~]*+(?<! )')} AND NOT contains({text}, '  ')"
+    return f"upper(if({is_tidy}, {text}, {respaced}))"
 
 
 def fingerprint(values: Iterable[str]) -> str:
@@ -91,5 +99,5 @@ def _unless_missing(text: str) -> str:
 
 def _may_be_untidy(cell: str) -> str:
     """A cheap test that clears nearly every cell: visible ASCII at both ends, and no N at the start."""
-    ends = f"{cell}, substr({cell}, -1)"
-    return f"(least({ends}) < '!' OR greatest({ends}) > '~' OR startswith({cell}, 'n') OR startswith({cell}, 'N'))"
+    first = f"{cell} < '!' OR {cell} > '~' OR startswith({cell}, 'n') OR startswith({cell}, 'N')"
+    return f"({first} OR substr(binary({cell}), -1) NOT BETWEEN binary('!') AND binary('~'))"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.functions.numbers import weighted_sum
 from arpent.model import APARTMENT, HOUSE, Model
-from arpent.operators.trends import commune_populations
+from arpent.operators.market import commune_populations
 
 _HAS_AREA = "surface_reelle_bati > 0"
 _HAS_ROOMS = "nombre_pieces_principales BETWEEN 1 AND 30"

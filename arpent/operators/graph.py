@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.frames import broadcast_if_small, named
+from arpent.operators import joins
 from arpent.sources.scratch import materialise
 
 _JUMPS_PER_PASS = 7
@@ -59,5 +60,5 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    relabelled = rows.join(broadcast_if_small(labels.toDF(column, "new_label")), column, "left")
+    relabelled = joins.look_up(rows, labels.toDF(column, "new_label"), [column], "left")
     return relabelled.withColumn(column, F.coalesce("new_label", column)).select(*rows.columns)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.functions import text
-from arpent.operators import graph
-from arpent.sources.scratch import materialise
+from arpent.operators import graph, joins
+from arpent.sources.scratch import materialise, measured
 
 
 def resolve_successors(successors: DataFrame, sales: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def group_same_properties(bien: DataFrame) -> DataFrame:
     """
     marks = materialise(_dwelling_marks(bien))
     shared = marks.groupBy("mark").agg(*named(first_id="min(id_bien)", last_id="max(id_bien)"))
-    shared = materialise(shared.where("first_id < last_id").select("mark", "first_id"))
-    edges = marks.join(broadcast_if_small(shared), "mark").selectExpr("id_bien AS a", "first_id AS b")
+    shared = measured(shared.where("first_id < last_id").select("mark", "first_id"))
+    edges = joins.look_up(marks, shared, ["mark"]).selectExpr("id_bien AS a", "first_id AS b")
 
     members = materialise(graph.connected_components(edges))
-    groups = materialise(members.groupBy("component").agg(*named(property_id="min(node)", group_size="count(*)")))
-    linked = members.join(broadcast_if_small(groups), "component").withColumnRenamed("node", "id_bien")
+    groups = measured(members.groupBy("component").agg(*named(property_id="min(node)", group_size="count(*)")))
+    linked = joins.look_up(members, groups, ["component"]).withColumnRenamed("node", "id_bien")
     return (
         bien.select("id_bien")
         .dropna()

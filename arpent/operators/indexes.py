@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from arpent.frames import named, small_table, with_columns
 from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, POPULATION
-from arpent.operators.market import Market
-from arpent.operators.prices import HAS_MARKET_PRICE, resale_gains
-from arpent.operators.trends import SALE_MONTH
+from arpent.operators.market import IS_DATED, SALE_MONTH, SALE_QUARTER, Market
+from arpent.operators.prices import resale_gains
 from arpent.sources.scratch import materialise
 
 BASE_DAY = date(2020, 1, 1)
@@ -33,9 +32,7 @@ def mix_adjusted_index(market: Market, base: date = BASE_DAY) -> DataFrame:
     The log price per square metre is one effect per municipality plus one per month. The municipalities'
     effects are eliminated by measuring each of their months against their own mean.
     """
-    sales = market.sales().where(
-        f"{HAS_MARKET_PRICE} AND has_area AND id_commune IS NOT NULL AND date_mutation IS NOT NULL"
-    )
+    sales = market.at_market_price().where_sale(IS_DATED).where_property("id_commune IS NOT NULL").sales()
     sums = named(sales="count(*)", log_prices="sum(ln(double(price) / double(area)))")
     cells = materialise(sales.groupBy("id_commune", *named(month=SALE_MONTH)).agg(*sums))
     months = sorted(row.month for row in cells.select("month").distinct().collect())
@@ -68,7 +65,7 @@ def repeat_sales_index(vente: DataFrame, base: date = BASE_DAY) -> DataFrame:
     """A quarterly index, 100 in the quarter of `base`, from resales (Bailey, Muth and Nourse, 1963)."""
     spans = (
         resale_gains(vente)
-        .groupBy(*named(bought="trunc(previous_date, 'quarter')", sold="trunc(date_mutation, 'quarter')"))
+        .groupBy(*named(bought="trunc(previous_date, 'quarter')", sold=SALE_QUARTER))
         .agg(*named(pairs="count(*)", log_gains="sum(ln(double(valeur_fonciere) / double(previous_price)))"))
         .where("bought <> sold")
         .collect()
@@ -96,10 +93,10 @@ def price_factors(market: Market, min_sales: int = 30) -> DataFrame:
     One aggregation gives every region's means and covariances, and Cramer's rule solves its three
     equations in the same row. The coefficients are null where they aren't determined.
     """
-    sales = market.sales().where(f"code_type_local IN ({HOUSE}, {APARTMENT}) AND {HAS_MARKET_PRICE} AND has_area")
+    sales = market.at_market_price().where_property(f"code_type_local IN ({HOUSE}, {APARTMENT})").sales()
     terms = {**_PREDICTORS, "price": "ln(price)"}
     moments = (
-        market.look_up(sales, COMMUNE, DEPARTEMENT, POPULATION)
+        market.join_to(sales, COMMUNE, DEPARTEMENT, POPULATION)
         .where("population_totale > 0 AND code_region IS NOT NULL")
         .select("code_region", *named(**terms))
         .groupBy("code_region")

@@ -1,271 +1,170 @@
-"""The twelve market questions.
+"""Selecting sales by their own traits and their property's, and summing them.
 
-Joins are inner and exact: a sale whose property, type or place is unknown drops out of the questions
-that need it, and repeated rows or keys multiply. A *priced* sale has a price, even 0, and a built area
-above 0. A price per square metre is total price over total area, never a mean of ratios.
+Joins are inner and exact: a sale whose property, type or place is unknown drops out of the figures that
+need it, and repeated rows or keys multiply. A *priced* sale has a price, even 0, and a built area above 0.
+A price per square metre is total price over total area, never a mean of ratios.
 
-Sales and properties meet in the only large shuffle. Their totals per municipality then meet the
-geography, so place names aren't carried through it.
+Sales and properties are narrowed first and then meet in the only large shuffle. It is their totals per
+municipality that meet the geography, so place names aren't carried through it.
 """
 
+from abc import ABC, abstractmethod
 from collections import ChainMap
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, union_all
-from arpent.functions.ratios import percent_change, quotient
-from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, POPULATION, REGION, TYPE_LABELS, Model, Period, Table
+from arpent.frames import broadcast_if_small, is_small, named
+from arpent.functions.ratios import quotient
+from arpent.model import Model, Period, Table
+from arpent.operators import joins
 from arpent.sources.scratch import materialise
 
-APARTMENTS = TYPE_LABELS[APARTMENT]
-HOUSES = TYPE_LABELS[HOUSE]
-CAPITAL_REGION = "11"
-WATCHED_DEPARTMENTS = ("06", "13", "33", "59", "69")
-REPORT_YEAR = 2020
+# Lower prices are token amounts between related parties, not market prices.
+MIN_MARKET_PRICE = 1000
 
-IS_PRICED = "has_price AND has_area"
+HAS_PRICE = "valeur_fonciere IS NOT NULL"
+HAS_MARKET_PRICE = f"valeur_fonciere >= {MIN_MARKET_PRICE}"
+HAS_AREA = "surface_reelle_bati > 0"
+IS_DATED = "date_mutation IS NOT NULL"
+SALE_MONTH = "trunc(date_mutation, 'month')"
+SALE_QUARTER = "trunc(date_mutation, 'quarter')"
 PRICE_PER_M2 = quotient("price", "area")
 
-_TRAITS = ("id_commune", "code_type_local", "nombre_pieces_principales", "date_mutation", "has_price", "has_area")
-_MEASURES = ("sales", "price", "area")
+Step = Callable[[DataFrame], DataFrame]
 
 
-def first_quarter(year: int) -> Period:
-    return Period(date(year, 1, 1), date(year, 3, 31))
+class Selection(ABC):
+    """Some of a model's sales. Narrowing gives a new selection; `totals` gives its `sales`, `price` and `area`."""
 
+    def __init__(self, model: Model):
+        self.model = model
 
-def first_half(year: int) -> Period:
-    return Period(date(year, 1, 1), date(year, 6, 30))
+    @abstractmethod
+    def with_price(self) -> Self:
+        """The sales that have a price."""
 
+    @abstractmethod
+    def with_area(self) -> Self:
+        """The sales of properties with a built area above 0."""
 
-FIRST_QUARTER = first_quarter(REPORT_YEAR)
-FIRST_HALF = first_half(REPORT_YEAR)
+    @abstractmethod
+    def totals(self, *keys: str) -> DataFrame:
+        """The three measures summed per combination of property columns, or over everything."""
 
+    @abstractmethod
+    def _narrow(self, table: str, step: Step) -> Self:
+        """The selection after a step on the rows that have this table's columns."""
 
-class Market:
-    """A model's sales joined to their properties, with the additive measures `sales`, `price` and `area`."""
+    def where_sale(self, condition: str) -> Self:
+        return self._narrow("vente", lambda rows: rows.where(condition))
 
-    def __init__(self, model: Model, summary: DataFrame | None = None):
-        self.model = model
-        self._summary = summary
-
-    def sales(self, kind: str | None = None) -> DataFrame:
-        """The sales of all properties, or of those whose type bears exactly the label `kind`."""
-        if self._summary is not None:
-            return self._of_kind(self._summary, kind)
-        joined = self.model["vente"].join(self._of_kind(self.model["bien"], kind), "id_bien")
-        return joined.selectExpr(
-            "*",
-            "valeur_fonciere IS NOT NULL AS has_price",
-            "surface_reelle_bati > 0 AS has_area",
-            "1L AS sales",
-            "valeur_fonciere AS price",
-            "surface_reelle_bati AS area",
-        )
+    def where_property(self, condition: str) -> Self:
+        return self._narrow("bien", lambda rows: rows.where(condition))
+
+    def priced(self) -> Self:
+        return self.with_price().with_area()
+
+    def during(self, period: Period) -> Self:
+        return self.where_sale(f"date_mutation BETWEEN DATE '{period.first}' AND DATE '{period.last}'")
 
-    def summarised(self) -> "Market":
-        """The market with its sales joined and summed once, for many questions about whole quarters."""
-        by_quarter = self.sales().withColumn("date_mutation", F.trunc("date_mutation", "quarter"))
-        return Market(self.model, materialise(totals(by_quarter, *_TRAITS)))
+    def of_kind(self, kind: str) -> Self:
+        """The sales of properties whose type bears exactly the label `kind`."""
+        codes = self.model["type_local"].where(F.col("libelle_type_local") == kind).select("code_type_local")
+        return self._narrow("bien", lambda rows: rows.join(broadcast_if_small(codes), "code_type_local"))
 
-    def within(self, departments: DataFrame) -> "Market":
-        """The market without the properties that can't be in these departments, so that they aren't shuffled."""
-        communes = self.model["commune"].join(broadcast_if_small(departments), "code_departement", "left_semi")
-        bien = self.model["bien"].join(broadcast_if_small(communes), "id_commune", "left_semi")
-        return Market(ChainMap({"bien": bien}, self.model), self._summary)
+    def within(self, departments: Column) -> Self:
+        """The sales in the departments whose row of `departement` meets a condition."""
+        wanted = broadcast_if_small(self.model["departement"].where(departments))
+        communes = broadcast_if_small(self.model["commune"].join(wanted, "code_departement", "left_semi"))
+        return self._narrow("bien", lambda rows: rows.join(communes, "id_commune", "left_semi"))
 
-    def look_up(self, rows: DataFrame, *tables: Table) -> DataFrame:
-        """Join the rows to each table in turn, on that table's key."""
+    def join_to(self, rows: DataFrame, *tables: Table) -> DataFrame:
+        """Join rows to each of the tables of places in turn, on that table's key."""
         for table in tables:
             rows = rows.join(broadcast_if_small(self.model[table.name]), table.key)
         return rows
 
-    def by_place(self, sales: DataFrame, *tables: Table) -> DataFrame:
-        """The totals of the sales per municipality, joined to each table in turn."""
-        return self.look_up(totals(sales, "id_commune"), *tables)
+    def by_place(self, *tables: Table) -> DataFrame:
+        """The totals per municipality, joined to each table in turn."""
+        return self.join_to(self.totals("id_commune"), *tables)
 
-    def _of_kind(self, rows: DataFrame, kind: str | None) -> DataFrame:
-        if kind is None:
-            return rows
-        codes = self.model["type_local"].where(F.col("libelle_type_local") == kind).select("code_type_local")
-        return rows.join(broadcast_if_small(codes), "code_type_local")
 
+class Market(Selection):
+    """The sales as they are stored. Its `model` holds the narrowed `vente` and `bien`."""
 
-def totals(sales: DataFrame, *keys: str | Column) -> DataFrame:
-    """The three measures summed per key, or over everything."""
-    return sales.groupBy(*keys).agg(*named(**{measure: f"sum({measure})" for measure in _MEASURES}))
+    def with_price(self) -> Self:
+        return self.where_sale(HAS_PRICE)
 
+    def with_area(self) -> Self:
+        return self.where_property(HAS_AREA)
 
-def during(period: Period) -> str:
-    return f"date_mutation BETWEEN DATE '{period.first}' AND DATE '{period.last}'"
+    def at_market_price(self) -> Self:
+        """The priced sales, without those for a token amount."""
+        return self.where_sale(HAS_MARKET_PRICE).with_area()
 
+    def sales(self, how: str = "inner") -> DataFrame:
+        """Each sale beside its property, with `price` and `area` as short names."""
+        joined = joins.pair_up(self.model["vente"], self.model["bien"], ["id_bien"], how)
+        return joined.selectExpr("*", "valeur_fonciere AS price", "surface_reelle_bati AS area")
 
-def sales_count(market: Market, kind: str = APARTMENTS, period: Period = FIRST_HALF) -> DataFrame:
-    """One row: the sales of one kind of property in a period."""
-    sales = market.sales(kind).where(during(period))
-    return sales.agg(*named(nombre_appartements_vendus="coalesce(sum(sales), 0)"))
+    def totals(self, *keys: str | Column, **sale_keys: str) -> DataFrame:
+        """The three measures summed per combination of property columns and named SQL terms of the sale.
 
+        Sales that have to be shuffled are summed per property first, so one that is sold a billion times
+        costs the join a single row.
+        """
+        properties = self.model["bien"].select("id_bien", "surface_reelle_bati", *keys)
+        sold = self.model["vente"].select("id_bien", *named(**sale_keys, sales="1L", price="valeur_fonciere"))
+        if not is_small(sold):
+            sold = sold.groupBy("id_bien", *sale_keys).agg(*named(sales="sum(sales)", price="sum(price)"))
+        return (
+            joins.look_up(properties, sold, ["id_bien"])
+            .groupBy(*properties.columns[2:], *sale_keys)
+            .agg(*named(sales="sum(sales)", price="sum(price)", area="sum(sales * surface_reelle_bati)"))
+        )
 
-def sales_by_region(market: Market, kind: str = APARTMENTS, period: Period = FIRST_HALF) -> DataFrame:
-    """The sales of one kind of property in a period per region, busiest first."""
-    placed = market.by_place(market.sales(kind).where(during(period)), COMMUNE, DEPARTEMENT, REGION)
-    regions = totals(placed, "code_region", "nom_region").orderBy(*_ranking("sales", "code_region"))
-    return regions.selectExpr("nom_region", "sales AS nombre_ventes_appartements")
+    def by_quarter(self) -> "QuarterlySummary":
+        """The sales joined and summed once, for many questions about whole quarters."""
+        traits = ("id_commune", "code_type_local", "nombre_pieces_principales", *named(has_area=HAS_AREA))
+        cells = self.totals(*traits, date_mutation=SALE_QUARTER, has_price=HAS_PRICE)
+        return QuarterlySummary(self.model, materialise(cells))
 
+    def replacing(self, table: str, rows: DataFrame) -> Self:
+        """The market with other rows in place of one of its tables."""
+        return Market(ChainMap({table: rows}, self.model))
 
-def room_share(market: Market, kind: str = APARTMENTS, period: Period = FIRST_HALF) -> DataFrame:
-    """Each room count's share of the sales of one kind in a period. Unknown counts are a group too."""
-    per_rooms = totals(market.sales(kind).where(during(period)), "nombre_pieces_principales")
-    return (
-        per_rooms.withColumn("all_sales", F.sum("sales").over(Window.partitionBy()))
-        .selectExpr(
-            "nombre_pieces_principales AS nombre_pieces",
-            "sales AS nombre_ventes",
-            f"{quotient('100 * sales', 'all_sales')} AS proportion_pourcentage",
-        )
-        .orderBy("nombre_pieces")
-    )
-
-
-def top_departments_by_price_m2(market: Market, count: int = 10) -> DataFrame:
-    """The departments with the highest price per square metre, over priced sales of any type and date."""
-    placed = market.by_place(market.sales().where(IS_PRICED), COMMUNE, DEPARTEMENT)
-    department = ("code_departement", "nom_departement")
-    prices = totals(placed, *department).select(*department, *named(prix_moyen_m2=PRICE_PER_M2))
-    return prices.orderBy(*_ranking("prix_moyen_m2", *department)).limit(count)
-
-
-def regional_price_m2(market: Market, kind: str = HOUSES, region: str = CAPITAL_REGION) -> DataFrame:
-    """One row: the price per square metre of one kind of property in one region, null without sales."""
-    in_region = F.col("code_region") == region
-    sales = market.within(market.model["departement"].where(in_region)).sales(kind).where(IS_PRICED)
-    placed = market.by_place(sales, COMMUNE, DEPARTEMENT, REGION).where(in_region)
-    return totals(placed).select(*named(prix_moyen_m2_maison_idf=PRICE_PER_M2))
-
-
-def top_sales(market: Market, kind: str = APARTMENTS, count: int = 10) -> DataFrame:
-    """The dearest sales of one kind of property, whatever their area or date."""
-    single_sales = Market(market.model).sales(kind).where("has_price")
-    listed = market.look_up(single_sales, COMMUNE, DEPARTEMENT, REGION).withColumnRenamed("area", "surface_m2")
-    sale = ("id_vente", "nom_commune", "nom_region", "surface_m2")
-    return listed.select(*sale, "valeur_fonciere").orderBy(*_ranking("valeur_fonciere", *sale)).limit(count)
-
-
-def quarter_growth(market: Market, year: int = REPORT_YEAR) -> DataFrame:
-    """One row: all sales of a year's first two quarters and their change; null if there are none."""
-    sales = market.model["vente"].where(during(first_half(year)))
-    quarters = sales.agg(
-        *named(ventes_t1="sum(int(quarter(date_mutation) = 1))", ventes_t2="sum(int(quarter(date_mutation) = 2))")
-    )
-    return quarters.select("*", *named(taux_evolution_pourcentage=percent_change("ventes_t1", "ventes_t2")))
-
-
-def large_home_price_by_region(market: Market, kind: str = APARTMENTS, rooms_over: int = 4) -> DataFrame:
-    """Regions by the price per square metre of homes with more than `rooms_over` rooms, dearest first."""
-    sales = market.sales(kind).where(f"{IS_PRICED} AND nombre_pieces_principales > {rooms_over:d}")
-    regions = totals(market.by_place(sales, COMMUNE, DEPARTEMENT, REGION), "code_region", "nom_region")
-    prices = regions.select("nom_region", *named(nombre_ventes="sales", prix_moyen_m2=PRICE_PER_M2))
-    return prices.orderBy(*_ranking("prix_moyen_m2", "nom_region"))
-
-
-def active_communes(market: Market, period: Period = FIRST_QUARTER, min_sales: int = 50) -> DataFrame:
-    """The municipalities with at least `min_sales` sales in a period, busiest first."""
-    placed = market.by_place(market.sales().where(during(period)), COMMUNE)
-    active = totals(placed, "id_commune", "nom_commune").where(f"sales >= {min_sales:d}")
-    listed = active.selectExpr("id_commune", "nom_commune", "sales AS nombre_ventes_t1")
-    return listed.orderBy(*_ranking("nombre_ventes_t1", "id_commune"))
-
-
-def room_price_gap(market: Market, kind: str = APARTMENTS, rooms: int = 2, other_rooms: int = 3) -> DataFrame:
-    """One row: the price per square metre for two room counts, and how far the second is from the first."""
-    sales = market.sales(kind).where(f"{IS_PRICED} AND nombre_pieces_principales IN ({rooms:d}, {other_rooms:d})")
-    sums = {
-        f"{prefix}{measure}": f"sum({measure}) FILTER (WHERE nombre_pieces_principales = {count})"
-        for prefix, count in (("", rooms), ("other_", other_rooms))
-        for measure in ("price", "area")
-    }
-    # Cross-multiplying keeps the gap exact. Only totals whose products exceed 38 digits fall back on doubles.
-    exact_gap = quotient("100 * (other_price * area - price * other_area)", "price * other_area")
-    before, after = "double(price) * other_area", "double(other_price) * area"
-    close_gap = f"try_cast(100 * (try_divide({after}, {before}) - 1) AS DECIMAL(20, 2))"
-    answer = {
-        f"prix_m2_{rooms}_pieces": PRICE_PER_M2,
-        f"prix_m2_{other_rooms}_pieces": quotient("other_price", "other_area"),
-        "difference_pourcentage": f"if(abs({before}) + abs({after}) < 1e28, {exact_gap}, {close_gap})",
-    }
-    return sales.agg(*named(**sums)).select(*named(**answer))
-
-
-def top_communes_per_department(
-    market: Market, departments: Sequence[str] = WATCHED_DEPARTMENTS, count: int = 3
-) -> DataFrame:
-    """In each department, the municipalities with the highest mean sale price, ranked before rounding."""
-    is_watched = F.col("code_departement").isin(*departments)
-    sales = market.within(market.model["departement"].where(is_watched)).sales().where("has_price")
-    placed = market.by_place(sales, COMMUNE, DEPARTEMENT).where(is_watched)
-    communes = totals(placed, "code_departement", "nom_departement", "id_commune", "nom_commune")
-    dearest = Window.partitionBy("code_departement").orderBy(
-        *_ranking("CAST(price AS DECIMAL(38, 18)) / sales", "id_commune", "nom_commune", "nom_departement")
-    )
-    ranked = communes.select(
-        "code_departement",
-        "nom_departement",
-        F.row_number().over(dearest).alias("rang"),
-        "nom_commune",
-        *named(valeur_fonciere_moyenne=quotient("price", "sales")),
-    )
-    return ranked.where(f"rang <= {count:d}").orderBy("code_departement", "rang")
-
-
-def sales_per_thousand(market: Market, population_over: int = 10_000, count: int = 20) -> DataFrame:
-    """Among the larger municipalities, those with the most sales per thousand residents."""
-    communes = totals(market.by_place(market.sales(), COMMUNE), "id_commune", "nom_commune")
-    town = ("id_commune", "nom_commune", "population_totale")
-    rate = quotient("1000 * sales", "population_totale")
-    return (
-        market.look_up(communes, POPULATION)
-        .where(f"population_totale > {population_over:d}")
-        .select(*town, *named(nombre_transactions="sales", transactions_pour_1000_habitants=rate))
-        .orderBy(*_ranking("transactions_pour_1000_habitants", *town))
-        .limit(count)
-    )
-
-
-def answer_all(model: Model, year: int = REPORT_YEAR) -> dict[str, DataFrame]:
-    """The twelve answers in the order of the report, sharing one join of sales and properties."""
-    market = Market(model).summarised()
-    return {
-        "sales_count": sales_count(market, period=first_half(year)),
-        "sales_by_region": sales_by_region(market, period=first_half(year)),
-        "room_share": room_share(market, period=first_half(year)),
-        "top_departments_by_price_m2": top_departments_by_price_m2(market),
-        "regional_price_m2": regional_price_m2(market),
-        "top_sales": top_sales(market),
-        "quarter_growth": quarter_growth(market, year),
-        "large_home_price_by_region": large_home_price_by_region(market),
-        "active_communes": active_communes(market, first_quarter(year)),
-        "room_price_gap": room_price_gap(market),
-        "top_communes_per_department": top_communes_per_department(market),
-        "sales_per_thousand": sales_per_thousand(market),
-    }
-
-
-def describe_answers(answers: dict[str, DataFrame]) -> DataFrame:
-    """One row per answer: its number of rows, and the largest value and the sum of its last column."""
-    return union_all(
-        answer.selectExpr(
-            f"{number} AS question",
-            f"'{name}' AS query_name",
-            "count(*) AS result_rows",
-            f"CAST(max({answer.columns[-1]}) AS DECIMAL(20, 2)) AS headline",
-            f"CAST(sum({answer.columns[-1]}) AS DECIMAL(30, 2)) AS control_total",
-        )
-        for number, (name, answer) in enumerate(answers.items(), 1)
-    )
+    def _narrow(self, table: str, step: Step) -> Self:
+        return self.replacing(table, step(self.model[table]))
+
+
+class QuarterlySummary(Selection):
+    """Sales summed by municipality, type, rooms and quarter, each dated on its quarter's first day."""
+
+    def __init__(self, model: Model, cells: DataFrame):
+        super().__init__(model)
+        self._cells = cells
+
+    def with_price(self) -> Self:
+        return self.where_sale("has_price")
+
+    def with_area(self) -> Self:
+        return self.where_property("has_area")
+
+    def totals(self, *keys: str) -> DataFrame:
+        return add_up(self._cells, *keys)
+
+    def _narrow(self, table: str, step: Step) -> Self:
+        return QuarterlySummary(self.model, step(self._cells))
+
+
+def add_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Totals summed further, per key or over everything."""
+    return totals.groupBy(*keys).agg(*named(sales="sum(sales)", price="sum(price)", area="sum(area)"))
 
 
-def _ranking(score: str, *tie_breakers: str) -> list[Column]:
-    return [F.expr(score).desc(), *map(F.asc_nulls_last, tie_breakers)]
+def commune_populations(model: Model) -> DataFrame:
+    """One row per municipality key with its greatest stored total, so that a lookup never adds rows."""
+    return model["population_commune"].groupBy("id_commune").agg(*named(population_totale="max(population_totale)"))

@@ -3,17 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import named, with_columns
 from arpent.functions.ratios import quotient, unit_price
 from arpent.model import COMMUNE
-from arpent.operators import quantiles
-from arpent.operators.market import IS_PRICED, Market
+from arpent.operators import joins, quantiles
+from arpent.operators.market import HAS_MARKET_PRICE, IS_DATED, Market
 from arpent.sources.scratch import materialise
 
-# Lower prices are token amounts between related parties, not market prices.
-MIN_MARKET_PRICE = 1000
-HAS_MARKET_PRICE = f"valeur_fonciere >= {MIN_MARKET_PRICE}"
-
 # In hundredths both sides are exact doubles, so equal unit prices come out equal.
 UNROUNDED_UNIT_PRICE = "rint(double(price) * 100) / rint(double(area) * 100)"
 
@@ -21,7 +17,7 @@ UNROUNDED_UNIT_PRICE = "rint(double(price) * 100) / rint(double(area) * 100)"
 def median_price_by_commune(market: Market) -> DataFrame:
     """Exact quartiles of the price per square metre by municipality and property type."""
     group = ["id_commune", "code_type_local"]
-    sales = market.sales().where(f"{IS_PRICED} AND id_commune IS NOT NULL")
+    sales = market.priced().where_property("id_commune IS NOT NULL").sales()
     prices = materialise(sales.select(*group, *named(unit_price=UNROUNDED_UNIT_PRICE)))
     found = quantiles.exact_quantiles(prices, group, "unit_price", {"q1_m2": 0.25, "median_m2": 0.5, "q3_m2": 0.75})
     return found.withColumnRenamed("group_rows", "nombre_ventes")
@@ -30,12 +26,12 @@ def median_price_by_commune(market: Market) -> DataFrame:
 def price_outliers(market: Market, factor: int = 5, min_sales: int = 5) -> DataFrame:
     """The sales more than `factor` times above or below the median unit price of their department and type."""
     group = ["code_departement", "code_type_local"]
-    sales = market.look_up(market.sales().where(IS_PRICED), COMMUNE).where(_all_present(group))
+    sales = market.join_to(market.priced().sales(), COMMUNE).where(_all_present(group))
     prices = materialise(sales.select("id_vente", *group, *named(prix_m2=unit_price("price", "area"))))
     medians = quantiles.lower_median(prices, group, "prix_m2").where(f"group_rows >= {min_sales:d}")
     medians = materialise(medians.select(*group, F.col("median").alias("median_m2")))
     side = f"if(prix_m2 > median_m2 * {factor:d}, 'high', if(prix_m2 * {factor:d} < median_m2, 'low', NULL))"
-    compared = prices.join(broadcast_if_small(medians), group)
+    compared = joins.look_up(prices, medians, group)
     return compared.select("id_vente", *group, "prix_m2", "median_m2", *named(side=side)).where("side IS NOT NULL")
 
 
@@ -46,7 +42,7 @@ def resale_gains(vente: DataFrame) -> DataFrame:
     sees at most a row per calendar day even for a property that a third of the rows name.
     """
     sales = (
-        vente.where(f"id_bien IS NOT NULL AND date_mutation IS NOT NULL AND {HAS_MARKET_PRICE}")
+        vente.where(f"id_bien IS NOT NULL AND {IS_DATED} AND {HAS_MARKET_PRICE}")
         .groupBy("id_bien", "date_mutation")
         .agg(F.max("valeur_fonciere").alias("valeur_fonciere"))
     )
@@ -70,7 +66,7 @@ def comparable_sales_value(market: Market, days: int = 180) -> DataFrame:
     """
     peers = ["id_commune", "code_type_local", "nombre_pieces_principales"]
     day = [*peers, "date_mutation"]
-    sales = market.sales().where(f"has_area AND {_all_present(day)}")
+    sales = market.with_area().where_sale(IS_DATED).where_property(_all_present(peers)).sales()
     sales = materialise(sales.select("id_vente", "id_bien", *day, "price", "area"))
 
     measures = {"comparables": "count(price)", "peer_price": "sum(price)", "peer_area": "sum(nvl2(price, area, NULL))"}
@@ -84,7 +80,7 @@ def comparable_sales_value(market: Market, days: int = 180) -> DataFrame:
     recent = daily.withColumn("day_number", F.unix_date("date_mutation")).select(
         *day, *((until(name, 1) - until(name, days + 1)).alias(name) for name in measures)
     )
-    return sales.join(recent, day).selectExpr(
+    return joins.look_up(sales, recent, day).selectExpr(
         "id_vente",
         "id_bien",
         "date_mutation",

@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named
+from arpent.frames import named
+from arpent.operators import joins
 from arpent.sources.scratch import materialise
 
 MAX_SORTED_ROWS = 100_000
@@ -75,7 +76,7 @@ def order_statistics(
 def _cut(values: DataFrame, brackets: DataFrame, slice_of_value: str) -> DataFrame:
     """Cut brackets into narrower ones, each knowing how many of its group's values lie below and inside."""
     slices = (
-        values.join(broadcast_if_small(brackets), "group")
+        joins.look_up(values, brackets, ["group"])
         .where("value BETWEEN low AND high")
         .groupBy("group", "group_rows", "below", *named(slice=slice_of_value))
         .agg(*named(inside="count(*)", low="min(value)", high="max(value)"))

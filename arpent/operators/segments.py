@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.frames import named
 from arpent.model import APARTMENT
-from arpent.operators.market import Market
-from arpent.operators.prices import HAS_MARKET_PRICE
-from arpent.operators.trends import commune_populations
+from arpent.operators.market import Market, commune_populations
 from arpent.sources.scratch import materialise
 
 TRAITS = ("log_price_m2", "log_population", "apartment_share")
@@ -22,13 +20,13 @@ _MAX_STARTS = 5
 def commune_traits(market: Market, min_sales: int = 3) -> DataFrame:
     """The three traits of each inhabited municipality with at least `min_sales` sales at a market price."""
     figures = named(
-        sales="count(*)",
+        sales="sum(sales)",
         log_price_m2="ln(double(sum(price)) / double(sum(area)))",
-        apartment_share=f"count_if(code_type_local = {APARTMENT}) / count(*)",
+        apartment_share=f"sum(if(code_type_local = {APARTMENT}, sales, 0)) / sum(sales)",
     )
     return (
-        market.sales()
-        .where(f"{HAS_MARKET_PRICE} AND has_area")
+        market.at_market_price()
+        .totals("id_commune", "code_type_local")
         .groupBy("id_commune")
         .agg(*figures)
         .where(f"sales >= {min_sales:d}")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from arpent.frames import named
 from arpent.functions.text import fold, trim
 from arpent.model import COMMUNE
-from arpent.operators.market import IS_PRICED, Market
+from arpent.operators import joins
+from arpent.operators.market import IS_DATED, SALE_QUARTER, Market
 from arpent.operators.prices import UNROUNDED_UNIT_PRICE
 from arpent.sources.scratch import materialise
 
@@ -20,7 +21,7 @@ def price_quantiles(market: Market, accuracy: int = 1000) -> DataFrame:
 
     Each is one of the group's prices, at most 1/`accuracy` of the group away from the true position.
     """
-    sales = market.look_up(market.sales().where(IS_PRICED), COMMUNE).where("code_departement IS NOT NULL")
+    sales = market.join_to(market.priced().sales(), COMMUNE).where("code_departement IS NOT NULL")
     return (
         sales.select("code_departement", *named(unit_price=UNROUNDED_UNIT_PRICE))
         .rollup("code_departement")
@@ -39,15 +40,13 @@ def distinct_addresses(market: Market) -> DataFrame:
     Addresses are hashed before the join, and the totals merge the quarters' HyperLogLog sketches.
     """
     addresses = (
-        market.look_up(market.model["bien"], COMMUNE)
+        market.join_to(market.model["bien"], COMMUNE)
         .where(f"code_departement IS NOT NULL AND numero_voie IS NOT NULL AND {_HAS_STREET}")
         .selectExpr("id_bien", "code_departement", f"xxhash64(id_commune, numero_voie, {fold('voie')}) AS address")
     )
     quarters = (
-        market.model["vente"]
-        .where("date_mutation IS NOT NULL")
-        .join(addresses, "id_bien")
-        .groupBy("code_departement", F.trunc("date_mutation", "quarter").alias("quarter_start"))
+        joins.pair_up(market.model["vente"].where(IS_DATED), addresses, ["id_bien"])
+        .groupBy("code_departement", *named(quarter_start=SALE_QUARTER))
         .agg(*named(sales="count(*)", sketch=f"hll_sketch_agg(address, {_HLL_PRECISION})"))
     )
     group = ("code_departement", "quarter_start")
@@ -62,12 +61,8 @@ def busiest_streets(market: Market, min_share: float = 0.0005) -> DataFrame:
     The counts are in fact exact. Streets are far fewer than sales and are summed before the shuffle, which
     costs less than merging one large frequent-items sketch per task in a single place.
     """
-    streets = (
-        market.model["bien"]
-        .where(f"id_commune IS NOT NULL AND {_HAS_STREET}")
-        .select("id_bien", "id_commune", *named(street_name=fold("voie")))
-    )
-    sales = market.model["vente"].join(streets, "id_bien")
-    counts = materialise(sales.groupBy("id_commune", "street_name").agg(F.count("*").alias("estimated_sales")))
+    located = market.where_property(f"id_commune IS NOT NULL AND {_HAS_STREET}")
+    streets = located.totals("id_commune", *named(street_name=fold("voie")))
+    counts = materialise(streets.selectExpr("id_commune", "street_name", "sales AS estimated_sales"))
     total = counts.agg(F.sum("estimated_sales")).scalar()
     return counts.withColumn("total_sales", total).where(f"estimated_sales >= {min_share:.12f} * total_sales")

@@ -6,14 +6,8 @@ from pyspark.sql import functions as F
 from arpent.frames import broadcast_if_small, named, small_table, union_all, with_columns
 from arpent.functions.ratios import percent_change, quotient, unit_price
 from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, REGION, Model
-from arpent.operators.market import IS_PRICED, PRICE_PER_M2, REPORT_YEAR, Market, during, first_half, totals
-
-SALE_MONTH = "trunc(date_mutation, 'month')"
-
-
-def commune_populations(model: Model) -> DataFrame:
-    """One row per municipality key with its greatest stored total, so that a lookup never adds rows."""
-    return model["population_commune"].groupBy("id_commune").agg(*named(population_totale="max(population_totale)"))
+from arpent.operators.market import IS_DATED, PRICE_PER_M2, SALE_MONTH, Market, add_up, commune_populations
+from arpent.operators.report import REPORT_YEAR, first_half
 
 
 def wide_sales(model: Model) -> DataFrame:
@@ -21,8 +15,8 @@ def wide_sales(model: Model) -> DataFrame:
     commune = model["commune"].selectExpr("*", "id_commune AS known_commune")
     population = model["population_commune"].withColumnRenamed("id_commune", "known_commune")
     return (
-        model["vente"]
-        .join(model["bien"], "id_bien", "left")
+        Market(model)
+        .sales("left")
         .join(broadcast_if_small(model["type_local"]), "code_type_local", "left")
         .join(broadcast_if_small(commune), "id_commune", "left")
         .join(broadcast_if_small(population), "known_commune", "left")
@@ -51,7 +45,7 @@ def wide_sales(model: Model) -> DataFrame:
 
 def price_rollup(market: Market) -> DataFrame:
     """Priced sales, turnover and price per square metre by municipality, department, region and country."""
-    placed = market.by_place(market.sales().where(IS_PRICED), COMMUNE, DEPARTEMENT, REGION)
+    placed = market.priced().by_place(COMMUNE, DEPARTEMENT, REGION)
     # A rollup of nothing has no rows; a row of no sales makes sure that the country has one.
     no_sales = small_table(placed.sparkSession, [(0,)], "sales bigint")
     codes = ("code_region", "code_departement", "id_commune")
@@ -72,9 +66,9 @@ def price_rollup(market: Market) -> DataFrame:
 
 def monthly_price_trend(market: Market) -> DataFrame:
     """Each department's price per square metre by month, empty months included, with change and rolling price."""
-    sales = market.sales().where(f"{IS_PRICED} AND date_mutation IS NOT NULL")
-    placed = market.look_up(totals(sales, "id_commune", *named(active_month=SALE_MONTH)), COMMUNE)
-    active = totals(placed.where("code_departement IS NOT NULL"), "code_departement", "active_month")
+    communes = market.priced().where_sale(IS_DATED).totals("id_commune", active_month=SALE_MONTH)
+    placed = market.join_to(communes, COMMUNE).where("code_departement IS NOT NULL")
+    active = add_up(placed, "code_departement", "active_month")
 
     # Each month with sales also stands for the empty months up to the next one.
     department = Window.partitionBy("code_departement")
@@ -109,10 +103,10 @@ def monthly_price_trend(market: Market) -> DataFrame:
 
 def quarter_growth_by_department(market: Market, year: int = REPORT_YEAR) -> DataFrame:
     """Each department's change in sales between a year's first two quarters, and its rank by that change."""
-    sales = market.sales().where(during(first_half(year)))
-    placed = market.look_up(totals(sales, "id_commune", *named(quarter="quarter(date_mutation)")), COMMUNE)
+    communes = market.during(first_half(year)).totals("id_commune", quarter="quarter(date_mutation)")
     quarters = (
-        placed.where("code_departement IS NOT NULL")
+        market.join_to(communes, COMMUNE)
+        .where("code_departement IS NOT NULL")
         .groupBy("code_departement")
         .agg(*named(ventes_t1="sum(if(quarter = 1, sales, 0))", ventes_t2="sum(if(quarter = 2, sales, 0))"))
     )

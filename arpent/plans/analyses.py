@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators import prices, sketches, trends
-from arpent.operators.market import REPORT_YEAR
+from arpent.operators.report import REPORT_YEAR
 from arpent.plans.questions import open_market
 from arpent.sources.tables import Warehouse
 

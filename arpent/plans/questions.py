@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.model import Period
-from arpent.operators import market
-from arpent.operators.market import (
+from arpent.operators import report
+from arpent.operators.market import Market
+from arpent.operators.report import (
     APARTMENTS,
     CAPITAL_REGION,
     FIRST_HALF,
@@ -14,7 +15,6 @@ from arpent.operators.market import (
     HOUSES,
     REPORT_YEAR,
     WATCHED_DEPARTMENTS,
-    Market,
 )
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
@@ -29,78 +29,78 @@ def market_report(
 ) -> DataFrame:
     """Answer all twelve questions on the same state of the warehouse, and publish each under its job's name."""
     store = Store.for_job(spark, output_dir, "market_report")
-    answers = store.write_all(market.answer_all(Warehouse(spark, data_dir), year))
+    answers = store.write_all(report.answer_all(open_market(spark, data_dir), year))
     store.commit()
-    return market.describe_answers(answers)
+    return report.describe_answers(answers)
 
 
 def sales_count(spark: SparkSession, data_dir: str, kind: str = APARTMENTS, period: Period = FIRST_HALF) -> DataFrame:
     """Count the apartments sold in a period."""
-    return market.sales_count(open_market(spark, data_dir), kind, period)
+    return report.sales_count(open_market(spark, data_dir), kind, period)
 
 
 def sales_by_region(
     spark: SparkSession, data_dir: str, kind: str = APARTMENTS, period: Period = FIRST_HALF
 ) -> DataFrame:
     """Count a period's apartment sales in each region."""
-    return market.sales_by_region(open_market(spark, data_dir), kind, period)
+    return report.sales_by_region(open_market(spark, data_dir), kind, period)
 
 
 def room_share(spark: SparkSession, data_dir: str, kind: str = APARTMENTS, period: Period = FIRST_HALF) -> DataFrame:
     """Give the share of a period's apartment sales for each number of rooms."""
-    return market.room_share(open_market(spark, data_dir), kind, period)
+    return report.room_share(open_market(spark, data_dir), kind, period)
 
 
 def top_departments_by_price_m2(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the departments with the highest price per square metre."""
-    return market.top_departments_by_price_m2(open_market(spark, data_dir), count)
+    return report.top_departments_by_price_m2(open_market(spark, data_dir), count)
 
 
 def regional_price_m2(
     spark: SparkSession, data_dir: str, kind: str = HOUSES, region: str = CAPITAL_REGION
 ) -> DataFrame:
     """Give the price per square metre of houses in one region."""
-    return market.regional_price_m2(open_market(spark, data_dir), kind, region)
+    return report.regional_price_m2(open_market(spark, data_dir), kind, region)
 
 
 def top_sales(spark: SparkSession, data_dir: str, kind: str = APARTMENTS, count: int = 10) -> DataFrame:
     """List the dearest apartment sales with their municipality, region and area."""
-    return market.top_sales(open_market(spark, data_dir), kind, count)
+    return report.top_sales(open_market(spark, data_dir), kind, count)
 
 
 def quarter_growth(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Give the change in the number of sales from a year's first to its second quarter."""
-    return market.quarter_growth(open_market(spark, data_dir), year)
+    return report.quarter_growth(open_market(spark, data_dir), year)
 
 
 def large_home_price_by_region(
     spark: SparkSession, data_dir: str, kind: str = APARTMENTS, rooms_over: int = 4
 ) -> DataFrame:
     """Rank regions by the price per square metre of large apartments."""
-    return market.large_home_price_by_region(open_market(spark, data_dir), kind, rooms_over)
+    return report.large_home_price_by_region(open_market(spark, data_dir), kind, rooms_over)
 
 
 def active_communes(
     spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER, min_sales: int = 50
 ) -> DataFrame:
     """List the municipalities that reach a number of sales in a period."""
-    return market.active_communes(open_market(spark, data_dir), period, min_sales)
+    return report.active_communes(open_market(spark, data_dir), period, min_sales)
 
 
 def room_price_gap(
     spark: SparkSession, data_dir: str, kind: str = APARTMENTS, rooms: int = 2, other_rooms: int = 3
 ) -> DataFrame:
     """Compare the price per square metre of apartments with two different numbers of rooms."""
-    return market.room_price_gap(open_market(spark, data_dir), kind, rooms, other_rooms)
+    return report.room_price_gap(open_market(spark, data_dir), kind, rooms, other_rooms)
 
 
 def top_communes_per_department(
     spark: SparkSession, data_dir: str, departments: Sequence[str] = WATCHED_DEPARTMENTS, count: int = 3
 ) -> DataFrame:
     """List the municipalities with the highest mean sale price in each of some departments."""
-    return market.top_communes_per_department(open_market(spark, data_dir), departments, count)
+    return report.top_communes_per_department(open_market(spark, data_dir), departments, count)
 
 
 def sales_per_thousand(spark: SparkSession, data_dir: str, population_over: int = 10_000, count: int = 20) -> DataFrame:
     """List the larger municipalities with the most sales per thousand residents."""
-    return market.sales_per_thousand(open_market(spark, data_dir), population_over, count)
+    return report.sales_per_thousand(open_market(spark, data_dir), population_over, count)

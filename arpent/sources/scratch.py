@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.errors import ArpentError
+from arpent.frames import is_small
 from arpent.sources import files
 
 _temporary_folders: dict[str, str] = {}
@@ -46,3 +47,8 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = temporary_folder(spark)
     rows.write.parquet(folder, partitionBy=partition_by or None)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows whose size a join can rely on: materialised, unless the estimate already shows them to be small."""
+    return rows if is_small(rows) else materialise(rows)

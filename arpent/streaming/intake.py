@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arpent.frames import broadcast_if_small, named, union_all, with_columns
 from arpent.functions.ratios import quotient
 from arpent.operators import cleaning, normalise, sheet_quality
-from arpent.operators.trends import SALE_MONTH
+from arpent.operators.market import HAS_AREA, HAS_PRICE, SALE_MONTH
 from arpent.sheets import BUYER_CELL, DIRECTORY, SALES
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
@@ -48,7 +48,7 @@ def stream_monthly_prices(
     keyed = cleaning.compose_commune_key(arrivals, "code_departement", "code_commune")
     sales = normalise.clean_sales(keyed.select(*_SALE)).join(broadcast_if_small(commune), "id_commune")
 
-    is_priced = "valeur_fonciere IS NOT NULL AND surface_reelle_bati > 0"
+    is_priced = f"{HAS_PRICE} AND {HAS_AREA}"
     price, area = (f"sum(if({is_priced}, {name}, NULL))" for name in ("valeur_fonciere", "surface_reelle_bati"))
     month = ["code_departement", "sale_month"]
     figures = named(

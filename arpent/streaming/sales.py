@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.model import VENTE
+from arpent.operators.market import SALE_QUARTER, Market
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
@@ -24,15 +25,15 @@ def stream_active_communes(
     """Keep `active_communes` current: each municipality and quarter with `min_sales`, and the day it got there.
 
     A late sale can move that day, so the sales per day are stored too, and each batch recomputes the
-    quarters that it touches. The join runs inside the batch, where adaptive execution splits hot keys.
+    quarters that it touches. The join runs inside the batch, where hot keys can be summed up or split.
     """
     warehouse = Warehouse(spark, data_dir)
     properties = warehouse["bien"].join(broadcast_if_small(warehouse["commune"]), "id_commune", "left_semi")
     store = Store.for_job(spark, output_dir, "stream_active_communes")
 
     def update(batch: DataFrame) -> None:
-        sales = with_columns(batch.join(properties, "id_bien"), quarter_start="trunc(date_mutation, 'quarter')")
-        days = sales.groupBy(*_DAY).agg(F.count("*").alias("sales"))
+        days = Market({"vente": batch, "bien": properties}).totals("id_commune", date_mutation="date_mutation")
+        days = with_columns(days, quarter_start=SALE_QUARTER).select(*_DAY, "sales")
         if "daily_sales" in store:
             days = materialise(days)
             earlier = store.read("daily_sales").join(broadcast_if_small(days), _QUARTER, "left_semi")
@@ -40,7 +41,8 @@ def stream_active_communes(
         days = store.upsert("daily_sales", days, _DAY)
         store.upsert("active_communes", _active_quarters(days, min_sales), _QUARTER)
 
-    runner.apply_batches(_arrivals(spark, data_dir, files_per_batch).select("id_bien", "date_mutation"), store, update)
+    arrivals = _arrivals(spark, data_dir, files_per_batch).select("id_bien", "date_mutation", "valeur_fonciere")
+    runner.apply_batches(arrivals, store, update)
     return store.read("active_communes")
 
 
