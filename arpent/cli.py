@@ -5,57 +5,25 @@ import inspect
 import json
 import logging
 import os
+import pkgutil
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from importlib import import_module
 from types import NoneType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent import plans, streaming
 from arpent.errors import ArpentError
 from arpent.model import Period
 from arpent.operators import checks, verification
-from arpent.plans import (
-    analyses,
-    audits,
-    cells,
-    delivered_files,
-    exports,
-    flow,
-    incremental,
-    integrity,
-    learning,
-    loading,
-    merges,
-    preparation,
-    questions,
-    resolution,
-)
+from arpent.registry import JOBS
 from arpent.session import build_session
 from arpent.sources.database import Database
 from arpent.sources.scratch import materialise
-from arpent.streaming import intake, sales
-
-JOB_MODULES = (
-    flow,
-    cells,
-    preparation,
-    incremental,
-    delivered_files,
-    loading,
-    merges,
-    exports,
-    audits,
-    integrity,
-    questions,
-    analyses,
-    resolution,
-    learning,
-    intake,
-    sales,
-)
 
 # Result columns that hold a check's outcome, with the value that passes.
 _PASSING = {"statut": checks.PASSED, "status": "OK", "verdict": verification.ACCEPTED, "blocks": False, "problem": None}
@@ -85,16 +53,11 @@ _OPTION_TYPES = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that needs just a session and a data folder to give a result."""
-    found = {}
-    for module in JOB_MODULES:
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                signature = inspect.signature(function)
-                required = [item.name for item in signature.parameters.values() if item.default is item.empty]
-                if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
-                    found[name] = function
-    return found
+    """Every job of the library, by name."""
+    for package in (plans, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
+    return dict(sorted(JOBS.items()))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -106,9 +69,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables or files")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            option = f"--{parameter.name.replace('_', '-')}"
             kind = _OPTION_TYPES[_without_none(parameter.annotation)]
-            command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, **kind)
+            else:
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, default=parameter.default, help="default: %(default)s", **kind)
         command.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     return parser
@@ -134,7 +100,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = spark.read.schema(result.schema).parquet(result_dir)
     elif outcome:
         result = materialise(result)
-    result.show(shown_rows, truncate=60)
+    result.show(shown_rows, truncate=120)
     return int(bool(outcome) and not result.where(~F.col(outcome).eqNullSafe(_PASSING[outcome])).isEmpty())
 
 

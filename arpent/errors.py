@@ -22,8 +22,12 @@ class VerificationError(ArpentError):
 
 
 class CatalogError(ArpentError):
-    """A change to the catalog would repeat a declaration or touch something that isn't ours."""
+    """The catalog lacks a table, or a change would repeat a declaration or touch something that isn't ours."""
 
 
 class ConcurrentWriteError(ArpentError):
     """Another run committed to the same output folder first."""
+
+
+class InvalidOptionError(ArpentError, ValueError):
+    """A parameter has a value that the job can't work with."""

@@ -56,14 +56,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def in_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort rows for writing. Small ones become a single partition, which needs no sampling and no shuffle."""
-    return rows.coalesce(1).sortWithinPartitions(*keys) if is_small(rows) else rows.orderBy(*keys)
+    """Sort stored rows for writing. A trivial table becomes one partition, which needs no sampling or shuffle."""
+    if estimated_bytes(rows) <= TRIVIAL_BYTES:
+        return rows.coalesce(1).sortWithinPartitions(*keys)
+    return rows.orderBy(*keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle a scanned table by `keys` ahead of costly row work, but only if its few files would leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = estimated_bytes(rows) > TRIVIAL_BYTES and rows.rdd.getNumPartitions() * 2 < cores
+    is_narrow = estimated_bytes(rows) > 2 * TRIVIAL_BYTES and rows.rdd.getNumPartitions() * 2 < cores
     return rows.repartition(cores, *keys) if is_narrow else rows
 
 

@@ -9,6 +9,7 @@ WHITE_SPACE = (
 )
 # What spreadsheet exports write for a missing value, in any case. All of them start with an N.
 MISSING_WORDS = ("nan", "none", "nat")
+_MISSING = f"(?i:{'|'.join(MISSING_WORDS)})?"
 
 REGION_WIDTH = 2
 DEPARTMENT_WIDTH = 2
@@ -51,6 +52,11 @@ def trim(text: str) -> str:
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
+def is_missing(cell: str) -> str:
+    """Whether a cell is null, or holds nothing but white space and perhaps a missing-value word."""
+    return f"coalesce({matches(trim(cell), _MISSING)}, true)"
+
+
 def blank_to_null(cell: str) -> str:
     """Trim a cell, giving null if nothing, or nothing but a missing-value word, is left."""
     return f"if({_may_be_untidy(cell)}, {let(trim(cell), _unless_missing)}, {cell})"
@@ -93,8 +99,7 @@ def fingerprint(values: Iterable[str]) -> str:
 
 
 def _unless_missing(text: str) -> str:
-    is_missing = matches(text, f"(?i:{'|'.join(MISSING_WORDS)})?")
-    return f"if({is_missing}, NULL, {text})"
+    return f"if({matches(text, _MISSING)}, NULL, {text})"
 
 
 def _may_be_untidy(cell: str) -> str:

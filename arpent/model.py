@@ -10,6 +10,7 @@ Checks, loaders, DDL and exports are all derived from these declarations.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -216,3 +217,12 @@ def children_of(parent: Table) -> list[Table]:
 def parents_of(child: Table) -> list[Table]:
     """The tables that `child` refers to."""
     return [relation.parent for relation in RELATIONS if relation.table == child]
+
+
+def generations() -> list[list[Table]]:
+    """The tables in load order, grouped so that each group refers only to earlier ones."""
+
+    def depth(table: Table) -> int:
+        return max((depth(parent) + 1 for parent in parents_of(table)), default=0)
+
+    return [list(tables) for _, tables in groupby(sorted(TABLES, key=depth), depth)]

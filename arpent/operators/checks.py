@@ -20,7 +20,7 @@ from arpent.model import (
     Model,
     Period,
 )
-from arpent.operators import keys
+from arpent.operators import keys, profile
 
 PASSED = "OK"
 NEEDS_REVIEW = "A CONTROLER"
@@ -138,17 +138,11 @@ def check_code_domain(bien: DataFrame, expected_codes: Sequence[int] = EXPECTED_
     return with_status(domain, "missing_codes = 0 AND unexpected_codes = 0")
 
 
-def check_label_domain(type_local: DataFrame, labels: Sequence[str] = EXPECTED_LABELS) -> DataFrame:
-    """How many types bear each expected label (one each) or any 'other' (none), ignoring case and accents."""
-    label = "collate(libelle_type_local, 'UNICODE_CI_AI')"
-    tests = [(name, 1, f"{label} = {literal(name)}") for name in labels]
-    tests.append(("other", 0, f"{label} NOT IN ({', '.join(map(literal, labels))})"))
-    counts = ", ".join(
-        f"struct({literal(subject)} AS subject, {expected}L AS expected, sum(if({test}, 1, 0)) AS observed)"
-        for subject, expected, test in tests
-    )
-    listed = type_local.agg(*named(counts=f"array({counts})")).selectExpr("inline(counts)")
-    return with_status(listed, "observed = expected")
+def check_label_domain(model: Model, labels: Sequence[str] = EXPECTED_LABELS) -> DataFrame:
+    """How many types bear each expected label (one each) or any 'other' (none), and how many `biens` they have."""
+    per_code = model["bien"].groupBy("code_type_local").count()
+    types = model["type_local"].join(per_code, "code_type_local", "left")
+    return with_status(_per_label(types, labels, biens="coalesce(count, 0)"), "observed = expected")
 
 
 def list_columns(spark: SparkSession, columns: StoredColumns) -> DataFrame:
@@ -157,10 +151,16 @@ def list_columns(spark: SparkSession, columns: StoredColumns) -> DataFrame:
     return small_table(spark, rows, "table_name string, column_name string")
 
 
-def check_structure(spark: SparkSession, columns: StoredColumns) -> DataFrame:
-    """One row: whether as many tables and columns are stored as the model has."""
-    counts = list_columns(spark, columns).agg(
-        *named(tables_presentes="count(DISTINCT table_name)", colonnes_presentes="count(*)")
+def check_structure(model: Model, columns: StoredColumns) -> DataFrame:
+    """One row: whether as many tables and columns are stored as the model has.
+
+    `colonnes_vides` counts the stored columns without a single value, which hints at a load that lost them.
+    """
+    stored = list_columns(model["vente"].sparkSession, columns)
+    counts = stored.join(profile.filled_fields(model), ["table_name", "column_name"], "left").selectExpr(
+        "count(DISTINCT table_name) AS tables_presentes",
+        "count(*) AS colonnes_presentes",
+        "count_if(filled = 0) AS colonnes_vides",
     )
     passes = f"tables_presentes = {len(TABLES)} AND colonnes_presentes = {EXPECTED_COLUMN_COUNT}"
     return with_status(counts, passes)
@@ -211,7 +211,7 @@ def acceptance(
         last=(f"{period.last:%d/%m/%Y}", f"date_format(max(date_mutation), '{_DAY_FORMAT}')"),
     )
     key_checks = _key_checks(model, ("rows", "null_keys", "surplus_rows", "orphan_rows"), expected_rows)
-    labels = check_label_domain(model["type_local"]).withColumn("check_name", F.lit("labels"))
+    labels = _per_label(model["type_local"], EXPECTED_LABELS).withColumn("check_name", F.lit("labels"))
     findings = union_all(
         part.selectExpr("check_name", "subject", "string(expected) AS expected", "string(observed) AS observed")
         for part in (structure, key_checks, extremes, labels)
@@ -257,6 +257,18 @@ def _key_checks(model: Model, checks: Sequence[str], expected_rows: Mapping[str,
     return checklist.join(figures, ["check_name", "subject"])
 
 
+def _per_label(types: DataFrame, labels: Sequence[str], **amounts: str) -> DataFrame:
+    """Per label and for all others, ignoring case and accents: the types expected and observed, and further sums."""
+    label = "collate(libelle_type_local, 'UNICODE_CI_AI')"
+    tests = [(name, 1, f"{label} = {literal(name)}") for name in labels]
+    tests.append(("other", 0, f"{label} NOT IN ({', '.join(map(literal, labels))})"))
+    findings = []
+    for subject, expected, test in tests:
+        sums = (f"sum(if({test}, {amount}, 0)) AS {name}" for name, amount in {"observed": "1", **amounts}.items())
+        findings.append(f"struct({literal(subject)} AS subject, {expected}L AS expected, {', '.join(sums)})")
+    return types.agg(*named(findings=f"array({', '.join(findings)})")).selectExpr("inline(findings)")
+
+
 def _observe(rows: DataFrame, check_name: str, **subjects: tuple[object, str]) -> DataFrame:
     """One row per subject from a single pass; each has its expected value and an aggregate to observe."""
     findings = ", ".join(

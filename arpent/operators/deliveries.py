@@ -5,20 +5,23 @@ is spread over the cluster like any other rows.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, spread, union_all, with_columns
+from arpent.frames import broadcast_if_small, is_small, named, spread, union_all, with_columns
 from arpent.functions import dates, numbers
 from arpent.functions.records import header_names, split_fields
 from arpent.model import BIEN, DATE, INTEGER, TABLES, TEXT, VENTE, Field, Model, Table, fields_of
-from arpent.operators import cleaning, keys
+from arpent.operators import cleaning, joins, keys
 from arpent.operators.constraints import has_invalid_value
-from arpent.sources.scratch import materialise
+from arpent.session import run_together
+from arpent.sources.scratch import materialise, measured
 
 FILE = ["delivery_id", "file_name"]
-MODEL_COLUMNS = [field.name for field in fields_of(TABLES)]
+# What `typed_tables` tells about each record, beside its cells.
+RECORD = [*FILE, "line_no", "fault", "fields"]
 IS_FAULTY = "(ragged OR bad_cells > 0)"
 
 # What can become of a delivery; the first that applies is its outcome.
@@ -64,7 +67,7 @@ def read_cells(records: DataFrame, headers: DataFrame, tables: Sequence[Table] =
 
     Cells are untrimmed; empty and absent ones are null. `ragged` marks a record with another number of
     fields than its header, `sound_layout` a header that is exactly the model's, and `fields` holds the
-    record up to the header's width. Materialise `headers`, and the records need no shuffle.
+    record up to the header's width. While `headers` are measured and small, the records need no shuffle.
     """
     places = {}
     for field in fields_of(tables):
@@ -74,7 +77,7 @@ def read_cells(records: DataFrame, headers: DataFrame, tables: Sequence[Table] =
         *FILE, *named(width="array_size(header)", sound_layout=f"header = {_expected_header()}", **places)
     )
     data = spread(records, "delivery_id", "line_no").where(f"{_IS_DATA} AND {_is_file_of(tables)}")
-    placed = data.join(broadcast_if_small(layouts), FILE, "left")
+    placed = joins.look_up(data, layouts, FILE, "left")
     return with_columns(placed, fields=split_fields("record_text")).select(
         *FILE,
         "line_no",
@@ -97,33 +100,58 @@ def type_cells(cells: DataFrame, tables: Sequence[Table] = TABLES) -> DataFrame:
     return with_columns(typed, bad_cells=f"filled_cells - ({filled})").drop("filled_cells")
 
 
-def rows_of(stacked: DataFrame, table: Table, *extra_columns: str) -> DataFrame:
-    """One table's rows and columns out of stacked rows."""
-    return stacked.where(f"table_name = '{table.name}'").select(*table.columns, *extra_columns)
+def typed_tables(records: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
+    """Each table's typed records from the files whose header is exactly the model's, stored.
 
+    A record's `fault` is 'ragged', 'bad_cell' or null, and only a faulty one keeps its `fields`. Properties
+    and sales get a scan of their own, which keeps their rows narrow; the other tables share a third.
+    """
+
+    def store(tables: Sequence[Table]) -> DataFrame:
+        typed = with_columns(
+            type_cells(read_cells(records, headers, tables).where("sound_layout"), tables),
+            fault="CASE WHEN ragged THEN 'ragged' WHEN bad_cells > 0 THEN 'bad_cell' END",
+            fields=f"if({IS_FAULTY}, fields, NULL)",
+        )
+        return materialise(typed.select(*RECORD, *(field.name for field in fields_of(tables))))
+
+    scans = [[table for table in TABLES if table not in FACT_TABLES], *([table] for table in FACT_TABLES)]
+    stored = run_together(records.sparkSession, [partial(store, tables) for tables in scans])
+    return {
+        table.name: rows.where(_is_file_of([table])).select(*table.columns, *RECORD)
+        for tables, rows in zip(scans, stored)
+        for table in tables
+    }
 
-def stage(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The list of files, and the typed rows of the deliveries whose seven headers are sound, both stored."""
+
+def stage(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The list of files, and the typed tables of the deliveries whose seven headers are sound, all stored."""
     files = materialise(list_files(records))
     unsound = broadcast_if_small(files.where("problem IS NOT NULL").select("delivery_id"))
-    typed = type_cells(read_cells(records.join(unsound, "delivery_id", "left_anti"), files))
-    typed = typed.select("delivery_id", "ragged", "bad_cells", *MODEL_COLUMNS, "table_name")
-    return files, materialise(typed, "table_name")
+    return files, typed_tables(records, files.join(unsound, "delivery_id", "left_anti"))
+
 
+def of_deliveries(tables: Model, wanted: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each table that belong to one of the `wanted` deliveries."""
+    ids = wanted.select("delivery_id")
+    return {name: joins.look_up(rows, ids, ["delivery_id"], "left_semi") for name, rows in tables.items()}
 
-def judge(files: DataFrame, typed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+
+def judge(files: DataFrame, typed: Model, stored: Model | None = None) -> DataFrame:
     """Each delivery's `outcome`, judged apart from the others.
 
-    `stored` are stacked rows that the deliveries already have, against which keys and relations hold too.
+    `stored` holds rows that the deliveries already have, against which keys and relations hold too.
     """
-    is_invalid = " ".join(f"WHEN '{table.name}' THEN {has_invalid_value(table)}" for table in TABLES)
-    faulty_rows = typed.where(f"{IS_FAULTY} OR CASE table_name {is_invalid} END")
-    keyed = typed if stored is None else union_all([typed, stored])
+    faulty_rows = union_all(
+        typed[table.name].where(f"fault IS NOT NULL OR {has_invalid_value(table)}").select("delivery_id", "fault")
+        for table in TABLES
+    )
+    keyed = union_all(keys.stack(tables) for tables in (typed, stored) if tables)
     faulty_keys = keys.key_usage(keyed, scope=["delivery_id"]).where(keys.IS_DEFECT)
     findings = union_all(
         [
             files.selectExpr("delivery_id", "if(problem IS NULL, 'loaded', 'bad_layout') AS outcome"),
-            faulty_rows.selectExpr("delivery_id", f"if({IS_FAULTY}, 'bad_record', 'violation') AS outcome"),
+            faulty_rows.selectExpr("delivery_id", "nvl2(fault, 'bad_record', 'violation') AS outcome"),
             faulty_keys.selectExpr("delivery_id", "'violation' AS outcome"),
         ]
     )
@@ -132,7 +160,7 @@ def judge(files: DataFrame, typed: DataFrame, stored: DataFrame | None = None) -
     return findings.groupBy("delivery_id").agg(F.element_at(ranking, first).alias("outcome"))
 
 
-def repeating_deliveries(valid: DataFrame, warehouse: Model) -> DataFrame:
+def repeating_deliveries(valid: Model, warehouse: Model) -> DataFrame:
     """The deliveries that repeat a property or sale id when they are appended in ascending order.
 
     `valid` holds the typed rows of valid deliveries. A refused delivery blocks nobody, so each pass lets
@@ -141,8 +169,10 @@ def repeating_deliveries(valid: DataFrame, warehouse: Model) -> DataFrame:
     """
 
     def claims_on(table: Table) -> DataFrame:
-        offered = rows_of(valid, table, "delivery_id").select(table.key, "delivery_id")
-        stored = warehouse[table.name].select(table.key).join(broadcast_if_small(offered), table.key, "left_semi")
+        offered = valid[table.name].select(table.key, "delivery_id")
+        stored = warehouse[table.name].select(table.key)
+        if is_small(offered):
+            stored = stored.join(F.broadcast(offered), table.key, "left_semi")
         claims = union_all([offered, stored.distinct()])
         return claims.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS id", "delivery_id")
 
@@ -159,16 +189,16 @@ def repeating_deliveries(valid: DataFrame, warehouse: Model) -> DataFrame:
     refused = [claims.select("delivery_id").limit(0)]
     while not claims.isEmpty():
         waiting = claims.where("behind")
-        undecided = broadcast_if_small(materialise(waiting.select("delivery_id").distinct()))
-        taken = claims.join(undecided, "delivery_id", "left_anti")
+        undecided = measured(waiting.select("delivery_id").distinct())
+        taken = joins.look_up(claims, undecided, ["delivery_id"], "left_anti")
         refused.append(materialise(waiting.join(taken, claim, "left_semi").select("delivery_id").distinct()))
-        claims = contested(claims.join(broadcast_if_small(refused[-1]), "delivery_id", "left_anti"))
+        claims = contested(joins.look_up(claims, refused[-1], ["delivery_id"], "left_anti"))
     return union_all(refused)
 
 
 def new_rows(appended: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     """The rows that appended deliveries add to a table, each with the `delivery_id` that brings it first."""
-    rows = rows_of(appended, table, "delivery_id")
+    rows = appended.select(*table.columns, "delivery_id")
     if table in FACT_TABLES:
         return rows
     unknown = rows.join(broadcast_if_small(stored.select(table.key)), table.key, "left_anti")

@@ -41,6 +41,32 @@ def resolve_successors(successors: DataFrame, sales: DataFrame) -> DataFrame:
     return resolved.withColumn("pooled_sales", F.when(F.col("final_id").isNotNull(), pooled))
 
 
+def propose_commune_keys(bien: DataFrame, commune: DataFrame) -> DataFrame:
+    """One row per unknown or null municipality key and postcode of the properties, with the key probably meant.
+
+    `matched_by` is 'form' if trimming, padding and upper-casing give a known key, else 'postcode' if the
+    properties of exactly one known municipality have that postcode, else null.
+    """
+    known = commune.select("id_commune").distinct()
+    places = measured(bien.groupBy("id_commune", "code_postal").agg(F.count("*").alias("biens")))
+    by_form = known.selectExpr("id_commune AS tidied", "id_commune AS form_id")
+    by_postcode = (
+        joins.look_up(places, known, ["id_commune"], "left_semi")
+        .groupBy("code_postal")
+        .agg(*named(postcode_id="if(count(*) = 1, min(id_commune), NULL)"))
+    )
+    orphans = joins.look_up(places, known, ["id_commune"], "left_anti")
+    orphans = with_columns(orphans, tidied=f"upper({text.pad_code('id_commune', text.COMMUNE_KEY_WIDTH)})")
+    matched = joins.look_up(joins.look_up(orphans, by_form, ["tidied"], "left"), by_postcode, ["code_postal"], "left")
+    return matched.selectExpr(
+        "id_commune",
+        "code_postal",
+        "biens",
+        "nvl2(form_id, 'form', nvl2(postcode_id, 'postcode', NULL)) AS matched_by",
+        "coalesce(form_id, postcode_id) AS proposed_id",
+    )
+
+
 def group_same_properties(bien: DataFrame) -> DataFrame:
     """For each property id, the smallest id and the number of ids that describe the same dwelling.
 

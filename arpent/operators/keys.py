@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, union_all, with_columns
+from arpent.frames import named, union_all
 from arpent.functions import text
-from arpent.model import CONSTRAINTS, TABLES, Constraint, Model
+from arpent.model import CONSTRAINTS, Constraint, Model
+from arpent.operators import joins
 from arpent.sources.scratch import materialise
 
 # A key value is held in one of these two columns, by its type; both are null for a null key.
@@ -29,7 +30,7 @@ _METRICS = {
     "all_rows": "sum(holders)",
     "null_rows": f"sum(if({_IS_NULL}, holders, 0))",
     "blank_rows": "sum(if(text_key = '', holders, 0))",
-    "missing_rows": f"sum(if(number_key IS NULL AND {text.blank_to_null('text_key')} IS NULL, holders, 0))",
+    "missing_rows": f"sum(if(number_key IS NULL AND {text.is_missing('text_key')}, holders, 0))",
     "repeated_values": "count_if(holders > 1)",
     "repeated_rows": f"sum(if(holders > 1 AND NOT {_IS_NULL}, holders, 0))",
     "surplus_rows": f"sum(if({_IS_NULL}, 0, holders - 1))",
@@ -80,12 +81,6 @@ def key_metrics(
     return key_usage(stacked, constraints, scope).groupBy(*scope, "constraint_name").agg(*named(**_METRICS))
 
 
-def with_primary_key(stacked: DataFrame) -> DataFrame:
-    """Add each row's own key as `primary_key` text."""
-    branches = " ".join(f"WHEN '{table.name}' THEN string({table.key})" for table in TABLES)
-    return with_columns(stacked, primary_key=f"CASE table_name {branches} END")
-
-
 def key_defects(model: Model) -> DataFrame:
     """One row per repeated primary key and per orphan value, with its rows and their distinct versions."""
     defects = materialise(key_usage(stack(model)).where(IS_DEFECT))
@@ -95,7 +90,7 @@ def key_defects(model: Model) -> DataFrame:
         value = "text_key" if dict(rows.dtypes)[constraint.column] == "string" else "number_key"
         values = defects.where(f"constraint_name = '{constraint.name}'")
         values = values.select(F.col(value).alias(constraint.column))
-        return rows.join(broadcast_if_small(values), constraint.column, "left_semi").select(
+        return joins.look_up(rows, values, [constraint.column], "left_semi").select(
             *named(
                 table_name=f"'{constraint.table.name}'",
                 column_name=f"'{constraint.column}'",

@@ -168,3 +168,8 @@ def add_up(totals: DataFrame, *keys: str) -> DataFrame:
 def commune_populations(model: Model) -> DataFrame:
     """One row per municipality key with its greatest stored total, so that a lookup never adds rows."""
     return model["population_commune"].groupBy("id_commune").agg(*named(population_totale="max(population_totale)"))
+
+
+def commune_departments(model: Model) -> DataFrame:
+    """One row per municipality key with its smallest stored department code, so that a lookup never adds rows."""
+    return model["commune"].groupBy("id_commune").agg(*named(code_departement="min(code_departement)"))

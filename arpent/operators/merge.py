@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, union_all, with_columns
+from arpent.frames import named, union_all, with_columns
 from arpent.functions import ratios
-from arpent.model import COMMUNE, POPULATION, VENTE
-from arpent.operators import keys
+from arpent.model import COMMUNE, POPULATION, TABLES, VENTE, Model
+from arpent.operators import joins, keys
 from arpent.sources.scratch import materialise
 
 
@@ -19,9 +19,9 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, previous: Mapping[st
     aggregates over the replaced rows to add to an updated one. While the changes are few, the stored
     table is scanned but never shuffled.
     """
-    changed_keys = broadcast_if_small(changes.select(key))
-    kept = stored.join(changed_keys, key, "left_anti").withColumn("merge_action", F.lit("kept"))
-    replaced = stored.join(changed_keys, key, "left_semi")
+    changed_keys = changes.select(key)
+    kept = joins.look_up(stored, changed_keys, [key], "left_anti").withColumn("merge_action", F.lit("kept"))
+    replaced = joins.look_up(stored, changed_keys, [key], "left_semi")
     replaced = replaced.groupBy(key).agg(*named(merge_action="'updated'", **(previous or {})))
     return union_all([kept, changes.join(replaced, key, "left").fillna({"merge_action": "inserted"})])
 
@@ -33,6 +33,25 @@ def merge_sales(vente: DataFrame, corrections: DataFrame) -> DataFrame:
     return upsert(vente, materialise(winners), VENTE.key).select(*VENTE.columns, "merge_action", "delivery_id")
 
 
+def compare_sales(vente: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per delivery, how many of its sales are new, repriced, otherwise changed or already stored as they are."""
+    offered = materialise(corrections.select("delivery_id", *VENTE.columns))
+    stored = materialise(joins.look_up(vente, offered.select(VENTE.key).distinct(), [VENTE.key], "left_semi"))
+    likenesses = {"same_id": [VENTE.key], "same_price": [VENTE.key, "valeur_fonciere"], "same_row": VENTE.columns}
+    for likeness, columns in likenesses.items():
+        # Within a struct, null equals null.
+        seen = stored.select(F.struct(*columns).alias("compared"), F.lit(True).alias(likeness)).distinct()
+        offered = joins.look_up(offered.withColumn("compared", F.struct(*columns)), seen, ["compared"], "left")
+    return offered.groupBy("delivery_id").agg(
+        *named(
+            new_sales="count(*) - count(same_id)",
+            repriced_sales="count(same_id) - count(same_price)",
+            amended_sales="count(same_price) - count(same_row)",
+            unchanged_sales="count(same_row)",
+        )
+    )
+
+
 def merge_directory(commune: DataFrame, edition: DataFrame) -> DataFrame:
     """Upsert a directory edition; rows are 'inserted', 'updated', 'unchanged' or 'absent' from it."""
     row = f"struct({', '.join(COMMUNE.columns)})"
@@ -48,14 +67,19 @@ def merge_census(population: DataFrame, edition: DataFrame) -> DataFrame:
     return with_columns(merged, change_pourcentage=f"if(previous_totale > 0, {change}, NULL)")
 
 
-def flag_superseded(pooled: DataFrame) -> DataFrame:
-    """Add `superseded` to stacked rows: whether a later delivery has a row with the same primary key."""
-    keyed = keys.with_primary_key(pooled)
-    shared = (
-        keyed.groupBy("table_name", "primary_key")
+def flag_superseded(pooled: Model) -> dict[str, DataFrame]:
+    """Add `superseded` to each table's rows: whether a later delivery has a row with the same primary key."""
+    keyed = {table.name: with_columns(pooled[table.name], primary_key=f"string({table.key})") for table in TABLES}
+    shared = materialise(
+        keys.stack(keyed)
+        .groupBy("table_name", "primary_key")
         .agg(*named(first_delivery="min(delivery_id)", last_delivery="max(delivery_id)"))
         .where("primary_key IS NOT NULL AND first_delivery < last_delivery")
-        .drop("first_delivery")
     )
-    flagged = keyed.join(broadcast_if_small(materialise(shared)), ["table_name", "primary_key"], "left")
-    return flagged.select(*pooled.columns, *named(superseded="coalesce(delivery_id < last_delivery, false)"))
+
+    def flag(name: str) -> DataFrame:
+        latest = shared.where(f"table_name = '{name}'").select("primary_key", "last_delivery")
+        flagged = joins.look_up(keyed[name], latest, ["primary_key"], "left")
+        return flagged.select(*pooled[name].columns, *named(superseded="coalesce(delivery_id < last_delivery, false)"))
+
+    return {name: flag(name) for name in keyed}

@@ -1,6 +1,7 @@
 """From the three source sheets to the seven tables of the model."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.functions import dates, numbers, text
 from arpent.model import AREA, BIEN, COMMUNE, PRICE, TYPE_LABELS, UNKNOWN_TYPE_LABEL, VENTE
 from arpent.operators import cleaning
-from arpent.operators.numbering import assign_ids
-from arpent.sheets import PROVENANCE, SALES
+from arpent.operators.numbering import running_total
+from arpent.sheets import PROVENANCE, SALES, SUCCESSOR_CELL
+from arpent.sources.scratch import materialise
 
 # How the cells of the sales sheet are read.
 TEXT_CELLS = ("nature_mutation", "btq", "type_de_voie", "voie", "type_local")
@@ -47,6 +49,13 @@ _REGION_CODE = text.pad_code("reg_code", text.REGION_WIDTH)
 _DEPARTMENT_CODE = text.pad_code("dep_code", text.DEPARTMENT_WIDTH)
 
 
+class SortedSales(NamedTuple):
+    """A sales sheet's rows as `number_sales` and `rejected_sales` give them."""
+
+    numbered: DataFrame
+    rejected: DataFrame
+
+
 def first_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     """For each non-null key, the whole row with the smallest `src_row`, nulls included.
 
@@ -79,7 +88,7 @@ def build_commune(directory: DataFrame) -> DataFrame:
 def commune_successors(directory: DataFrame) -> DataFrame:
     """Every municipality key with the `successor` that replaced it, null if it is still current."""
     key = text.pad_code("com_code", text.COMMUNE_KEY_WIDTH)
-    successor = text.pad_code("com_code_suivant", text.COMMUNE_KEY_WIDTH)
+    successor = text.pad_code(SUCCESSOR_CELL, text.COMMUNE_KEY_WIDTH)
     links = directory.select("src_row", *named(id_commune=key, successor=successor))
     return with_columns(first_row_per_key(links, "id_commune"), successor="nullif(successor, id_commune)")
 
@@ -113,8 +122,7 @@ def kept_sales(sales: DataFrame, commune: DataFrame) -> DataFrame:
 def rejected_sales(sales: DataFrame, commune: DataFrame) -> DataFrame:
     """The non-blank rows of unknown municipalities as they came, without the buyer or other extra cells."""
     rejected = route_sales(cleaning.drop_blank_rows(sales), commune).where("NOT kept")
-    provenance = [name for name in PROVENANCE if name in sales.columns]
-    return cleaning.minimise_columns(rejected, [*provenance, "id_commune", *SALES.cells])
+    return cleaning.minimise_columns(rejected, [*_provenance(sales), "id_commune", *SALES.cells])
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
@@ -123,16 +131,34 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     return with_columns(sales, **rules).withColumnsRenamed(_MODEL_NAMES)
 
 
-def number_sales(kept: DataFrame, blocks: Sequence[str] | None = None, last_id: int = 0) -> DataFrame:
-    """Clean the kept rows and number them in source order, starting after `last_id`.
+def number_sales(kept: DataFrame) -> DataFrame:
+    """Clean the kept rows and number them from 1 in source order.
 
     Each row is one sale and one property under the same id; properties are never merged. The result has
     the provenance columns, those of `bien` and `vente`, and the type label.
     """
-    numbered = assign_ids(kept, "position", blocks=blocks)
-    numbered = with_columns(numbered, id_vente=f"position + {last_id}", id_bien=f"position + {last_id}")
-    provenance = [name for name in PROVENANCE if name in kept.columns]
-    return clean_sales(numbered).select(*provenance, *dict.fromkeys(BIEN.columns + VENTE.columns), "type_local")
+    return _as_model_rows(running_total(kept, "position", "1L", "src_row"))
+
+
+def sort_out_sales(
+    sales: DataFrame, commune: DataFrame, blocks: Sequence[str] | None = None, last_id: int = 0
+) -> SortedSales:
+    """Both the numbered and the rejected rows, stored in a single pass over the sheet's cells.
+
+    Ids start after `last_id` and follow `blocks`, as `numbering.assign_ids` takes them, and then `src_row`.
+    """
+    routed = route_sales(with_columns(sales, blank=cleaning.is_blank_row(sales)), commune)
+    counted = with_columns(
+        running_total(routed, "position", "bigint(kept)", "src_row", blocks),
+        position=f"position + {last_id:d}",
+        rejected_cells=f"if(kept OR blank, NULL, array({', '.join(SALES.cells)}))",
+    )
+    stored = materialise(_as_model_rows(counted, "kept", "rejected_cells"))
+    cells = {cell: f"rejected_cells[{place}]" for place, cell in enumerate(SALES.cells)}
+    return SortedSales(
+        stored.where("kept").drop("kept", "rejected_cells"),
+        stored.where("rejected_cells IS NOT NULL").select(*_provenance(sales), "id_commune", *named(**cells)),
+    )
 
 
 def build_type_local(cleaned: DataFrame) -> DataFrame:
@@ -150,6 +176,16 @@ def fill_type_labels(rows: DataFrame) -> DataFrame:
     return with_columns(rows, libelle_type_local=f"coalesce(libelle_type_local, {default})")
 
 
+def _as_model_rows(counted: DataFrame, *other_columns: str) -> DataFrame:
+    cleaned = clean_sales(with_columns(counted, id_vente="position", id_bien="position"))
+    model_columns = dict.fromkeys(BIEN.columns + VENTE.columns)
+    return cleaned.select(*_provenance(counted), *model_columns, "type_local", *other_columns)
+
+
+def _provenance(sheet: DataFrame) -> list[str]:
+    return [name for name in PROVENANCE if name in sheet.columns]
+
+
 def _with_commune_key(sales: DataFrame) -> DataFrame:
     return with_columns(sales, id_commune=text.commune_key("code_departement", "code_commune"))
 

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, with_columns
+from arpent.frames import broadcast_if_small, is_small, with_columns
 from arpent.functions.text import identifier
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import measured
 
 
 def blocks_of(position: str) -> list[str]:
@@ -41,8 +41,7 @@ def running_total(
     # Tiers that can't be null get no inferred filters in the joins, so they all share one scan of the rows.
     tiers = {f"_tier{depth}": f"coalesce({block}, 0)" for depth, block in enumerate(blocks or blocks_of(order_by))}
     tiered = with_columns(rows, **tiers)
-    totals = tiered.groupBy(*tiers).agg(F.sum(F.expr(amount)).alias("_total"))
-    offsets = materialise(_totals_before(totals, list(tiers)))
+    offsets = _totals_before(tiered, amount, list(tiers))
     in_block = Window.partitionBy(*tiers).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         tiered.withColumn(name, F.sum(F.expr(amount)).over(in_block))
@@ -51,13 +50,13 @@ def running_total(
     )
 
 
-def _totals_before(totals: DataFrame, tiers: list[str]) -> DataFrame:
-    """For each block, the total of all blocks that come before it."""
-    *outer, own = tiers
-    siblings = Window.partitionBy(*outer).orderBy(own).rowsBetween(Window.unboundedPreceding, 0)
-    before = totals.select(*tiers, (F.sum("_total").over(siblings) - F.col("_total")).alias("_before"))
+def _totals_before(rows: DataFrame, amount: str, tiers: list[str]) -> DataFrame:
+    """For each block, the total of all blocks before it. Few blocks are ordered at once, many tier by tier."""
+    totals = measured(rows.groupBy(*tiers).agg(F.sum(F.expr(amount)).alias("_total")))
+    outer = [] if is_small(totals) else tiers[:-1]
+    so_far = Window.partitionBy(*outer).orderBy(*tiers[len(outer) :]).rowsBetween(Window.unboundedPreceding, 0)
+    before = totals.select(*tiers, (F.sum("_total").over(so_far) - F.col("_total")).alias("_before"))
     if not outer:
         return before
-    parents = _totals_before(totals.groupBy(*outer).agg(F.sum("_total").alias("_total")), outer)
-    joined = before.join(parents.withColumnRenamed("_before", "_before_parent"), outer)
-    return joined.selectExpr(*tiers, "_before + _before_parent AS _before")
+    parents = _totals_before(totals, "_total", outer).withColumnRenamed("_before", "_before_parent")
+    return before.join(broadcast_if_small(parents), outer).selectExpr(*tiers, "_before + _before_parent AS _before")

@@ -9,8 +9,10 @@ from arpent.model import TABLES, TEXT, Model
 
 def row_counts(model: Model, column: str) -> DataFrame:
     """One row per table, with its number of rows in `column`."""
-    counts = (rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {column}") for name, rows in model.items())
-    return union_all(counts)
+    # A row that counts for nothing gives an empty table its line too.
+    names = small_table(model["vente"].sparkSession, [(name, 0) for name in model], "table_name string, counted int")
+    rows = union_all(table.selectExpr(f"'{name}' AS table_name", "1 AS counted") for name, table in model.items())
+    return rows.unionByName(names).groupBy("table_name").agg(F.sum("counted").alias(column))
 
 
 def filled_fields(model: Model) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.frames import broadcast_if_small, named, small_table, spread, with_columns
-from arpent.functions import ratios, text
+from arpent.functions import dates, ratios, text
 from arpent.model import BIEN, VENTE
 from arpent.operators import cleaning, normalise
 from arpent.sheets import BUYER_CELL, SALES
+from arpent.sources.scratch import materialise
 
 # The rows of one deed share these columns.
 DEED_KEY = ("id_commune", "date_mutation", "numero_disposition", "valeur_fonciere")
@@ -42,6 +43,37 @@ def coercion_losses(sales: DataFrame) -> DataFrame:
     return every_cell.join(losses, "column_name", "left").fillna(0)
 
 
+def settle_ambiguous_dates(sales: DataFrame) -> DataFrame:
+    """One row per date whose day and month could be swapped, with the reading that better fits its arrival.
+
+    The sheet's other dates show how many weeks pass between a sale and its arrival. A reading's `support` is
+    the number of those with its delay. Without more support for the other, the month-first reading stands.
+    """
+
+    def weeks_since(day: str) -> str:
+        return f"floor(datediff(date(received_at), {day}) / 7)"
+
+    read = with_columns(
+        sales,
+        ambiguous=dates.is_ambiguous_date("date_mutation"),
+        month_first=dates.to_date("date_mutation"),
+        day_first=dates.to_date("date_mutation", (dates.DAY_FIRST,)),
+    )
+    delays = materialise(read.groupBy(*named(weeks=f"if(ambiguous, NULL, {weeks_since('month_first')})")).count())
+    doubtful = read.where("ambiguous")
+    for reading in ("month_first", "day_first"):
+        support = broadcast_if_small(delays.toDF("weeks", f"{reading}_support"))
+        doubtful = with_columns(doubtful, weeks=weeks_since(reading)).join(support, "weeks", "left")
+    supports = ["month_first_support", "day_first_support"]
+    return doubtful.fillna(0, supports).selectExpr(
+        "src_row",
+        "month_first",
+        "day_first",
+        *supports,
+        "if(day_first_support > month_first_support, day_first, month_first) AS date_mutation",
+    )
+
+
 def with_fingerprint(sales: DataFrame) -> DataFrame:
     """Add a `fingerprint` that is equal for rows whose required cells are, once cleaned as text.
 

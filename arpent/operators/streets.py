@@ -10,8 +10,9 @@ letter is removed. Streets are never compared in pairs, so a very large municipa
 
 from pyspark.sql import DataFrame
 
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import named, with_columns
 from arpent.functions import text
+from arpent.operators import joins
 from arpent.sources.scratch import materialise
 
 # An annotation starts at one of these marks, or is a building, staircase or flat at the end of the name.
@@ -50,7 +51,7 @@ def standard_names(bien: DataFrame, dominance: int = 3) -> DataFrame:
 def apply_standard_names(bien: DataFrame, names: DataFrame) -> DataFrame:
     """The properties with each street in its standard spelling. No row is added or dropped."""
     changed = names.where("change <> 'none'").select("id_commune", "voie", "standard_voie")
-    matched = bien.join(broadcast_if_small(changed), ["id_commune", "voie"], "left")
+    matched = joins.look_up(bien, changed, ["id_commune", "voie"], "left")
     return with_columns(matched, voie="coalesce(standard_voie, voie)").select(*bien.columns)
 
 
@@ -63,7 +64,7 @@ def _corrections(spellings: DataFrame, dominance: int) -> DataFrame:
 
     street = ["id_commune", "correction"]
     respelt = "array_join(transform(words, (old, at) -> if(at = place, intended, old)), ' ')"
-    proposals = with_columns(words.join(broadcast_if_small(slips), "word"), correction=respelt)
+    proposals = with_columns(joins.look_up(words, slips, ["word"]), correction=respelt)
     attested = proposals.join(spellings.toDF(*street, "intended_biens"), street)
     best = materialise(
         with_columns(attested, evidence="intended_biens * intended_communes")

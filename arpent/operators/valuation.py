@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.functions.numbers import weighted_sum
 from arpent.model import APARTMENT, HOUSE
-from arpent.operators.market import HAS_MARKET_PRICE, Market, commune_populations
+from arpent.operators.market import HAS_MARKET_PRICE, Market, commune_departments, commune_populations
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
 
@@ -77,13 +77,12 @@ class PriceModel:
 
 def describe_sales(market: Market) -> DataFrame:
     """The sales of properties with an area, with what the model needs. The lookups add and drop no row."""
-    departments = market.model["commune"].groupBy("id_commune").agg(*named(code_departement="min(code_departement)"))
     sale = ("id_vente", "id_bien", "date_mutation", "valeur_fonciere")
     return (
         market.with_area()
         .sales()
         .select(*sale, "id_commune", "surface_reelle_bati", "code_type_local")
-        .join(broadcast_if_small(departments), "id_commune", "left")
+        .join(broadcast_if_small(commune_departments(market.model)), "id_commune", "left")
         .join(broadcast_if_small(commune_populations(market.model)), "id_commune", "left")
         .withColumn("code_departement", F.expr("coalesce(code_departement, left(id_commune, 2))"))
     )

@@ -2,62 +2,80 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.operators import prices, sketches, trends
+from arpent.operators import disclosure, prices, sketches, trends
 from arpent.operators.report import REPORT_YEAR
 from arpent.plans.questions import open_market
+from arpent.registry import job
 from arpent.sources.tables import Warehouse
 
 
+@job
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give sales, turnover and price per square metre for every municipality, department, region and in all."""
     return trends.price_rollup(open_market(spark, data_dir))
 
 
+@job
+def publishable_prices(spark: SparkSession, data_dir: str, min_properties: int = 5, max_percent: int = 85) -> DataFrame:
+    """Give prices per square metre fit for publication, pooling places where one buyer's price would show."""
+    return disclosure.publishable_prices(open_market(spark, data_dir), min_properties, max_percent)
+
+
+@job
 def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each department's monthly price per square metre, with its change and a three-month price."""
     return trends.monthly_price_trend(open_market(spark, data_dir))
 
 
+@job
 def quarter_growth_by_department(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Show where the number of sales rose or fell most between a year's first two quarters."""
     return trends.quarter_growth_by_department(open_market(spark, data_dir), year)
 
 
+@job
 def commune_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every municipality, even one without sales, its activity, price level and sales per thousand."""
     return trends.commune_market_profile(open_market(spark, data_dir))
 
 
+@job
 def median_price_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact quartiles of the price per square metre by municipality and type, which extremes don't distort."""
     return prices.median_price_by_commune(open_market(spark, data_dir))
 
 
+@job
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_sales: int = 5) -> DataFrame:
     """Flag sales whose price per square metre is far from the usual one for their department and type."""
     return prices.price_outliers(open_market(spark, data_dir), factor, min_sales)
 
 
+@job
 def resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each resale of a property with its previous sale, and give the holding time and the gain."""
     return prices.resale_gains(Warehouse(spark, data_dir)["vente"])
 
 
+@job
 def comparable_sales_value(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
     """Value every sold property from similar sales in its municipality during the days before."""
     return prices.comparable_sales_value(open_market(spark, data_dir), days)
 
 
+@job
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Estimate the spread of prices per square metre in every department and in the whole country."""
     return sketches.price_quantiles(open_market(spark, data_dir), accuracy)
 
 
+@job
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different addresses changed hands per department, by quarter and in all."""
     return sketches.distinct_addresses(open_market(spark, data_dir))
 
 
+@job
 def approx_busiest_streets(spark: SparkSession, data_dir: str, min_share: float = 0.0005) -> DataFrame:
     """Find the streets that account for the largest shares of all sales."""
     return sketches.busiest_streets(open_market(spark, data_dir), min_share)

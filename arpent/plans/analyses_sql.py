@@ -1,6 +1,6 @@
 """What the exact jobs of `analyses` and `resolution` return, in DuckDB's SQL."""
 
-from arpent.functions.rules_sql import folded, rounded
+from arpent.functions.rules_sql import folded, padded, rounded
 from arpent.plans.preparation_sql import ROUTED_SALES, SUCCESSORS
 from arpent.plans.questions_sql import FIRST_HALF, IN_COMMUNE, IN_REGION, PRICE_PER_M2, PRICED, SOLD
 
@@ -160,3 +160,55 @@ WITH RECURSIVE
     )
 SELECT id_bien, min(reached) AS property_id, count(DISTINCT reached) AS group_size FROM reach GROUP BY id_bien
 """
+
+PROPOSED_COMMUNE_KEYS = f"""
+WITH
+    orphans AS (
+        SELECT id_commune, code_postal, count(*) AS biens FROM bien
+        WHERE NOT EXISTS (FROM commune WHERE commune.id_commune = bien.id_commune) GROUP BY 1, 2
+    ),
+    tidied AS (SELECT *, upper({padded("id_commune", 5)}) AS form FROM orphans),
+    candidates AS (
+        SELECT *,
+            (SELECT any_value(id_commune) FROM commune WHERE id_commune = form) AS by_form,
+            (
+                SELECT if(count(DISTINCT id_commune) = 1, any_value(id_commune), NULL)
+                FROM bien NATURAL JOIN commune WHERE bien.code_postal = tidied.code_postal
+            ) AS by_postcode
+        FROM tidied
+    )
+SELECT id_commune, code_postal, biens,
+    CASE WHEN by_form IS NOT NULL THEN 'form' WHEN by_postcode IS NOT NULL THEN 'postcode' END AS matched_by,
+    coalesce(by_form, by_postcode) AS proposed_id
+FROM candidates
+"""
+
+
+def _published_at(level: str, rows: str, *codes: str) -> str:
+    """The properties, with the level given to those that have none yet and are safe among their like."""
+    return f"""
+    SELECT * REPLACE (coalesce(geo_level, if(
+        count(*) OVER cell >= 5 AND max(price) OVER cell <= 0.85 * sum(price) OVER cell, '{level}', NULL
+    )) AS geo_level)
+    FROM {rows} WINDOW cell AS (PARTITION BY {", ".join(["geo_level", "code_type_local", *codes])})
+    """
+
+
+PUBLISHABLE_PRICES = f"""
+WITH
+    sold AS (
+        SELECT NULL::VARCHAR AS geo_level, code_departement, id_commune, code_type_local, id_bien,
+            sum(valeur_fonciere)::DECIMAL(30, 2) AS price, sum(surface_reelle_bati) AS area
+        FROM {SOLD} NATURAL JOIN (SELECT id_commune, min(code_departement) AS code_departement FROM commune GROUP BY 1)
+        WHERE valeur_fonciere >= 1000 AND surface_reelle_bati > 0 GROUP BY 2, 3, 4, 5
+    ),
+    in_communes AS ({_published_at("commune", "sold", "id_commune")}),
+    in_departments AS ({_published_at("departement", "in_communes", "code_departement")}),
+    in_country AS ({_published_at("pays", "in_departments")})
+SELECT coalesce(geo_level, 'withheld') AS geo_level,
+    if(geo_level IN ('commune', 'departement'), code_departement, NULL) AS code_departement,
+    if(geo_level = 'commune', id_commune, NULL) AS id_commune,
+    code_type_local, count(*) AS biens,
+    if(count(geo_level) > 0, {rounded("sum(price)", "sum(area)")}, NULL) AS prix_moyen_m2
+FROM in_country GROUP BY 1, 2, 3, 4
+"""

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.frames import union_all
 from arpent.model import EXPECTED_PERIOD, EXPECTED_ROWS, Period
 from arpent.operators import checks, constraints, deliveries, keys
+from arpent.registry import job
 from arpent.sheets import SHEETS
 from arpent.sources import catalog, csv_files
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse, read_table
 
 
+@job
 def audit_warehouse(spark: SparkSession, data_dir: str, expected_rows: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
     """Audit the warehouse for volumes, null and duplicate keys, orphans and buyer columns."""
     warehouse = Warehouse(spark, data_dir)
     return checks.audit(warehouse.with_missing_as_empty(), warehouse.stored_columns(), expected_rows)
 
 
+@job
 def verify_database(
     spark: SparkSession,
     data_dir: str,
@@ -45,26 +48,31 @@ def verify_database(
     return written["checks"]
 
 
+@job
 def integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether a model may be written, naming the first empty key, duplicate key or orphan that blocks it."""
     return constraints.integrity_gate(Warehouse(spark, data_dir))
 
 
+@job
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every breach of the model's required values, lengths, ranges and keys. A valid model gives no rows."""
     return constraints.violations(Warehouse(spark, data_dir))
 
 
+@job
 def list_key_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys behind failed duplicate and orphan checks, so that they can be repaired."""
     return keys.key_defects(Warehouse(spark, data_dir))
 
 
+@job
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count properties by property type."""
     return checks.type_distribution(Warehouse(spark, data_dir))
 
 
+@job
 def check_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns whose names suggest a buyer's identity, in delivered files, sheets and the warehouse."""
     columns = {sheet.name: read_table(spark, data_dir, sheet.name).columns for sheet in SHEETS}
@@ -75,41 +83,50 @@ def check_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([in_files, in_tables]).where(checks.is_sensitive("column_name")).distinct()
 
 
+@job
 def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the warehouse stores as many tables and columns as the model has."""
-    return checks.check_structure(spark, Warehouse(spark, data_dir).stored_columns())
+    """Check that the warehouse stores as many tables and columns as the model has, and count empty columns."""
+    warehouse = Warehouse(spark, data_dir)
+    return checks.check_structure(warehouse.with_missing_as_empty(), warehouse.stored_columns())
 
 
+@job
 def check_row_counts(spark: SparkSession, data_dir: str, expected_rows: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
     """Compare each table's number of rows with the expected one."""
     return checks.check_row_counts(Warehouse(spark, data_dir), expected_rows)
 
 
+@job
 def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each table's rows without a primary key."""
     return checks.check_null_keys(Warehouse(spark, data_dir))
 
 
+@job
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each table's key values that occur more than once."""
     return checks.check_duplicate_keys(Warehouse(spark, data_dir))
 
 
+@job
 def check_surplus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each table would have to lose for its primary key to hold."""
     return checks.check_surplus_rows(Warehouse(spark, data_dir))
 
 
+@job
 def check_orphan_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count each relation's child rows without a parent; with `strict`, untyped properties count too."""
     return checks.check_orphan_rows(Warehouse(spark, data_dir), strict)
 
 
+@job
 def check_orphan_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each relation's distinct child values without a parent."""
     return checks.check_orphan_values(Warehouse(spark, data_dir))
 
 
+@job
 def check_date_coverage(
     spark: SparkSession, data_dir: str, period: Period = EXPECTED_PERIOD, expected_sales: int = EXPECTED_ROWS["vente"]
 ) -> DataFrame:
@@ -117,11 +134,13 @@ def check_date_coverage(
     return checks.check_date_coverage(Warehouse(spark, data_dir)["vente"], period, expected_sales)
 
 
+@job
 def check_code_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the properties are houses and apartments, both and nothing else."""
     return checks.check_code_domain(Warehouse(spark, data_dir)["bien"])
 
 
+@job
 def check_label_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the type table has one house label, one apartment label and no other."""
-    return checks.check_label_domain(Warehouse(spark, data_dir)["type_local"])
+    """Check that the type table has one house label, one apartment label and no other, counting their properties."""
+    return checks.check_label_domain(Warehouse(spark, data_dir))

@@ -38,8 +38,13 @@ def _with_status(rows: str, passes: str) -> str:
 
 STORED_COLUMNS = for_each(TABLES, lambda t: f"SELECT '{t.name}' AS table_name, column_name FROM (DESCRIBE {view(t)})")
 
+_EMPTY_COLUMNS = " + ".join(
+    f"(SELECT count({name}) = 0 FROM {view(table)})::BIGINT" for table in TABLES for name in table.columns
+)
+
 STRUCTURE = _with_status(
-    f"SELECT count(DISTINCT table_name) AS tables_presentes, count(*) AS colonnes_presentes FROM ({STORED_COLUMNS})",
+    f"""SELECT count(DISTINCT table_name) AS tables_presentes, count(*) AS colonnes_presentes,
+    {_EMPTY_COLUMNS} AS colonnes_vides FROM ({STORED_COLUMNS})""",
     "(tables_presentes, colonnes_presentes) = (7, 33)",
 )
 
@@ -100,10 +105,14 @@ CODE_DOMAIN = _with_status(
 )
 
 LABEL_DOMAIN = _with_status(
-    """WITH labels AS (SELECT lower(strip_accents(libelle_type_local)) AS label FROM type_local)
-    SELECT subject, expected::BIGINT AS expected, (
-        SELECT sum(if(if(label NOT IN ('maison', 'appartement'), 'other', label) = lower(subject), 1, 0)) FROM labels
-    )::BIGINT AS observed
+    """WITH labels AS (
+        SELECT code_type_local, lower(strip_accents(libelle_type_local)) AS plain,
+            if(plain NOT IN ('maison', 'appartement'), 'other', plain) AS label
+        FROM type_local
+    )
+    SELECT subject, expected::BIGINT AS expected,
+        (SELECT sum(if(label = lower(subject), 1, 0)) FROM labels)::BIGINT AS observed,
+        (SELECT count(*) FROM labels JOIN bien USING (code_type_local) WHERE label = lower(subject)) AS biens
     FROM (VALUES ('Maison', 1), ('Appartement', 1), ('other', 0)) AS wanted (subject, expected)""",
     "observed = expected",
 )

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.frames import require_columns, with_columns
+from arpent.frames import with_columns
 from arpent.functions.dates import is_ambiguous_date
 from arpent.operators import cleaning, sheet_quality
 from arpent.operators.normalise import CODE_CELLS, DATE_CELLS, DECIMAL_CELLS, INTEGER_CELLS, TEXT_CELLS
+from arpent.registry import job
 from arpent.sheets import BUYER_CELL, CENSUS, DIRECTORY, SALES
 from arpent.sources.store import Store
 from arpent.sources.tables import read_sheet
 
+_ARRIVAL = ("src_file", "received_at")
 
+
+@job
 def minimise_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a shareable copy of the raw sales: no blank rows, and only the allowed columns, as given."""
     sales = cleaning.drop_blank_rows(read_sheet(spark, data_dir, SALES))
@@ -20,67 +24,85 @@ def minimise_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
     return copy
 
 
+@job
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales rows that hold anything at all, with the file and time they arrived in."""
-    return cleaning.drop_blank_rows(read_sheet(spark, data_dir, SALES)).select("src_row", "src_file", "received_at")
+    return cleaning.drop_blank_rows(read_sheet(spark, data_dir, SALES, *_ARRIVAL)).select("src_row", *_ARRIVAL)
 
 
+@job
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the free-text sales cells of padding, missing-value words and spreadsheet number suffixes."""
     return cleaning.clean_text(_sales_cells(spark, data_dir, *TEXT_CELLS), TEXT_CELLS)
 
 
+@job
 def blanks_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the free-text sales cells and turn blanks into null as a database load does, keeping any '.0'."""
     return cleaning.blanks_to_null(_sales_cells(spark, data_dir, *TEXT_CELLS), TEXT_CELLS)
 
 
+@job
 def pad_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the leading zeros of each sale's geographic and postal codes, and compose its municipality key."""
     keyed = cleaning.compose_commune_key(_sales_cells(spark, data_dir, *CODE_CELLS), "code_departement", "code_commune")
     return cleaning.pad_codes(keyed, CODE_CELLS)
 
 
+@job
 def compose_commune_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each census row the municipality key that its department and local code make."""
     census = read_sheet(spark, data_dir, CENSUS).select("src_row", "coddep", "codcom")
     return cleaning.compose_commune_key(census, "coddep", "codcom")
 
 
+@job
 def split_commune_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each directory row its padded municipality key and the local code at its end."""
     return cleaning.split_commune_key(read_sheet(spark, data_dir, DIRECTORY).select("src_row", "com_code"), "com_code")
 
 
+@job
 def coerce_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the untidy count and number cells of the sales as integers, null where they aren't numbers."""
     return cleaning.coerce_integers(_sales_cells(spark, data_dir, *INTEGER_CELLS), INTEGER_CELLS)
 
 
+@job
 def coerce_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the untidy price and area cells of the sales as exact two-place decimals."""
     return cleaning.coerce_decimals(_sales_cells(spark, data_dir, *DECIMAL_CELLS), DECIMAL_CELLS)
 
 
+@job
 def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sale dates, flagging as `ambiguous` those whose day and month could be swapped."""
     flagged = with_columns(_sales_cells(spark, data_dir, *DATE_CELLS), ambiguous=is_ambiguous_date("date_mutation"))
     return cleaning.coerce_dates(flagged, DATE_CELLS)
 
 
+@job
+def resolve_ambiguous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide from its arrival whether a sale dated 03/04/2020, which the preparation puts in March, is of April."""
+    return sheet_quality.settle_ambiguous_dates(read_sheet(spark, data_dir, SALES, "received_at"))
+
+
+@job
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many numbers and dates the cleaning silently turns into null, and the commonest culprit."""
     return sheet_quality.coercion_losses(read_sheet(spark, data_dir, SALES))
 
 
+@job
 def repeated_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sales rows that were sent more than once, which the preparation would count as separate sales."""
-    return sheet_quality.repeated_rows(read_sheet(spark, data_dir, SALES))
+    return sheet_quality.repeated_rows(read_sheet(spark, data_dir, SALES, *_ARRIVAL))
 
 
+@job
 def buyer_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exported cells into which the buyer's name was typed, which dropping its column doesn't remove."""
-    return sheet_quality.buyer_leaks(require_columns(read_sheet(spark, data_dir, SALES), [BUYER_CELL], SALES.name))
+    return sheet_quality.buyer_leaks(read_sheet(spark, data_dir, SALES, "src_file", BUYER_CELL))
 
 
 def _sales_cells(spark: SparkSession, data_dir: str, *cells: str) -> DataFrame:

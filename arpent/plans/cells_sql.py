@@ -54,6 +54,26 @@ SELECT src_row, {rule.day("cell")} AS date_mutation, {rule.ambiguous_day("cell")
 FROM (SELECT src_row, date_mutation AS cell FROM raw_mutation)
 """
 
+_SUPPORTED_READINGS = f"""
+WITH
+    dated AS (FROM ({DATES}) JOIN (SELECT src_row, received_at::DATE AS arrival FROM raw_mutation) USING (src_row)),
+    delays AS (SELECT floor((arrival - date_mutation) / 7) AS weeks FROM dated WHERE NOT ambiguous),
+    readings AS (
+        SELECT src_row, arrival, date_mutation AS month_first,
+            try_strptime(date_mutation::VARCHAR, '%Y-%d-%m')::DATE AS day_first
+        FROM dated WHERE ambiguous
+    )
+SELECT src_row, month_first, day_first,
+    (SELECT count(*) FROM delays WHERE weeks = floor((arrival - month_first) / 7)) AS month_first_support,
+    (SELECT count(*) FROM delays WHERE weeks = floor((arrival - day_first) / 7)) AS day_first_support
+FROM readings
+"""
+
+SETTLED_DATES = f"""
+SELECT *, if(month_first_support < day_first_support, day_first, month_first) AS date_mutation
+FROM ({_SUPPORTED_READINGS})
+"""
+
 _CELL_OUTCOMES = " UNION ALL ".join(
     f"""SELECT '{cell}' AS column_name, {rule.cleaned(cell)} AS text, {value} IS NULL AS failed
     FROM raw_mutation WHERE {HAS_A_CELL}"""

@@ -1,6 +1,7 @@
 """Jobs that read and verify deliveries of the seven CSV files.
 
-The data folder holds a `csv_record` table, one delivery's files, or a numbered subfolder per delivery.
+The data folder holds a `csv_record` table, one delivery's files or a numbered subfolder per delivery, or is
+the output folder of a job that wrote CSV tables.
 """
 
 from collections.abc import Mapping
@@ -9,20 +10,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.errors import VerificationError
-from arpent.model import EXPECTED_PERIOD, EXPECTED_ROWS, TABLES_BY_NAME, Period, Table
+from arpent.model import EXPECTED_PERIOD, TABLES_BY_NAME, Period, Table
 from arpent.operators import deliveries, verification
+from arpent.registry import job
 from arpent.session import run_together
 from arpent.sources import csv_files
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import materialise, measured
 from arpent.sources.store import Store
 
 
+@job
 def read_clean_csv(spark: SparkSession, data_dir: str, table: str = "bien") -> DataFrame:
     """Read one table's delivered files as text by their own headers, keeping leading zeros and literal NA."""
     wanted = TABLES_BY_NAME[table]
     return cells_of(spark, data_dir, wanted).select("delivery_id", "line_no", *wanted.columns, "ragged")
 
 
+@job
 def load_typed(spark: SparkSession, data_dir: str, table: str = "vente") -> DataFrame:
     """Give one table's delivered cells their declared types, counting per record those that don't fit."""
     wanted = TABLES_BY_NAME[table]
@@ -30,12 +34,14 @@ def load_typed(spark: SparkSession, data_dir: str, table: str = "vente") -> Data
     return typed.select("delivery_id", "line_no", *wanted.columns, "bad_cells")
 
 
+@job
 def check_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every delivery has all seven files, each with exactly the model's columns in order."""
     files = deliveries.list_files(csv_files.read_records(spark, data_dir))
     return files.selectExpr("delivery_id", "table_name", "problem", "array_join(header, ';') AS found_columns")
 
 
+@job
 def check_duplicated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in every delivered file, the records with a blank primary key and all that share a key."""
     records = csv_files.read_records(spark, data_dir)
@@ -43,11 +49,12 @@ def check_duplicated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.duplicated_rows(files, deliveries.read_cells(records, files))
 
 
+@job
 def verify_clean_files(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    expected_rows: Mapping[str, int] = EXPECTED_ROWS,
+    expected_rows: Mapping[str, int] | None = None,
     period: Period = EXPECTED_PERIOD,
     strict: bool = False,
 ) -> DataFrame:
@@ -74,4 +81,4 @@ def verify_clean_files(
 def cells_of(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """The text cells of one table in all deliveries. The other files aren't parsed."""
     records = csv_files.read_records(spark, data_dir).where(f"file_name = '{table.file_name}'")
-    return deliveries.read_cells(records, materialise(deliveries.read_headers(records)), [table])
+    return deliveries.read_cells(records, measured(deliveries.read_headers(records)), [table])

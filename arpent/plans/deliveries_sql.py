@@ -233,3 +233,20 @@ SELECT {", ".join(VENTE.columns)},
 FROM winners
 UNION ALL SELECT *, 'kept', NULL FROM vente ANTI JOIN winners USING (id_vente)
 """
+
+CORRECTION_COUNTS = f"""{_DELIVERIES},
+    compared AS (
+        SELECT offered.delivery_id, max(CASE
+            WHEN stored.id_vente IS NULL THEN 0
+            WHEN stored.valeur_fonciere IS DISTINCT FROM offered.valeur_fonciere THEN 1
+            WHEN {" OR ".join(f"stored.{name} IS DISTINCT FROM offered.{name}" for name in VENTE.columns)} THEN 2
+            ELSE 3
+        END) AS likeness
+        FROM typed_vente AS offered LEFT JOIN vente AS stored ON stored.id_vente = offered.id_vente
+        WHERE offered.id_vente IS NOT NULL AND NOT faulty AND problem IS NULL
+        GROUP BY offered.delivery_id, line_no
+    )
+SELECT delivery_id, count(*) FILTER (likeness = 0) AS new_sales, count(*) FILTER (likeness = 1) AS repriced_sales,
+    count(*) FILTER (likeness = 2) AS amended_sales, count(*) FILTER (likeness = 3) AS unchanged_sales
+FROM compared GROUP BY delivery_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from arpent.model import CONSTRAINTS, TABLES
 from arpent.operators import constraints, deliveries
 from arpent.plans import delivered_files, preparation, questions
+from arpent.registry import job
 from arpent.sheets import SHEETS
 from arpent.sources import catalog, csv_files, scratch
 from arpent.sources.store import Store
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 STAGES = ("clean", "verification", "warehouse", "report")
 
 
+@job
 def sheets_to_price_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None
 ) -> DataFrame:
@@ -33,9 +35,9 @@ def sheets_to_price_ranking(
     if _is_due(clean):
         preparation.prepare(*(read_sheet(spark, data_dir, sheet) for sheet in SHEETS), clean)
     if _is_due(verification):
-        delivered_files.verify_clean_files(spark, clean.path("csv"), verification.folder, clean.notes["rows"])
+        delivered_files.verify_clean_files(spark, clean.folder, verification.folder)
     if _is_due(warehouse):
-        _load_warehouse(clean.path("csv"), warehouse, schema or catalog.new_schema_name())
+        _load_warehouse(clean.path(csv_files.CSV_ENTRY), warehouse, schema or catalog.new_schema_name())
     _publish(warehouse, schema or warehouse.notes["schema"])
     if _is_due(report):
         questions.market_report(spark, warehouse.folder, report.folder)

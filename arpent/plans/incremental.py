@@ -8,17 +8,20 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.errors import InvalidOptionError
 from arpent.model import BIEN, VENTE
 from arpent.operators import normalise
 from arpent.operators.numbering import blocks_of
-from arpent.sheets import DIRECTORY, SALES
-from arpent.sources.scratch import materialise
+from arpent.plans.preparation import known_communes
+from arpent.registry import job
+from arpent.sheets import SALES
 from arpent.sources.store import Store
 from arpent.sources.tables import read_sheet
 
 _BATCH_MONTH = "trunc(date(received_at), 'month')"
 
 
+@job
 def prepare_sales_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, before: date | None = None, runs: int = 2
 ) -> DataFrame:
@@ -29,8 +32,9 @@ def prepare_sales_incrementally(
     loses at most one step. Writes `bien`, `vente`, `sale_origins` and `rejected_sales`, and returns every
     stored sale with its month and source row.
     """
-    sales = read_sheet(spark, data_dir, SALES)
-    commune = materialise(normalise.build_commune(read_sheet(spark, data_dir, DIRECTORY)).select("id_commune"))
+    if runs < 1:
+        raise InvalidOptionError(f"The number of runs must be at least 1, not {runs}.")
+    sales, commune = read_sheet(spark, data_dir, SALES, "received_at"), known_communes(spark, data_dir)
     store = Store.for_job(spark, output_dir, "prepare_sales_incrementally")
 
     received = sorted(month for (month,) in sales.selectExpr(_BATCH_MONTH).distinct().collect())
@@ -52,14 +56,14 @@ def _add_batches(store: Store, sales: DataFrame, commune: DataFrame, months: Seq
 
     last_id = store.notes.get("last_id", 0)
     blocks = [f"unix_date({_BATCH_MONTH})", *blocks_of("src_row")]
-    numbered = materialise(normalise.number_sales(normalise.kept_sales(arrivals, commune), blocks, last_id))
+    numbered, rejected = normalise.sort_out_sales(arrivals, commune, blocks, last_id)
     additions = {
         "bien": numbered.select(*BIEN.columns),
         "vente": numbered.select(*VENTE.columns),
         "sale_origins": numbered.selectExpr(
             "id_vente", f"{_BATCH_MONTH} AS batch_month", "src_row", "id_commune", "date_mutation", "valeur_fonciere"
         ),
-        "rejected_sales": normalise.rejected_sales(arrivals, commune),
+        "rejected_sales": rejected,
     }
     store.write_all(additions, append=True)
     finished = [*store.notes.get("batches", []), *(month.isoformat() for month in months)]

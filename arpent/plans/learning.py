@@ -11,6 +11,7 @@ from arpent.operators.classification import TypeModel
 from arpent.operators.indexes import BASE_DAY
 from arpent.operators.valuation import TRAINING_END, PriceModel
 from arpent.plans.questions import open_market
+from arpent.registry import job
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
@@ -18,21 +19,25 @@ from arpent.sources.tables import Warehouse
 log = logging.getLogger(__name__)
 
 
+@job
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str, base: date = BASE_DAY) -> DataFrame:
     """Compute a monthly price index that isn't distorted by which municipalities happened to have sales."""
     return indexes.mix_adjusted_index(open_market(spark, data_dir), base)
 
 
+@job
 def repeat_sales_index(spark: SparkSession, data_dir: str, base: date = BASE_DAY) -> DataFrame:
     """Fit a quarterly price index from properties that were sold more than once."""
     return indexes.repeat_sales_index(Warehouse(spark, data_dir)["vente"], base)
 
 
+@job
 def fit_price_drivers(spark: SparkSession, data_dir: str, min_sales: int = 30) -> DataFrame:
     """Fit, for each region, how area, property type and town size bear on sale prices."""
     return indexes.price_factors(open_market(spark, data_dir), min_sales)
 
 
+@job
 def estimate_sale_prices(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +62,7 @@ def estimate_sale_prices(
     return estimated.select("id_vente", "id_bien", "date_mutation", "valeur_fonciere", "estimated_price")
 
 
+@job
 def predict_property_type(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +84,7 @@ def predict_property_type(
     return predicted.select("id_bien", "code_type_local", "held_out", "apartment_probability", "predicted_type")
 
 
+@job
 def segment_communes(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Group municipalities into market segments by price level, size and share of apartments."""
     return segments.segment(segments.commune_traits(open_market(spark, data_dir)), count)

@@ -5,21 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, small_table, union_all, with_columns
-from arpent.model import BIEN, COMMUNE, TABLES, VENTE, Model
+from arpent.errors import InvalidOptionError
+from arpent.frames import named, small_table, union_all, with_columns
+from arpent.model import BIEN, COMMUNE, TABLES, VENTE
 from arpent.operators import deliveries, keys, merge, profile
-from arpent.operators.deliveries import IS_FAULTY, MODEL_COLUMNS, rows_of
+from arpent.operators.deliveries import of_deliveries
 from arpent.operators.numbering import running_total
+from arpent.registry import job
 from arpent.session import run_together
 from arpent.sources import catalog, csv_files
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
 
-_LOAD = ["delivery_id", "load_no"]
 _ADDED = {"communes_added": COMMUNE, "biens_added": BIEN, "ventes_added": VENTE}
 
 
+@job
 def import_clean_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "replace"
 ) -> DataFrame:
@@ -27,44 +29,33 @@ def import_clean_files(
 
     Deliveries are stored apart, by `delivery_id`. With mode 'replace' a delivery takes the place of its
     earlier load; with 'append' it adds to it, and the constraints hold over both. A refused delivery
-    leaves what was there. Read the result with `imported_model`.
+    leaves what was there. A folder that holds a single delivery serves other jobs as their warehouse.
     """
     if mode not in ("replace", "append"):
-        raise ValueError(f"The mode must be 'replace' or 'append', not {mode!r}.")
+        raise InvalidOptionError(f"The mode must be 'replace' or 'append', not {mode!r}.")
     files, typed = deliveries.stage(csv_files.read_records(spark, data_dir))
     store = Store.for_job(spark, output_dir, "import_clean_files")
 
-    earlier_loads = store.read("loads") if "loads" in store else None
-    earlier_rows = None
-    if earlier_loads is not None and mode == "append":
-        earlier_rows = keys.stack(imported_model(store)).join(broadcast_if_small(files), "delivery_id", "left_semi")
-    outcomes = materialise(deliveries.judge(files, typed, earlier_rows))
-
-    # Rows are only ever added; the table `loads` says which of them count.
-    loads = outcomes.where("outcome = 'loaded'").select("delivery_id", F.lit(store.version + 1).alias("load_no"))
-    accepted = typed.join(broadcast_if_small(loads), "delivery_id")
-    if earlier_loads is not None:
-        standing = earlier_loads.join(loads, "delivery_id", "left_anti") if mode == "replace" else earlier_loads
-        loads = loads.unionByName(standing)
-    tables = {table.name: rows_of(accepted, table, *_LOAD) for table in TABLES}
-    run_together(spark, [partial(store.write_all, tables, append=True), partial(store.write, "loads", loads)])
+    def stored_tables() -> dict[str, DataFrame]:
+        return {table.name: store.read(table.name) for table in TABLES if table.name in store}
+
+    continued = of_deliveries(stored_tables(), files) if mode == "append" else None
+    outcomes = materialise(deliveries.judge(files, typed, continued))
+    loaded = outcomes.where("outcome = 'loaded'").select("delivery_id")
+    if mode == "replace":
+        run_together(spark, [partial(store.delete, name, loaded) for name in stored_tables()])
+    accepted = of_deliveries(typed, loaded)
+    additions = {table.name: accepted[table.name].select(*table.columns, "delivery_id") for table in TABLES}
+    store.write_all(additions, append=True)
     store.commit()
 
     file = ["delivery_id", "table_name"]
-    stored = keys.stack(imported_model(store)).groupBy(*file).agg(F.count("*").alias("stored_rows"))
+    stored = keys.stack(stored_tables()).groupBy(*file).agg(F.count("*").alias("stored_rows"))
     summary = files.join(outcomes, "delivery_id").join(stored, file, "left").fillna(0, ["stored_rows"])
     return summary.select(*file, "outcome", "csv_rows", "stored_rows")
 
 
-def imported_model(store: Store) -> Model:
-    """The seven tables of an import folder, each row with its `delivery_id`. Replaced loads are left out."""
-    loads = broadcast_if_small(store.read("loads"))
-    return {
-        table.name: store.read(table.name).join(loads, _LOAD, "left_semi").select(*table.columns, "delivery_id")
-        for table in TABLES
-    }
-
-
+@job
 def append_clean_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries_dir: str | None = None
 ) -> DataFrame:
@@ -75,32 +66,38 @@ def append_clean_files(
     """
     files, typed = deliveries.stage(csv_files.read_records(spark, deliveries_dir or data_dir))
     store = Store.for_job(spark, output_dir, "append_clean_files")
-    if not store.version:
-        store.write_all(Warehouse(spark, data_dir))
-    warehouse = {table.name: store.read(table.name) for table in TABLES}
-
-    def rows_with(outcomes: DataFrame, outcome: str) -> DataFrame:
-        return typed.join(broadcast_if_small(outcomes.where(F.col("outcome") == outcome)), "delivery_id", "left_semi")
+    is_copied = bool(store.version)
+    warehouse = Warehouse(spark, store.folder if is_copied else data_dir)
 
     verdicts = materialise(deliveries.judge(files, typed))
-    repeating = deliveries.repeating_deliveries(rows_with(verdicts, "loaded"), warehouse)
+    repeating = deliveries.repeating_deliveries(of_deliveries(typed, verdicts.where("outcome = 'loaded'")), warehouse)
     outcomes = materialise(
         verdicts.join(repeating.withColumn("refusal", F.lit("duplicate_key")), "delivery_id", "left").selectExpr(
             "delivery_id", "if(outcome = 'loaded', coalesce(refusal, 'appended'), outcome) AS outcome"
         )
     )
-    appended = rows_with(outcomes, "appended")
-    added = {table: deliveries.new_rows(appended, table, warehouse[table.name]) for table in TABLES}
-    store.write_all({table.name: rows.select(*table.columns) for table, rows in added.items()}, append=True)
-    store.commit()
+    appended = of_deliveries(typed, outcomes.where("outcome = 'appended'"))
+    added = {table.name: deliveries.new_rows(appended[table.name], table, warehouse[table.name]) for table in TABLES}
+    written = {name: rows.drop("delivery_id") for name, rows in added.items()}
+    if not is_copied:
+        written = {name: warehouse[name].unionByName(rows) for name, rows in written.items()}
 
-    counts = keys.stack({table.name: added[table] for table in _ADDED.values()}).groupBy("delivery_id")
+    counts = keys.stack({table.name: added[table.name] for table in _ADDED.values()}).groupBy("delivery_id")
     counts = counts.agg(*named(**{name: f"count_if(table_name = '{table.name}')" for name, table in _ADDED.items()}))
-    turns = materialise(outcomes.join(counts, "delivery_id", "left").fillna(0))
+    turns, earlier_sales, _ = run_together(
+        spark,
+        [
+            partial(materialise, outcomes.join(counts, "delivery_id", "left").fillna(0)),
+            warehouse["vente"].count,
+            partial(store.write_all, written, append=True),
+        ],
+    )
+    store.commit()
     totals = running_total(turns, "ventes_after", "ventes_added", order_by="delivery_id")
-    return with_columns(totals, ventes_after=f"ventes_after + {warehouse['vente'].count()}")
+    return with_columns(totals, ventes_after=f"ventes_after + {earlier_sales}")
 
 
+@job
 def publish_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str | None = None, reset: bool = False
 ) -> DataFrame:
@@ -111,29 +108,21 @@ def publish_warehouse(
     is made, and noted in the output folder.
     """
     records = csv_files.read_records(spark, data_dir)
-    cells = deliveries.read_cells(records, materialise(deliveries.read_headers(records))).where("sound_layout")
-    staged = materialise(
-        with_columns(
-            deliveries.type_cells(cells),
-            reason="CASE WHEN ragged THEN 'ragged' WHEN bad_cells > 0 THEN 'bad_cell' END",
-            fields=f"if({IS_FAULTY}, fields, NULL)",
-        ).select(*deliveries.FILE, "line_no", "reason", "fields", *MODEL_COLUMNS, "table_name"),
-        "table_name",
-    )
-    faulty = staged.where("reason IS NOT NULL")
-    pooled = merge.flag_superseded(staged.where("reason IS NULL"))
+    typed = deliveries.typed_tables(records, materialise(deliveries.read_headers(records)))
+    faulty = keys.stack(typed).where("fault IS NOT NULL")
+    pooled = merge.flag_superseded({name: rows.where("fault IS NULL") for name, rows in typed.items()})
 
     store = Store.for_job(spark, output_dir, "publish_warehouse")
-    tables = {table.name: rows_of(pooled.where("NOT superseded"), table) for table in TABLES}
-    store.write_all({**tables, "set_aside": faulty.select(*deliveries.FILE, "line_no", "reason", "fields")})
+    tables = {table.name: pooled[table.name].where("NOT superseded").select(*table.columns) for table in TABLES}
+    store.write_all({**tables, "set_aside": faulty.select(*deliveries.RECORD)})
     store.commit(schema=schema or store.notes.get("schema") or catalog.new_schema_name())
     published = catalog.publish(store, store.notes["schema"], reset)
 
     widths = [(name, len(rows.columns)) for name, rows in published.items()]
-    dropped = named(csv_rows="count(*)", set_aside="count(reason)", superseded="count_if(superseded)")
+    dropped = named(csv_rows="count(*)", set_aside="count(fault)", superseded="count_if(superseded)")
     return (
         small_table(spark, widths, "table_name string, column_count int")
-        .join(union_all([faulty, pooled]).groupBy("table_name").agg(*dropped), "table_name", "left")
+        .join(union_all([faulty, keys.stack(pooled)]).groupBy("table_name").agg(*dropped), "table_name", "left")
         .join(profile.row_counts(published, "stored_rows"), "table_name")
         .fillna(0)
     )

@@ -10,20 +10,28 @@ from pyspark.sql import functions as F
 from arpent.model import COMMUNE, POPULATION, VENTE, Table
 from arpent.operators import deliveries, merge
 from arpent.plans import delivered_files, preparation
+from arpent.registry import job
 from arpent.sources.store import Store
-from arpent.sources.tables import open_for_change
+from arpent.sources.tables import Warehouse, open_for_change
 
 
+@job
 def merge_sale_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries_dir: str | None = None
 ) -> DataFrame:
     """Upsert delivered sales: a sound record replaces the stored sales with its id, or is added."""
     warehouse, store = open_for_change(spark, data_dir, output_dir, "merge_sale_corrections")
-    cells = delivered_files.cells_of(spark, deliveries_dir or data_dir, VENTE).where("sound_layout")
-    sound = deliveries.type_cells(cells, [VENTE]).where(f"id_vente IS NOT NULL AND NOT {deliveries.IS_FAULTY}")
-    return _commit(merge.merge_sales(warehouse["vente"], sound), VENTE, store)
+    corrections = _sound_sales(spark, deliveries_dir or data_dir)
+    return _commit(merge.merge_sales(warehouse["vente"], corrections), VENTE, store)
 
 
+@job
+def preview_sale_corrections(spark: SparkSession, data_dir: str, deliveries_dir: str | None = None) -> DataFrame:
+    """Show what merging each delivery alone would do to the stored sales, without changing anything."""
+    return merge.compare_sales(Warehouse(spark, data_dir)["vente"], _sound_sales(spark, deliveries_dir or data_dir))
+
+
+@job
 def merge_directory_edition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the newest directory into the municipalities, and show how many properties each row touches."""
     warehouse, store = open_for_change(spark, data_dir, output_dir, "merge_directory_edition")
@@ -33,6 +41,7 @@ def merge_directory_edition(spark: SparkSession, data_dir: str, output_dir: str
     return merged.join(properties, "id_commune", "left").fillna(0, ["biens"])
 
 
+@job
 def merge_population_edition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the newest census into the populations, and report each municipality's change."""
     warehouse, store = open_for_change(spark, data_dir, output_dir, "merge_population_edition")
@@ -40,6 +49,11 @@ def merge_population_edition(spark: SparkSession, data_dir: str, output_dir: str
     return _commit(merge.merge_census(warehouse["population_commune"], edition), POPULATION, store)
 
 
+def _sound_sales(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    cells = delivered_files.cells_of(spark, deliveries_dir, VENTE).where("sound_layout")
+    return deliveries.type_cells(cells, [VENTE]).where(f"id_vente IS NOT NULL AND NOT {deliveries.IS_FAULTY}")
+
+
 def _commit(merged: DataFrame, table: Table, store: Store) -> DataFrame:
     written = store.write(table.name, merged, columns=table.columns)
     store.commit()

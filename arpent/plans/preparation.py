@@ -8,9 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.frames import require_columns, union_all, with_columns
+from arpent.frames import union_all, with_columns
 from arpent.model import BIEN, VENTE, Model
 from arpent.operators import constraints, normalise, numbering, profile, sheet_quality
+from arpent.registry import job
 from arpent.session import run_together
 from arpent.sheets import CENSUS, DIRECTORY, SALES, SHEETS, Sheet
 from arpent.sources import csv_files, workbooks
@@ -29,6 +30,7 @@ class Prepared(NamedTuple):
     rejected_rows: int
 
 
+@job
 def prepare_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the three source sheets into seven checked CSV tables that hold no buyer column.
 
@@ -40,6 +42,7 @@ def prepare_model(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return with_columns(profile.filled_fields(prepared.model), rejected_rows=rejected_rows)
 
 
+@job
 def prepare_from_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -78,14 +81,14 @@ def prepare(
     sales: DataFrame, directory: DataFrame, census: DataFrame, store: Store, blocks: Sequence[str] | None = None
 ) -> Prepared:
     """Build the model from three sheets and, once it has passed the integrity gate, commit it as CSV."""
-    commune = materialise(normalise.build_commune(directory))
-    numbered, region, departement, population = run_together(
-        store.spark,
+    spark = store.spark
+    places = (normalise.build_region, normalise.build_departement, normalise.build_commune)
+    region, departement, commune = run_together(spark, [partial(materialise, build(directory)) for build in places])
+    population, (numbered, rejected) = run_together(
+        spark,
         [
-            lambda: materialise(normalise.number_sales(normalise.kept_sales(sales, commune), blocks)),
-            lambda: materialise(normalise.build_region(directory)),
-            lambda: materialise(normalise.build_departement(directory)),
             lambda: materialise(normalise.build_population(census, commune)),
+            lambda: normalise.sort_out_sales(sales, commune, blocks),
         ],
     )
     model = {
@@ -99,12 +102,19 @@ def prepare(
     }
     constraints.require_integrity(model)
 
-    write_tables = partial(csv_files.write_tables, model, store.reserve("csv"), in_key_order=True)
-    run_together(store.spark, [write_tables, partial(_set_aside, sales, commune, store)])
-    store.commit(rows=dict(profile.row_counts(model, "rows").collect()))
+    counts, *_ = run_together(
+        spark,
+        [
+            profile.row_counts(model, "rows").collect,
+            partial(csv_files.write_tables, model, store.reserve(csv_files.CSV_ENTRY), in_key_order=True),
+            partial(_set_aside, rejected, store),
+        ],
+    )
+    store.commit(rows=dict(counts))
     return Prepared(model, numbered, store.notes["rejected_rows"])
 
 
+@job
 def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read many XLSX sales files into one table of text cells that remembers each row's file and position.
 
@@ -117,54 +127,69 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     return intake.rows
 
 
+@job
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which uploaded workbooks can't be read, lack required columns or carry the buyer's name."""
     return workbooks.check_headers(workbooks.find_workbooks(spark, data_dir), SALES)
 
 
+@job
 def build_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the region table from the geographic directory."""
     return normalise.build_region(read_sheet(spark, data_dir, DIRECTORY))
 
 
+@job
 def build_departement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the department table, with each department's region, from the geographic directory."""
     return normalise.build_departement(read_sheet(spark, data_dir, DIRECTORY))
 
 
+@job
 def build_commune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the municipality table from the geographic directory."""
     return normalise.build_commune(read_sheet(spark, data_dir, DIRECTORY))
 
 
+@job
 def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive one population row per known municipality from the census."""
     return normalise.build_population(read_sheet(spark, data_dir, CENSUS), build_commune(spark, data_dir))
 
 
+@job
 def route_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep and number the sales of known municipalities, and set the others aside.
 
     Writes the table `rejected_sales` and notes its size as `rejected_rows`.
     """
-    sales, commune = read_sheet(spark, data_dir, SALES), build_commune(spark, data_dir)
+    sales, commune = read_sheet(spark, data_dir, SALES), known_communes(spark, data_dir)
+    kept = normalise.kept_sales(sales, commune).selectExpr("src_row", "id_commune", "true AS kept")
     store = Store.for_job(spark, output_dir, "route_sales")
-    rejected = _set_aside(sales, commune, store).selectExpr("src_row", "id_commune", "false AS kept")
+    numbered, rejected = run_together(
+        spark,
+        [
+            partial(numbering.assign_ids, kept, "id_vente"),
+            partial(_set_aside, normalise.rejected_sales(sales, commune), store),
+        ],
+    )
     store.commit()
-    kept = normalise.kept_sales(sales, commune).selectExpr("src_row", "id_commune", "true AS kept")
-    return union_all([numbering.assign_ids(kept, "id_vente"), rejected])
+    return union_all([numbered, rejected.selectExpr("src_row", "id_commune", "false AS kept")])
 
 
+@job
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each kept sales row the id of its sale and property, so that a stored row can be traced back."""
     return numbering.assign_ids(_kept_sales(spark, data_dir).select("src_row", "src_file"), "id_vente")
 
 
+@job
 def build_type_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the property type table from the kept sales, filling missing labels with defaults."""
     return normalise.build_type_local(normalise.clean_sales(_written_types(spark, data_dir)))
 
 
+@job
 def fill_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the kept sales per type code and label, a missing label counting under the code's default."""
     types = normalise.clean_sales(_written_types(spark, data_dir)).where("code_type_local IS NOT NULL")
@@ -172,27 +197,36 @@ def fill_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.groupBy("code_type_local", "libelle_type_local").agg(F.sum("count").alias("nombre_ventes"))
 
 
+@job
 def build_bien(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the property table, with address, areas, rooms and type, from the kept sales rows."""
     return normalise.number_sales(_kept_sales(spark, data_dir)).select(*BIEN.columns)
 
 
+@job
 def build_vente(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the sale table, with date, kind, price and lots, from the kept sales rows."""
     return normalise.number_sales(_kept_sales(spark, data_dir)).select(*VENTE.columns)
 
 
+@job
 def recover_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a municipality for each rejected sale, from the overseas key form or the municipality's name."""
-    sales = require_columns(read_sheet(spark, data_dir, SALES), ["nom_commune"], SALES.name)
+    sales = read_sheet(spark, data_dir, SALES, "nom_commune")
     return sheet_quality.propose_communes(sales, build_commune(spark, data_dir))
 
 
+@job
 def consolidate_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup rows that repeat one deed's price, so that it counts once against the deed's whole area."""
     return sheet_quality.consolidate_deeds(normalise.number_sales(_kept_sales(spark, data_dir)))
 
 
+def known_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory's municipality keys with their departments, stored for jobs that consult them repeatedly."""
+    return materialise(build_commune(spark, data_dir).select("id_commune", "code_departement"))
+
+
 def _kept_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalise.kept_sales(read_sheet(spark, data_dir, SALES), build_commune(spark, data_dir))
 
@@ -202,8 +236,8 @@ def _written_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept_sales(spark, data_dir).groupBy("code_type_local", "type_local").count()
 
 
-def _set_aside(sales: DataFrame, commune: DataFrame, store: Store) -> DataFrame:
-    rejected = store.write("rejected_sales", normalise.rejected_sales(sales, commune))
+def _set_aside(rejected: DataFrame, store: Store) -> DataFrame:
+    rejected = store.write("rejected_sales", rejected)
     store.notes["rejected_rows"] = rejected.count()
     log.info("%d sales of unknown municipalities were set aside", store.notes["rejected_rows"])
     return rejected

@@ -16,6 +16,7 @@ from arpent.operators.report import (
     REPORT_YEAR,
     WATCHED_DEPARTMENTS,
 )
+from arpent.registry import job
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
 
@@ -24,6 +25,7 @@ def open_market(spark: SparkSession, data_dir: str) -> Market:
     return Market(Warehouse(spark, data_dir))
 
 
+@job
 def market_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
@@ -34,11 +36,13 @@ def market_report(
     return report.describe_answers(answers)
 
 
+@job
 def sales_count(spark: SparkSession, data_dir: str, kind: str = APARTMENTS, period: Period = FIRST_HALF) -> DataFrame:
     """Count the apartments sold in a period."""
     return report.sales_count(open_market(spark, data_dir), kind, period)
 
 
+@job
 def sales_by_region(
     spark: SparkSession, data_dir: str, kind: str = APARTMENTS, period: Period = FIRST_HALF
 ) -> DataFrame:
@@ -46,16 +50,19 @@ def sales_by_region(
     return report.sales_by_region(open_market(spark, data_dir), kind, period)
 
 
+@job
 def room_share(spark: SparkSession, data_dir: str, kind: str = APARTMENTS, period: Period = FIRST_HALF) -> DataFrame:
     """Give the share of a period's apartment sales for each number of rooms."""
     return report.room_share(open_market(spark, data_dir), kind, period)
 
 
+@job
 def top_departments_by_price_m2(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the departments with the highest price per square metre."""
     return report.top_departments_by_price_m2(open_market(spark, data_dir), count)
 
 
+@job
 def regional_price_m2(
     spark: SparkSession, data_dir: str, kind: str = HOUSES, region: str = CAPITAL_REGION
 ) -> DataFrame:
@@ -63,16 +70,19 @@ def regional_price_m2(
     return report.regional_price_m2(open_market(spark, data_dir), kind, region)
 
 
+@job
 def top_sales(spark: SparkSession, data_dir: str, kind: str = APARTMENTS, count: int = 10) -> DataFrame:
     """List the dearest apartment sales with their municipality, region and area."""
     return report.top_sales(open_market(spark, data_dir), kind, count)
 
 
+@job
 def quarter_growth(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Give the change in the number of sales from a year's first to its second quarter."""
     return report.quarter_growth(open_market(spark, data_dir), year)
 
 
+@job
 def large_home_price_by_region(
     spark: SparkSession, data_dir: str, kind: str = APARTMENTS, rooms_over: int = 4
 ) -> DataFrame:
@@ -80,6 +90,7 @@ def large_home_price_by_region(
     return report.large_home_price_by_region(open_market(spark, data_dir), kind, rooms_over)
 
 
+@job
 def active_communes(
     spark: SparkSession, data_dir: str, period: Period = FIRST_QUARTER, min_sales: int = 50
 ) -> DataFrame:
@@ -87,6 +98,7 @@ def active_communes(
     return report.active_communes(open_market(spark, data_dir), period, min_sales)
 
 
+@job
 def room_price_gap(
     spark: SparkSession, data_dir: str, kind: str = APARTMENTS, rooms: int = 2, other_rooms: int = 3
 ) -> DataFrame:
@@ -94,6 +106,7 @@ def room_price_gap(
     return report.room_price_gap(open_market(spark, data_dir), kind, rooms, other_rooms)
 
 
+@job
 def top_communes_per_department(
     spark: SparkSession, data_dir: str, departments: Sequence[str] = WATCHED_DEPARTMENTS, count: int = 3
 ) -> DataFrame:
@@ -101,6 +114,7 @@ def top_communes_per_department(
     return report.top_communes_per_department(open_market(spark, data_dir), departments, count)
 
 
+@job
 def sales_per_thousand(spark: SparkSession, data_dir: str, population_over: int = 10_000, count: int = 20) -> DataFrame:
     """List the larger municipalities with the most sales per thousand residents."""
     return report.sales_per_thousand(open_market(spark, data_dir), population_over, count)

@@ -3,23 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.operators import cleaning, identity, normalise, streets
-from arpent.sheets import DIRECTORY, SALES
+from arpent.registry import job
+from arpent.sheets import DIRECTORY, SALES, SUCCESSOR_CELL
 from arpent.sources.scratch import materialise
-from arpent.sources.tables import Warehouse, read_sheet
+from arpent.sources.tables import Warehouse, open_for_change, read_sheet
 
 
+@job
 def resolve_commune_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow merged and renumbered municipalities to today's key, so that sales under old keys can be regrouped."""
-    successors = materialise(normalise.commune_successors(read_sheet(spark, data_dir, DIRECTORY)))
+    successors = materialise(normalise.commune_successors(read_sheet(spark, data_dir, DIRECTORY, SUCCESSOR_CELL)))
     sales = cleaning.compose_commune_key(read_sheet(spark, data_dir, SALES), "code_departement", "code_commune")
     return identity.resolve_successors(successors, sales)
 
 
+@job
+def recover_orphan_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a municipality for the properties whose key names none, which every figure by place leaves out."""
+    warehouse = Warehouse(spark, data_dir)
+    return identity.propose_commune_keys(warehouse["bien"], warehouse["commune"])
+
+
+@job
 def resolve_same_property(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the property ids that describe one dwelling, which the preparation never merges."""
     return identity.group_same_properties(Warehouse(spark, data_dir)["bien"])
 
 
-def standardise_street_names(spark: SparkSession, data_dir: str, dominance: int = 3) -> DataFrame:
-    """Map the misspelt and annotated forms of each municipality's streets to one standard spelling."""
-    return streets.standard_names(Warehouse(spark, data_dir)["bien"], dominance)
+@job
+def standardise_street_names(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dominance: int = 3
+) -> DataFrame:
+    """Map the misspelt and annotated forms of each municipality's streets to one standard spelling.
+
+    Corrections are judgements, so nothing changes unless `output_dir` is given. That folder then holds the
+    mapping as `street_names`, and reads as a warehouse whose properties bear the standard spellings.
+    """
+    if output_dir is None:
+        return streets.standard_names(Warehouse(spark, data_dir)["bien"], dominance)
+    warehouse, store = open_for_change(spark, data_dir, output_dir, "standardise_street_names")
+    names = store.write("street_names", streets.standard_names(warehouse["bien"], dominance))
+    store.write("bien", streets.apply_standard_names(warehouse["bien"], names))
+    store.commit()
+    return names

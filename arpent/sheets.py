@@ -7,6 +7,8 @@ PROVENANCE = ("file_id", "src_row", "src_file", "received_at")
 
 BUYER_HEADER = "Nom de l'acquereur"
 BUYER_CELL = "nom_acquereur"
+# The directory's optional cell for the key that replaced a merged or renumbered municipality.
+SUCCESSOR_CELL = "com_code_suivant"
 
 
 @dataclass(frozen=True)

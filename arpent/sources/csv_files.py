@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arpent.errors import MissingInputError
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import broadcast_if_small, in_order, named, with_columns
 from arpent.functions.records import BYTE_ORDER_MARK, SEPARATOR, header_names
 from arpent.model import EXPECTED_ROWS, TABLES, Model, Table
 from arpent.session import run_together
 from arpent.sources import files, tables
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import materialise, measured
+from arpent.sources.store import Store
 
+# The entry of a job's output folder that holds its seven CSV tables.
+CSV_ENTRY = "csv"
 RECORD_TABLE = "csv_record"
 RECORD_SCHEMA = "delivery_id bigint, file_name string, line_no bigint, record_text string, announced_rows bigint"
 
@@ -42,7 +45,7 @@ def write_tables(model: Model, folder: str, in_key_order: bool = False) -> None:
 
     def write(table: Table) -> None:
         rows = model[table.name].select(*table.columns)
-        write_rows(rows.orderBy(table.key) if in_key_order else rows, f"{folder}/{table.file_name}")
+        write_rows(in_order(rows, table.key) if in_key_order else rows, f"{folder}/{table.file_name}")
 
     run_together(model["vente"].sparkSession, [partial(write, table) for table in TABLES])
 
@@ -53,14 +56,18 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.csv(f"{folder}/{table.file_name}", schema, header=True, multiLine=True, **_DIALECT)
 
 
-def read_records(spark: SparkSession, data_dir: str, expected_rows: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
-    """The records of delivered files, from the folder's `csv_record` table or else from its CSV files.
+def read_records(spark: SparkSession, data_dir: str, expected_rows: Mapping[str, int] | None = None) -> DataFrame:
+    """The records of delivered files: the folder's `csv_record` table, its CSV files, or those a job wrote there.
 
     Files directly in the folder are delivery 1; a subfolder named by a number is the delivery of that
-    number. Files announce no volume of their own, so `expected_rows` stands in for it.
+    number. Files announce no volume of their own. In its place stand the `expected_rows`, or the counts that
+    the writing job noted, or else the model's usual volumes.
     """
     if tables.has_table(spark, data_dir, RECORD_TABLE):
         return tables.read_table(spark, data_dir, RECORD_TABLE, RECORD_SCHEMA)
+    store = Store(spark, data_dir)
+    data_dir = store.path(CSV_ENTRY) if CSV_ENTRY in store else data_dir
+    expected_rows = expected_rows or store.notes.get("rows", EXPECTED_ROWS)
     if not any(files.any_match(spark, f"{data_dir}/{pattern}") for pattern in ("*.csv", "*/*.csv")):
         raise MissingInputError(f"No {RECORD_TABLE} table and no CSV files in {data_dir}")
 
@@ -111,7 +118,7 @@ def _place_parts(records: DataFrame, folder: str) -> DataFrame:
     Parts whose headers disagree leave their table without a header, so that it fails the layout check.
     """
     parts = records.groupBy("path").agg(*named(position="min(position)", data_records="count(*) - 1"))
-    parts = records.drop("path").join(broadcast_if_small(materialise(parts)), "position")
+    parts = records.drop("path").join(broadcast_if_small(measured(parts)), "position")
 
     depth = sum(1 for step in folder.split("/") if step)
     top, below = (f"url_decode(get(array_remove(split(path, '/'), ''), {depth + step}))" for step in (0, 1))

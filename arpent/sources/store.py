@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arpent.errors import ConcurrentWriteError, MissingInputError
-from arpent.frames import union_all
+from arpent.frames import broadcast_if_small, union_all
 from arpent.session import run_together
 from arpent.sources import files, scratch
 
@@ -42,6 +42,8 @@ class Store:
         self.spark = spark
         self.folder = files.qualify(spark, folder)
         self.version = self._newest_version() if version is None else version
+        if version and not files.exists(spark, self._manifest(version)):
+            raise MissingInputError(f"{self.folder} has no version {version}")
         manifest = json.loads(files.read_text(spark, self._manifest(self.version))) if self.version else {}
         self.notes: dict = manifest.get("notes", {})
         self._entries: dict[str, dict] = manifest.get("entries", {})
@@ -71,6 +73,8 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """A table as of this version."""
         paths, entry = self.paths(name), self._entries[name]
+        if "schema" not in entry:
+            raise MissingInputError(f"{name} is not a table but the files in {paths[0]}")
         reader = self.spark.read.schema(entry["schema"])
         if "keys" not in entry or len(paths) == 1:
             return reader.parquet(*paths)
@@ -127,6 +131,18 @@ class Store:
             self.write(name, self.read(name))
         return written
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Take the rows that match `keys` out of an appended table, rewriting only the pieces that hold any."""
+        entry = self._entries[name]
+        folder = "element_at(split(_metadata.file_path, '/'), -2) AS folder"
+        holders = self.read(name).selectExpr(*keys.columns, folder).distinct().join(keys, keys.columns, "left_semi")
+        affected = [f"{name}/{row.folder}" for row in holders.select("folder").distinct().collect()]
+        if affected:
+            rows = self.spark.read.schema(entry["schema"]).parquet(*(f"{self.folder}/{piece}" for piece in affected))
+            others = rows.join(broadcast_if_small(keys), keys.columns, "left_anti").select(*rows.columns)
+            entry["pieces"] = [piece for piece in entry["pieces"] if piece not in affected]
+            self.write(name, others, append=True)
+
     def commit(self, **notes: object) -> None:
         """Make everything written through this object visible at once."""
         self.notes.update(notes)

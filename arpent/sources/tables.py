@@ -1,12 +1,14 @@
 """Input tables. A data folder holds `<name>.parquet` files or folders, or is the output of another job."""
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.errors import MissingInputError
 from arpent.frames import require_columns, small_table
 from arpent.model import TABLES, TABLES_BY_NAME, Model
+from arpent.session import run_together
 from arpent.sheets import Sheet
 from arpent.sources import files
 from arpent.sources.store import Store
@@ -31,9 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, ddl: str | None =
     return (spark.read.schema(ddl) if ddl else spark.read).parquet(path)
 
 
-def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
-    """Read a source sheet, failing if it lacks a required cell or its row numbers. Extra cells stay."""
-    return require_columns(read_table(spark, data_dir, sheet.name), ["src_row", *sheet.cells], sheet.name)
+def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet, *also_needed: str) -> DataFrame:
+    """Read a source sheet, failing if it lacks a required cell, its row numbers or another needed column."""
+    return require_columns(read_table(spark, data_dir, sheet.name), ["src_row", *sheet.cells, *also_needed], sheet.name)
 
 
 class Warehouse(Mapping):
@@ -65,7 +67,9 @@ class Warehouse(Mapping):
 
     def stored_columns(self) -> dict[str, list[str]]:
         """The columns that the files really hold, for the tables that exist."""
-        return {name: self._read(name).columns for name in self if self._exists(name)}
+        names = list(filter(self._exists, self))
+        opened = run_together(self.spark, [partial(self._read, name) for name in names])
+        return {name: rows.columns for name, rows in zip(names, opened)}
 
     def with_missing_as_empty(self) -> Model:
         """All seven tables, so that an audit reports on a missing one instead of stopping."""

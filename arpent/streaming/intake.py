@@ -11,10 +11,10 @@ from arpent.frames import broadcast_if_small, named, union_all, with_columns
 from arpent.functions.ratios import quotient
 from arpent.operators import cleaning, normalise, sheet_quality
 from arpent.operators.market import HAS_AREA, HAS_PRICE, SALE_MONTH
-from arpent.sheets import BUYER_CELL, DIRECTORY, SALES
-from arpent.sources.scratch import materialise
+from arpent.plans.preparation import known_communes
+from arpent.registry import job
+from arpent.sheets import BUYER_CELL, SALES
 from arpent.sources.store import Store
-from arpent.sources.tables import read_sheet
 from arpent.streaming import runner
 
 SALES_SCHEMA = "src_row bigint, src_file string, received_at timestamp_ntz, " + ", ".join(
@@ -24,12 +24,13 @@ SALES_SCHEMA = "src_row bigint, src_file string, received_at timestamp_ntz, " +
 _SALE = ("id_commune", "date_mutation", "valeur_fonciere", "surface_reelle_bati")
 
 
+@job
 def stream_clean_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Clean sales as they arrive, adding known municipalities to `kept_sales` and the rest to `rejected_sales`."""
     arrivals = cleaning.drop_blank_rows(_arrivals(spark, data_dir, files_per_batch))
-    cleaned = normalise.clean_sales(normalise.route_sales(arrivals, _communes(spark, data_dir)))
+    cleaned = normalise.clean_sales(normalise.route_sales(arrivals, known_communes(spark, data_dir)))
     cleaned = cleaned.select("src_row", "kept", *_SALE, "code_type_local", "nombre_pieces_principales", "voie")
 
     store = Store.for_job(spark, output_dir, "stream_clean_sales")
@@ -39,11 +40,12 @@ def stream_clean_sales(
     return union_all(map(store.read, outputs))
 
 
+@job
 def stream_monthly_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep `monthly_prices`, each department's monthly sales and price per square metre, current."""
-    commune = _communes(spark, data_dir)
+    commune = known_communes(spark, data_dir)
     arrivals = _arrivals(spark, data_dir, files_per_batch)
     keyed = cleaning.compose_commune_key(arrivals, "code_departement", "code_commune")
     sales = normalise.clean_sales(keyed.select(*_SALE)).join(broadcast_if_small(commune), "id_commune")
@@ -59,6 +61,7 @@ def stream_monthly_prices(
     return runner.upsert_changes(months, store, "monthly_prices", month)
 
 
+@job
 def stream_distinct_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -77,6 +80,7 @@ def stream_distinct_sales(
     return store.read("distinct_sales")
 
 
+@job
 def stream_intake_quality(
     spark: SparkSession,
     data_dir: str,
@@ -96,7 +100,7 @@ def stream_intake_quality(
         unpriced_rows="count_if(kept AND valeur_fonciere IS NULL)",
         late_rows=f"count_if(kept AND datediff(received_day, date_mutation) > {late_after_days:d})",
     )
-    routed = normalise.route_sales(marked, _communes(spark, data_dir))
+    routed = normalise.route_sales(marked, known_communes(spark, data_dir))
     days = normalise.clean_sales(routed).groupBy("received_day").agg(*figures)
     store = Store.for_job(spark, output_dir, "stream_intake_quality")
     return runner.upsert_changes(days, store, "daily_intake", ["received_day"])
@@ -118,8 +122,3 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
 
 def _arrivals(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     return runner.read_arrivals(spark, data_dir, SALES.name, SALES_SCHEMA, files_per_batch)
-
-
-def _communes(spark: SparkSession, data_dir: str) -> DataFrame:
-    commune = normalise.build_commune(read_sheet(spark, data_dir, DIRECTORY))
-    return materialise(commune.select("id_commune", "code_departement"))

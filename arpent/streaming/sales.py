@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.model import VENTE
 from arpent.operators.market import SALE_QUARTER, Market
+from arpent.registry import job
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
@@ -15,6 +16,7 @@ _QUARTER = ["id_commune", "quarter_start"]
 _DAY = [*_QUARTER, "date_mutation"]
 
 
+@job
 def stream_active_communes(
     spark: SparkSession,
     data_dir: str,
@@ -46,6 +48,7 @@ def stream_active_communes(
     return store.read("active_communes")
 
 
+@job
 def stream_latest_sale(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
