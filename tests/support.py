@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent import frames
 from arpent.model import AREA, DATE, INTEGER, PRICE, TABLES, TABLES_BY_NAME, TEXT
+from arpent.operators import joins
 from arpent.sheets import CENSUS, DIRECTORY, SALES
 from arpent.sources.store import Store
 from arpent.sources.tables import table_path
@@ -212,6 +214,16 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Make the code inside take the ways meant for tables too large to broadcast, and keep its partitions apart."""
+    changes = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with pytest.MonkeyPatch.context() as patch, settings(spark, changes):
+        patch.setattr(frames, "TRIVIAL_BYTES", 0)
+        patch.setattr(joins, "SAMPLE_FRACTION", 0.5)
+        yield
+
+
 @contextmanager
 def stopped_at_commit(number: int = 1, committed: bool = False) -> Iterator[None]:
     """Expect the job inside to die at its n-th commit, just before it or just after."""

@@ -33,3 +33,12 @@ def test_credentials_come_from_the_environment(monkeypatch):
     monkeypatch.setenv("ARPENT_DB_PASSWORD", "not-a-password")
     options = cli.build_parser().parse_args(["export_database", "data", "--target", "jdbc:mysql://db.example/sales"])
     assert options.target == Database("jdbc:mysql://db.example/sales", "loader", "not-a-password")
+
+
+def test_an_output_folder_can_be_listed_and_shown(data, out, capsys):
+    assert cli.main(["reload_model", write_warehouse(data), out]) == 0
+    assert cli.main(["list_outputs", out]) == 0
+    assert "population_commune/v00000001" in capsys.readouterr().out
+    assert cli.main(["show_output", out, "region"]) == 0
+    assert "Capitale" in capsys.readouterr().out
+    assert cli.main(["show_output", out, "region", "--version", "2"]) == cli.main(["list_outputs", data]) == 1

@@ -43,9 +43,9 @@ def test_quarantine_follows_losses_from_parents_to_children(spark, data, out):
 def test_a_reload_that_breaks_a_constraint_changes_nothing(spark, data, out):
     model = Warehouse(spark, write_warehouse(data))
     for _ in range(2):
-        integrity.reload_model(model, Store(spark, out))
+        assert ("vente", 2) in rows(integrity.reload_model(spark, data, out))
     with pytest.raises(IntegrityError, match=r"vente.id_vente duplicate_key \(4\)"):
-        integrity.reload_model(model, Store(spark, out), append=True)
+        integrity.reload_model(spark, data, out, append=True)
     assert rows(Warehouse(spark, out)["vente"]) == rows(model["vente"])
 
 

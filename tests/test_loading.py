@@ -25,7 +25,7 @@ def outcomes(summary) -> dict[int, str]:
 
 
 def imported_sales(spark, out) -> list[tuple]:
-    return rows(loading.imported_model(Store(spark, out))["vente"], "delivery_id", "id_vente", "valeur_fonciere")
+    return rows(Store(spark, out).read("vente"), "delivery_id", "id_vente", "valeur_fonciere")
 
 
 def test_a_delivery_is_loaded_whole_or_not_at_all(spark, data, out):

@@ -8,7 +8,7 @@ import pytest
 from arpent.model import Period
 from arpent.plans import analyses, questions
 from arpent.sources.store import Store
-from tests.support import home, in_order, rows, sale, write_warehouse
+from tests.support import home, in_order, nothing_is_small, rows, sale, write_warehouse
 
 # Municipality, type, rooms, area, day and price.
 SALES = [
@@ -117,3 +117,40 @@ def test_comparables_are_one_to_180_days_older(spark, data):
     write_market(data, [("75101", 2, 2, 10, day, price) for day, price in prices])
     values = analyses.comparable_sales_value(spark, data)
     assert [row[-2:] for row in rows(values)] == [(0, None), (0, None), (2, 2000), (0, None)]
+
+
+@pytest.mark.parametrize(
+    ("sales", "dearest"),
+    [
+        ([(2, 1000 + number) for number in range(60)], [60, 59]),
+        ([(1, 9000 + number) for number in range(60)] + [(2, 10), (2, 20)], [62, 61]),
+        ([(2, 500)] * 90 + [(2, 600)], [91, 1]),
+    ],
+    ids=["shortlist suffices", "dearest are houses", "tie at the cut"],
+)
+def test_the_shortlist_never_changes_the_dearest_sales(spark, data, sales, dearest):
+    write_market(data, [("75101", kind, 2, 50, None, price) for kind, price in sales])
+    with nothing_is_small(spark):
+        assert [row.id_vente for row in questions.top_sales(spark, data, count=2).collect()] == dearest
+
+
+def test_a_key_repeated_on_both_sides_is_counted_without_forming_its_pairs(spark, data):
+    write_warehouse(data, bien=[home(1)] * 100_000, vente=[sale(1, 1)] * 100_000)
+    with nothing_is_small(spark):
+        assert rows(questions.sales_count(spark, data)) == [(10**10,)]
+
+
+def test_prices_are_published_only_where_no_buyer_shows(spark, data):
+    def sold(commune: str, kind: int, *prices: int) -> list[tuple]:
+        return [(commune, kind, 2, 10, None, price) for price in prices]
+
+    enough = sold("75101", 2, *[1000] * 5)
+    dominated, few = sold("06088", 2, 86_000, *[1000] * 4), sold("06029", 2, 30_000)
+    scattered = sold("06088", 1, 2000, 2000, 2000) + sold("75101", 1, 2000, 2000)
+    write_market(data, enough + dominated + few + scattered + sold("75101", 3, 5000))
+    assert rows(analyses.publishable_prices(spark, data)) == [
+        ("commune", "75", "75101", 2, 5, 100),
+        ("departement", "06", None, 2, 6, 2000),
+        ("pays", None, None, 1, 5, 200),
+        ("withheld", None, None, 3, 1, None),
+    ]

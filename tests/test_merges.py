@@ -51,3 +51,12 @@ def test_a_census_edition_reports_each_change_and_leaves_a_whole_warehouse(spark
         (20_000, "updated", 16_000, Decimal(25)),
     ]
     assert Warehouse(spark, out).stored_columns() == Warehouse(spark, data).stored_columns()
+
+
+def test_the_preview_compares_each_sale_with_every_stored_row_of_its_id(spark, data):
+    write_warehouse(data, vente=[sale(1, 1, price=10), sale(1, 1, price=20), sale(2, 2, price=None)])
+    unchanged = ["1;1;;2020-03-01;Vente;20;", "2;2;;2020-03-01;Vente;;"]
+    amended, repriced, new, faulty = "1;2;;2020-03-01;Vente;10;", "2;2;;2020-03-01;Vente;5;", "3;1;;;Vente;1;", "4;1"
+    lines = {1: unchanged, 2: [amended, repriced, new, new, faulty]}
+    write_deliveries(data, {key: {"vente.csv": [header("vente"), *lines[key]]} for key in lines})
+    assert rows(merges.preview_sale_corrections(spark, data)) == [(1, 0, 0, 0, 2), (2, 2, 1, 1, 0)]

@@ -1,17 +1,23 @@
 import random
+from contextlib import nullcontext
 from itertools import accumulate
 
+import pytest
+
 from arpent.frames import small_table
 from arpent.operators.numbering import assign_ids, blocks_of, running_total
-from tests.support import rows
+from tests.support import nothing_is_small, rows
 
 
-def test_ids_follow_the_order_however_positions_are_spread(spark):
+@pytest.mark.parametrize("size", [nullcontext, nothing_is_small], ids=["few blocks", "many blocks"])
+def test_ids_follow_the_order_however_positions_are_spread(spark, size):
     generator = random.Random(1)
     positions = {-(2**63), 2**63 - 1, *range(-20, 20), *range(8000, 8400), *range(2**30 - 5, 2**30 + 5)}
     positions |= {generator.randint(-(2**bits), 2**bits) for bits in range(10, 63) for _ in range(10)}
     table = small_table(spark, [(position,) for position in positions], "src_row bigint").repartition(5)
-    assert rows(assign_ids(table, "id")) == [(position, rank) for rank, position in enumerate(sorted(positions), 1)]
+    with size(spark):
+        numbered = rows(assign_ids(table, "id"))
+    assert numbered == [(position, rank) for rank, position in enumerate(sorted(positions), 1)]
 
 
 def test_blocks_come_before_the_position(spark):

@@ -7,7 +7,7 @@ import pytest
 from arpent.errors import IntegrityError, MissingColumnsError, MissingInputError
 from arpent.functions.records import BYTE_ORDER_MARK
 from arpent.operators import normalise
-from arpent.plans import cells, flow, incremental, preparation
+from arpent.plans import cells, delivered_files, flow, incremental, loading, preparation, questions
 from arpent.sources import catalog
 from arpent.sources.store import Store
 from arpent.sources.tables import table_path
@@ -16,6 +16,7 @@ from tests.support import (
     DIRECTORY_ROWS,
     RAW_SALE_TYPES,
     blank_row,
+    duck,
     header,
     holds_text,
     raw_sale,
@@ -152,3 +153,32 @@ def test_the_flow_resumes_after_each_stage_without_redoing_any(spark, data, out)
     assert len(catalog.declared_constraints(spark, "resumed")) == 13
     assert spark.table("resumed.vente").count() == 3
     assert not holds_text(out, BUYER)
+
+
+def test_each_step_takes_the_output_folder_of_the_one_before(spark, data, tmp_path):
+    clean, loaded = str(tmp_path / "clean"), str(tmp_path / "loaded")
+    house = raw_sale(2, date_mutation="30/06/2020", code_type_local="1", type_local="Maison")
+    preparation.prepare_model(spark, write_sheets(data, [raw_sale(1, date_mutation="20200102"), house]), clean)
+    assert rows(delivered_files.verify_clean_files(spark, clean), "verdict") == [("VALIDÉ",)]
+    for _ in range(2):
+        loading.import_clean_files(spark, clean, loaded)
+    assert rows(questions.sales_by_region(spark, loaded)) == [("Côte", 1)]
+
+
+def test_ambiguous_dates_are_restored_from_their_arrival(spark, sample_dir, data):
+    with duck(sample_dir) as connection:
+        connection.sql("""
+            CREATE TABLE known AS SELECT *, try_cast(date_mutation AS DATE) AS truth, hash(src_row) % 8 AS lot
+            FROM raw_mutation WHERE date_mutation LIKE '20__-%' AND truth IS NOT NULL
+        """)
+        connection.sql("""
+            SELECT * EXCLUDE (truth, lot) REPLACE (CASE lot
+                WHEN 0 THEN strftime(truth, '%d/%m/%Y') WHEN 1 THEN strftime(truth, '%m/%d/%Y') ELSE date_mutation
+            END AS date_mutation) FROM known
+        """).write_parquet(table_path(data, "raw_mutation"))
+        truth = dict(connection.sql("SELECT src_row, truth FROM known").fetchall())
+
+    settled = cells.resolve_ambiguous_dates(spark, data).collect()
+    assert len(settled) > 500
+    assert sum(row.month_first == truth[row.src_row] for row in settled) < 0.6 * len(settled)
+    assert sum(row.date_mutation == truth[row.src_row] for row in settled) > 0.9 * len(settled)

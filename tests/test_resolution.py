@@ -1,7 +1,7 @@
 import random
 
 from arpent.frames import small_table
-from arpent.operators import graph, streets
+from arpent.operators import graph
 from arpent.plans import resolution
 from arpent.sources.tables import Warehouse
 from tests.support import home, raw_sale, rows, write_sheets, write_warehouse
@@ -69,7 +69,7 @@ def test_dwellings_chain_through_either_area(spark, data):
     assert rows(groups) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1), (7, 7, 1)]
 
 
-def test_street_forms_merge_but_lookalike_streets_do_not(spark, data):
+def test_street_forms_merge_but_lookalike_streets_do_not(spark, data, out):
     # The misspellings are made up for the test.
     wanted = {
         ("75101", "DES PEUPLIERS"): ("DES PEUPLIERS", "none", 9),
@@ -90,7 +90,20 @@ def test_street_forms_merge_but_lookalike_streets_do_not(spark, data):
     bien = [home(1, commune, voie=voie) for (commune, voie), (_, _, count) in wanted.items() for _ in range(count)]
     write_warehouse(data, bien=[*bien, home(2, voie=None), home(3, voie=" "), home(4, None, voie="DES PEUPLERS")])
 
-    names = resolution.standardise_street_names(spark, data)
+    names = resolution.standardise_street_names(spark, data, out)
     assert {row[:2]: row[2:] for row in rows(names)} == wanted
-    standard = streets.apply_standard_names(Warehouse(spark, data)["bien"], names)
+    standard = Warehouse(spark, out)["bien"]
     assert rows(standard, "count(*)", "count_if(voie = 'DES PEUPLIERS')") == [(len(bien) + 3, 15)]
+
+
+def test_orphan_properties_are_placed_by_key_form_or_by_an_unshared_postcode(spark, data):
+    placed = [("06088", "06000"), ("06029", "06400"), ("75101", "06400")]
+    orphans = {
+        (" 6088", "06400"): ("form", "06088"),
+        ("99001", "06000"): ("postcode", "06088"),
+        (None, "06000"): ("postcode", "06088"),
+        ("99001", "06400"): (None, None),
+        ("99001", None): (None, None),
+    }
+    write_warehouse(data, bien=[home(1, key, code_postal=postcode) for key, postcode in [*placed, *orphans]])
+    assert {row[:2]: row[3:] for row in rows(resolution.recover_orphan_properties(spark, data))} == orphans

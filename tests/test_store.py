@@ -76,3 +76,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ArpentError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_deleting_rewrites_only_the_pieces_that_hold_the_keys(spark, out):
+    store = Store(spark, out)
+    store.write("t", pairs(spark, ("a", 1)))
+    store.write("t", pairs(spark, ("b", 2), ("c", 3), ("b", 4)), append=True)
+    untouched, affected = store.paths("t")
+    store.delete("t", pairs(spark, ("b", 0), ("z", 0)).select("key"))
+    assert rows(store.read("t")) == [("a", 1), ("c", 3)]
+    assert store.paths("t")[0] == untouched
+    assert spark.read.parquet(affected).count() == 3
