@@ -17,7 +17,7 @@ def cleaned(cell: str) -> str:
 
 
 def padded(cell: str, width: int) -> str:
-    return _let(cleaned(cell), f"if(v ~ '[0-9]+' AND length(v) < {width}, lpad(v, {width}, '0'), v)")
+    return _let(cleaned(cell), f"if(regexp_full_match(v, '[0-9]+') AND length(v) < {width}, lpad(v, {width}, '0'), v)")
 
 
 def composed_key(department: str, local_code: str) -> str:
@@ -75,7 +75,8 @@ def _day_text(cell: str) -> str:
 
 
 def _form(pattern: str, layout: str) -> str:
-    return f"if(v ~ '{pattern}' AND year(try_strptime(v, '{layout}')) > 0, try_strptime(v, '{layout}')::DATE, NULL)"
+    moment = f"try_strptime(v, '{layout}')"
+    return f"if(regexp_full_match(v, '{pattern}') AND year({moment}) > 0, {moment}::DATE, NULL)"
 
 
 def _swappable_forms() -> list[str]:

@@ -142,7 +142,7 @@ def check_label_domain(model: Model, labels: Sequence[str] = EXPECTED_LABELS) ->
     """How many types bear each expected label (one each) or any 'other' (none), and how many `biens` they have."""
     per_code = model["bien"].groupBy("code_type_local").count()
     types = model["type_local"].join(per_code, "code_type_local", "left")
-    return with_status(_per_label(types, labels, biens="coalesce(count, 0)"), "observed = expected")
+    return with_status(_per_label(types, labels, biens="count").fillna(0, ["biens"]), "observed = expected")
 
 
 def list_columns(spark: SparkSession, columns: StoredColumns) -> DataFrame:

@@ -5,28 +5,36 @@ from pyspark.sql import functions as F
 
 from arpent.frames import broadcast_if_small, named, small_table, union_all, with_columns
 from arpent.functions.ratios import percent_change, quotient, unit_price
-from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, REGION, Model
+from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, POPULATION, REGION, Model
 from arpent.operators.market import IS_DATED, PRICE_PER_M2, SALE_MONTH, Market, add_up, commune_populations
 from arpent.operators.report import REPORT_YEAR, first_half
+from arpent.sources.scratch import measured
+
+
+def places(model: Model) -> DataFrame:
+    """Every municipality with its population, department and region. A missing match leaves nulls."""
+    rows = model["commune"]
+    for table in (POPULATION, DEPARTEMENT, REGION):
+        rows = rows.join(broadcast_if_small(model[table.name]), table.key, "left")
+    return rows
 
 
 def wide_sales(model: Model) -> DataFrame:
-    """Every sale with its property, type, place and population. A missing match leaves nulls."""
-    commune = model["commune"].selectExpr("*", "id_commune AS known_commune")
-    population = model["population_commune"].withColumnRenamed("id_commune", "known_commune")
+    """Every sale with its property, type, place and population. A missing match leaves nulls.
+
+    The rows are gathered by month before the names widen them, so that each month is written as a few large
+    files. Rebalancing splits a month that is too large for one task.
+    """
     return (
-        Market(model)
-        .sales("left")
+        with_columns(Market(model).sales("left"), sale_month=SALE_MONTH)
+        .hint("rebalance", "sale_month")
         .join(broadcast_if_small(model["type_local"]), "code_type_local", "left")
-        .join(broadcast_if_small(commune), "id_commune", "left")
-        .join(broadcast_if_small(population), "known_commune", "left")
-        .join(broadcast_if_small(model["departement"]), "code_departement", "left")
-        .join(broadcast_if_small(model["region"]), "code_region", "left")
+        .join(broadcast_if_small(measured(places(model))), "id_commune", "left")
         .selectExpr(
             "id_vente",
             "id_bien",
             "date_mutation",
-            f"{SALE_MONTH} AS sale_month",
+            "sale_month",
             "valeur_fonciere",
             "surface_reelle_bati",
             "nombre_pieces_principales",

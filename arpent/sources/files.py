@@ -48,6 +48,11 @@ def create_text(spark: SparkSession, location: str, text: str) -> bool:
     return not file_system.exists(path) and file_system.rename(draft, path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder under `parent` that is removed when the application ends."""
     location = f"{parent}/scratch-{uuid4().hex}"

@@ -110,10 +110,11 @@ class Store:
         self, rows: DataFrame, route: Column, tables: Mapping[str, Sequence[str]], append: bool = False
     ) -> None:
         """Fill several tables in one pass. `route` names each row's table, `tables` gives their columns."""
-        pieces = self._write_split(next(iter(tables)), rows, route)
+        piece = self._write_split(next(iter(tables)), rows, route)
         for name, columns in tables.items():
-            own = [piece for piece in pieces if _partition_of(piece) == name]
-            self._record(name, rows.select(*columns).schema, own, append)
+            # A table that got no rows needs a folder too.
+            files.make_folder(self.spark, f"{self.folder}/{piece}/part={name}")
+            self._record(name, rows.select(*columns).schema, [f"{piece}/part={name}"], append)
 
     def write_partitions(
         self, name: str, rows: DataFrame, partition: Column, only: Collection[str] | None = None
@@ -121,7 +122,10 @@ class Store:
         """Replace a partitioned table, or `only` some of its partitions, leaving the others untouched."""
         earlier = self._entries[name]["pieces"] if only is not None and name in self._entries else []
         untouched = [piece for piece in earlier if _partition_of(piece) not in only]
-        self._record(name, rows.schema, untouched + self._write_split(name, rows, partition), append=False)
+        piece = self._write_split(name, rows, partition)
+        children = files.list_names(self.spark, f"{self.folder}/{piece}")
+        written = [f"{piece}/{child}" for child in children if child.startswith("part=")]
+        self._record(name, rows.schema, untouched + written, append=False)
 
     def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace or insert rows by key, writing only the changes. Each key may occur once in them."""
@@ -152,11 +156,10 @@ class Store:
         self.version += 1
         log.info("Committed version %d of %s", self.version, self.folder)
 
-    def _write_split(self, name: str, rows: DataFrame, partition: Column) -> list[str]:
+    def _write_split(self, name: str, rows: DataFrame, partition: Column) -> str:
         piece = self._new_piece(name)
         rows.withColumn("part", partition).write.partitionBy("part").parquet(f"{self.folder}/{piece}")
-        children = files.list_names(self.spark, f"{self.folder}/{piece}")
-        return [f"{piece}/{child}" for child in children if child.startswith("part=")]
+        return piece
 
     def _record(self, name: str, schema: StructType, pieces: list[str], append: bool) -> None:
         earlier = self._entries[name]["pieces"] if append and name in self._entries else []

@@ -141,17 +141,17 @@ def started_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: st
         return result.columns, result.collect()
 
     selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     try:
         yield {job: pool.submit(run, job) for job in selected}
     finally:
         pool.shutdown(cancel_futures=True)
 
 
-def assert_matches_sql(job: Callable, started: Future, folder: str) -> None:
+def assert_matches_sql(job: Callable, started: Future, folder: str, needs_rows: bool = True) -> None:
     columns, found = started.result()
     with duck(folder) as connection:
         wanted = connection.sql(STATEMENTS[job])
         assert columns == wanted.columns
-        assert found
+        assert found or not needs_rows
         assert_same_rows(found, wanted.fetchall())
