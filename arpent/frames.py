@@ -1,6 +1,6 @@
 """Small DataFrame helpers shared by the whole library."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -25,6 +25,17 @@ def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def struct_array(records: Iterable[Mapping[str, str]]) -> str:
+    """SQL text for an array with one struct per record, whose values are SQL text too."""
+    structs = (", ".join(f"{sql} AS `{name}`" for name, sql in record.items()) for record in records)
+    return f"array({', '.join(f'struct({fields})' for fields in structs)})"
+
+
+def aggregate_into_rows(rows: DataFrame, records: Iterable[Mapping[str, str]]) -> DataFrame:
+    """One result row per record of aggregates and constants, all from a single pass, even over no rows."""
+    return rows.agg(*named(records=struct_array(records))).selectExpr("inline(records)")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls where one lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,12 +1,13 @@
 """Rules that split semicolon CSV records into fields."""
 
-from arpent.functions.text import trim
+from arpent.functions.text import matches, trim
 
 SEPARATOR = ";"
 BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive, so that a field of any length needs neither stack nor backtracking.
-_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_QUOTED_FIELD = f'{_OPEN_FIELD}"'
 
 
 def split_fields(record: str) -> str:
@@ -24,6 +25,12 @@ def split_fields(record: str) -> str:
     END"""
 
 
+def ends_inside_quotes(text: str) -> str:
+    """Whether the start of a record breaks off within a quoted field, so that its next line belongs to it."""
+    whole_fields = f'(?:(?:{_QUOTED_FIELD}|[^{SEPARATOR}"][^{SEPARATOR}]*+)?{SEPARATOR})*+'
+    return f"""(contains({text}, '"') AND {matches(text, whole_fields + _OPEN_FIELD)})"""
+
+
 def header_names(record: str) -> str:
     """The column names of a header record, without byte order mark or surrounding white space."""
     names = split_fields(f"replace({record}, '{BYTE_ORDER_MARK}', '')")

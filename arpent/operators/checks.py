@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, small_table, union_all, with_columns
+from arpent.frames import aggregate_into_rows, broadcast_if_small, named, small_table, union_all, with_columns
 from arpent.functions.text import literal
 from arpent.model import (
     CONSTRAINTS,
@@ -61,17 +61,19 @@ def is_sensitive(name: str, parts: Iterable[str] = SENSITIVE_NAMES) -> str:
 
 def check_row_counts(model: Model, expected_rows: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
     """Each table's number of rows beside the expected one."""
-    counts = union_all(
-        model[name].agg(*named(table_name=f"'{name}'", expected_rows=f"{rows:d}L", actual_rows="count(*)"))
-        for name, rows in expected_rows.items()
+    expected = small_table(
+        model["vente"].sparkSession,
+        [(table.name, expected_rows.get(table.name)) for table in TABLES],
+        "table_name string, expected_rows bigint",
     )
+    counts = expected.join(profile.row_counts(model, "actual_rows"), "table_name")
     return with_status(counts, "actual_rows = expected_rows")
 
 
 def check_null_keys(model: Model) -> DataFrame:
     """Rows without a primary key, per table. An empty table gives null and doesn't pass."""
     counts = union_all(
-        model[table.name].agg(*named(table_name=f"'{table.name}'", null_keys=f"sum(int({table.key} IS NULL))"))
+        model[table.name].agg(*named(table_name=literal(table.name), null_keys=f"sum(int({table.key} IS NULL))"))
         for table in TABLES
     )
     return with_status(counts, "null_keys = 0")
@@ -262,18 +264,21 @@ def _per_label(types: DataFrame, labels: Sequence[str], **amounts: str) -> DataF
     label = "collate(libelle_type_local, 'UNICODE_CI_AI')"
     tests = [(name, 1, f"{label} = {literal(name)}") for name in labels]
     tests.append(("other", 0, f"{label} NOT IN ({', '.join(map(literal, labels))})"))
-    findings = []
-    for subject, expected, test in tests:
-        sums = (f"sum(if({test}, {amount}, 0)) AS {name}" for name, amount in {"observed": "1", **amounts}.items())
-        findings.append(f"struct({literal(subject)} AS subject, {expected}L AS expected, {', '.join(sums)})")
-    return types.agg(*named(findings=f"array({', '.join(findings)})")).selectExpr("inline(findings)")
+    findings = (
+        {
+            "subject": literal(subject),
+            "expected": f"{expected}L",
+            **{name: f"sum(if({test}, {amount}, 0))" for name, amount in {"observed": "1", **amounts}.items()},
+        }
+        for subject, expected, test in tests
+    )
+    return aggregate_into_rows(types, findings)
 
 
 def _observe(rows: DataFrame, check_name: str, **subjects: tuple[object, str]) -> DataFrame:
     """One row per subject from a single pass; each has its expected value and an aggregate to observe."""
-    findings = ", ".join(
-        f"struct('{subject}' AS subject, '{expected}' AS expected, string({observed}) AS observed)"
+    findings = (
+        {"subject": literal(subject), "expected": literal(str(expected)), "observed": f"string({observed})"}
         for subject, (expected, observed) in subjects.items()
     )
-    listed = rows.agg(*named(findings=f"array({findings})"))
-    return listed.selectExpr(f"'{check_name}' AS check_name", "inline(findings)")
+    return aggregate_into_rows(rows, findings).withColumn("check_name", F.lit(check_name))

@@ -7,12 +7,13 @@ There is no join, and a value that a third of the rows share is summed up before
 The functions take *stacked* rows: the rows of any of the tables, with a `table_name` column.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import named, union_all
+from arpent.frames import named, struct_array, union_all
 from arpent.functions import text
 from arpent.model import CONSTRAINTS, Constraint, Model
 from arpent.operators import joins
@@ -92,8 +93,8 @@ def key_defects(model: Model) -> DataFrame:
         values = values.select(F.col(value).alias(constraint.column))
         return joins.look_up(rows, values, [constraint.column], "left_semi").select(
             *named(
-                table_name=f"'{constraint.table.name}'",
-                column_name=f"'{constraint.column}'",
+                table_name=text.literal(constraint.table.name),
+                column_name=text.literal(constraint.column),
                 defect="'orphan'" if constraint.parent else "'duplicate'",
                 key_value=f"string({constraint.column})",
                 version=text.fingerprint(rows.columns),
@@ -117,17 +118,21 @@ def _families(constraints: Sequence[Constraint]) -> list[list[Constraint]]:
 
 
 def _mentions(stacked: DataFrame, constraints: Sequence[Constraint], scope: Sequence[str]) -> DataFrame:
+    """One row for each key that a row holds, with the `family` and `slot` of its constraint."""
     types = dict(stacked.dtypes)
-    mentions: dict[str, list[str]] = {}
+    mentions = defaultdict(list)
     for family, members in enumerate(_families(constraints)):
         for slot, constraint in enumerate(members):
             is_text = types[constraint.column] == "string"
-            text_key = constraint.column if is_text else "string(NULL)"
-            number_key = "bigint(NULL)" if is_text else f"bigint({constraint.column})"
-            mentions.setdefault(constraint.table.name, []).append(
-                f"struct({family} AS family, {slot} AS slot, {text_key} AS text_key, {number_key} AS number_key)"
+            mentions[constraint.table.name].append(
+                {
+                    "family": str(family),
+                    "slot": str(slot),
+                    "text_key": constraint.column if is_text else "string(NULL)",
+                    "number_key": "bigint(NULL)" if is_text else f"bigint({constraint.column})",
+                }
             )
-    branches = " ".join(f"WHEN '{table}' THEN array({', '.join(keys)})" for table, keys in mentions.items())
+    branches = " ".join(f"WHEN '{table}' THEN {struct_array(keys)}" for table, keys in mentions.items())
     listed = stacked.selectExpr(*scope, f"CASE table_name {branches} END AS mentions")
     return listed.selectExpr(*scope, "inline_outer(mentions)")
 

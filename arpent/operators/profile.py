@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import named, small_table, union_all
-from arpent.model import TABLES, TEXT, Model
+from arpent.frames import aggregate_into_rows, named, small_table, union_all
+from arpent.functions.text import literal
+from arpent.model import TABLES, TEXT, Model, Table
 
 
 def row_counts(model: Model, column: str) -> DataFrame:
@@ -17,16 +18,20 @@ def row_counts(model: Model, column: str) -> DataFrame:
 
 def filled_fields(model: Model) -> DataFrame:
     """One row per column: its `ordinal`, its table's `rows_written` and how many of them have it `filled`."""
-    figures = []
-    for table in TABLES:
-        values = (f"nullif({field.name}, '')" if field.type == TEXT else field.name for field in table.fields)
-        columns = ", ".join(
-            f"struct('{name}' AS column_name, {ordinal} AS ordinal, count(*) AS rows_written, count({value}) AS filled)"
-            for ordinal, (name, value) in enumerate(zip(table.columns, values), 1)
-        )
-        listed = model[table.name].agg(*named(columns=f"array({columns})"))
-        figures.append(listed.selectExpr(f"'{table.name}' AS table_name", "inline(columns)"))
-    return union_all(figures)
+
+    def figures(table: Table) -> list[dict[str, str]]:
+        return [
+            {
+                "table_name": literal(table.name),
+                "column_name": literal(field.name),
+                "ordinal": str(ordinal),
+                "rows_written": "count(*)",
+                "filled": f"count_if({field.name} <> '')" if field.type == TEXT else f"count({field.name})",
+            }
+            for ordinal, field in enumerate(table.fields, 1)
+        ]
+
+    return union_all(aggregate_into_rows(model[table.name], figures(table)) for table in TABLES)
 
 
 def text_profile(model: Model) -> DataFrame:

@@ -1,8 +1,10 @@
 """Verification of delivered files as text, before anything is typed or loaded."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from arpent.frames import named, union_all, with_columns
+from arpent.frames import named, struct_array, union_all, with_columns
 from arpent.functions import dates, text
 from arpent.model import CONSTRAINTS, EXPECTED_PERIOD, EXPECTED_TYPES, PRIMARY_KEYS, TABLES, Period
 from arpent.operators import checks, keys
@@ -26,6 +28,14 @@ _TABLE = ["delivery_id", "table_name"]
 _KEY_COLUMNS = list(dict.fromkeys(table.key for table in TABLES))
 
 
+class _Rule(NamedTuple):
+    """When a file has an error, as SQL, and what to say: a format string and the SQL for its values."""
+
+    is_broken: str
+    message: str
+    values: tuple[str, ...] = ()
+
+
 def duplicated_rows(files: DataFrame, cells: DataFrame) -> DataFrame:
     """For each file that has its key column, the records with a blank key and those that share a key."""
     metrics = keys.key_metrics(_with_text_keys(cells), PRIMARY_KEYS, ["delivery_id"])
@@ -81,50 +91,48 @@ def _with_text_keys(cells: DataFrame) -> DataFrame:
 
 def _checkable_constraints(files: DataFrame) -> DataFrame:
     """One row per delivery and constraint whose column is in the header of every file it involves."""
-    listed = ", ".join(
-        f"""struct(
-            '{item.name}' AS constraint_name,
-            '{item.table.name}' AS table_name,
-            '{item.column}' AS column_name,
-            {repr(item.parent.name) if item.parent else "string(NULL)"} AS parent_table
-        )"""
+    listed = struct_array(
+        {
+            "constraint_name": text.literal(item.name),
+            "table_name": text.literal(item.table.name),
+            "column_name": text.literal(item.column),
+            "parent_table": text.literal(item.parent.name) if item.parent else "string(NULL)",
+        }
         for item in CONSTRAINTS
     )
     return (
         files.groupBy("delivery_id")
         .agg(*named(headers="map_from_entries(collect_list(struct(table_name, header)))"))
-        .selectExpr("delivery_id", "headers", f"inline(array({listed}))")
+        .selectExpr("delivery_id", "headers", f"inline({listed})")
         .where("array_contains(headers[table_name], column_name)")
         .where("array_contains(headers[coalesce(parent_table, table_name)], column_name)")
         .drop("headers")
     )
 
 
-def _errors(rows: DataFrame, **kinds: tuple[str, ...]) -> DataFrame:
-    """An error for every row and kind whose condition holds. A kind is a condition, a message and its values."""
-    listed = ", ".join(
-        f"""struct(
-            '{kind}' AS kind,
-            if({condition}, format_string('%s.csv {message}', {", ".join(["table_name", *values])}), NULL) AS message
-        )"""
-        for kind, (condition, message, *values) in kinds.items()
-    )
-    return rows.selectExpr("delivery_id", f"inline(array({listed}))").where("message IS NOT NULL")
+def _errors(files: DataFrame, **rules: _Rule) -> DataFrame:
+    """An error for every row about a file and every rule that it breaks; the rule's keyword is the `kind`."""
+
+    def message(rule: _Rule) -> str:
+        arguments = [text.literal(f"%s.csv {rule.message}"), "table_name", *rule.values]
+        return f"if({rule.is_broken}, format_string({', '.join(arguments)}), NULL)"
+
+    listed = struct_array({"kind": text.literal(kind), "message": message(rule)} for kind, rule in rules.items())
+    return files.selectExpr("delivery_id", f"inline({listed})").where("message IS NOT NULL")
 
 
 def _file_errors(files: DataFrame) -> DataFrame:
     sensitive = f"filter(header, name -> {checks.is_sensitive('name', checks.SENSITIVE_IN_FILES)})"
     return _errors(
         files,
-        missing_files=("problem = 'missing_file'", "is missing"),
-        bad_layouts=("problem <> 'missing_file'", "has the columns [%s]", "concat_ws(';', header)"),
-        bad_volumes=(
+        missing_files=_Rule("problem = 'missing_file'", "is missing"),
+        bad_layouts=_Rule("problem <> 'missing_file'", "has the columns [%s]", ("concat_ws(';', header)",)),
+        bad_volumes=_Rule(
             "problem IS DISTINCT FROM 'missing_file' AND csv_rows IS DISTINCT FROM announced_rows",
             "has %d records, %s announced",
-            "csv_rows",
-            "coalesce(string(announced_rows), 'none')",
+            ("csv_rows", "coalesce(string(announced_rows), 'none')"),
         ),
-        sensitive=(f"size({sensitive}) > 0", "names the buyer in %s", f"concat_ws(', ', {sensitive})"),
+        sensitive=_Rule(f"size({sensitive}) > 0", "names the buyer in %s", (f"concat_ws(', ', {sensitive})",)),
     )
 
 
@@ -132,19 +140,15 @@ def _key_errors(files: DataFrame, cells: DataFrame) -> DataFrame:
     metrics = keys.key_metrics(cells, CONSTRAINTS, ["delivery_id"])
     return _errors(
         _checkable_constraints(files).join(metrics, ["delivery_id", "constraint_name"]),
-        bad_keys=(
+        bad_keys=_Rule(
             "parent_table IS NULL AND blank_rows + repeated_rows > 0",
             "has %d blank and %d repeated %s",
-            "blank_rows",
-            "repeated_rows",
-            "column_name",
+            ("blank_rows", "repeated_rows", "column_name"),
         ),
-        bad_relations=(
+        bad_relations=_Rule(
             "orphan_rows > 0",
             "has %d records whose %s is not in %s.csv",
-            "orphan_rows",
-            "column_name",
-            "parent_table",
+            ("orphan_rows", "column_name", "parent_table"),
         ),
     )
 
@@ -165,17 +169,14 @@ def _scope_errors(files: DataFrame, cells: DataFrame, period: Period) -> DataFra
     has_types = f"expected_types = {len(codes)} AND other_types = 0"
     return _errors(
         files.join(contents, _TABLE, "left").fillna(0, ["undated", "expected_types", "other_types"]),
-        bad_dates=(
+        bad_dates=_Rule(
             f"table_name = 'vente' AND array_contains(header, 'date_mutation') AND NOT ({spans_period})",
             "runs from %s to %s and has %d invalid dates",
-            "first_day",
-            "last_day",
-            "undated",
+            ("first_day", "last_day", "undated"),
         ),
-        bad_types=(
+        bad_types=_Rule(
             f"table_name = 'bien' AND array_contains(header, 'code_type_local') AND NOT ({has_types})",
             "has %d of the expected types and %d records of another",
-            "expected_types",
-            "other_types",
+            ("expected_types", "other_types"),
         ),
     )

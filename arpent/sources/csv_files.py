@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from arpent.errors import MissingInputError
 from arpent.frames import broadcast_if_small, in_order, named, with_columns
-from arpent.functions.records import BYTE_ORDER_MARK, SEPARATOR, header_names
+from arpent.functions.records import BYTE_ORDER_MARK, header_names
 from arpent.model import EXPECTED_ROWS, TABLES, Model, Table
 from arpent.session import run_together
 from arpent.sources import files, tables
+from arpent.sources.csv_records import DIALECT, find_records
 from arpent.sources.scratch import materialise, measured
 from arpent.sources.store import Store
 
@@ -23,20 +24,21 @@ CSV_ENTRY = "csv"
 RECORD_TABLE = "csv_record"
 RECORD_SCHEMA = "delivery_id bigint, file_name string, line_no bigint, record_text string, announced_rows bigint"
 
-_DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# A part file is read back by one task, so none may grow without bound.
+_MAX_RECORDS_PER_PART = 2_000_000
 
 
 def write_rows(rows: DataFrame, path: str) -> None:
     """Write rows in the exchange format to a new folder. Even without rows there is a header."""
     first = rows.columns[0]
-    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.csv(
+    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(maxRecordsPerFile=_MAX_RECORDS_PER_PART).csv(
         path,
         header=True,
         emptyValue="",
         dateFormat="yyyy-MM-dd",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
+        **DIALECT,
     )
 
 
@@ -53,7 +55,7 @@ def write_tables(model: Model, folder: str, in_key_order: bool = False) -> None:
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read back, as text, a table that `write_tables` wrote. For other senders' files see `read_records`."""
     schema = ", ".join(f"{name} string" for name in table.columns)
-    return spark.read.csv(f"{folder}/{table.file_name}", schema, header=True, multiLine=True, **_DIALECT)
+    return spark.read.csv(f"{folder}/{table.file_name}", schema, header=True, multiLine=True, **DIALECT)
 
 
 def read_records(spark: SparkSession, data_dir: str, expected_rows: Mapping[str, int] | None = None) -> DataFrame:
@@ -72,7 +74,7 @@ def read_records(spark: SparkSession, data_dir: str, expected_rows: Mapping[str,
         raise MissingInputError(f"No {RECORD_TABLE} table and no CSV files in {data_dir}")
 
     folder = files.qualify(spark, data_dir)
-    records = materialise(_raw_records(spark, folder))
+    records = find_records(spark, folder)
     parts = materialise(_place_parts(records, folder))
     volumes = ", ".join(f"'{name}.csv', {rows:d}L" for name, rows in expected_rows.items())
     return (
@@ -88,37 +90,13 @@ def read_records(spark: SparkSession, data_dir: str, expected_rows: Mapping[str,
     )
 
 
-def _raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record's own text, with positions that count up by one within a file.
-
-    Spark's CSV reader finds where records end despite quoted line breaks, and hands over the text of any
-    record that doesn't fit its schema. With a schema of one field, that is every record of several.
-    """
-    records = spark.read.csv(
-        folder,
-        "only_field string, record_text string",
-        multiLine=True,
-        columnNameOfCorruptRecord="record_text",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-        **_DIALECT,
-    )
-    only_field = r"nullif(trim(TRAILING '\r' FROM only_field), '')"
-    quoted = f"""concat('"', replace({only_field}, '"', '""'), '"')"""
-    return records.selectExpr(
-        "_metadata.file_path AS path",
-        "monotonically_increasing_id() AS position",
-        rf"coalesce(btrim(record_text, '\r\n'), {quoted}, '') AS record_text",
-    )
-
-
 def _place_parts(records: DataFrame, folder: str) -> DataFrame:
     """One row per physical file: the delivered file it belongs to, and how many records precede it there.
 
     Parts whose headers disagree leave their table without a header, so that it fails the layout check.
     """
     parts = records.groupBy("path").agg(*named(position="min(position)", data_records="count(*) - 1"))
-    parts = records.drop("path").join(broadcast_if_small(measured(parts)), "position")
+    parts = records.join(broadcast_if_small(measured(parts)), ["path", "position"])
 
     depth = sum(1 for step in folder.split("/") if step)
     top, below = (f"url_decode(get(array_remove(split(path, '/'), ''), {depth + step}))" for step in (0, 1))
