@@ -10,7 +10,7 @@ from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.functions import dates, numbers, text
 from arpent.model import AREA, BIEN, COMMUNE, PRICE, TYPE_LABELS, UNKNOWN_TYPE_LABEL, VENTE
 from arpent.operators import cleaning
-from arpent.operators.numbering import running_total
+from arpent.operators.numbering import assign_ids
 from arpent.sheets import PROVENANCE, SALES, SUCCESSOR_CELL
 from arpent.sources.scratch import materialise
 
@@ -137,19 +137,19 @@ def number_sales(kept: DataFrame) -> DataFrame:
     Each row is one sale and one property under the same id; properties are never merged. The result has
     the provenance columns, those of `bien` and `vente`, and the type label.
     """
-    return _as_model_rows(running_total(kept, "position", "1L", "src_row"))
+    return _as_model_rows(assign_ids(kept, "position"))
 
 
 def sort_out_sales(
-    sales: DataFrame, commune: DataFrame, blocks: Sequence[str] | None = None, last_id: int = 0
+    sales: DataFrame, commune: DataFrame, order_by: Sequence[str] = ("src_row",), last_id: int = 0
 ) -> SortedSales:
     """Both the numbered and the rejected rows, stored in a single pass over the sheet's cells.
 
-    Ids start after `last_id` and follow `blocks`, as `numbering.assign_ids` takes them, and then `src_row`.
+    Ids start after `last_id` and follow the integer terms of `order_by`.
     """
     routed = route_sales(with_columns(sales, blank=cleaning.is_blank_row(sales)), commune)
     counted = with_columns(
-        running_total(routed, "position", "bigint(kept)", "src_row", blocks),
+        assign_ids(routed, "position", order_by, counted="kept"),
         position=f"position + {last_id:d}",
         rejected_cells=f"if(kept OR blank, NULL, array({', '.join(SALES.cells)}))",
     )

@@ -1,62 +1,63 @@
 """Dense ids and running totals over a whole table, without sorting it in one task.
 
-Rows are grouped into blocks of neighbouring positions, blocks into larger blocks, and so on. A row's
-total is its running total within its block plus, at every tier, the total of the blocks before its own.
-The result depends on the values alone, so a recomputed partition gets the same numbers.
+Both depend on the values alone, so a partition that is computed again gets the same numbers.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, is_small, with_columns
+from arpent.frames import broadcast_if_small, is_small, named, with_columns
 from arpent.functions.text import identifier
 from arpent.sources.scratch import measured
 
+# A bigint is cut at these bits, so that no window sees more than 131,072 rows however the values are spread.
+_TIER_BITS = (47, 30, 13, 0)
 
-def blocks_of(position: str) -> list[str]:
-    """Three tiers of blocks over a unique bigint, widest first.
 
-    However the values are spread, a block of the last tier has at most 8,192 rows, and no window over
-    blocks sees more than 131,072 of them.
-    """
-    return [f"shiftright({position}, {bits})" for bits in (47, 30, 13)]
-
-
-def assign_ids(
-    rows: DataFrame, name: str, order_by: str = "src_row", blocks: Sequence[str] | None = None
-) -> DataFrame:
-    """Number the rows 1..N without gaps by `blocks`, then by the unique `order_by`.
+def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str] = ("src_row",), counted: str = "true") -> DataFrame:
+    """Number the `counted` rows 1..N without gaps; the others get null.
 
-    Blocks are integer expressions, widest first; by default they are ranges of `order_by` itself.
+    `order_by` are non-null integer terms that are unique together. Every 64 neighbouring positions become one
+    word with a bit per row, and only the words are put in order. A row's id is then the number of bits up to
+    its own. The rows are never sorted, and aren't shuffled either while the words are few enough to broadcast.
     """
-    return running_total(rows, name, "1L", order_by, blocks)
-
-
-def running_total(
-    rows: DataFrame, name: str, amount: str, order_by: str, blocks: Sequence[str] | None = None
-) -> DataFrame:
-    """Add the sum of `amount` over each row and all rows before it, in the order of `assign_ids`."""
-    # Tiers that can't be null get no inferred filters in the joins, so they all share one scan of the rows.
-    tiers = {f"_tier{depth}": f"coalesce({block}, 0)" for depth, block in enumerate(blocks or blocks_of(order_by))}
-    tiered = with_columns(rows, **tiers)
-    offsets = _totals_before(tiered, amount, list(tiers))
-    in_block = Window.partitionBy(*tiers).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    *outer, last = order_by
+    # Terms that can't be null get no inferred filter in the join, which would evaluate them twice.
+    word = {f"_word{place}": f"coalesce({term}, 0)" for place, term in enumerate([*outer, f"shiftright({last}, 6)"])}
+    placed = with_columns(rows, **word, _bit=f"if({counted}, int({last} & 63), NULL)")
+    words = placed.groupBy(*word).agg(*named(_bits="bit_or(coalesce(shiftleft(1L, _bit), 0L))"))
+    words = running_total(words, "_through_word", "bit_count(_bits)", list(word))
+    number = "_through_word - bit_count(shiftrightunsigned(_bits, _bit)) + 1"
+    numbered = placed.join(broadcast_if_small(words), list(word))
+    return numbered.select(*map(identifier, rows.columns), *named(**{name: number}))
+
+
+def running_total(rows: DataFrame, name: str, amount: str, order_by: Sequence[str]) -> DataFrame:
+    """Add the sum of `amount` over each row and all rows before it, by integer terms that are unique together."""
+    terms = [f"shiftright(bigint({term}), {bits})" for term in order_by for bits in _TIER_BITS]
+    tiers = {f"_tier{depth}": term for depth, term in enumerate(terms)}
+    stored = measured(rows)
+    if is_small(stored):
+        return stored.withColumn(name, F.sum(F.expr(amount)).over(_so_far([], order_by)))
+    totals = _with_total(with_columns(stored, **tiers, _amount=amount), list(tiers))
+    return totals.select(*map(identifier, rows.columns), F.col("_total").alias(name))
+
+
+def _with_total(rows: DataFrame, tiers: list[str]) -> DataFrame:
+    """A row's `_total` is that within its block plus that of the earlier blocks, found in the same way."""
+    if len(tiers) == 1 or is_small(rows):
+        return rows.withColumn("_total", F.sum("_amount").over(_so_far([], tiers)))
+    *block, own = tiers
+    blocks = measured(rows.groupBy(*block).agg(F.sum("_amount").alias("_amount")))
+    earlier = _with_total(blocks, block).select(*block, *named(_earlier="_total - _amount"))
     return (
-        tiered.withColumn(name, F.sum(F.expr(amount)).over(in_block))
-        .join(broadcast_if_small(offsets), list(tiers))
-        .selectExpr(*map(identifier, rows.columns), f"{name} + _before AS {name}")
+        rows.withColumn("_total", F.sum("_amount").over(_so_far(block, [own])))
+        .join(broadcast_if_small(earlier), block)
+        .withColumn("_total", F.expr("_total + _earlier"))
     )
 
 
-def _totals_before(rows: DataFrame, amount: str, tiers: list[str]) -> DataFrame:
-    """For each block, the total of all blocks before it. Few blocks are ordered at once, many tier by tier."""
-    totals = measured(rows.groupBy(*tiers).agg(F.sum(F.expr(amount)).alias("_total")))
-    outer = [] if is_small(totals) else tiers[:-1]
-    so_far = Window.partitionBy(*outer).orderBy(*tiers[len(outer) :]).rowsBetween(Window.unboundedPreceding, 0)
-    before = totals.select(*tiers, (F.sum("_total").over(so_far) - F.col("_total")).alias("_before"))
-    if not outer:
-        return before
-    parents = _totals_before(totals, "_total", outer).withColumnRenamed("_before", "_before_parent")
-    return before.join(broadcast_if_small(parents), outer).selectExpr(*tiers, "_before + _before_parent AS _before")
+def _so_far(block: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*block).orderBy(*map(F.expr, order_by)).rowsBetween(Window.unboundedPreceding, 0)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from arpent.errors import InvalidOptionError
 from arpent.model import BIEN, VENTE
 from arpent.operators import normalise
-from arpent.operators.numbering import blocks_of
 from arpent.plans.preparation import known_communes
 from arpent.registry import job
 from arpent.sheets import SALES
@@ -55,8 +54,8 @@ def _add_batches(store: Store, sales: DataFrame, commune: DataFrame, months: Seq
         arrivals = arrivals.where(f"received_at >= {start} AND received_at < {end}")
 
     last_id = store.notes.get("last_id", 0)
-    blocks = [f"unix_date({_BATCH_MONTH})", *blocks_of("src_row")]
-    numbered, rejected = normalise.sort_out_sales(arrivals, commune, blocks, last_id)
+    order = [f"unix_date({_BATCH_MONTH})", "src_row"]
+    numbered, rejected = normalise.sort_out_sales(arrivals, commune, order, last_id)
     additions = {
         "bien": numbered.select(*BIEN.columns),
         "vente": numbered.select(*VENTE.columns),

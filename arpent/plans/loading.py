@@ -93,7 +93,7 @@ def append_clean_files(
         ],
     )
     store.commit()
-    totals = running_total(turns, "ventes_after", "ventes_added", order_by="delivery_id")
+    totals = running_total(turns, "ventes_after", "ventes_added", order_by=["delivery_id"])
     return with_columns(totals, ventes_after=f"ventes_after + {earlier_sales}")
 
 

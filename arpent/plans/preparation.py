@@ -63,7 +63,7 @@ def prepare_from_workbooks(
     uploads = workbooks.find_workbooks(spark, data_dir)
     directory, census = lookup_sheet(DIRECTORY, directory_workbook), lookup_sheet(CENSUS, census_workbook)
     sales = workbooks.ingest(uploads, SALES, store).rows
-    prepared = prepare(sales, directory, census, store, blocks=[*numbering.blocks_of("file_id"), "file_id"])
+    prepared = prepare(sales, directory, census, store, order_by=["file_id", "src_row"])
     return prepared.sales.select(
         "id_vente",
         "file_id",
@@ -78,7 +78,7 @@ def prepare_from_workbooks(
 
 
 def prepare(
-    sales: DataFrame, directory: DataFrame, census: DataFrame, store: Store, blocks: Sequence[str] | None = None
+    sales: DataFrame, directory: DataFrame, census: DataFrame, store: Store, order_by: Sequence[str] = ("src_row",)
 ) -> Prepared:
     """Build the model from three sheets and, once it has passed the integrity gate, commit it as CSV."""
     spark = store.spark
@@ -88,7 +88,7 @@ def prepare(
         spark,
         [
             lambda: materialise(normalise.build_population(census, commune)),
-            lambda: normalise.sort_out_sales(sales, commune, blocks),
+            lambda: normalise.sort_out_sales(sales, commune, order_by),
         ],
     )
     model = {

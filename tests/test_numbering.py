@@ -5,31 +5,39 @@ from itertools import accumulate
 import pytest
 
 from arpent.frames import small_table
-from arpent.operators.numbering import assign_ids, blocks_of, running_total
+from arpent.operators.numbering import assign_ids, running_total
 from tests.support import nothing_is_small, rows
 
 
-@pytest.mark.parametrize("size", [nullcontext, nothing_is_small], ids=["few blocks", "many blocks"])
-def test_ids_follow_the_order_however_positions_are_spread(spark, size):
+@pytest.fixture(autouse=True, params=[nullcontext, nothing_is_small], ids=["few rows", "many rows"])
+def size(request, spark):
+    with request.param(spark):
+        yield
+
+
+def test_ids_follow_the_order_however_positions_are_spread(spark):
     generator = random.Random(1)
     positions = {-(2**63), 2**63 - 1, *range(-20, 20), *range(8000, 8400), *range(2**30 - 5, 2**30 + 5)}
     positions |= {generator.randint(-(2**bits), 2**bits) for bits in range(10, 63) for _ in range(10)}
     table = small_table(spark, [(position,) for position in positions], "src_row bigint").repartition(5)
-    with size(spark):
-        numbered = rows(assign_ids(table, "id"))
-    assert numbered == [(position, rank) for rank, position in enumerate(sorted(positions), 1)]
+    assert rows(assign_ids(table, "id")) == [(position, rank) for rank, position in enumerate(sorted(positions), 1)]
 
 
-def test_blocks_come_before_the_position(spark):
+def test_the_first_term_of_the_order_comes_first(spark):
     places = [(file_id, row) for file_id in (3, 9000, 2**40) for row in (2, 7, 90_000)]
     table = small_table(spark, reversed(places), "file_id bigint, src_row bigint")
-    numbered = assign_ids(table, "id", blocks=[*blocks_of("file_id"), "file_id"])
+    numbered = assign_ids(table, "id", ["file_id", "src_row"])
     assert rows(numbered) == [(*place, rank) for rank, place in enumerate(places, 1)]
 
 
+def test_rows_that_are_not_counted_keep_their_place_without_an_id(spark):
+    numbered = assign_ids(spark.range(200), "number", ["id"], counted="id IN (63, 130, 131)")
+    assert rows(numbered) == [(place, {63: 1, 130: 2, 131: 3}.get(place)) for place in range(200)]
+
+
 def test_running_total(spark):
     amounts = [(turn * 5000, turn % 4) for turn in range(30)]
-    totals = running_total(small_table(spark, amounts, "turn bigint, amount bigint"), "total", "amount", "turn")
+    totals = running_total(small_table(spark, amounts, "turn bigint, amount bigint"), "total", "amount", ["turn"])
     assert [total for _, _, total in rows(totals)] == list(accumulate(amount for _, amount in amounts))
 
 
