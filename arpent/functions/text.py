@@ -52,6 +52,11 @@ def trim(text: str) -> str:
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 
+def has_text(cell: str) -> str:
+    """Whether a cell holds anything but white space; null for null."""
+    return rf"({cell} RLIKE r'\P{{IsWhite_Space}}')"
+
+
 def is_missing(cell: str) -> str:
     """Whether a cell is null, or holds nothing but white space and perhaps a missing-value word."""
     return f"coalesce({matches(trim(cell), _MISSING)}, true)"

@@ -1,4 +1,4 @@
-"""Reading, typing and judging delivered CSV files.
+"""Reading, typing and assessing delivered CSV files.
 
 Every function handles all deliveries at once, record by record, so a delivery far larger than the rest
 is spread over the cluster like any other rows.
@@ -137,8 +137,8 @@ def of_deliveries(tables: Model, wanted: DataFrame) -> dict[str, DataFrame]:
     return {name: joins.look_up(rows, ids, ["delivery_id"], "left_semi") for name, rows in tables.items()}
 
 
-def judge(files: DataFrame, typed: Model, stored: Model | None = None) -> DataFrame:
-    """Each delivery's `outcome`, judged apart from the others.
+def assess(files: DataFrame, typed: Model, stored: Model | None = None) -> DataFrame:
+    """Each delivery's `outcome`, assessed apart from the others.
 
     `stored` holds rows that the deliveries already have, against which keys and relations hold too.
     """

@@ -93,7 +93,7 @@ def group_same_properties(bien: DataFrame) -> DataFrame:
 def _dwelling_marks(bien: DataFrame) -> DataFrame:
     """Up to two marks per row; rows with an equal mark are linked."""
     located = bien.dropna(subset=["id_bien", "id_commune", "numero_voie", "code_type_local"])
-    located = with_columns(located.where(f"{text.trim('voie')} <> ''"), street=text.fold("voie"))
+    located = with_columns(located.where(text.has_text("voie")), street=text.fold("voie"))
     address = ["id_commune", "street", "numero_voie", "btq", "code_type_local"]
     by_legal_area = text.fingerprint([*address, "surface_carrez"])
     by_built_area = text.fingerprint([*address, "surface_reelle_bati", "nombre_pieces_principales"])

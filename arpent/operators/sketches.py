@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.frames import named
-from arpent.functions.text import fold, trim
+from arpent.functions.text import fold, has_text
 from arpent.model import COMMUNE
 from arpent.operators import joins
 from arpent.operators.market import IS_DATED, SALE_QUARTER, Market
@@ -13,7 +13,7 @@ from arpent.sources.scratch import materialise
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
-_HAS_STREET = f"{trim('voie')} <> ''"
+_HAS_STREET = has_text("voie")
 
 
 def price_quantiles(market: Market, accuracy: int = 1000) -> DataFrame:

@@ -30,7 +30,7 @@ def standard_names(bien: DataFrame, dominance: int = 3) -> DataFrame:
     `change` is 'none', 'tidied' (case or spacing), 'annotation' or 'spelling'. A correction must be
     `dominance` times better attested than what it replaces.
     """
-    written = bien.where(f"id_commune IS NOT NULL AND {text.trim('voie')} <> ''")
+    written = bien.where(f"id_commune IS NOT NULL AND {text.has_text('voie')}")
     forms = written.groupBy("id_commune", "voie").agg(*named(biens="count(*)"))
     bare = text.fold(f"regexp_replace({text.trim('voie')}, {text.literal(_ANNOTATION)}, '')")
     forms = with_columns(forms, tidied=text.fold("voie"))

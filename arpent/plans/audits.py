@@ -4,12 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.frames import union_all
-from arpent.model import EXPECTED_PERIOD, EXPECTED_ROWS, Period
-from arpent.operators import checks, constraints, deliveries, keys
+from arpent.frames import small_table, union_all
+from arpent.model import EXPECTED_PERIOD, EXPECTED_ROWS, TABLES, Model, Period
+from arpent.operators import checks, constraints, deliveries, keys, profile
 from arpent.registry import job
 from arpent.sheets import SHEETS
-from arpent.sources import catalog, csv_files
+from arpent.sources import catalog, csv_files, database
+from arpent.sources.database import Database
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse, read_table
 
@@ -17,8 +18,7 @@ from arpent.sources.tables import Warehouse, read_table
 @job
 def audit_warehouse(spark: SparkSession, data_dir: str, expected_rows: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
     """Audit the warehouse for volumes, null and duplicate keys, orphans and buyer columns."""
-    warehouse = Warehouse(spark, data_dir)
-    return checks.audit(warehouse.with_missing_as_empty(), warehouse.stored_columns(), expected_rows)
+    return checks.audit(*_as_stored(spark, data_dir), expected_rows)
 
 
 @job
@@ -26,19 +26,22 @@ def verify_database(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    expected_rows: Mapping[str, int] = EXPECTED_ROWS,
+    expected_rows: Mapping[str, int] | None = None,
     period: Period = EXPECTED_PERIOD,
     schema: str | None = None,
+    target: Database | None = None,
 ) -> DataFrame:
     """Run the acceptance checks that follow a load: structure, volumes, keys, relations, period, types, privacy.
 
     Writes them as `checks`, beside the `type_distribution` and the `constraints` declared in `schema`, by
-    default the schema that the data folder was published as.
+    default the schema that the data folder was published as. With a `target`, the checks run on the tables of
+    that database, which by default should be as large as those of the data folder.
     """
-    warehouse = Warehouse(spark, data_dir)
-    model = warehouse.with_missing_as_empty()
+    model, columns = _as_stored(spark, target or data_dir)
+    if target and not expected_rows:
+        expected_rows = dict(profile.row_counts(Warehouse(spark, data_dir), "rows").collect())
     report = {
-        "checks": checks.acceptance(model, warehouse.stored_columns(), expected_rows, period),
+        "checks": checks.acceptance(model, columns, expected_rows or EXPECTED_ROWS, period),
         "type_distribution": checks.type_distribution(model),
         "constraints": catalog.list_constraints(spark, schema or Store(spark, data_dir).notes.get("schema")),
     }
@@ -86,8 +89,7 @@ def check_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the warehouse stores as many tables and columns as the model has, and count empty columns."""
-    warehouse = Warehouse(spark, data_dir)
-    return checks.check_structure(warehouse.with_missing_as_empty(), warehouse.stored_columns())
+    return checks.check_structure(*_as_stored(spark, data_dir))
 
 
 @job
@@ -144,3 +146,15 @@ def check_code_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_label_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the type table has one house label, one apartment label and no other, counting their properties."""
     return checks.check_label_domain(Warehouse(spark, data_dir))
+
+
+def _as_stored(spark: SparkSession, location: str | Database) -> tuple[Model, checks.StoredColumns]:
+    """The seven tables and the columns really stored. A missing table is empty, so that an audit goes on."""
+    if isinstance(location, Database):
+        stored = database.read_tables(spark, location)
+        columns = {name: rows.columns for name, rows in stored.items()}
+    else:
+        stored = Warehouse(spark, location)
+        columns = stored.stored_columns()
+    missing = {table.name: small_table(spark, [], table.ddl) for table in TABLES if table.name not in columns}
+    return {name: stored[name] for name in columns} | missing, columns

@@ -156,7 +156,7 @@ _ORPHAN_ROWS = for_each(
 _JUDGED = f"""{_DELIVERIES},
     unreadable AS ({for_each(TABLES, lambda t: f"SELECT delivery_id FROM typed_{t.name} WHERE faulty")}),
     violating AS ({for_each(TABLES, _invalid_rows)} UNION ALL {_ORPHAN_ROWS}),
-    judged AS (
+    assessed AS (
         SELECT delivery_id, row_number() OVER (ORDER BY delivery_id) AS turn, CASE
             WHEN count(problem) > 0 THEN 'bad_layout'
             WHEN delivery_id IN (FROM unreadable) THEN 'bad_record'
@@ -169,7 +169,7 @@ _JUDGED = f"""{_DELIVERIES},
 
 IMPORT_OUTCOMES = f"""{_JUDGED}
 SELECT delivery_id, table_name, outcome, csv_rows, if(outcome = 'loaded', csv_rows, 0) AS stored_rows
-FROM files JOIN judged USING (delivery_id)
+FROM files JOIN assessed USING (delivery_id)
 """
 
 APPEND_OUTCOMES = f"""{_JUDGED},
@@ -179,9 +179,9 @@ APPEND_OUTCOMES = f"""{_JUDGED},
     ),
     stored AS (SELECT 'b' || id_bien AS id FROM bien UNION SELECT 'v' || id_vente FROM vente),
     candidates AS MATERIALIZED (
-        SELECT judged.*, coalesce(rivals, []) AS rivals,
+        SELECT assessed.*, coalesce(rivals, []) AS rivals,
             outcome = 'loaded' AND delivery_id NOT IN (SELECT delivery_id FROM claims JOIN stored USING (id)) AS fresh
-        FROM judged LEFT JOIN (
+        FROM assessed LEFT JOIN (
             SELECT own.delivery_id, list(DISTINCT other.delivery_id) AS rivals
             FROM claims AS own JOIN claims AS other USING (id) GROUP BY ALL
         ) USING (delivery_id)
@@ -206,7 +206,7 @@ SELECT
     count(*) FILTER (target = 'bien') AS biens_added,
     count(*) FILTER (target = 'vente') AS ventes_added,
     (sum(ventes_added) OVER (ORDER BY delivery_id) + (SELECT count(*) FROM vente))::BIGINT AS ventes_after
-FROM judged LEFT JOIN added USING (delivery_id)
+FROM assessed LEFT JOIN added USING (delivery_id)
 GROUP BY delivery_id
 """
 

@@ -40,7 +40,7 @@ def import_clean_files(
         return {table.name: store.read(table.name) for table in TABLES if table.name in store}
 
     continued = of_deliveries(stored_tables(), files) if mode == "append" else None
-    outcomes = materialise(deliveries.judge(files, typed, continued))
+    outcomes = materialise(deliveries.assess(files, typed, continued))
     loaded = outcomes.where("outcome = 'loaded'").select("delivery_id")
     if mode == "replace":
         run_together(spark, [partial(store.delete, name, loaded) for name in stored_tables()])
@@ -69,7 +69,7 @@ def append_clean_files(
     is_copied = bool(store.version)
     warehouse = Warehouse(spark, store.folder if is_copied else data_dir)
 
-    verdicts = materialise(deliveries.judge(files, typed))
+    verdicts = materialise(deliveries.assess(files, typed))
     repeating = deliveries.repeating_deliveries(of_deliveries(typed, verdicts.where("outcome = 'loaded'")), warehouse)
     outcomes = materialise(
         verdicts.join(repeating.withColumn("refusal", F.lit("duplicate_key")), "delivery_id", "left").selectExpr(

@@ -36,7 +36,7 @@ def standardise_street_names(
 ) -> DataFrame:
     """Map the misspelt and annotated forms of each municipality's streets to one standard spelling.
 
-    Corrections are judgements, so nothing changes unless `output_dir` is given. That folder then holds the
+    Corrections can be wrong, so nothing changes unless `output_dir` is given. That folder then holds the
     mapping as `street_names`, and reads as a warehouse whose properties bear the standard spellings.
     """
     if output_dir is None:

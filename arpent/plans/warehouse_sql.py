@@ -68,7 +68,7 @@ COLUMN_PROFILE = " UNION ALL ".join(
 )
 
 RENUMBERINGS = f"""
-WITH judged AS (
+WITH assessed AS (
     SELECT old_id, new_id, CASE
         WHEN {_holders("commune", "old_id")} = 0 THEN 'unknown_key'
         WHEN {_holders("commune", "new_id")} + {_holders("population_commune", "new_id")} > 0
@@ -81,7 +81,7 @@ SELECT *,
     if(outcome = 'applied', {_holders("commune", "old_id")}, 0) AS commune_rows,
     if(outcome = 'applied', {_holders("population_commune", "old_id")}, 0) AS population_rows,
     if(outcome = 'applied', {_holders("bien", "old_id")}, 0) AS bien_rows
-FROM judged
+FROM assessed
 """
 
 DELETIONS = f"""

@@ -32,10 +32,7 @@ def publish(store: Store, schema: str, reset: bool = False) -> Model:
     """
     spark = store.spark
     if reset and spark.catalog.databaseExists(_quote(schema)):
-        description = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {_quote(schema)}").collect())
-        if f"({_OWNED},true)" not in description.get("Properties", ""):
-            raise CatalogError(f"Schema {schema} was not created by this job and won't be reset.")
-        spark.sql(f"DROP SCHEMA {_quote(schema)} CASCADE")
+        _drop_own_schema(spark, schema)
     home = literal(f"{store.folder}/_schemas/{uuid4().hex}")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)} LOCATION {home} WITH PROPERTIES ('{_OWNED}' = 'true')")
 
@@ -107,5 +104,16 @@ def table_properties(spark: SparkSession, schema: str, table: str) -> dict[str,
     return dict(spark.sql(f"SHOW TBLPROPERTIES {_quote(schema, table)}").collect())
 
 
+def _drop_own_schema(spark: SparkSession, schema: str) -> None:
+    """Forget a schema that `publish` made, unless that would delete somebody's data."""
+    description = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {_quote(schema)}").collect())
+    if f"({_OWNED},true)" not in description.get("Properties", ""):
+        raise CatalogError(f"Schema {schema} was not created by this job and won't be reset.")
+    managed = [table.name for table in spark.catalog.listTables(_quote(schema)) if table.tableType == "MANAGED"]
+    if managed:
+        raise CatalogError(f"Resetting {schema} would delete the files of its tables {', '.join(managed)}.")
+    spark.sql(f"DROP SCHEMA {_quote(schema)} CASCADE")
+
+
 def _quote(schema: str, *table: str) -> str:
     return ".".join(map(identifier, (*schema.split("."), *table)))

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.errors import MissingInputError
-from arpent.frames import require_columns, small_table
-from arpent.model import TABLES, TABLES_BY_NAME, Model
+from arpent.errors import InvalidOptionError, MissingInputError
+from arpent.frames import require_columns
+from arpent.model import TABLES, TABLES_BY_NAME
 from arpent.session import run_together
 from arpent.sheets import Sheet
 from arpent.sources import files
@@ -71,12 +71,9 @@ class Warehouse(Mapping):
         opened = run_together(self.spark, [partial(self._read, name) for name in names])
         return {name: rows.columns for name, rows in zip(names, opened)}
 
-    def with_missing_as_empty(self) -> Model:
-        """All seven tables, so that an audit reports on a missing one instead of stopping."""
-        return {
-            table.name: self[table.name] if self._exists(table.name) else small_table(self.spark, [], table.ddl)
-            for table in TABLES
-        }
+    def builds_on(self, folder: str) -> bool:
+        """Whether `folder` is the base of the data folder, or a base of that."""
+        return any(store.notes.get("base") == folder for store in self._stores)
 
     def _exists(self, name: str) -> bool:
         in_store = any(name in store for store in self._stores)
@@ -89,12 +86,12 @@ class Warehouse(Mapping):
         return read_table(self.spark, self._stores[-1].folder, name, ddl)
 
 
-def open_for_change(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: str
-) -> tuple[Warehouse, Store]:
+def open_for_change(spark: SparkSession, data_dir: str, output_dir: str | None, job: str) -> tuple[Warehouse, Store]:
     """The warehouse as earlier runs into `output_dir` left it, and the store for the next change."""
     store = Store.for_job(spark, output_dir, job)
-    source = files.qualify(spark, data_dir)
+    warehouse, source = Warehouse(spark, data_dir, changes=store), files.qualify(spark, data_dir)
+    if warehouse.builds_on(store.folder):
+        raise InvalidOptionError(f"{source} builds on {store.folder}, which can't build on it in turn.")
     if source != store.folder:
         store.notes.setdefault("base", source)
-    return Warehouse(spark, data_dir, changes=store), store
+    return warehouse, store

@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache
 from xml.etree import ElementTree
 
 # What a cut, corrupt or foreign file makes the reader raise.
@@ -17,6 +18,7 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, SyntaxError, LookupError
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 # Quoted text, colours, locales and escaped characters, whose letters say nothing about a format's kind.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+_CHUNK_BYTES = 256 * 1024
 
 
 class FirstTab:
@@ -33,16 +35,16 @@ class FirstTab:
         self._namespace = book.tag[: book.tag.find("}") + 1]
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
         self._date_styles = self._find_date_styles(links["styles"]) if "styles" in links else set()
-        shared = self._stream(links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        shared = self._stream(links["sharedStrings"], "sst") if "sharedStrings" in links else ()
         self._shared = [self._string(item) for item in shared]
 
     def __iter__(self) -> Iterator[tuple[int, dict[int, str]]]:
         """Each row's number and its non-empty cells by column number."""
-        number = 0
-        for row in self._stream(self._part, "row"):
+        number, column_number = 0, cache(_column_number)
+        for row in self._stream(self._part, "sheetData"):
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             for cell in row.findall(self._namespace + "c"):
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 if text := self._text(cell):
                     cells[column] = text
             yield number, cells
@@ -64,8 +66,10 @@ class FirstTab:
 
     def _string(self, item: ElementTree.Element) -> str:
         """Plain text or formatted runs joined, without phonetic hints."""
-        parts = (item, *item.findall(self._namespace + "r"))
-        return "".join(part.findtext(self._namespace + "t", "") for part in parts)
+        text = item.findtext(self._namespace + "t", "")
+        for run in item.findall(self._namespace + "r"):
+            text += run.findtext(self._namespace + "t", "")
+        return text
 
     def _moment(self, value: str) -> str:
         days = float(value)
@@ -97,18 +101,25 @@ class FirstTab:
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self._namespace + name
+    def _stream(self, part: str, container: str) -> Iterator[ElementTree.Element]:
+        """The children of a part's container element, each dropped from the tree once it has been handed out."""
+        builder = ElementTree.TreeBuilder()
+        growing_tree, parser = builder.start("part", {}), ElementTree.XMLParser(target=builder)
+        children = []
         with self._archive.open(part) as source:
-            for _, element in ElementTree.iterparse(source):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := source.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                children = next(growing_tree.iter(self._namespace + container), [])
+                # The last child may go on in the next chunk.
+                yield from children[:-1]
+                del children[:-1]
+        parser.close()
+        yield from children
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

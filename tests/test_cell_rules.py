@@ -1,4 +1,4 @@
-"""The value rules on known cases, and against plain Python on generated junk."""
+"""The value rules on known cases, and against plain Python on generated junk. All cells are made up for the tests."""
 
 import csv
 import io

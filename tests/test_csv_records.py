@@ -1,4 +1,4 @@
-"""Both ways of finding records, against Python's own CSV writer."""
+"""Both ways of finding records, against Python's own CSV writer. The tangled texts are made up for the tests."""
 
 import csv
 import io

@@ -126,6 +126,11 @@ def test_only_the_jobs_own_schema_is_reset_and_only_when_asked(spark, data, out)
     assert not spark.catalog.tableExists("own.extra")
     assert Store(spark, out, version=1).read("vente").count() == spark.table("own.vente").count() == 2
 
+    spark.range(3).write.saveAsTable("own.notes")
+    with pytest.raises(CatalogError, match="would delete"):
+        catalog.publish(Store(spark, out), "own", reset=True)
+    assert spark.table("own.notes").count() == 3
+
     spark.sql("CREATE SCHEMA theirs")
     spark.sql("CREATE VIEW theirs.vente AS SELECT 1")
     for reset in (True, False):

@@ -1,5 +1,10 @@
+"""Upserts into the warehouse. The faulty records are made up for the tests."""
+
 from decimal import Decimal
 
+import pytest
+
+from arpent.errors import InvalidOptionError
 from arpent.plans import merges
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
@@ -60,3 +65,9 @@ def test_the_preview_compares_each_sale_with_every_stored_row_of_its_id(spark, d
     lines = {1: unchanged, 2: [amended, repriced, new, new, faulty]}
     write_deliveries(data, {key: {"vente.csv": [header("vente"), *lines[key]]} for key in lines})
     assert rows(merges.preview_sale_corrections(spark, data)) == [(1, 0, 0, 0, 2), (2, 2, 1, 1, 0)]
+
+
+def test_two_folders_cannot_build_on_each_other(spark, data, out):
+    merges.merge_population_edition(spark, write_sheets(write_warehouse(data)), out)
+    with pytest.raises(InvalidOptionError, match="builds on"):
+        merges.merge_sale_corrections(spark, out, data)

@@ -1,3 +1,5 @@
+"""From sheets to the seven tables. The untidy rows and the buyer are made up for the tests."""
+
 from datetime import date
 from decimal import Decimal
 from pathlib import Path

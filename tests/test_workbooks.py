@@ -1,3 +1,5 @@
+"""Reading workbooks. All files here, the damaged ones included, are made up for the tests."""
+
 import io
 import zipfile
 from pathlib import Path
