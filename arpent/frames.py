@@ -13,6 +13,7 @@ from arpent.errors import MissingColumnsError
 
 # Below this, one core is done before a shuffle would be.
 TRIVIAL_BYTES = 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def named(**expressions: str) -> list[Column]:
@@ -74,10 +75,17 @@ def in_order(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scanned table by `keys` ahead of costly row work, but only if its few files would leave cores idle."""
+    """Shuffle a scanned table by its unique `keys` ahead of costly row work, if the scan would leave most cores idle.
+
+    A Parquet row group can't be split, so a table of a few of them is read by a few tasks. Counting each task's
+    rows needs only the files' footers, and isn't done at all for a table that is tiny, or large enough anyway.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = estimated_bytes(rows) > 2 * TRIVIAL_BYTES and rows.rdd.getNumPartitions() * 2 < cores
-    return rows.repartition(cores, *keys) if is_narrow else rows
+    if not 2 * TRIVIAL_BYTES < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES:
+        return rows
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    is_lopsided = max(per_task, default=0) * cores > 3 * sum(per_task)
+    return rows.repartition(cores, *keys) if is_lopsided else rows
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataFrame:

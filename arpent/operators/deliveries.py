@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, is_small, named, spread, union_all, with_columns
+from arpent.frames import broadcast_if_small, is_small, named, union_all, with_columns
 from arpent.functions import dates, numbers
 from arpent.functions.records import header_names, split_fields
 from arpent.model import BIEN, DATE, INTEGER, TABLES, TEXT, VENTE, Field, Model, Table, fields_of
@@ -76,7 +76,7 @@ def read_cells(records: DataFrame, headers: DataFrame, tables: Sequence[Table] =
     layouts = headers.where(_is_file_of(tables)).select(
         *FILE, *named(width="array_size(header)", sound_layout=f"header = {_expected_header()}", **places)
     )
-    data = spread(records, "delivery_id", "line_no").where(f"{_IS_DATA} AND {_is_file_of(tables)}")
+    data = records.where(f"{_IS_DATA} AND {_is_file_of(tables)}")
     placed = joins.look_up(data, layouts, FILE, "left")
     return with_columns(placed, fields=split_fields("record_text")).select(
         *FILE,

@@ -37,15 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the first of itself and
     its neighbours in an order that changes with every pass, so the graph shrinks by a steady factor
-    whatever its shape. The order is a hash, so a recomputed partition makes the same choices.
+    whatever its shape. The order is a hash, so a recomputed partition makes the same choices. Only the first
+    pass goes by the nodes' own values, which folds a group of any size around its smallest node at once.
     """
     edges = _distinct_edges(edges)
     merges = []
     while not edges.isEmpty():
-        seed = len(merges)
-        first = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-        offers = edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS offer")
-        merge = materialise(offers.groupBy("node").agg(*named(component=f"min_by(offer, xxhash64({seed}, offer))")))
+        merge = _first_neighbours(edges, seed=len(merges))
         merges.append(merge)
         edges = _distinct_edges(_relabel(_relabel(edges, "a", merge), "b", merge))
 
@@ -55,6 +53,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the first of itself and its neighbours as its `component`."""
+
+    def place(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({place('a')} < {place('b')}, a, b) AS offer")
+    return materialise(offers.groupBy("node").agg(*named(component=f"min_by(offer, {place('offer')})")))
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialise(edges.where("a <> b").select(*named(a="least(a, b)", b="greatest(a, b)")).distinct())
 

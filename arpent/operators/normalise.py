@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import broadcast_if_small, named, spread, with_columns
 from arpent.functions import dates, numbers, text
 from arpent.model import AREA, BIEN, COMMUNE, PRICE, TYPE_LABELS, UNKNOWN_TYPE_LABEL, VENTE
 from arpent.operators import cleaning
@@ -147,7 +147,7 @@ def sort_out_sales(
 
     Ids start after `last_id` and follow the integer terms of `order_by`.
     """
-    routed = route_sales(with_columns(sales, blank=cleaning.is_blank_row(sales)), commune)
+    routed = route_sales(with_columns(spread(sales, "src_row"), blank=cleaning.is_blank_row(sales)), commune)
     counted = with_columns(
         assign_ids(routed, "position", order_by, counted="kept"),
         position=f"position + {last_id:d}",

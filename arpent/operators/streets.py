@@ -4,13 +4,14 @@ Case, spacing and annotations such as '; BÂT "A"' go by rule. Typing errors nee
 streets often differ by one letter too. A spelling is corrected only if it differs in one word from a
 better attested street of the same municipality, and that word is rare across the whole country.
 
-Similar words are found in the vocabulary, not among the properties, through the forms they share when one
-letter is removed. Streets are never compared in pairs, so a very large municipality costs no more per row.
+Similar words are found in the vocabulary, not among the properties, by looking up the forms that one slip would
+give. Neither streets nor words are compared in pairs, so a very large municipality costs no more per row.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from arpent.frames import named, with_columns
+from arpent.frames import named, union_all, with_columns
 from arpent.functions import text
 from arpent.operators import joins
 from arpent.sources.scratch import materialise
@@ -43,7 +44,7 @@ def standard_names(bien: DataFrame, dominance: int = 3) -> DataFrame:
         WHEN tidied <> voie THEN 'tidied'
         ELSE 'none'
     END"""
-    return forms.join(_corrections(spellings, dominance), ["id_commune", "spelling"], "left").select(
+    return joins.look_up(forms, _corrections(spellings, dominance), ["id_commune", "spelling"], "left").select(
         "id_commune", "voie", *named(standard_voie="coalesce(correction, spelling)", change=change), "biens"
     )
 
@@ -59,8 +60,8 @@ def _corrections(spellings: DataFrame, dominance: int) -> DataFrame:
     """The misspelt streets, each with the `correction` that its municipality attests best."""
     words = with_columns(spellings, words="split(spelling, ' ')")
     words = words.selectExpr("*", "posexplode_outer(words) AS (place, word)")
-    vocabulary = materialise(words.groupBy("word").agg(*named(communes="count(DISTINCT id_commune)")))
-    slips = materialise(_likely_slips(vocabulary, dominance))
+    vocabulary = words.groupBy("word").agg(*named(communes="count(DISTINCT id_commune)", uses="sum(biens)"))
+    slips = materialise(_likely_slips(materialise(vocabulary), dominance))
 
     street = ["id_commune", "correction"]
     respelt = "array_join(transform(words, (old, at) -> if(at = place, intended, old)), ' ')"
@@ -68,7 +69,9 @@ def _corrections(spellings: DataFrame, dominance: int) -> DataFrame:
     attested = proposals.join(spellings.toDF(*street, "intended_biens"), street)
     best = materialise(
         with_columns(attested, evidence="intended_biens * intended_communes")
-        .where(f"intended_biens >= biens AND evidence >= {dominance:d} * biens * communes")
+        .where(f"evidence >= {dominance:d} * biens * communes")
+        # Another letter makes another real name far more often than the other slips do.
+        .where(f"intended_biens >= biens * if(wrong_letter, {dominance:d}, 1)")
         .groupBy("id_commune", "spelling")
         .agg(*named(correction="max_by(correction, struct(evidence, correction))"))
     )
@@ -77,19 +80,30 @@ def _corrections(spellings: DataFrame, dominance: int) -> DataFrame:
 
 
 def _likely_slips(vocabulary: DataFrame, dominance: int) -> DataFrame:
-    """Each rare `word` with the `intended` words that one missing, added, wrong or moved letter would explain.
+    """Each rare `word` with the `intended` words that one missing, added, swapped or `wrong_letter` would explain.
 
-    No more words can share a shortened form than there are letters to put back into it.
+    A wrong letter points to the commonest word with another letter in its place. Every join has a side that
+    holds each form once, so the result grows only with the length of the vocabulary.
     """
-    shortened = "transform(sequence(0, length(word)), cut -> concat(left(word, cut), substr(word, cut + 2)))"
-    stems = vocabulary.where(text.matches("word", _CORRECTABLE_WORD)).selectExpr(
-        "word", "communes", f"explode(array_distinct({shortened})) AS stem"
-    )
-    same_letters = "sort_array(split(word, '')) = sort_array(split(intended, ''))"
-    return (
-        stems.join(stems.toDF("intended", "intended_communes", "stem"), "stem")
-        .where(f"word <> intended AND (communes = 1 OR intended_communes >= {dominance:d} * communes)")
-        .where(f"levenshtein(word, intended) = 1 OR {same_letters}")
-        .drop("stem")
-        .distinct()
-    )
+    words = vocabulary.where(text.matches("word", _CORRECTABLE_WORD))
+
+    def forms(from_place_on: str) -> DataFrame:
+        changed = f"transform(sequence(1, length(word)), at -> concat(left(word, at - 1), {from_place_on}))"
+        return words.selectExpr("*", f"explode(array_distinct({changed})) AS form")
+
+    def explain(written: DataFrame, intended: DataFrame, wrong_letter: bool = False) -> DataFrame:
+        intended = intended.selectExpr("word AS intended", "communes AS intended_communes", "form")
+        return written.join(intended, "form").drop("form", "uses").withColumn("wrong_letter", F.lit(wrong_letter))
+
+    unchanged = words.selectExpr("*", "word AS form")
+    shortened = forms("substr(word, at + 1)")
+    swapped = forms("reverse(substr(word, at, 2)), substr(word, at + 2)")
+    masked = forms("'?', substr(word, at + 1)")
+    commonest = masked.groupBy("form").agg(*named(best="max(struct(communes, uses, word))"))
+    slips = [
+        explain(unchanged, shortened),
+        explain(shortened.unionByName(swapped), unchanged),
+        explain(masked, commonest.select("best.*", "form"), wrong_letter=True),
+    ]
+    is_rare = f"communes = 1 OR intended_communes >= {dominance:d} * communes"
+    return union_all(slips).where(f"word <> intended AND ({is_rare})")

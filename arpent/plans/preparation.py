@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.frames import union_all, with_columns
+from arpent.frames import spread, union_all, with_columns
 from arpent.model import BIEN, VENTE, Model
 from arpent.operators import constraints, normalise, numbering, profile, sheet_quality
 from arpent.registry import job
@@ -219,7 +219,8 @@ def recover_rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def consolidate_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup rows that repeat one deed's price, so that it counts once against the deed's whole area."""
-    return sheet_quality.consolidate_deeds(normalise.number_sales(_kept_sales(spark, data_dir)))
+    kept = normalise.kept_sales(spread(read_sheet(spark, data_dir, SALES), "src_row"), build_commune(spark, data_dir))
+    return sheet_quality.consolidate_deeds(normalise.number_sales(kept))
 
 
 def known_communes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,8 @@ def test_street_forms_merge_but_lookalike_streets_do_not(spark, data, out):
         ("75101", "des peupliers bât. 2"): ("DES PEUPLIERS", "annotation", 1),
         ("75101", "DES PEUPLERS"): ("DES PEUPLIERS", "spelling", 1),
         ("75101", "DES PEUPLEIRS"): ("DES PEUPLIERS", "spelling", 1),
+        ("75101", "DES PEUPPLIERS"): ("DES PEUPLIERS", "spelling", 1),
+        ("75101", "DES PEUPLYERS"): ("DES PEUPLIERS", "spelling", 1),
         ("75101", "DU PEUPLIERS"): ("DU PEUPLIERS", "none", 1),
         ("06088", "DES PEUPLIRS"): ("DES PEUPLIRS", "none", 1),
         ("75101", "DU 8 MAI"): ("DU 8 MAI", "none", 9),
@@ -93,7 +95,7 @@ def test_street_forms_merge_but_lookalike_streets_do_not(spark, data, out):
     names = resolution.standardise_street_names(spark, data, out)
     assert {row[:2]: row[2:] for row in rows(names)} == wanted
     standard = Warehouse(spark, out)["bien"]
-    assert rows(standard, "count(*)", "count_if(voie = 'DES PEUPLIERS')") == [(len(bien) + 3, 15)]
+    assert rows(standard, "count(*)", "count_if(voie = 'DES PEUPLIERS')") == [(len(bien) + 3, 17)]
 
 
 def test_orphan_properties_are_placed_by_key_form_or_by_an_unshared_postcode(spark, data):
