@@ -167,6 +167,8 @@ VENTE = Table(
 # In load order: every parent comes before its children.
 TABLES = (REGION, DEPARTEMENT, COMMUNE, POPULATION, TYPE_LOCAL, BIEN, VENTE)
 TABLES_BY_NAME = {table.name: table for table in TABLES}
+# The tables that grow with the market. The others describe places and types.
+FACT_TABLES = (BIEN, VENTE)
 
 PRIMARY_KEYS = tuple(Constraint(f"pk_{table.name}", table.name, table) for table in TABLES)
 RELATIONS = (

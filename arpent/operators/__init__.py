@@ -1 +1,11 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of input or output folders."""
+"""Transformations from DataFrames to DataFrames. They know nothing of input or output folders.
+
+Building blocks:  joins, numbering, quantiles, graph, profile
+Source sheets:    cleaning, normalise, sheet_quality
+Delivered files:  deliveries, verification, admission, merge
+Warehouse:        keys, checks, constraints, quarantine, key_changes, identity, streets
+Market:           market, report, trends, prices, sketches, disclosure
+Fitted models:    indexes, valuation, classification, segments
+
+An operator whose result is said to be *stored* computes it at once, into the shared folder.
+"""

@@ -1,4 +1,4 @@
-"""Reading, typing and assessing delivered CSV files.
+"""Reading and typing delivered CSV files.
 
 Every function handles all deliveries at once, record by record, so a delivery far larger than the rest
 is spread over the cluster like any other rows.
@@ -7,28 +7,22 @@ is spread over the cluster like any other rows.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, is_small, named, union_all, with_columns
+from arpent.frames import named, with_columns
 from arpent.functions import dates, numbers
 from arpent.functions.records import header_names, split_fields
-from arpent.model import BIEN, DATE, INTEGER, TABLES, TEXT, VENTE, Field, Model, Table, fields_of
-from arpent.operators import cleaning, joins, keys
-from arpent.operators.constraints import has_invalid_value
+from arpent.model import DATE, FACT_TABLES, INTEGER, TABLES, TEXT, Field, Table, fields_of
+from arpent.operators import cleaning, joins
 from arpent.session import run_together
-from arpent.sources.scratch import materialise, measured
+from arpent.sources.scratch import materialise
 
 FILE = ["delivery_id", "file_name"]
 # What `typed_tables` tells about each record, beside its cells.
 RECORD = [*FILE, "line_no", "fault", "fields"]
 IS_FAULTY = "(ragged OR bad_cells > 0)"
 
-# What can become of a delivery; the first that applies is its outcome.
-OUTCOMES = ("bad_layout", "bad_record", "violation", "loaded")
-# The tables whose keys a delivery may not share with stored rows. Places recur in every delivery.
-FACT_TABLES = (BIEN, VENTE)
-
 _IS_DATA = "line_no > 1 AND record_text <> ''"
 _TABLE_NAME = "substring_index(file_name, '.', 1)"
 
@@ -124,87 +118,6 @@ def typed_tables(records: DataFrame, headers: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def stage(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The list of files, and the typed tables of the deliveries whose seven headers are sound, all stored."""
-    files = materialise(list_files(records))
-    unsound = broadcast_if_small(files.where("problem IS NOT NULL").select("delivery_id"))
-    return files, typed_tables(records, files.join(unsound, "delivery_id", "left_anti"))
-
-
-def of_deliveries(tables: Model, wanted: DataFrame) -> dict[str, DataFrame]:
-    """The rows of each table that belong to one of the `wanted` deliveries."""
-    ids = wanted.select("delivery_id")
-    return {name: joins.look_up(rows, ids, ["delivery_id"], "left_semi") for name, rows in tables.items()}
-
-
-def assess(files: DataFrame, typed: Model, stored: Model | None = None) -> DataFrame:
-    """Each delivery's `outcome`, assessed apart from the others.
-
-    `stored` holds rows that the deliveries already have, against which keys and relations hold too.
-    """
-    faulty_rows = union_all(
-        typed[table.name].where(f"fault IS NOT NULL OR {has_invalid_value(table)}").select("delivery_id", "fault")
-        for table in TABLES
-    )
-    keyed = union_all(keys.stack(tables) for tables in (typed, stored) if tables)
-    faulty_keys = keys.key_usage(keyed, scope=["delivery_id"]).where(keys.IS_DEFECT)
-    findings = union_all(
-        [
-            files.selectExpr("delivery_id", "if(problem IS NULL, 'loaded', 'bad_layout') AS outcome"),
-            faulty_rows.selectExpr("delivery_id", "nvl2(fault, 'bad_record', 'violation') AS outcome"),
-            faulty_keys.selectExpr("delivery_id", "'violation' AS outcome"),
-        ]
-    )
-    ranking = F.lit(list(OUTCOMES))
-    first = F.min(F.array_position(ranking, F.col("outcome"))).cast("int")
-    return findings.groupBy("delivery_id").agg(F.element_at(ranking, first).alias("outcome"))
-
-
-def repeating_deliveries(valid: Model, warehouse: Model) -> DataFrame:
-    """The deliveries that repeat a property or sale id when they are appended in ascending order.
-
-    `valid` holds the typed rows of valid deliveries. A refused delivery blocks nobody, so each pass lets
-    in those that are first on all their ids and refuses their rivals, until no id is contested. A valid
-    delivery holds an id once, so a window over an id sees at most one row per delivery.
-    """
-
-    def claims_on(table: Table) -> DataFrame:
-        offered = valid[table.name].select(table.key, "delivery_id")
-        stored = warehouse[table.name].select(table.key)
-        if is_small(offered):
-            stored = stored.join(F.broadcast(offered), table.key, "left_semi")
-        claims = union_all([offered, stored.distinct()])
-        return claims.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS id", "delivery_id")
-
-    claim = ["id", "table_name"]
-
-    def contested(claims: DataFrame) -> DataFrame:
-        rivals = Window.partitionBy(*claim)
-        in_turn = rivals.orderBy(F.asc_nulls_first("delivery_id"))
-        ranked = claims.withColumns({"behind": F.rank().over(in_turn) > 1, "rivals": F.count("*").over(rivals)})
-        return materialise(ranked.where("rivals > 1").select(*claim, "delivery_id", "behind"))
-
-    # The warehouse takes part as a delivery with a null id, whose turn comes before all others.
-    claims = contested(union_all(map(claims_on, FACT_TABLES)))
-    refused = [claims.select("delivery_id").limit(0)]
-    while not claims.isEmpty():
-        waiting = claims.where("behind")
-        undecided = measured(waiting.select("delivery_id").distinct())
-        taken = joins.look_up(claims, undecided, ["delivery_id"], "left_anti")
-        refused.append(materialise(waiting.join(taken, claim, "left_semi").select("delivery_id").distinct()))
-        claims = contested(joins.look_up(claims, refused[-1], ["delivery_id"], "left_anti"))
-    return union_all(refused)
-
-
-def new_rows(appended: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """The rows that appended deliveries add to a table, each with the `delivery_id` that brings it first."""
-    rows = appended.select(*table.columns, "delivery_id")
-    if table in FACT_TABLES:
-        return rows
-    unknown = rows.join(broadcast_if_small(stored.select(table.key)), table.key, "left_anti")
-    return unknown.groupBy(table.key).agg(F.min_by(F.struct("*"), "delivery_id").alias("row")).select("row.*")
-
-
 def _is_file_of(tables: Sequence[Table]) -> str:
     return f"file_name IN ({', '.join(repr(table.file_name) for table in tables)})"
 

@@ -3,5 +3,5 @@
 A job that writes also takes `output_dir`, and reads as `Store(spark, output_dir)` afterwards. Without it
 the job writes to a new folder under spark.checkpoint.dir and logs where.
 
-A module `<name>_sql` states the results of `<name>` again in DuckDB's SQL; the tests compare the two.
+The `*_sql` modules state the jobs' results again in DuckDB's SQL; the tests compare the two.
 """

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError
-from arpent.frames import named, small_table, union_all, with_columns
-from arpent.model import BIEN, COMMUNE, TABLES, VENTE
-from arpent.operators import deliveries, keys, merge, profile
-from arpent.operators.deliveries import of_deliveries
-from arpent.operators.numbering import running_total
+from arpent.frames import named, small_table, union_all
+from arpent.model import TABLES
+from arpent.operators import admission, deliveries, keys, merge, profile
+from arpent.operators.admission import of_deliveries
 from arpent.registry import job
 from arpent.session import run_together
 from arpent.sources import catalog, csv_files
@@ -18,8 +17,6 @@ from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
 
-_ADDED = {"communes_added": COMMUNE, "biens_added": BIEN, "ventes_added": VENTE}
-
 
 @job
 def import_clean_files(
@@ -33,14 +30,14 @@ def import_clean_files(
     """
     if mode not in ("replace", "append"):
         raise InvalidOptionError(f"The mode must be 'replace' or 'append', not {mode!r}.")
-    files, typed = deliveries.stage(csv_files.read_records(spark, data_dir))
+    files, typed = admission.stage(csv_files.read_records(spark, data_dir))
     store = Store.for_job(spark, output_dir, "import_clean_files")
 
     def stored_tables() -> dict[str, DataFrame]:
         return {table.name: store.read(table.name) for table in TABLES if table.name in store}
 
     continued = of_deliveries(stored_tables(), files) if mode == "append" else None
-    outcomes = materialise(deliveries.assess(files, typed, continued))
+    outcomes = materialise(admission.assess(files, typed, continued))
     loaded = outcomes.where("outcome = 'loaded'").select("delivery_id")
     if mode == "replace":
         run_together(spark, [partial(store.delete, name, loaded) for name in stored_tables()])
@@ -64,37 +61,25 @@ def append_clean_files(
     Deliveries take turns by id. Places and types that are already stored stay as they are. The first run
     copies the warehouse into `output_dir`; later runs only add rows to it.
     """
-    files, typed = deliveries.stage(csv_files.read_records(spark, deliveries_dir or data_dir))
+    files, typed = admission.stage(csv_files.read_records(spark, deliveries_dir or data_dir))
     store = Store.for_job(spark, output_dir, "append_clean_files")
     is_copied = bool(store.version)
     warehouse = Warehouse(spark, store.folder if is_copied else data_dir)
 
-    verdicts = materialise(deliveries.assess(files, typed))
-    repeating = deliveries.repeating_deliveries(of_deliveries(typed, verdicts.where("outcome = 'loaded'")), warehouse)
-    outcomes = materialise(
-        verdicts.join(repeating.withColumn("refusal", F.lit("duplicate_key")), "delivery_id", "left").selectExpr(
-            "delivery_id", "if(outcome = 'loaded', coalesce(refusal, 'appended'), outcome) AS outcome"
-        )
-    )
-    appended = of_deliveries(typed, outcomes.where("outcome = 'appended'"))
-    added = {table.name: deliveries.new_rows(appended[table.name], table, warehouse[table.name]) for table in TABLES}
+    outcomes = admission.take_turns(files, typed, warehouse)
+    added = admission.new_rows(of_deliveries(typed, outcomes.where("outcome = 'appended'")), warehouse)
     written = {name: rows.drop("delivery_id") for name, rows in added.items()}
     if not is_copied:
         written = {name: warehouse[name].unionByName(rows) for name, rows in written.items()}
-
-    counts = keys.stack({table.name: added[table.name] for table in _ADDED.values()}).groupBy("delivery_id")
-    counts = counts.agg(*named(**{name: f"count_if(table_name = '{table.name}')" for name, table in _ADDED.items()}))
-    turns, earlier_sales, _ = run_together(
+    summary, _ = run_together(
         spark,
         [
-            partial(materialise, outcomes.join(counts, "delivery_id", "left").fillna(0)),
-            warehouse["vente"].count,
-            partial(store.write_all, written, append=True),
+            lambda: admission.count_additions(outcomes, added, warehouse["vente"].count()),
+            lambda: store.write_all(written, append=True),
         ],
     )
     store.commit()
-    totals = running_total(turns, "ventes_after", "ventes_added", order_by=["delivery_id"])
-    return with_columns(totals, ventes_after=f"ventes_after + {earlier_sales}")
+    return summary
 
 
 @job

@@ -3,7 +3,7 @@ import pytest
 from arpent.errors import CatalogError, IntegrityError
 from arpent.frames import small_table
 from arpent.model import BIEN, DEPARTEMENT, REGION
-from arpent.operators import constraints
+from arpent.operators import key_changes
 from arpent.plans import audits, integrity
 from arpent.sources import catalog
 from arpent.sources.store import Store
@@ -86,12 +86,12 @@ def test_renumbering_reaches_populations_and_properties(spark, data, out):
 def test_any_parent_key_can_be_renumbered(spark, data):
     model = Warehouse(spark, write_warehouse(data, bien=[home(key) for key in (1, 2, 3)]))
     requests = small_table(spark, [(1, 50), (2, -5), (3, 60), (3, 61)], "old_id bigint, new_id bigint")
-    change = constraints.remap_keys(model, BIEN, requests)
+    change = key_changes.remap_keys(model, BIEN, requests)
     assert [outcome for _, _, outcome, _, _ in rows(change.outcomes)] == ["applied", "refused", "refused", "refused"]
     assert rows(change.tables["vente"], "id_vente", "id_bien") == [(1, 50), (2, 2)]
 
     requests = small_table(spark, [("75", "7A")], "old_id string, new_id string")
-    change = constraints.remap_keys(model, DEPARTEMENT, requests)
+    change = key_changes.remap_keys(model, DEPARTEMENT, requests)
     assert ("75101", "7A", "101", "Haut-Pré") in rows(change.tables["commune"])
 
 
@@ -107,6 +107,6 @@ def test_only_municipalities_that_nothing_refers_to_are_deleted(spark, data, out
 
 def test_any_parent_is_guarded(spark, data):
     model = Warehouse(spark, write_warehouse(data, region=[*SOUND_WAREHOUSE["region"], ("00", "Vide")]))
-    change = constraints.guarded_delete(model, REGION, small_table(spark, [("11",), ("00",)], "code_region string"))
+    change = key_changes.guarded_delete(model, REGION, small_table(spark, [("11",), ("00",)], "code_region string"))
     assert rows(change.outcomes) == [("00", 0, False, 1), ("11", 1, True, 0)]
     assert rows(change.tables["region"]) == SOUND_WAREHOUSE["region"]
