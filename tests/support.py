@@ -227,15 +227,17 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def stopped_at_commit(number: int = 1, committed: bool = False) -> Iterator[None]:
     """Expect the job inside to die at its n-th commit, just before it or just after."""
-    commit, calls = Store.commit, []
+    commit, calls, stop = Store.commit, [], RuntimeError("stopped by the test")
 
     def failing_commit(store: Store, **notes: object) -> None:
         calls.append(store)
         if len(calls) < number or committed:
             commit(store, **notes)
         if len(calls) == number:
-            raise RuntimeError("stopped by the test")
+            raise stop
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=str(stop)):
         patch.setattr(Store, "commit", failing_commit)
         yield
+    # A stream keeps its error, whose traceback would keep DuckDB loaded until it warns of leaks at exit.
+    stop.with_traceback(None)
