@@ -144,7 +144,7 @@ LEFT JOIN (SELECT id_commune, count(*) AS sales FROM ({ROUTED_SALES}) GROUP BY A
 
 SAME_PROPERTIES = f"""
 WITH RECURSIVE
-    located AS (SELECT *, nullif({folded("voie")}, '') AS street FROM bien WHERE id_bien IS NOT NULL),
+    located AS (SELECT DISTINCT *, nullif({folded("voie")}, '') AS street FROM bien WHERE id_bien IS NOT NULL),
     links AS MATERIALIZED (
         SELECT DISTINCT one.id_bien AS here, other.id_bien AS there
         FROM located AS one JOIN located AS other USING (id_commune, numero_voie, code_type_local, street)
