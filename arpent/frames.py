@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arpent.errors import MissingColumnsError
+from arpent.sources import files
 
 # Below this, one core is done before a shuffle would be.
 TRIVIAL_BYTES = 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+_MIN_ROW_BYTES = 8
 
 
 def named(**expressions: str) -> list[Column]:
@@ -55,8 +58,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows fit in one task: they are trivial, or within spark.sql.autoBroadcastJoinThreshold."""
-    return estimated_bytes(rows) <= max(TRIVIAL_BYTES, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    """Whether the rows fit in one task: they are trivial, or within spark.sql.autoBroadcastJoinThreshold.
+
+    That must hold for their bytes and for their number, since a tiny file can hold any number of repeated rows.
+    """
+    limit = _size_limit(rows)
+    return estimated_bytes(rows) <= limit and _has_at_most(rows, limit // _MIN_ROW_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -64,7 +71,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     Where both sides grow with the data and a key may be hot, use `arpent.operators.joins` instead.
     """
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else shuffled_if_large(rows)
+
+
+def shuffled_if_large(rows: DataFrame) -> DataFrame:
+    """Keep the planner, which goes by compressed bytes alone, from broadcasting a side with too many rows."""
+    only_looks_small = estimated_bytes(rows) <= _size_limit(rows) and not is_small(rows)
+    return rows.hint("merge") if only_looks_small else rows
 
 
 def in_order(rows: DataFrame, *keys: str) -> DataFrame:
@@ -94,3 +107,16 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataF
     if missing:
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
     return rows
+
+
+def _size_limit(rows: DataFrame) -> int:
+    return max(TRIVIAL_BYTES, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+
+
+def _has_at_most(rows: DataFrame, limit: int) -> bool:
+    """Judge the number of rows by the plan if that bounds it, and else by the Parquet files that they come from."""
+    bound = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    if bound.isDefined() and bound.get() <= limit:
+        return True
+    counts = (files.parquet_rows(rows.sparkSession, uri) for uri in rows.inputFiles())
+    return all(total <= limit for total in accumulate(counts))

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import is_small, named, with_columns
+from arpent.frames import is_small, named, shuffled_if_large, with_columns
 from arpent.functions.text import identifier
 from arpent.session import run_together
 
@@ -51,6 +51,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
 def _salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, left_hot: Set[int], right_hot: Set[int]
 ) -> DataFrame:
+    left, right = shuffled_if_large(left), shuffled_if_large(right)
     if not left_hot and not right_hot:
         return left.join(right, list(keys), how)
     left = _with_salt(left, keys, dealt=left_hot, copied=right_hot)

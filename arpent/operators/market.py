@@ -113,15 +113,14 @@ class Market(Selection):
     def totals(self, *keys: str | Column, **sale_keys: str) -> DataFrame:
         """The three measures summed per combination of property columns and named SQL terms of the sale.
 
-        Sales that have to be shuffled are summed per property first, so one that is sold a billion times
-        costs the join a single row.
+        Sales are summed per property first, so one that is sold a billion times costs the join a single row.
         """
         properties = self.model["bien"].select("id_bien", "surface_reelle_bati", *keys)
-        sold = self.model["vente"].select("id_bien", *named(**sale_keys, sales="1L", price="valeur_fonciere"))
-        if not is_small(sold):
-            sold = sold.groupBy("id_bien", *sale_keys).agg(*named(sales="sum(sales)", price="sum(price)"))
+        sold = self.model["vente"].groupBy("id_bien", *named(**sale_keys))
+        sold = sold.agg(*named(sales="count(*)", price="sum(valeur_fonciere)"))
+        sides = (sold, properties) if is_small(properties) else (properties, sold)
         return (
-            joins.look_up(properties, sold, ["id_bien"])
+            joins.look_up(*sides, ["id_bien"])
             .groupBy(*properties.columns[2:], *sale_keys)
             .agg(*named(sales="sum(sales)", price="sum(price)", area="sum(sales * surface_reelle_bati)"))
         )

@@ -1,5 +1,8 @@
 """Small file operations on whatever file system the session's Hadoop configuration reaches."""
 
+from contextlib import closing
+from functools import lru_cache
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,6 +39,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows in a Parquet file's footer; 0 for any other kind of file."""
+    file_system, path = _resolve(spark, unquote(uri))
+    return _footer_rows(spark, unquote(uri), file_system.getFileStatus(path).getModificationTime())
+
+
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
     """Make a new file appear whole or not at all. Returns False if the name is taken."""
     file_system, path = _resolve(spark, location)
@@ -62,6 +71,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+@lru_cache(maxsize=4096)
+def _footer_rows(spark: SparkSession, location: str, modified: int) -> int:
+    """Read once for each time at which the file was `modified`."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        if stream.readNBytes(4) != b"PAR1":
+            return 0
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader_class.open(file_system.getConf(), path)) as reader:
+        return reader.getRecordCount()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,19 +2,24 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from arpent.operators.market import Market
 from arpent.plans import analyses, audits, cells, delivered_files, preparation, questions
-from tests.support import nothing_is_small, settings
+from arpent.sources.tables import Warehouse, table_path
+from tests.support import home, nothing_is_small, settings, write_warehouse
 
 CLEANING_JOBS = [cells.clean_text, cells.pad_codes, cells.coerce_integers, cells.coerce_decimals, cells.coerce_dates]
 
 
 @pytest.fixture
 def plan(spark, sample_dir, capsys):
-    def of(job) -> str:
+    def of(job, data_dir: str = sample_dir) -> str:
         with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
-            job(spark, sample_dir).explain()
+            job(spark, data_dir).explain()
         return capsys.readouterr().out
 
     return of
@@ -25,6 +30,29 @@ def scan(plan_text: str, table: str) -> str:
     return line
 
 
+def steps_above(plan_text: str, line: str) -> list[str]:
+    """The steps of a plan through which the rows of one of its lines pass."""
+    lines = plan_text.splitlines()
+    steps = [line]
+    for earlier in reversed(lines[: lines.index(line)]):
+        if re.search(r"\w", earlier).start() < re.search(r"\w", steps[-1]).start():
+            steps.append(earlier)
+    return steps
+
+
+def joined_sales(spark, data_dir: str):
+    return Market(Warehouse(spark, data_dir)).sales()
+
+
+@pytest.fixture(scope="module")
+def repeated_sales(tmp_path_factory) -> str:
+    """A warehouse whose twenty million sales take less room than its properties."""
+    folder = write_warehouse(str(tmp_path_factory.mktemp("repeated")), bien=map(home, range(100_000)))
+    sales = pq.read_table(table_path(folder, "vente")).take(np.zeros(1_000_000, int))
+    pq.write_table(pa.concat_tables([sales] * 20), table_path(folder, "vente"))
+    return folder
+
+
 def columns_read(scan_line: str) -> set[str]:
     return set(re.findall(r"(\w+):", scan_line.partition("ReadSchema: ")[2]))
 
@@ -62,10 +90,20 @@ def test_filters_and_column_choices_reach_the_files(spark, plan):
 def test_large_tables_are_summed_before_their_shuffle_and_never_broadcast(spark, plan):
     with nothing_is_small(spark):
         text = plan(questions.top_departments_by_price_m2)
-    assert re.search(r"HashAggregate\(keys=\[id_bien#\w+\], functions=\[partial_sum", text)
+    assert re.search(r"HashAggregate\(keys=\[id_bien#\w+\], functions=\[partial_", text)
     assert "Broadcast" not in text
 
 
+@pytest.mark.parametrize("job", [questions.top_departments_by_price_m2, joined_sales], ids=lambda job: job.__name__)
+def test_a_tiny_file_with_a_great_many_rows_is_not_broadcast(plan, repeated_sales, job):
+    text = plan(job, repeated_sales)
+    assert not any("Broadcast" in step and "Exchange" in step for step in steps_above(text, scan(text, "vente")))
+
+
+def test_sales_are_summed_per_property_at_every_size(plan):
+    assert re.search(r"HashAggregate\(keys=\[id_bien#\w+\], functions=\[partial_", plan(questions.regional_price_m2))
+
+
 def test_all_key_checks_share_one_scan_of_each_table(plan):
     text = plan(audits.integrity_gate)
     assert columns_read(scan(text, "vente")) == {"id_vente", "id_bien"}
