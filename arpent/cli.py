@@ -25,6 +25,8 @@ from arpent.session import build_session
 from arpent.sources.database import Database
 from arpent.sources.scratch import materialise
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # Result columns that hold a check's outcome, with the value that passes.
 _PASSING = {"statut": checks.PASSED, "status": "OK", "verdict": verification.ACCEPTED, "blocks": False, "problem": None}
 
@@ -52,7 +54,7 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job of the library, by name."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -60,10 +62,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(JOBS.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("arpent", description="Clean, check, store and analyse property sales.")
+def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("arpent", description="Run one job on a folder of tables or files.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -80,9 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it refuses its input or one of its checks fails."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
+    """Run one of the `offered` jobs, by default the listed ones. The status is 1 for a refusal or a failed check."""
+    options = vars(build_parser(offered).parse_args(arguments))
     job, shown_rows, result_dir = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("arpent").setLevel(logging.INFO)

@@ -1,6 +1,8 @@
 """Working space in the folder that all machines share, which the cluster names in spark.checkpoint.dir."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,8 @@ from arpent.errors import ArpentError
 from arpent.frames import is_small
 from arpent.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _temporary_folders: dict[str, str] = {}
 
 
@@ -52,3 +56,17 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
 def measured(rows: DataFrame) -> DataFrame:
     """Rows whose size a join can rely on: materialised, unless the estimate already shows them to be small."""
     return rows if is_small(rows) else materialise(rows)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later garbage collection.
+
+    Use it around steps that `materialise` their results, after which nothing can need those files.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
