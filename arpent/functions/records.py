@@ -27,10 +27,17 @@ def split_fields(record: str) -> str:
 
 def ends_inside_quotes(text: str) -> str:
     """Whether the start of a record breaks off within a quoted field, so that its next line belongs to it."""
-    whole_fields = f'(?:(?:{_QUOTED_FIELD}|[^{SEPARATOR}"][^{SEPARATOR}]*+)?{SEPARATOR})*+'
+    whole_fields = rf'(?:{_QUOTED_FIELD}{SEPARATOR}|(?!{_OPEN_FIELD}"?\r*\z)[^{SEPARATOR}]*+{SEPARATOR})*+'
     return f"""(contains({text}, '"') AND {matches(text, whole_fields + _OPEN_FIELD)})"""
 
 
+def closes_quotes(line: str) -> str:
+    """Whether a line properly closes a field that is open at its start; null if it has no single quote to say."""
+    continued = f"""concat('"', {line})"""
+    is_proper = rf"{continued} RLIKE r'\A{_QUOTED_FIELD}(?:{SEPARATOR}|\r*\z)'"
+    return f"""if(contains({line}, '"') AND NOT {matches(continued, _OPEN_FIELD)}, {is_proper}, NULL)"""
+
+
 def header_names(record: str) -> str:
     """The column names of a header record, without byte order mark or surrounding white space."""
     names = split_fields(f"replace({record}, '{BYTE_ORDER_MARK}', '')")

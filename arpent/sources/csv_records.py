@@ -1,84 +1,80 @@
-"""Finding the records of CSV files, whose quoted fields may hold line breaks.
+"""Finding the records of CSV files of any size, whose quoted fields may hold line breaks.
 
-Such a file can't simply be split, because a task that starts in its middle doesn't know whether it is inside
-quotes. Files that are small enough for one task are therefore left to Spark's CSV reader. Larger ones are split
-anyway: each chunk is worked out for both cases, and the chunks' outcomes then show which case is true.
+A task that starts in the middle of such a file doesn't know whether it is inside quotes. So each chunk is worked
+out for both cases, and the chunks' outcomes then show which case is true.
+
+As in `split_fields`, a quote that isn't properly closed is an ordinary character, and so swallows no other record.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, estimated_bytes, named, with_columns
-from arpent.functions.records import SEPARATOR, ends_inside_quotes
+from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.functions.records import SEPARATOR, closes_quotes, ends_inside_quotes
 from arpent.sources.scratch import materialise, measured
 
 DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-# Splitting costs two shuffles, which pay only if a single task would take longer.
-MAX_UNSPLIT_BYTES = 512 * 1024 * 1024
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 _CHUNK = ["path", "chunk"]
+_CASES = {"outside": False, "inside": True}
 
 
 def find_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record under a folder, stored: its file's `path`, its `record_text`, and a `position` there."""
-    listing = spark.read.load(folder, "binaryFile", **_CSV_FILES)
-    is_large = f"length > {MAX_UNSPLIT_BYTES}"
-    if estimated_bytes(listing) > MAX_UNSPLIT_BYTES and not listing.where(is_large).isEmpty():
-        return materialise(_records_by_chunk(spark, folder))
-    return materialise(_records_by_file(spark, folder))
-
-
-def _records_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's reader hands over the text of any record that doesn't fit its schema: here, any of several fields."""
-    records = spark.read.csv(
-        folder,
-        "only_field string, record_text string",
-        multiLine=True,
-        columnNameOfCorruptRecord="record_text",
-        **_CSV_FILES,
-        **DIALECT,
-    )
-    only_field = r"nullif(trim(TRAILING '\r' FROM only_field), '')"
-    quoted = f"""concat('"', replace({only_field}, '"', '""'), '"')"""
-    return records.selectExpr(
-        "_metadata.file_path AS path",
-        "monotonically_increasing_id() AS position",
-        rf"coalesce(btrim(record_text, '\r\n'), {quoted}, '') AS record_text",
-    )
-
+    """Every record under a folder, stored: its file's `path`, its `record_text`, and a `position` there.
 
-def _records_by_chunk(spark: SparkSession, folder: str) -> DataFrame:
-    """A line's position is the number of records that end before it, so the lines of one record share theirs."""
-    lines = materialise(_lines(spark, folder))
-    chunks = broadcast_if_small(measured(_chunk_starts(lines)))
-    position = "records_before + if(starts_inside, ended_if_inside, ended_if_outside)"
-    text = r"array_join(sort_array(collect_list(struct(chunk, line, value))).value, '\n')"
-    return (
-        lines.join(chunks, _CHUNK)
-        .groupBy("path", *named(position=position))
-        .agg(*named(record_text=rf"btrim({text}, '\r\n')"))
+    A line's position is the number of records that end before it, so the lines of one record share theirs.
+    """
+    lines = materialise(_traced(_lines(spark, folder)))
+    placed = with_columns(
+        lines.join(broadcast_if_small(materialise(_chunk_starts(lines))), _CHUNK),
+        position="records_before + if(starts_inside, ended_if_inside, ended_if_outside)",
+        is_part="if(starts_inside, part_if_inside, part_if_outside)",
     )
+    text = r"array_join(sort_array(collect_list(struct(chunk, line, value))).value, '\n')"
+    joined = materialise(placed.where("is_part").groupBy("path", "position").agg(*named(value=text)))
+    records = placed.where("NOT is_part AND value <> ''").select(*joined.columns).union(joined)
+    return records.select("path", "position", *named(record_text=r"btrim(value, '\r\n')"))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines, each with what follows if its chunk starts outside quotes, and if it starts inside.
-
-    In either case we learn whether a field is still `open` after the line, and how many records `ended` before it.
-    """
-    lines = spark.read.text(folder, lineSep="\n", **_CSV_FILES).selectExpr(
+    """The lines, each `closable` if a field that it left open would be properly closed further down its file."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS chunk",
         "monotonically_increasing_id() AS line",
         "value",
+        f"{closes_quotes('value')} AS closes",
     )
+
+    def next_verdict(*within: str, by: str) -> Column:
+        later = Window.partitionBy(*within).orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("closes", ignorenulls=True).over(later)
+
+    chunks = lines.groupBy(*_CHUNK).agg(*named(closes="min_by(closes, if(closes IS NULL, NULL, line))"))
+    chunks = measured(chunks.select(*_CHUNK, next_verdict("path", by="chunk").alias("closed_later")))
+    closable = F.coalesce(next_verdict(*_CHUNK, by="line"), "closed_later", F.lit(False))
+    return lines.join(broadcast_if_small(chunks), _CHUNK).withColumn("closable", closable).drop("closes", "closed_later")
+
+
+def _traced(lines: DataFrame) -> DataFrame:
+    """The lines, each with what follows if its chunk starts outside quotes, and if it starts inside.
+
+    In either case we learn whether a field is still `open` after the line, whether the line is only `part` of a
+    record, and how many records `ended` before it.
+    """
     steps = with_columns(
-        lines, open_if_outside=ends_inside_quotes("value"), open_if_inside=ends_inside_quotes("""concat('"', value)""")
+        lines,
+        open_if_outside="closable AND " + ends_inside_quotes("value"),
+        open_if_inside="closable AND " + ends_inside_quotes("""concat('"', value)"""),
     )
     in_chunk = Window.partitionBy(*_CHUNK).orderBy("line")
     earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    ended = {f"ended_if_{case}": F.expr(_record_ends(case)).over(earlier) for case in ("outside", "inside")}
-    return _accumulate(steps, in_chunk).withColumns(ended)
+    outcomes = {}
+    for case, starts_open in _CASES.items():
+        is_open = F.col(f"open_if_{case}")
+        outcomes[f"part_if_{case}"] = is_open | F.lag(is_open, default=starts_open).over(in_chunk)
+        outcomes[f"ended_if_{case}"] = F.expr(_record_ends(case)).over(earlier)
+    return _accumulate(steps, in_chunk).withColumns(outcomes)
 
 
 def _chunk_starts(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Both ways of finding records, against Python's own CSV writer. The tangled texts are made up for the tests."""
+"""Finding records, against Python's own CSV writer. The tangled texts are made up for the tests."""
 
 import csv
 import io
@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from arpent.sources import csv_files, csv_records
+from arpent.sources import csv_files
 from tests.support import rows, settings
 
 
@@ -17,11 +17,9 @@ def as_record(fields: list[str]) -> str:
     return text.getvalue().removesuffix("\r\n")
 
 
-@pytest.fixture(params=["whole files", "chunks of 40 bytes"])
-def read(request, spark, monkeypatch):
-    if request.param != "whole files":
-        monkeypatch.setattr(csv_records, "MAX_UNSPLIT_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 40}):
+@pytest.fixture(params=["128m", "40"], ids=["whole files", "chunks of 40 bytes"])
+def read(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
         yield lambda folder: rows(csv_files.read_records(spark, folder), "file_name", "line_no", "record_text")
 
 
@@ -36,7 +34,14 @@ def test_records_are_found_wherever_quotes_and_line_breaks_fall(read, data):
     assert read(data) == wanted
 
 
-def test_a_stray_quote_spoils_no_other_record(read, data):
-    records = ["left;right", '1;a 5" pipe', *(f"{number};plain" for number in range(2, 20))]
+def test_odd_records_and_broken_quotes_spoil_no_other_record(read, data):
+    plain = [f"{number};plain" for number in range(10)]
+    odd = ['1;a 5" pipe', '1;"LES" PINS;"x\ny"', '2;"never closed', *plain, '3;"quoted";"a\n\nb"', '4;"nor this', *plain]
+    records = ["left;right", *odd, '""']
     Path(data, "a.csv").write_text("\n".join(records) + "\n")
-    assert [text for _, _, text in read(data)] == records
+    assert [row[1:] for row in read(data)] == list(enumerate(records, 1))
+
+
+def test_a_record_may_have_any_number_of_fields(spark, data):
+    Path(data, "a.csv").write_text("left;right\n" + "x;" * 21_000)
+    assert rows(csv_files.read_records(spark, data), "length(record_text)") == [(10,), (42_000,)]
