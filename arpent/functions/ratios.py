@@ -1,5 +1,8 @@
 """Quotients of prices, areas and counts, rounded once, half away from zero, to two places."""
 
+from decimal import Decimal
+from fractions import Fraction
+
 
 def quotient(numerator: str, denominator: str, precision: int = 20) -> str:
     """The exact quotient as decimal(precision, 2); null if a side is null or the denominator is 0.
@@ -25,3 +28,16 @@ def unit_price(price: str, area: str) -> str:
     is several times cheaper per row than `quotient`.
     """
     return f"if({area} > 0, CAST({price} / {area} AS DECIMAL(20, 2)), NULL)"
+
+
+def exact_ratio(numerator: Decimal | Fraction | None, denominator: Decimal | Fraction | None) -> Fraction | None:
+    """The unrounded quotient of two collected totals; None if one is None or the denominator is 0."""
+    return Fraction(numerator) / Fraction(denominator) if numerator is not None and denominator else None
+
+
+def to_hundredths(value: Fraction | None, precision: int = 20) -> Decimal | None:
+    """Round an exact value as `quotient` does; None if it is None or has too many digits."""
+    if value is None:
+        return None
+    hundredths = int(100 * value + Fraction(1 if value > 0 else -1, 2))
+    return Decimal(f"{hundredths}e-2") if abs(hundredths) < 10**precision else None

@@ -3,31 +3,40 @@
 from pyspark.sql import DataFrame
 
 from arpent.frames import broadcast_if_small, named, union_all, with_columns
+from arpent.model import VENTE
 from arpent.operators.market import PRICE_PER_M2, Market, commune_departments
+from arpent.operators.sheet_quality import DEED_KEY
 from arpent.sources.scratch import materialise
 
 # From the finest level to the coarsest, with the codes that name a cell there.
 _LEVELS = {"commune": ["code_departement", "id_commune"], "departement": ["code_departement"], "pays": []}
 
 
-def publishable_prices(market: Market, min_properties: int = 5, max_percent: int = 85) -> DataFrame:
+def publishable_prices(market: Market, min_deeds: int = 5, max_percent: int = 85) -> DataFrame:
     """The price per square metre by property type, at the finest level of place where it discloses nothing.
 
-    A cell is safe if it has `min_properties` properties and none makes more than `max_percent` of its turnover.
+    A cell is safe if it has `min_deeds` deeds (`actes`) and none makes more than `max_percent` of its turnover.
     A department's row pools its municipalities that aren't, and the country's row the departments that still
-    aren't; what remains is 'withheld'. Every property is in one row, so subtracting rows uncovers nothing.
+    aren't; what remains is 'withheld'. Every deed is in one row, so subtracting rows uncovers nothing.
     """
-    is_safe = f"biens >= {min_properties:d} AND 100 * dearest <= {max_percent:d} * price"
-    sold = market.at_market_price().totals("id_commune", "code_type_local", *named(property="id_bien"))
-    cells = sold.join(broadcast_if_small(commune_departments(market.model)), "id_commune")
-    cells = with_columns(cells, biens="1L", dearest="price")
+    is_safe = f"actes >= {min_deeds:d} AND 100 * dearest <= {max_percent:d} * price"
+    cells = _deeds(market).join(broadcast_if_small(commune_departments(market.model)), "id_commune")
+    cells = with_columns(cells, actes="1L", price="valeur_fonciere", dearest="valeur_fonciere")
 
     published = []
     for level, codes in _LEVELS.items():
-        sums = named(biens="sum(biens)", price="sum(price)", area="sum(area)", dearest="max(dearest)")
+        sums = named(**{name: f"sum({name})" for name in ("actes", "biens", "price", "area")}, dearest="max(dearest)")
         cells = materialise(cells.groupBy(*codes, "code_type_local").agg(*sums))
         published.append(with_columns(cells.where(is_safe), geo_level=f"'{level}'", prix_moyen_m2=PRICE_PER_M2))
         cells = cells.where(f"NOT ({is_safe})")
     return union_all([*published, with_columns(cells, geo_level="'withheld'")]).select(
-        "geo_level", "code_departement", "id_commune", "code_type_local", "biens", "prix_moyen_m2"
+        "geo_level", "code_departement", "id_commune", "code_type_local", "actes", "biens", "prix_moyen_m2"
     )
+
+
+def _deeds(market: Market) -> DataFrame:
+    """One row per deed, whose sales all repeat its price, with its properties' area and the type of the largest."""
+    traits = ("id_commune", "code_type_local", *named(property="id_bien", size="surface_reelle_bati"))
+    sold = market.at_market_price().totals(*traits, **{name: name for name in DEED_KEY if name in VENTE.columns})
+    main_type = "max(struct(size, code_type_local)).code_type_local"
+    return sold.groupBy(*DEED_KEY).agg(*named(biens="count(*)", area="sum(size)", code_type_local=main_type))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.frames import is_small, named, small_table, union_all
-from arpent.functions.ratios import percent_change, quotient
+from arpent.functions.ratios import exact_ratio, percent_change, quotient, to_hundredths
 from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, POPULATION, REGION, TYPE_LABELS, Period
 from arpent.operators.market import PRICE_PER_M2, Market, Selection, add_up
 from arpent.sources.scratch import materialise
@@ -135,16 +135,13 @@ def room_price_gap(market: Selection, kind: str = APARTMENTS, rooms: int = 2, ot
         for prefix, count in (("", rooms), ("other_", other_rooms))
         for measure in ("price", "area")
     }
-    # Cross-multiplying keeps the gap exact. Only totals whose products exceed 38 digits fall back on doubles.
-    exact_gap = quotient("100 * (other_price * area - price * other_area)", "price * other_area")
-    before, after = "double(price) * other_area", "double(other_price) * area"
-    close_gap = f"try_cast(100 * (try_divide({after}, {before}) - 1) AS DECIMAL(20, 2))"
-    answer = {
-        f"prix_m2_{rooms}_pieces": PRICE_PER_M2,
-        f"prix_m2_{other_rooms}_pieces": quotient("other_price", "other_area"),
-        "difference_pourcentage": f"if(abs({before}) + abs({after}) < 1e28, {exact_gap}, {close_gap})",
-    }
-    return per_rooms.agg(*named(**sums)).select(*named(**answer))
+    price, area, other_price, other_area = per_rooms.agg(*named(**sums)).first()
+    # The totals' products outgrow Spark's decimals, so this one row is finished in fractions.
+    first, second = exact_ratio(price, area), exact_ratio(other_price, other_area)
+    gap = exact_ratio(100 * (second - first), first) if None not in (first, second) else None
+    answer = {f"prix_m2_{rooms}_pieces": first, f"prix_m2_{other_rooms}_pieces": second, "difference_pourcentage": gap}
+    columns = ", ".join(f"`{name}` decimal(20,2)" for name in answer)
+    return small_table(per_rooms.sparkSession, [list(map(to_hundredths, answer.values()))], columns)
 
 
 def top_communes_per_department(

@@ -16,9 +16,9 @@ def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def publishable_prices(spark: SparkSession, data_dir: str, min_properties: int = 5, max_percent: int = 85) -> DataFrame:
+def publishable_prices(spark: SparkSession, data_dir: str, min_deeds: int = 5, max_percent: int = 85) -> DataFrame:
     """Give prices per square metre fit for publication, pooling places where one buyer's price would show."""
-    return disclosure.publishable_prices(open_market(spark, data_dir), min_properties, max_percent)
+    return disclosure.publishable_prices(open_market(spark, data_dir), min_deeds, max_percent)
 
 
 @job

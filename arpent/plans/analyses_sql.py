@@ -196,11 +196,17 @@ def _published_at(level: str, rows: str, *codes: str) -> str:
 
 PUBLISHABLE_PRICES = f"""
 WITH
-    sold AS (
-        SELECT NULL::VARCHAR AS geo_level, code_departement, id_commune, code_type_local, id_bien,
-            sum(valeur_fonciere)::DECIMAL(30, 2) AS price, sum(surface_reelle_bati) AS area
+    items AS (
+        SELECT DISTINCT code_departement, id_commune, date_mutation, numero_disposition, valeur_fonciere, id_bien,
+            code_type_local, surface_reelle_bati
         FROM {SOLD} NATURAL JOIN (SELECT id_commune, min(code_departement) AS code_departement FROM commune GROUP BY 1)
-        WHERE valeur_fonciere >= 1000 AND surface_reelle_bati > 0 GROUP BY 2, 3, 4, 5
+        WHERE valeur_fonciere >= 1000 AND surface_reelle_bati > 0
+    ),
+    sold AS (
+        SELECT NULL::VARCHAR AS geo_level, code_departement, id_commune, count(*) AS biens,
+            first(code_type_local ORDER BY surface_reelle_bati DESC, code_type_local DESC) AS code_type_local,
+            valeur_fonciere::DECIMAL(30, 2) AS price, sum(surface_reelle_bati) AS area
+        FROM items GROUP BY code_departement, id_commune, date_mutation, numero_disposition, valeur_fonciere
     ),
     in_communes AS ({_published_at("commune", "sold", "id_commune")}),
     in_departments AS ({_published_at("departement", "in_communes", "code_departement")}),
@@ -208,7 +214,7 @@ WITH
 SELECT coalesce(geo_level, 'withheld') AS geo_level,
     if(geo_level IN ('commune', 'departement'), code_departement, NULL) AS code_departement,
     if(geo_level = 'commune', id_commune, NULL) AS id_commune,
-    code_type_local, count(*) AS biens,
+    code_type_local, count(*) AS actes, sum(biens) AS biens,
     if(count(geo_level) > 0, {rounded("sum(price)", "sum(area)")}, NULL) AS prix_moyen_m2
 FROM in_country GROUP BY 1, 2, 3, 4
 """

@@ -5,9 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from arpent.frames import small_table
 from arpent.model import Period
+from arpent.operators import report
+from arpent.operators.market import QuarterlySummary
 from arpent.plans import analyses, questions
 from arpent.sources.store import Store
+from arpent.sources.tables import Warehouse
 from tests.support import home, in_order, nothing_is_small, rows, sale, write_warehouse
 
 # Municipality, type, rooms, area, day and price.
@@ -142,15 +146,29 @@ def test_a_key_repeated_on_both_sides_is_counted_without_forming_its_pairs(spark
 
 def test_prices_are_published_only_where_no_buyer_shows(spark, data):
     def sold(commune: str, kind: int, *prices: int) -> list[tuple]:
-        return [(commune, kind, 2, 10, None, price) for price in prices]
+        return [(commune, kind, 2, 10, date(2020, 1, day), price) for day, price in enumerate(prices, 1)]
 
     enough = sold("75101", 2, *[1000] * 5)
     dominated, few = sold("06088", 2, 86_000, *[1000] * 4), sold("06029", 2, 30_000)
     scattered = sold("06088", 1, 2000, 2000, 2000) + sold("75101", 1, 2000, 2000)
     write_market(data, enough + dominated + few + scattered + sold("75101", 3, 5000))
     assert rows(analyses.publishable_prices(spark, data)) == [
-        ("commune", "75", "75101", 2, 5, 100),
-        ("departement", "06", None, 2, 6, 2000),
-        ("pays", None, None, 1, 5, 200),
-        ("withheld", None, None, 3, 1, None),
+        ("commune", "75", "75101", 2, 5, 5, 100),
+        ("departement", "06", None, 2, 6, 6, 2000),
+        ("pays", None, None, 1, 5, 5, 200),
+        ("withheld", None, None, 3, 1, 1, None),
     ]
+
+
+def test_one_deed_of_five_properties_is_withheld(spark, data):
+    write_market(data, [("75101", 2, 1, 20, "2020-03-01", 777_000)] * 5)
+    assert rows(analyses.publishable_prices(spark, data)) == [("withheld", None, None, 2, 1, 5, None)]
+
+
+@pytest.mark.parametrize("area", [1, 10**17])
+def test_the_room_price_gap_is_exact_at_any_volume(spark, data, area):
+    totals = [(2, rooms, True, True, 1, Decimal(price) * area, Decimal(area)) for rooms, price in ((2, 2000), (3, "1999.9"))]
+    traits = "code_type_local bigint, nombre_pieces_principales bigint, has_price boolean, has_area boolean"
+    cells = small_table(spark, totals, f"{traits}, sales bigint, price decimal(34,2), area decimal(34,2)")
+    gap = report.room_price_gap(QuarterlySummary(Warehouse(spark, write_warehouse(data)), cells))
+    assert rows(gap) == [(2000, Decimal("1999.90"), Decimal("-0.01"))]
