@@ -1,13 +1,16 @@
 """One standard spelling for each street of each municipality.
 
-Case, spacing and annotations such as '; BÂT "A"' go by rule. Typing errors need evidence, because real
-streets often differ by one letter too. A spelling is corrected only if it differs in one word from a
-better attested street of the same municipality, and that word is rare across the whole country.
+Case, spacing and annotations such as '; BÂT "A"' go by rule, and spellings that differ only in accents, hyphens,
+apostrophes or spaces are one street. Typing errors need evidence, because real streets often differ by one letter
+too. A street is corrected only if it differs in one word from a better attested street of the same municipality,
+and that word is rare across the whole country. The shorter the word, the more evidence it takes.
 
 Similar words are found in the vocabulary, not among the properties, by looking up the forms that one slip would
 give. Neither streets nor words are compared in pairs, so a very large municipality costs no more per row.
 """
 
+from unicodedata import normalize
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +21,18 @@ from arpent.sources.scratch import materialise
 
 # An annotation starts at one of these marks, or is a building, staircase or flat at the end of the name.
 _ANNOTATION = (
-    r"(?siuU)([;,(\\\r\n]|\s-\s).*"
-    r'|\s(B[AÂ]T|B[AÂ]TIMENT|ESC|ESCALIER|APPT|APPARTEMENT)\.?\s+"?(\p{L}|\p{L}?[0-9]+)"?\z'
+    r"(?siuU)[;,(\\\r\n].*"
+    r'|(\s-)?\s(B[AÂ]T|B[AÂ]TIMENT|ESC|ESCALIER|APPT|APPARTEMENT)\.?\s+"?(\p{L}|\p{L}?[0-9]+)"?\z'
 )
-# Shorter words and those with digits tell streets apart, as in DE and DU, or 8 MAI and 9 MAI.
-_CORRECTABLE_WORD = r"\p{L}{5,50}"
+# The Latin capitals that bear an accent, each with its bare letter.
+_BARE_LETTERS = {
+    letter: normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x180))
+    if letter.isupper() and normalize("NFD", letter) != letter
+}
+# A slip in a shorter word more often gives another real word, as DE does DU, and takes that much more evidence.
+_TELLING_LENGTH = 5
+_STREET = ["id_commune", "letters"]
 
 
 def standard_names(bien: DataFrame, dominance: int = 3) -> DataFrame:
@@ -32,21 +42,22 @@ def standard_names(bien: DataFrame, dominance: int = 3) -> DataFrame:
     `dominance` times better attested than what it replaces.
     """
     written = bien.where(f"id_commune IS NOT NULL AND {text.has_text('voie')}")
-    forms = written.groupBy("id_commune", "voie").agg(*named(biens="count(*)"))
-    bare = text.fold(f"regexp_replace({text.trim('voie')}, {text.literal(_ANNOTATION)}, '')")
-    forms = with_columns(forms, tidied=text.fold("voie"))
-    forms = materialise(with_columns(forms, spelling=f"coalesce(nullif({bare}, ''), tidied)"))
-
-    spellings = forms.groupBy("id_commune", "spelling").agg(*named(biens="sum(biens)"))
+    forms = _without_annotations(written.groupBy("id_commune", "voie").agg(*named(biens="count(*)")))
+    forms = materialise(with_columns(forms, letters=_letters(_words("spelling"))))
+
+    spellings = forms.groupBy(*_STREET, "spelling").agg(*named(biens="sum(biens)"))
+    commonest = "max_by(spelling, struct(biens, length(spelling), spelling))"
+    streets = materialise(spellings.groupBy(*_STREET).agg(*named(name=commonest, biens="sum(biens)")))
+    names = streets.join(_corrections(streets, dominance), _STREET, "left")
+    names = names.select(*_STREET, *named(standard_voie="coalesce(correction, name)"))
     change = """CASE
-        WHEN correction IS NOT NULL THEN 'spelling'
+        WHEN standard_voie <> spelling THEN 'spelling'
         WHEN spelling <> tidied THEN 'annotation'
         WHEN tidied <> voie THEN 'tidied'
         ELSE 'none'
     END"""
-    return joins.look_up(forms, _corrections(spellings, dominance), ["id_commune", "spelling"], "left").select(
-        "id_commune", "voie", *named(standard_voie="coalesce(correction, spelling)", change=change), "biens"
-    )
+    named_forms = joins.look_up(forms, materialise(names), _STREET)
+    return named_forms.select("id_commune", "voie", "standard_voie", *named(change=change), "biens")
 
 
 def apply_standard_names(bien: DataFrame, names: DataFrame) -> DataFrame:
@@ -56,46 +67,73 @@ def apply_standard_names(bien: DataFrame, names: DataFrame) -> DataFrame:
     return with_columns(matched, voie="coalesce(standard_voie, voie)").select(*bien.columns)
 
 
-def _corrections(spellings: DataFrame, dominance: int) -> DataFrame:
+def _without_annotations(forms: DataFrame) -> DataFrame:
+    """Add each form `tidied`, and as its `spelling` without an annotation.
+
+    What follows a free-standing dash may be part of the name, and goes only if the rest is as well attested alone.
+    """
+    bare = text.fold(f"regexp_replace({text.trim('voie')}, {text.literal(_ANNOTATION)}, '')")
+    forms = with_columns(forms, tidied=text.fold("voie"))
+    forms = materialise(with_columns(forms, spelling=f"coalesce(nullif({bare}, ''), tidied)"))
+    heads = forms.groupBy("id_commune", *named(head="spelling")).agg(*named(head_biens="sum(biens)"))
+    headed = with_columns(forms, head="substring_index(spelling, ' - ', 1)")
+    matched = joins.look_up(headed, heads, ["id_commune", "head"], "left")
+    return with_columns(matched, spelling="if(head_biens >= biens, head, spelling)").select(*forms.columns)
+
+
+def _words(spelling: str) -> str:
+    """A spelling's words without accents, parted by spaces, hyphens and apostrophes."""
+    bare = f"translate({spelling}, '{''.join(_BARE_LETTERS)}', '{''.join(_BARE_LETTERS.values())}')"
+    return rf"split(regexp_replace({bare}, r'\p{{M}}', ''), r'[ \x27’-]+')"
+
+
+def _letters(words: str) -> str:
+    """What all spellings of a street share: its words run together, but for numbers that follow each other."""
+    return f"regexp_replace(array_join({words}, ' '), '(?<![0-9]) | (?![0-9])', '')"
+
+
+def _corrections(streets: DataFrame, dominance: int) -> DataFrame:
     """The misspelt streets, each with the `correction` that its municipality attests best."""
-    words = with_columns(spellings, words="split(spelling, ' ')")
-    words = words.selectExpr("*", "posexplode_outer(words) AS (place, word)")
+    words = with_columns(streets, words=_words("name")).selectExpr("*", "posexplode_outer(words) AS (place, word)")
     vocabulary = words.groupBy("word").agg(*named(communes="count(DISTINCT id_commune)", uses="sum(biens)"))
     slips = materialise(_likely_slips(materialise(vocabulary), dominance))
 
-    street = ["id_commune", "correction"]
-    respelt = "array_join(transform(words, (old, at) -> if(at = place, intended, old)), ' ')"
-    proposals = with_columns(joins.look_up(words, slips, ["word"]), correction=respelt)
-    attested = proposals.join(spellings.toDF(*street, "intended_biens"), street)
+    meant = ["id_commune", "meant"]
+    respelt = _letters("transform(words, (old, at) -> if(at = place, intended, old))")
+    proposals = with_columns(joins.look_up(words, slips, ["word"]), meant=respelt)
+    attested = proposals.join(streets.toDF(*meant, "correction", "intended_biens"), meant)
+    doubt = f"pow(greatest({_TELLING_LENGTH} / length(intended), 1), 3)"
     best = materialise(
         with_columns(attested, evidence="intended_biens * intended_communes")
         .where(f"evidence >= {dominance:d} * biens * communes")
         # Another letter makes another real name far more often than the other slips do.
-        .where(f"intended_biens >= biens * if(wrong_letter, {dominance:d}, 1)")
-        .groupBy("id_commune", "spelling")
-        .agg(*named(correction="max_by(correction, struct(evidence, correction))"))
+        .where(f"intended_biens >= biens * if(wrong_letter, {dominance:d}, 1) * {doubt}")
+        .groupBy(*_STREET)
+        .agg(*named(best="max(struct(evidence, correction, meant))"))
+        .select(*_STREET, "best.correction", "best.meant")
     )
-    # A spelling that is itself corrected is no standard for another.
-    return best.join(best.select("id_commune", "spelling").toDF(*street), street, "left_anti")
+    # A street that is itself corrected is no standard for another.
+    return best.join(best.select(*_STREET).toDF(*meant), meant, "left_anti")
 
 
 def _likely_slips(vocabulary: DataFrame, dominance: int) -> DataFrame:
     """Each rare `word` with the `intended` words that one missing, added, swapped or `wrong_letter` would explain.
 
     A wrong letter points to the commonest word with another letter in its place. Every join has a side that
-    holds each form once, so the result grows only with the length of the vocabulary.
+    holds each form once, so the result grows only with the length of the vocabulary. Words with digits tell streets
+    apart, as in 8 MAI and 9 MAI, and have no slips.
     """
-    words = vocabulary.where(text.matches("word", _CORRECTABLE_WORD))
+    words = vocabulary.where(text.matches("word", r"\p{L}++"))
 
     def forms(from_place_on: str) -> DataFrame:
-        changed = f"transform(sequence(1, length(word)), at -> concat(left(word, at - 1), {from_place_on}))"
+        changed = f"transform(sequence(1, length(word)), at -> xxhash64(concat(left(word, at - 1), {from_place_on})))"
         return words.selectExpr("*", f"explode(array_distinct({changed})) AS form")
 
     def explain(written: DataFrame, intended: DataFrame, wrong_letter: bool = False) -> DataFrame:
         intended = intended.selectExpr("word AS intended", "communes AS intended_communes", "form")
         return written.join(intended, "form").drop("form", "uses").withColumn("wrong_letter", F.lit(wrong_letter))
 
-    unchanged = words.selectExpr("*", "word AS form")
+    unchanged = words.selectExpr("*", "xxhash64(word) AS form")
     shortened = forms("substr(word, at + 1)")
     swapped = forms("reverse(substr(word, at, 2)), substr(word, at + 2)")
     masked = forms("'?', substr(word, at + 1)")

@@ -98,6 +98,23 @@ def test_street_forms_merge_but_lookalike_streets_do_not(spark, data, out):
     assert rows(standard, "count(*)", "count_if(voie = 'DES PEUPLIERS')") == [(len(bien) + 3, 17)]
 
 
+def test_short_joined_and_accented_words_merge_and_dashed_names_stay_apart(spark, data):
+    # The misspellings are made up for the test.
+    merged = {
+        "SAINT-EXUPRY": "SAINT-EXUPERY",
+        "DE L'EGLSE": "DE L'EGLISE",
+        "DES LILS": "DES LILAS",
+        "DESPEUPLIERS": "DES PEUPLIERS",
+        "DU GÉNÉRAL LECLERC": "DU GENERAL LECLERC",
+        "DES ORMES - FOND DE COUR": "DES ORMES",
+        "AB" * 40: "AB" * 40 + "C",
+    }
+    apart = ["ZAC - LES PINS", "ZAC - DU PORT", "VOIE B", "DE GENERAL LECLERC"]
+    streets = [*merged, *apart, *[*merged.values(), "VOIE A"] * 20]
+    names = resolution.standardise_street_names(spark, write_warehouse(data, bien=[home(1, voie=it) for it in streets]))
+    assert dict(rows(names.where("change <> 'none'"), "voie", "standard_voie")) == merged
+
+
 def test_orphan_properties_are_placed_by_key_form_or_by_an_unshared_postcode(spark, data):
     placed = [("06088", "06000"), ("06029", "06400"), ("75101", "06400")]
     orphans = {
