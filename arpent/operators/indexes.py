@@ -4,10 +4,11 @@ Spark reduces the sales to the sums that the normal equations need. What is left
 or quarter, so its size follows the calendar and not the number of sales.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -35,28 +36,16 @@ def mix_adjusted_index(market: Market, base: date = BASE_DAY) -> DataFrame:
     sales = market.at_market_price().where_sale(IS_DATED).where_property("id_commune IS NOT NULL").sales()
     sums = named(sales="count(*)", log_prices="sum(ln(double(price) / double(area)))")
     cells = materialise(sales.groupBy("id_commune", *named(month=SALE_MONTH)).agg(*sums))
-    months = sorted(row.month for row in cells.select("month").distinct().collect())
-    calendar = ", ".join(f"DATE '{month}'" for month in months) or "date(NULL)"
-
     commune = Window.partitionBy("id_commune")
-    cells = cells.withColumns(
-        {
-            "share": F.col("sales") / F.sum("sales").over(commune),
-            "commune_log_prices": F.sum("log_prices").over(commune),
-            "commune_sales": F.map_from_entries(F.collect_list(F.struct("month", "sales")).over(commune)),
-        }
-    )
-    sales_by_month = F.expr(f"transform(array({calendar}), other -> double(coalesce(commune_sales[other], 0)))")
-    equations = cells.groupBy("month").agg(
-        *named(sales="sum(sales)", excess="sum(log_prices - share * commune_log_prices)"),
-        Summarizer.sum(array_to_vector(sales_by_month), F.col("share")).alias("overlap"),
-    )
-    rows = sorted(equations.collect(), key=lambda row: row.month)
-    overlap = np.array([row.overlap.toArray() for row in rows])
-    index = _solve_index(months, base.replace(day=1), overlap, np.array([row.excess for row in rows]))
+    mean = F.sum("log_prices").over(commune) / F.sum("sales").over(commune)
+    sums = named(sales="sum(sales)", excess="sum(log_prices - sales * mean)")
+    totals = sorted(cells.withColumn("mean", mean).groupBy("month").agg(*sums).collect())
+    months = [row.month for row in totals]
+    excess = np.array([row.excess for row in totals])
+    index = _solve_index(months, base.replace(day=1), _month_overlaps(cells, months), excess)
     return small_table(
         cells.sparkSession,
-        zip(months, (row.sales for row in rows), index),
+        zip(months, (row.sales for row in totals), index),
         "sale_month date, nombre_ventes bigint, price_index double",
     )
 
@@ -127,6 +116,28 @@ def price_factors(market: Market, min_sales: int = 30) -> DataFrame:
     )
 
 
+def _month_overlaps(cells: DataFrame, months: list[date]) -> np.ndarray:
+    """The sum over municipalities of the outer product of their monthly sales, divided by their total.
+
+    Each municipality is one sparse vector. A task adds up the products of its own, and their rows are summed once.
+    """
+    calendar = np.array(months, "datetime64[D]")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overlaps = np.zeros((len(calendar), len(calendar)))
+        for vector in (row.values for batch in batches for row in batch["vector"]):
+            places = calendar.searchsorted(vector.field("month").to_numpy(zero_copy_only=False))
+            sales = vector.field("sales").to_numpy()
+            overlaps[np.ix_(places, places)] += np.outer(sales, sales / sales.sum())
+        for place in np.flatnonzero(overlaps.any(axis=1)):
+            yield pa.record_batch({"place": [place], "overlap": [overlaps[place]]})
+
+    vectors = cells.groupBy("id_commune").agg(*named(vector="collect_list(struct(month, sales))")).select("vector")
+    partial_sums = vectors.mapInArrow(add_up, "place bigint, overlap array<double>")
+    rows = dict(partial_sums.groupBy("place").agg(Summarizer.sum(array_to_vector("overlap"))).collect())
+    return np.array([rows[place].toArray() for place in range(len(months))])
+
+
 def _covariance(one: str, other: str) -> str:
     return "cov_" + "_".join(sorted((one, other)))
 

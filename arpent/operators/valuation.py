@@ -32,7 +32,7 @@ FEATURES = {
 }
 _LOG_UNIT_PRICE = "ln(double(valeur_fonciere) / double(surface_reelle_bati))"
 
-# A unit price more than e^2.5, about twelve, times off the country's median is taken for a typing error.
+# A unit price more than e^2.5, about twelve, times off the country's median counts as only so far off.
 _MAX_LOG_DEVIATION = 2.5
 # A residual counts for no more than this in its place's effect.
 _MAX_RESIDUAL = 1.25
@@ -89,11 +89,11 @@ def describe_sales(market: Market) -> DataFrame:
 
 
 def fit(sales: DataFrame) -> PriceModel:
-    """Fit the model on those `describe_sales` rows that have a market price, without shuffling them."""
+    """Fit the model on all the `describe_sales` rows that have a market price, without shuffling them."""
     training = with_columns(sales.where(HAS_MARKET_PRICE), label=_LOG_UNIT_PRICE)
     overview = training.agg(*named(sales="count(*)", median="percentile_approx(label, 0.5)")).first()
     baseline = overview.median or 0.0
-    plausible = training.where(f"abs(label - ({baseline!r}D)) <= {_MAX_LOG_DEVIATION}")
+    plausible = with_columns(training, label=_clip("label", baseline, _MAX_LOG_DEVIATION))
 
     intercept, weights = baseline, {}
     if overview.sales > len(FEATURES):

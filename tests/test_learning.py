@@ -7,10 +7,13 @@ from datetime import date
 import numpy as np
 import pytest
 
+from arpent.operators import valuation
+from arpent.operators.market import Market
 from arpent.plans import learning
 from arpent.plans.analyses_sql import RESALE_GAINS
 from arpent.plans.questions_sql import IN_DEPARTMENT, SOLD
 from arpent.sources.store import Store
+from arpent.sources.tables import Warehouse
 from tests.support import assert_same_rows, duck, home, rows, sale, write_warehouse
 
 
@@ -152,3 +155,18 @@ def test_each_of_a_few_distinct_municipalities_gets_a_segment(spark, data, price
     )
     segments = [row[-1] for row in rows(learning.segment_communes(spark, data))]
     assert segments == [sorted(set(prices)).index(price) for price in prices]
+
+
+def test_the_mix_adjusted_index_follows_twenty_years_of_many_places(spark, data):
+    months = [date(2020 + number // 12, 1 + number % 12, 1) for number in range(240)]
+    bien = [home(place, str(place)) for place in range(1, 201)]
+    vente = [sale(1, place, day, place * (1000 + at)) for place in range(1, 201) for at, day in enumerate(months)]
+    index = learning.mix_adjusted_price_index(spark, write_warehouse(data, bien=bien, vente=vente))
+    assert_same_rows(index.collect(), [(day, 200, 100 + at / 10) for at, day in enumerate(months)], 1e-9)
+
+
+def test_an_extreme_price_is_clipped_and_still_learned_from(spark, data):
+    bien = [*map(home, range(9)), home(9, "06088")]
+    vente = [*(sale(key, key) for key in range(9)), sale(9, 9, price=90_000_000)]
+    sales = valuation.describe_sales(Market(Warehouse(spark, write_warehouse(data, bien=bien, vente=vente))))
+    assert rows(valuation.fit(sales).commune_effects, "id_commune") == [("06088",), ("75101",)]
