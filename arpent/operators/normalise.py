@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, spread, with_columns
+from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.functions import dates, numbers, text
 from arpent.model import AREA, BIEN, COMMUNE, PRICE, TYPE_LABELS, UNKNOWN_TYPE_LABEL, VENTE
 from arpent.operators import cleaning
-from arpent.operators.numbering import assign_ids
+from arpent.operators.numbering import assign_ids, sort_and_number
 from arpent.sheets import PROVENANCE, SALES, SUCCESSOR_CELL
 from arpent.sources.scratch import materialise
 
@@ -45,6 +45,12 @@ _MODEL_NAMES = {
     "nombre_de_lots": "nombre_lots",
 }
 
+# The number in a part file's name and the start of the piece of it that a task reads, both padded.
+_STORED_RUN = (
+    "concat(lpad(substr(substring_index(_metadata.file_name, '-', 2), 6), 8, '0'),"
+    " lpad(string(_metadata.file_block_start), 14, '0'))"
+)
+
 _REGION_CODE = text.pad_code("reg_code", text.REGION_WIDTH)
 _DEPARTMENT_CODE = text.pad_code("dep_code", text.DEPARTMENT_WIDTH)
 
@@ -145,18 +151,19 @@ def sort_out_sales(
 ) -> SortedSales:
     """Both the numbered and the rejected rows, stored in a single pass over the sheet's cells.
 
-    Ids start after `last_id` and follow the integer terms of `order_by`.
+    Ids start after `last_id` and follow the integer terms of `order_by`. The rows are shuffled once, into that
+    order, and each numbered one has its `run`: a name for its stored stretch of ids that sorts as they do.
     """
-    routed = route_sales(with_columns(spread(sales, "src_row"), blank=cleaning.is_blank_row(sales)), commune)
+    routed = route_sales(with_columns(sales, blank=cleaning.is_blank_row(sales)), commune)
     counted = with_columns(
-        assign_ids(routed, "position", order_by, counted="kept"),
+        sort_and_number(routed, sales.count(), "position", order_by, counted="kept"),
         position=f"position + {last_id:d}",
         rejected_cells=f"if(kept OR blank, NULL, array({', '.join(SALES.cells)}))",
     )
     stored = materialise(_as_model_rows(counted, "kept", "rejected_cells"))
     cells = {cell: f"rejected_cells[{place}]" for place, cell in enumerate(SALES.cells)}
     return SortedSales(
-        stored.where("kept").drop("kept", "rejected_cells"),
+        with_columns(stored, run=_STORED_RUN).where("kept").drop("kept", "rejected_cells"),
         stored.where("rejected_cells IS NOT NULL").select(*_provenance(sales), "id_commune", *named(**cells)),
     )
 

@@ -14,6 +14,8 @@ from arpent.sources.scratch import measured
 
 # A bigint is cut at these bits, so that no window sees more than 131,072 rows however the values are spread.
 _TIER_BITS = (47, 30, 13, 0)
+_BLOCKS = 100_000
+_MIN_BLOCK_BITS = 10
 
 
 def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str] = ("src_row",), counted: str = "true") -> DataFrame:
@@ -34,6 +36,32 @@ def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str] = ("src_row",
     return numbered.select(*map(identifier, rows.columns), *named(**{name: number}))
 
 
+def sort_and_number(
+    rows: DataFrame, total_rows: int, name: str, order_by: Sequence[str] = ("src_row",), counted: str = "true"
+) -> DataFrame:
+    """Like `assign_ids`, for rows that are wanted in order anyway: one shuffle cuts them into even, sorted ranges.
+
+    Counts per block of neighbouring positions say which task a block goes to and how many ids come before it.
+    Blocks widen with `total_rows`, so that they stay few enough to broadcast.
+    """
+    *outer, last = order_by
+    bits = max((total_rows // _BLOCKS).bit_length(), _MIN_BLOCK_BITS)
+    terms = [*outer, f"shiftright({last}, {bits})"]
+    block = {f"_block{place}": f"coalesce({term}, 0)" for place, term in enumerate(terms)}
+    placed = with_columns(rows, **block, _counted=f"if({counted}, 1L, 0L)")
+    blocks = placed.groupBy(*block).agg(*named(_rows="count(*)", _ids="sum(_counted)"))
+    for amount in ("_rows", "_ids"):
+        blocks = running_total(blocks, f"{amount}_through", amount, list(block))
+
+    tasks = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), (total_rows >> bits) + 1)
+    task = f"least(int((_rows_through - _rows) / {max(total_rows, 1)} * {tasks}), {tasks - 1})"
+    blocks = blocks.select(*block, *named(_task=task, _earlier="_ids_through - _ids"))
+    ranges = placed.join(broadcast_if_small(blocks), list(block)).repartitionById(tasks, F.col("_task"))
+    so_far = _so_far(["_task"], order_by)
+    number = F.when(F.col("_counted") == 1, F.min("_earlier").over(so_far) + F.sum("_counted").over(so_far))
+    return ranges.select(*map(identifier, rows.columns), number.alias(name))
+
+
 def running_total(rows: DataFrame, name: str, amount: str, order_by: Sequence[str]) -> DataFrame:
     """Add the sum of `amount` over each row and all rows before it, by integer terms that are unique together."""
     terms = [f"shiftright(bigint({term}), {bits})" for term in order_by for bits in _TIER_BITS]

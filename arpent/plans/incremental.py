@@ -1,7 +1,7 @@
 """Monthly preparation: each month's newly received sales are added without renumbering earlier ones."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 from itertools import batched
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError
+from arpent.frames import broadcast_if_small
 from arpent.model import BIEN, VENTE
 from arpent.operators import normalise
 from arpent.plans.preparation import known_communes
@@ -24,34 +25,45 @@ _BATCH_MONTH = "trunc(date(received_at), 'month')"
 def prepare_sales_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, before: date | None = None, runs: int = 2
 ) -> DataFrame:
-    """Add the months of arrival that `output_dir` doesn't have yet, oldest first, continuing the ids.
+    """Add the arrivals that `output_dir` doesn't have yet, month by month, oldest first, continuing the ids.
 
-    A month is added once, so pass `before` to leave out the one that is still filling. The backlog is
-    committed in `runs` steps, each with the months it finished and the last id it gave, so that a stop
-    loses at most one step. Writes `bien`, `vente`, `sale_origins` and `rejected_sales`, and returns every
-    stored sale with its month and source row.
+    A month that has grown since it was added gives its new rows, under the next free ids. To have ids strictly by
+    month and source row, pass `before` to leave out the month that is still filling. The backlog is committed in
+    `runs` steps, each with its months' row counts and the last id it gave, so that a stop loses at most one step.
+    Writes `bien`, `vente`, `sale_origins` and `rejected_sales`, and returns every stored sale with its month and
+    source row.
     """
     if runs < 1:
         raise InvalidOptionError(f"The number of runs must be at least 1, not {runs}.")
     sales, commune = read_sheet(spark, data_dir, SALES, "received_at"), known_communes(spark, data_dir)
     store = Store.for_job(spark, output_dir, "prepare_sales_incrementally")
 
-    received = sorted(month for (month,) in sales.selectExpr(_BATCH_MONTH).distinct().collect())
-    closed = [month for month in received if before is None or month < before.replace(day=1)]
-    backlog = [month for month in closed if month.isoformat() not in store.notes.get("batches", [])]
-    for months in batched(backlog, math.ceil(len(backlog) / runs) or 1):
-        _add_batches(store, sales, commune, months)
+    received = sorted(sales.groupBy(F.expr(_BATCH_MONTH)).count().collect())
+    backlog = [
+        (month, rows)
+        for month, rows in received
+        if (before is None or month < before.replace(day=1))
+        and rows != store.notes.get("batch_rows", {}).get(month.isoformat())
+    ]
+    for step in batched(backlog, math.ceil(len(backlog) / runs) or 1):
+        _add_batches(store, sales, commune, dict(step))
     if not store.version:
-        _add_batches(store, sales, commune, [])
+        _add_batches(store, sales, commune, {})
     return store.read("sale_origins")
 
 
-def _add_batches(store: Store, sales: DataFrame, commune: DataFrame, months: Sequence[date]) -> None:
-    arrivals = sales.where(F.expr(_BATCH_MONTH).isin(list(months)))
+def _add_batches(store: Store, sales: DataFrame, commune: DataFrame, month_rows: Mapping[date, int]) -> None:
+    months, finished = list(month_rows), store.notes.get("batches", [])
+    arrivals = sales.where(F.expr(_BATCH_MONTH).isin(months))
     if months:
         # The range says nothing new, but unlike the months it reaches the file scan.
         start, end = f"DATE '{months[0]}'", f"add_months(DATE '{months[-1]}', 1)"
         arrivals = arrivals.where(f"received_at >= {start} AND received_at < {end}")
+    if grown := [month for month in months if month.isoformat() in finished]:
+        kept = store.read("sale_origins").where(F.col("batch_month").isin(grown))
+        set_aside = store.read("rejected_sales").where(F.expr(_BATCH_MONTH).isin(grown))
+        handled = kept.select("src_row").union(set_aside.select("src_row"))
+        arrivals = arrivals.join(broadcast_if_small(handled), "src_row", "left_anti")
 
     last_id = store.notes.get("last_id", 0)
     order = [f"unix_date({_BATCH_MONTH})", "src_row"]
@@ -65,5 +77,9 @@ def _add_batches(store: Store, sales: DataFrame, commune: DataFrame, months: Seq
         "rejected_sales": rejected,
     }
     store.write_all(additions, append=True)
-    finished = [*store.notes.get("batches", []), *(month.isoformat() for month in months)]
-    store.commit(batches=finished, last_id=last_id + numbered.count())
+    counts = {month.isoformat(): rows for month, rows in month_rows.items()}
+    store.commit(
+        batches=sorted({*finished, *counts}),
+        batch_rows=store.notes.get("batch_rows", {}) | counts,
+        last_id=last_id + numbered.count(),
+    )

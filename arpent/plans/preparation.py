@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.frames import spread, union_all, with_columns
-from arpent.model import BIEN, VENTE, Model
+from arpent.model import BIEN, FACT_TABLES, VENTE, Model
 from arpent.operators import constraints, normalise, numbering, profile, sheet_quality
 from arpent.registry import job
 from arpent.session import run_together
@@ -56,14 +56,7 @@ def prepare_from_workbooks(
     folder's sheets. Returns each written sale with the file and row it came from.
     """
     store = Store.for_job(spark, output_dir, "prepare_from_workbooks")
-
-    def lookup_sheet(sheet: Sheet, workbook: str | None) -> DataFrame:
-        return workbooks.ingest_one(workbook, sheet, store) if workbook else read_sheet(spark, data_dir, sheet)
-
-    uploads = workbooks.find_workbooks(spark, data_dir)
-    directory, census = lookup_sheet(DIRECTORY, directory_workbook), lookup_sheet(CENSUS, census_workbook)
-    sales = workbooks.ingest(uploads, SALES, store).rows
-    prepared = prepare(sales, directory, census, store, order_by=["file_id", "src_row"])
+    prepared = prepare_uploads(data_dir, directory_workbook, census_workbook, store)
     return prepared.sales.select(
         "id_vente",
         "file_id",
@@ -77,6 +70,19 @@ def prepare_from_workbooks(
     )
 
 
+def prepare_uploads(data_dir: str, directory_workbook: str | None, census_workbook: str | None, store: Store) -> Prepared:
+    """`prepare` for sales workbooks. A directory or census that can't be used fails before anything is written."""
+    spark = store.spark
+
+    def lookup_sheet(sheet: Sheet, workbook: str | None) -> DataFrame:
+        return workbooks.ingest_one(spark, workbook, sheet) if workbook else read_sheet(spark, data_dir, sheet)
+
+    uploads = workbooks.find_workbooks(spark, data_dir)
+    directory, census = lookup_sheet(DIRECTORY, directory_workbook), lookup_sheet(CENSUS, census_workbook)
+    sales = workbooks.ingest(uploads, SALES, store).rows
+    return prepare(sales, directory, census, store, order_by=["file_id", "src_row"])
+
+
 def prepare(
     sales: DataFrame, directory: DataFrame, census: DataFrame, store: Store, order_by: Sequence[str] = ("src_row",)
 ) -> Prepared:
@@ -102,11 +108,12 @@ def prepare(
     }
     constraints.require_integrity(model)
 
+    in_runs = model | {table.name: numbered.select(*table.columns, "run") for table in FACT_TABLES}
     counts, *_ = run_together(
         spark,
         [
             profile.row_counts(model, "rows").collect,
-            partial(csv_files.write_tables, model, store.reserve(csv_files.CSV_ENTRY), in_key_order=True),
+            partial(csv_files.write_tables, in_runs, store.reserve(csv_files.CSV_ENTRY), in_key_order=True),
             partial(_set_aside, rejected, store),
         ],
     )

@@ -28,10 +28,11 @@ RECORD_SCHEMA = "delivery_id bigint, file_name string, line_no bigint, record_te
 _MAX_RECORDS_PER_PART = 2_000_000
 
 
-def write_rows(rows: DataFrame, path: str) -> None:
+def write_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write rows in the exchange format to a new folder. Even without rows there is a header."""
     first = rows.columns[0]
-    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(maxRecordsPerFile=_MAX_RECORDS_PER_PART).csv(
+    writer = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.partitionBy(*partition_by)
+    writer.options(maxRecordsPerFile=_MAX_RECORDS_PER_PART).csv(
         path,
         header=True,
         emptyValue="",
@@ -43,11 +44,20 @@ def write_rows(rows: DataFrame, path: str) -> None:
 
 
 def write_tables(model: Model, folder: str, in_key_order: bool = False) -> None:
-    """Write the model's columns, and no others, as seven CSV tables in a new folder."""
+    """Write the model's columns, and no others, as seven CSV tables in a new folder.
+
+    A table with a column `run`, whose values name stretches of keys in their order, gets into key order without a
+    shuffle: each run's parts are named after it.
+    """
 
     def write(table: Table) -> None:
-        rows = model[table.name].select(*table.columns)
-        write_rows(in_order(rows, table.key) if in_key_order else rows, f"{folder}/{table.file_name}")
+        stored, path = model[table.name], f"{folder}/{table.file_name}"
+        rows = stored.select(*table.columns)
+        if in_key_order and "run" in stored.columns and not stored.isEmpty():
+            write_rows(stored.select(*table.columns, "run").sortWithinPartitions("run", table.key), path, "run")
+            files.lift_parts(stored.sparkSession, path)
+        else:
+            write_rows(in_order(rows, table.key) if in_key_order else rows, path)
 
     run_together(model["vente"].sparkSession, [partial(write, table) for table in TABLES])
 

@@ -57,6 +57,17 @@ def create_text(spark: SparkSession, location: str, text: str) -> bool:
     return not file_system.exists(path) and file_system.rename(draft, path)
 
 
+def lift_parts(spark: SparkSession, folder: str) -> None:
+    """Flatten a partitioned folder that this run has just written, numbering its parts in the partitions' order."""
+    file_system, pattern = _resolve(spark, f"{folder}/*=*/part-*")
+    parts = [status.getPath() for status in file_system.globStatus(pattern)]
+    for number, part in enumerate(parts):
+        if not file_system.rename(part, _resolve(spark, f"{folder}/part-{number:08d}{part.getName()[4:]}")[1]):
+            raise OSError(f"{part.toString()} could not be renamed.")
+        if not file_system.listStatus(part.getParent()):
+            file_system.delete(part.getParent(), False)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)

@@ -16,7 +16,7 @@ from arpent.frames import broadcast_if_small, with_columns
 from arpent.functions.text import literal
 from arpent.sheets import BUYER_HEADER, Sheet
 from arpent.sources import files, tables, xlsx
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import materialise, temporary_folder
 from arpent.sources.store import Store
 
 # The reader travels with the tasks, so executors need no copy of this package.
@@ -40,16 +40,21 @@ class Intake(NamedTuple):
     refused: DataFrame
 
 
-def find_workbooks(spark: SparkSession, location: str) -> DataFrame:
-    """The workbooks of a folder's `workbook` table, or else its XLSX files, or one XLSX file.
-
-    Files are numbered from 1 in the order of their names.
-    """
+def locate(spark: SparkSession, location: str) -> str:
+    """Where a location's workbooks are: one XLSX file, a folder's `workbook` table, or else its XLSX files."""
     is_file = str(location).endswith(".xlsx")
     if not is_file and tables.has_table(spark, location, WORKBOOK_TABLE):
-        return tables.read_table(spark, location, WORKBOOK_TABLE, WORKBOOK_SCHEMA)
-    if not files.any_match(spark, location if is_file else f"{location}/*.xlsx"):
+        return tables.table_path(location, WORKBOOK_TABLE)
+    pattern = str(location) if is_file else f"{location}/*.xlsx"
+    if not files.any_match(spark, pattern):
         raise MissingInputError(f"No {WORKBOOK_TABLE} table and no XLSX files at {location}")
+    return pattern
+
+
+def find_workbooks(spark: SparkSession, location: str) -> DataFrame:
+    """The workbooks that `locate` finds. Files are numbered from 1 in the order of their names."""
+    if not locate(spark, location).endswith(".xlsx"):
+        return tables.read_table(spark, location, WORKBOOK_TABLE, WORKBOOK_SCHEMA)
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(str(location))
     # Only the names pass through this window, and Spark's file listing holds all of them already.
     ids = found.select("path", F.row_number().over(Window.orderBy("path")).cast("bigint").alias("file_id"))
@@ -80,9 +85,9 @@ def ingest(workbooks: DataFrame, sheet: Sheet, store: Store) -> Intake:
     return Intake(store.read(sheet.name), store.read(refused))
 
 
-def ingest_one(path: str, sheet: Sheet, store: Store) -> DataFrame:
+def ingest_one(spark: SparkSession, path: str, sheet: Sheet) -> DataFrame:
     """The rows of a single workbook that a job can't do without; its refusal is an error."""
-    intake = ingest(find_workbooks(store.spark, path), sheet, store)
+    intake = ingest(find_workbooks(spark, path), sheet, Store(spark, temporary_folder(spark)))
     refusal = intake.refused.first()
     if refusal and refusal.missing_columns:
         raise MissingColumnsError(f"{refusal.file_name} lacks required columns: {refusal.missing_columns}")
@@ -97,10 +102,12 @@ def _decode(workbooks: DataFrame, sheet: Sheet, with_rows: bool) -> DataFrame:
     schema = StructType.fromDDL(f"file_id bigint, file_name string, headers array<string>, src_row bigint, {cells}")
     required = list(sheet.headers.values())
 
-    # Decoding costs far more than moving the bytes, so the files are first spread over all cores.
+    # Decoding costs far more than moving the bytes, so a scan of too few tasks is first spread over all cores.
     workbooks = workbooks.select("file_id", "file_name", "file_bytes")
-    tasks = max(workbooks.sparkSession.sparkContext.defaultParallelism, workbooks.rdd.getNumPartitions())
-    decoded = workbooks.repartition(tasks, "file_id").mapInArrow(_reader(schema, required, with_rows), schema)
+    cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    if workbooks.rdd.getNumPartitions() < cores:
+        workbooks = workbooks.repartition(cores, "file_id")
+    decoded = workbooks.mapInArrow(_reader(schema, required, with_rows), schema)
 
     absent = f"sort_array(array_except(array({', '.join(map(literal, required))}), headers))"
     return with_columns(

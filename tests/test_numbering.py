@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 
 from arpent.frames import small_table
-from arpent.operators.numbering import assign_ids, running_total
+from arpent.operators.numbering import assign_ids, running_total, sort_and_number
 from tests.support import nothing_is_small, rows
 
 
@@ -35,6 +35,14 @@ def test_rows_that_are_not_counted_keep_their_place_without_an_id(spark):
     assert rows(numbered) == [(place, {63: 1, 130: 2, 131: 3}.get(place)) for place in range(200)]
 
 
+def test_sorting_gives_the_same_ids_in_order(spark):
+    places = [(file_id, row * 37) for file_id in (-3, 2**40) for row in range(-1_500, 1_500)]
+    table = small_table(spark, places, "file_id bigint, src_row bigint").repartition(5)
+    options = "id", ["file_id", "src_row"], "src_row % 3 <> 0"
+    numbered = sort_and_number(table, len(places), *options)
+    assert list(map(tuple, numbered.collect())) == rows(assign_ids(table, *options))
+
+
 def test_running_total(spark):
     amounts = [(turn * 5000, turn % 4) for turn in range(30)]
     totals = running_total(small_table(spark, amounts, "turn bigint, amount bigint"), "total", "amount", ["turn"])

@@ -1,5 +1,6 @@
 """From sheets to the seven tables. The untidy rows and the buyer are made up for the tests."""
 
+import csv
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,7 @@ from arpent.errors import IntegrityError, MissingColumnsError, MissingInputError
 from arpent.functions.records import BYTE_ORDER_MARK
 from arpent.operators import normalise
 from arpent.plans import cells, delivered_files, flow, incremental, loading, preparation, questions
-from arpent.sources import catalog
+from arpent.sources import catalog, csv_files
 from arpent.sources.store import Store
 from arpent.sources.tables import table_path
 from tests.support import (
@@ -140,6 +141,28 @@ def test_monthly_batches_continue_the_ids_across_stops(spark, data, out):
     assert not holds_text(out, BUYER)
 
 
+def test_rows_that_arrive_in_a_month_already_added_are_not_lost(spark, data, out):
+    early = [raw_sale(1, received_at="2020-02-03"), raw_sale(2, received_at="2020-02-03", code_commune="999")]
+    late = [raw_sale(3, received_at="2020-02-20"), raw_sale(4, received_at="2020-03-01")]
+    for sales in (early, early + late, early + late):
+        stored = incremental.prepare_sales_incrementally(spark, write_sheets(data, sales), out, runs=1)
+    assert rows(stored, "id_vente", "month(batch_month)", "src_row") == [(1, 2, 1), (2, 2, 3), (3, 3, 4)]
+    store = Store(spark, out)
+    assert (store.version, rows(store.read("rejected_sales"), "src_row")) == (2, [(2,)])
+
+
+def test_csv_parts_are_in_key_order_without_sorting_the_sales_again(spark, sample_dir, out, monkeypatch):
+    sorted_keys = []
+    monkeypatch.setattr(csv_files, "in_order", lambda table, key: sorted_keys.append(key) or table.orderBy(key))
+    preparation.prepare_model(spark, sample_dir, out)
+    assert not {"id_bien", "id_vente"} & set(sorted_keys)
+    store = Store(spark, out)
+    for name in ("bien", "vente"):
+        parts = sorted(Path(store.path("csv").removeprefix("file:"), f"{name}.csv").glob("[!._]*"))
+        ids = [int(fields[0]) for part in parts for fields in list(csv.reader(part.open(), delimiter=";"))[1:]]
+        assert len(parts) > 1 and ids == list(range(1, store.notes["rows"][name] + 1))
+
+
 def test_the_flow_resumes_after_each_stage_without_redoing_any(spark, data, out):
     write_sheets(data, SALES)
     for _ in flow.STAGES:
