@@ -13,6 +13,10 @@ class MissingColumnsError(ArpentError, ValueError):
     """An input lacks columns that the job needs."""
 
 
+class ChangedInputError(ArpentError):
+    """A stopped run can't be continued, because its input is no longer the same."""
+
+
 class IntegrityError(ArpentError):
     """Rows break a key, a relation or a limit of the model."""
 

@@ -1,18 +1,22 @@
-"""The whole flow, from the raw sheets through clean files and a checked warehouse to the market answers."""
+"""The whole flow, from the raw sheets or workbooks through clean files and a checked warehouse to the market answers."""
 
 import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.errors import ChangedInputError
 from arpent.model import CONSTRAINTS, TABLES
 from arpent.operators import constraints, deliveries
+from arpent.operators.report import describe_answers
 from arpent.plans import delivered_files, preparation, questions
 from arpent.registry import job
-from arpent.sheets import SHEETS
-from arpent.sources import catalog, csv_files, scratch
+from arpent.sheets import CENSUS, DIRECTORY, SHEETS
+from arpent.sources import catalog, csv_files, scratch, workbooks
 from arpent.sources.store import Store
-from arpent.sources.tables import read_sheet
+from arpent.sources.tables import input_signature, read_sheet, table_path
 
 log = logging.getLogger(__name__)
 
@@ -26,14 +30,51 @@ def sheets_to_price_ranking(
     """Prepare, verify, publish and analyse the source sheets, and return the ten dearest departments.
 
     Each stage commits to its own subfolder of `output_dir`: clean, verification, warehouse and report. Run
-    again with the same folder, the flow skips the stages that are finished. Verification findings are
-    reported but stop nothing; only the integrity gate does.
+    again with the same folder, the flow skips the stages that are finished, and refuses input files other than
+    those it began with. Verification findings are reported but stop nothing; only the integrity gate does.
     """
-    root = output_dir or scratch.new_folder(spark, "sheets_to_price_ranking")
+    prepare = partial(preparation.prepare, *(read_sheet(spark, data_dir, sheet) for sheet in SHEETS))
+    inputs = [table_path(data_dir, sheet.name) for sheet in SHEETS]
+    report = _run(spark, inputs, prepare, output_dir or scratch.new_folder(spark, "sheets_to_price_ranking"), schema)
+    return report.read("top_departments_by_price_m2").orderBy(F.desc("prix_moyen_m2"), "code_departement")
+
+
+@job
+def workbooks_to_market_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    directory_workbook: str | None = None,
+    census_workbook: str | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Go from the sales, directory and census workbooks to a verified warehouse and the twelve market answers.
+
+    `data_dir` is one XLSX file of sales or a folder of workbooks. The directory and the census come from their own
+    workbooks if these are given, else from the folder's sheets. The stages, and how they resume, are those of
+    `sheets_to_price_ranking`. Returns one row per answer.
+    """
+    prepare = partial(preparation.prepare_uploads, data_dir, directory_workbook, census_workbook)
+    inputs = [
+        workbooks.locate(spark, data_dir),
+        directory_workbook or table_path(data_dir, DIRECTORY.name),
+        census_workbook or table_path(data_dir, CENSUS.name),
+    ]
+    report = _run(spark, inputs, prepare, output_dir or scratch.new_folder(spark, "workbooks_to_market_report"), schema)
+    return describe_answers({name: report.read(name) for name in report.notes["questions"]})
+
+
+def _run(
+    spark: SparkSession, inputs: Sequence[str], prepare: Callable[[Store], object], root: str, schema: str | None
+) -> Store:
+    """Run the stages that aren't finished, and return the folder of answers."""
     clean, verification, warehouse, report = (Store(spark, f"{root}/{stage}") for stage in STAGES)
+    signature = input_signature(spark, inputs)
+    if clean.notes.setdefault("input_signature", signature) != signature:
+        raise ChangedInputError(f"{root} was begun with other input files; give a new output folder.")
 
     if _is_due(clean):
-        preparation.prepare(*(read_sheet(spark, data_dir, sheet) for sheet in SHEETS), clean)
+        prepare(clean)
     if _is_due(verification):
         delivered_files.verify_clean_files(spark, clean.folder, verification.folder)
     if _is_due(warehouse):
@@ -41,9 +82,7 @@ def sheets_to_price_ranking(
     _publish(warehouse, schema or warehouse.notes["schema"])
     if _is_due(report):
         questions.market_report(spark, warehouse.folder, report.folder)
-
-    ranking = Store(spark, report.folder).read("top_departments_by_price_m2")
-    return ranking.orderBy(F.desc("prix_moyen_m2"), "code_departement")
+    return Store(spark, report.folder)
 
 
 def _is_due(stage: Store) -> bool:

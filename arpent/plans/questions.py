@@ -32,7 +32,7 @@ def market_report(
     """Answer all twelve questions on the same state of the warehouse, and publish each under its job's name."""
     store = Store.for_job(spark, output_dir, "market_report")
     answers = store.write_all(report.answer_all(open_market(spark, data_dir), year))
-    store.commit()
+    store.commit(questions=list(answers))
     return report.describe_answers(answers)
 
 

@@ -1,6 +1,6 @@
 """Input tables. A data folder holds `<name>.parquet` files or folders, or is the output of another job."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,16 @@ def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet, *also_needed: s
     return require_columns(read_table(spark, data_dir, sheet.name), ["src_row", *sheet.cells, *also_needed], sheet.name)
 
 
+def input_signature(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A text that changes when a file under one of the locations is added, removed or written to. None is read."""
+    for location in locations:
+        if not files.any_match(spark, location):
+            raise MissingInputError(f"Input not found: {location}")
+    listing = spark.read.load(list(map(str, locations)), "binaryFile", recursiveFileLookup=True)
+    count, digest = listing.selectExpr("count(*)", "sum(xxhash64(path, length, modificationTime)::decimal(20))").first()
+    return f"{count} files, digest {digest}"
+
+
 class Warehouse(Mapping):
     """The seven typed tables of a data folder. Each is opened on first use and then stays as it was.
 

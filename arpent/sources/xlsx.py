@@ -6,6 +6,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache
@@ -58,10 +59,12 @@ class FirstTab:
             return None
         if kind == "s":
             return self._shared[int(value)]
-        if kind == "n":
-            return self._moment(value) if cell.get("s", "0") in self._date_styles else _number(value)
-        if kind == "d":
-            return datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds")
+        # A value that isn't what its kind promises, such as a time without a day, stays as it is stored.
+        with suppress(ValueError, ArithmeticError):
+            if kind == "n":
+                return self._moment(value) if cell.get("s", "0") in self._date_styles else _number(value)
+            if kind == "d":
+                return datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds")
         return str(value == "1") if kind == "b" else value
 
     def _string(self, item: ElementTree.Element) -> str:

@@ -2,22 +2,32 @@
 
 import io
 import zipfile
+from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape
 
 import pyarrow.parquet as pq
 import pytest
 
-from arpent.errors import MissingColumnsError, MissingInputError
+from arpent.errors import ChangedInputError, MissingColumnsError, MissingInputError
 from arpent.model import BIEN, INTEGER, POPULATION, TEXT
-from arpent.plans import preparation
+from arpent.plans import flow, preparation
 from arpent.sheets import BUYER_HEADER, CENSUS, DIRECTORY, SALES
 from arpent.sources import csv_files
 from arpent.sources.store import Store
 from arpent.sources.tables import table_path
 from arpent.sources.workbooks import MISSING_CELLS
 from arpent.sources.xlsx import FirstTab
-from tests.support import BUYER, DIRECTORY_ROWS, holds_text, raw_sale, rows, write_parquet, write_sheets
+from tests.support import (
+    BUYER,
+    DIRECTORY_ROWS,
+    holds_text,
+    raw_sale,
+    rows,
+    stopped_at_commit,
+    write_parquet,
+    write_sheets,
+)
 
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -92,6 +102,9 @@ def upload(folder: str, *contents: bytes) -> str:
         ('s="2"><v>43832.604166666664</v>', "2020-01-02 14:30:00"),
         ('s="1"><v>99999999</v>', "99999999"),
         ('t="d"><v>2020-01-02</v>', "2020-01-02 00:00:00"),
+        ('t="d"><v>10:30:00</v>', "10:30:00"),
+        ('s="1"><v>NaN</v>', "NaN"),
+        ("><v>12 m2</v>", "12 m2"),
         ('t="b"><v>1</v>', "True"),
         ('t="e"><v>#DIV/0!</v>', None),
         ('s="1">', None),
@@ -166,11 +179,37 @@ def test_three_kinds_of_workbook_files_become_the_seven_tables(spark, data, out,
     assert not holds_text(out, BUYER)
 
 
-def test_a_directory_workbook_must_have_its_columns(spark, data, tmp_path):
+def test_one_resumable_call_goes_from_three_files_to_the_answers(spark, data, out):
+    sales, directory, census = (Path(data, f"{name}.xlsx") for name in ("sales", "directory", "census"))
+    sales.write_bytes(sales_workbook(raw_sale(0), raw_sale(0), raw_sale(0, code_commune="999")))
+    directory.write_bytes(workbook(DIRECTORY.headers.values(), *(row[1:] for row in DIRECTORY_ROWS)))
+    census.write_bytes(workbook(CENSUS.headers.values(), ["6", "88", "20000", "0", "20000"]))
+    arguments = spark, str(sales), out, str(directory), str(census)
+
+    with stopped_at_commit(2):
+        flow.workbooks_to_market_report(*arguments)
+    answers = rows(flow.workbooks_to_market_report(*arguments), "question", "query_name", "headline")
+    assert (answers[0], answers[11]) == ((1, "sales_count", 2), (12, "sales_per_thousand", Decimal("0.10")))
+    assert [Store(spark, f"{out}/{stage}").version for stage in flow.STAGES] == [1, 1, 1, 1]
+
+    sales.write_bytes(sales_workbook(raw_sale(0)))
+    with pytest.raises(ChangedInputError):
+        flow.workbooks_to_market_report(*arguments)
+
+
+def test_a_scan_with_enough_tasks_is_decoded_without_a_shuffle(spark, data, capsys):
+    files = spark.range(spark.sparkContext.defaultParallelism).selectExpr("id file_id", "'' file_name", "X'00' file_bytes")
+    files.write.parquet(table_path(data, "workbook"))
+    preparation.check_required_columns(spark, data).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_directory_workbook_must_have_its_columns(spark, data, out, tmp_path):
     directory = tmp_path / "directory.xlsx"
     directory.write_bytes(workbook(["reg_code", "dep_code", "dep_nom", "com_code"]))
     with pytest.raises(MissingColumnsError, match="com_nom, reg_nom"):
-        preparation.prepare_from_workbooks(spark, upload(write_sheets(data)), directory_workbook=str(directory))
+        preparation.prepare_from_workbooks(spark, upload(write_sheets(data)), out, str(directory))
+    assert not Path(out).exists()
 
 
 def test_a_folder_without_workbooks_is_an_error(spark, data):
