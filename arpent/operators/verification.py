@@ -13,16 +13,17 @@ from arpent.sources.scratch import materialise
 ACCEPTED = "VALIDÉ"
 REFUSED = "ÉCHEC"
 
-ERROR_KINDS = (
-    "missing_files",
-    "bad_layouts",
-    "bad_volumes",
-    "bad_keys",
-    "bad_relations",
-    "sensitive",
-    "bad_dates",
-    "bad_types",
-)
+# Each kind of error, with what the report says of a delivery that has none.
+ERROR_KINDS = {
+    "missing_files": "no file is missing",
+    "bad_layouts": "no header differs from the model",
+    "bad_volumes": "no file differs from its announced volume",
+    "bad_keys": "no blank or repeated key found",
+    "bad_relations": "no orphan found",
+    "sensitive": "no column names the buyer",
+    "bad_dates": "no fault found in the dates or their period",
+    "bad_types": "no fault found in the property types",
+}
 
 _TABLE = ["delivery_id", "table_name"]
 _KEY_COLUMNS = list(dict.fromkeys(table.key for table in TABLES))
@@ -76,12 +77,18 @@ def volume_report(files: DataFrame) -> DataFrame:
 
 
 def text_report(files: DataFrame, errors: DataFrame) -> DataFrame:
-    """The lines of a report for people: each delivery's verdict followed by its errors."""
-    headings = verdicts(files, errors).selectExpr(
-        "delivery_id", "format_string('Delivery %d: %s', delivery_id, verdict) AS line"
-    )
-    details = errors.selectExpr("delivery_id", "kind", "format_string('  %s: %s', kind, message) AS line")
-    return union_all([headings, details]).orderBy("delivery_id", "kind", "line").select("line")
+    """The lines of a report for people: each delivery's verdict, its volumes, its errors and the checks it passed."""
+    passed = (f"if({kind} = 0, {text.literal(f'  passed: {check}')}, NULL)" for kind, check in ERROR_KINDS.items())
+    heading = "format_string('Delivery %d: %s', delivery_id, verdict)"
+    summary = struct_array([{"section": "0", "line": heading}, *({"section": "3", "line": line} for line in passed)])
+    expected = "coalesce(string(announced_rows), 'none')"
+    volume = f"format_string('  %s: %d rows, %s expected', table_name, csv_rows, {expected})"
+    sections = [
+        verdicts(files, errors).selectExpr("delivery_id", f"inline({summary})").where("line IS NOT NULL"),
+        files.select("delivery_id", *named(section="1", line=volume)),
+        errors.select("delivery_id", *named(section="2", line="format_string('  %s: %s', kind, message)")),
+    ]
+    return union_all(sections).orderBy("delivery_id", "section", "line").select("line")
 
 
 def _with_text_keys(cells: DataFrame) -> DataFrame:

@@ -137,11 +137,14 @@ def test_reports_are_written_before_a_strict_verification_fails(spark, data, out
         delivered_files.verify_clean_files(spark, data, out, volumes | {"vente": 5}, strict=True)
 
     store = Store(spark, out)
-    assert report_lines(store, "report") == [
-        "Delivery 1: ÉCHEC",
+    verdict, *lines = report_lines(store, "report")
+    assert verdict == "Delivery 1: ÉCHEC"
+    assert lines[6:9] == [
+        "  vente: 2 rows, 5 expected",
         "  bad_volumes: vente.csv has 2 records, 5 announced",
         "  missing_files: population_commune.csv is missing",
     ]
+    assert len(lines[9:]) == 6 and "  passed: no orphan found" in lines[9:]
     counts = report_lines(store, "row_counts")
     assert counts[0] == "delivery_id;table_name;csv_rows;expected_rows;status"
     assert {"1;bien;2;2;OK", "1;population_commune;0;;FAIL", "1;vente;2;5;FAIL"} < set(counts)
