@@ -72,7 +72,9 @@ def stream_distinct_sales(
     marked = sheet_quality.with_fingerprint(_arrivals(spark, data_dir, files_per_batch))
     keyed = cleaning.compose_commune_key(marked, "code_departement", "code_commune")
     cleaned = normalise.clean_sales(keyed.select("src_row", *_SALE, "voie", "fingerprint"))
-    distinct = drop_nearby_copies(cleaned, "fingerprint").dropDuplicates(["fingerprint"]).drop("fingerprint")
+    # A row whose required cells are all missing has no fingerprint, and is no sale.
+    filled = drop_nearby_copies(cleaned, "fingerprint").where("fingerprint IS NOT NULL")
+    distinct = filled.dropDuplicates(["fingerprint"]).drop("fingerprint")
 
     store = Store.for_job(spark, output_dir, "stream_distinct_sales")
     with runner.large_state(spark):
@@ -107,7 +109,7 @@ def stream_intake_quality(
 
 
 def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per non-null key within each Arrow batch.
+    """Keep one row per key within each Arrow batch.
 
     A stream's `dropDuplicates` reduces nothing before its shuffle, so without this step a row that was
     sent a billion times would reach one task a billion times.
@@ -115,7 +117,7 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]).drop_null(), value_set=batch[key]))
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
 
     return rows.mapInArrow(first_of_each, rows.schema)
 

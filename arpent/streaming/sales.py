@@ -1,11 +1,14 @@
 """Streams over the typed sale table. Properties and municipalities are those stored when a run starts."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import broadcast_if_small, in_order, named, with_columns
 from arpent.model import VENTE
-from arpent.operators.market import SALE_QUARTER, Market
+from arpent.operators import joins
+from arpent.operators.market import SALE_QUARTER
 from arpent.registry import job
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
@@ -27,15 +30,19 @@ def stream_active_communes(
     """Keep `active_communes` current: each municipality and quarter with `min_sales`, and the day it got there.
 
     A late sale can move that day, so the sales per day are stored too, and each batch recomputes the
-    quarters that it touches. The join runs inside the batch, where hot keys can be summed up or split.
+    quarters that it touches. The join runs inside the batch, where hot keys can be summed up or split. Its other
+    side is stored once per run in order of id, so that a batch reads only the range of properties it names.
     """
     warehouse = Warehouse(spark, data_dir)
     properties = warehouse["bien"].join(broadcast_if_small(warehouse["commune"]), "id_commune", "left_semi")
+    places = cache(lambda: materialise(in_order(properties.select("id_bien", "id_commune"), "id_bien")))
     store = Store.for_job(spark, output_dir, "stream_active_communes")
 
     def update(batch: DataFrame) -> None:
-        days = Market({"vente": batch, "bien": properties}).totals("id_commune", date_mutation="date_mutation")
-        days = with_columns(days, quarter_start=SALE_QUARTER).select(*_DAY, "sales")
+        sold = materialise(batch.groupBy("id_bien", "date_mutation").agg(*named(sales="count(*)")))
+        in_range = places().where(F.col("id_bien").between(*sold.agg(F.min("id_bien"), F.max("id_bien")).first()))
+        placed = with_columns(joins.look_up(in_range, sold, ["id_bien"]), quarter_start=SALE_QUARTER)
+        days = placed.groupBy(*_DAY).agg(*named(sales="sum(sales)"))
         if "daily_sales" in store:
             days = materialise(days)
             earlier = store.read("daily_sales").join(broadcast_if_small(days), _QUARTER, "left_semi")
@@ -43,7 +50,7 @@ def stream_active_communes(
         days = store.upsert("daily_sales", days, _DAY)
         store.upsert("active_communes", _active_quarters(days, min_sales), _QUARTER)
 
-    arrivals = _arrivals(spark, data_dir, files_per_batch).select("id_bien", "date_mutation", "valeur_fonciere")
+    arrivals = _arrivals(spark, data_dir, files_per_batch).select("id_bien", "date_mutation")
     runner.apply_batches(arrivals, store, update)
     return store.read("active_communes")
 

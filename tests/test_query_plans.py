@@ -1,16 +1,21 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from arpent.operators import normalise
 from arpent.operators.market import Market
-from arpent.plans import analyses, audits, cells, delivered_files, preparation, questions
+from arpent.plans import analyses, audits, cells, delivered_files, exports, preparation, questions
+from arpent.sources.scratch import materialise
+from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse, table_path
-from tests.support import home, nothing_is_small, settings, write_warehouse
+from arpent.streaming import sales as sale_streams
+from tests.support import column_types, home, nothing_is_small, rows, sale, settings, write_parquet, write_warehouse
 
 CLEANING_JOBS = [cells.clean_text, cells.pad_codes, cells.coerce_integers, cells.coerce_decimals, cells.coerce_dates]
 
@@ -32,7 +37,7 @@ def scan(plan_text: str, table: str) -> str:
 
 def steps_above(plan_text: str, line: str) -> list[str]:
     """The steps of a plan through which the rows of one of its lines pass."""
-    lines = plan_text.splitlines()
+    lines = [step for step in plan_text.splitlines() if re.match(r"[ :]*[+:]- ", step)]
     steps = [line]
     for earlier in reversed(lines[: lines.index(line)]):
         if re.search(r"\w", earlier).start() < re.search(r"\w", steps[-1]).start():
@@ -112,3 +117,38 @@ def test_all_key_checks_share_one_scan_of_each_table(plan):
 
 def test_building_the_properties_never_reads_the_buyer(plan):
     assert "nom_acquereur" not in plan(preparation.build_bien)
+
+
+def explain_and_store(table):
+    table.explain()
+    return materialise(table)
+
+
+def test_preparation_moves_the_sales_rows_once(spark, sample_dir, monkeypatch, capsys):
+    monkeypatch.setattr(normalise, "materialise", explain_and_store)
+    sales = spark.read.parquet(table_path(sample_dir, "raw_mutation"))
+    normalise.sort_out_sales(sales, preparation.known_communes(spark, sample_dir))
+    text = capsys.readouterr().out
+    wide_scan = next(line for line in text.splitlines() if "FileScan" in line and "valeur_fonciere" in line)
+    assert sum("Exchange" in step for step in steps_above(text, wide_scan)) == 1
+
+
+def test_refreshing_a_month_reads_only_its_dates(spark, sample_dir, monkeypatch, capsys):
+    write = Store.write_partitions
+    monkeypatch.setattr(Store, "write_partitions", lambda *arguments: arguments[2].explain() or write(*arguments))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        exports.sales_wide_table(spark, sample_dir, months=[date(2020, 2, 10)])
+    pushed = scan(capsys.readouterr().out, "vente")
+    assert "GreaterThanOrEqual(date_mutation,2020-02-01), LessThanOrEqual(date_mutation,2020-02-29)" in pushed
+
+
+def test_a_stream_reads_the_properties_once_for_all_its_batches(spark, data, monkeypatch, capsys):
+    for name, records in (("bien", [home(1), home(2)]), ("commune", [("75101",)])):
+        write_parquet(table_path(data, name), column_types(name), records)
+    for number in range(3):
+        write_parquet(f"{table_path(data, 'vente')}/{number}.parquet", column_types("vente"), [sale(number, number)])
+    monkeypatch.setattr(sale_streams, "materialise", explain_and_store)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        active = sale_streams.stream_active_communes(spark, data, files_per_batch=1, min_sales=2)
+    assert rows(active, "id_commune", "nombre_ventes") == [("75101", 2)]
+    assert columns_read(scan(capsys.readouterr().out, "bien")) == {"id_bien", "id_commune"}
