@@ -1,15 +1,15 @@
 """Deciding which deliveries may be loaded. A delivery is taken whole or not at all."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, is_small, named, union_all, with_columns
+from arpent.frames import broadcast_if_small, in_order, is_small, named, small_table, union_all, with_columns
 from arpent.model import BIEN, COMMUNE, FACT_TABLES, TABLES, VENTE, Model, Table
 from arpent.operators import joins, keys
 from arpent.operators.constraints import has_invalid_value
 from arpent.operators.deliveries import list_files, typed_tables
 from arpent.operators.numbering import running_total
-from arpent.sources.scratch import materialise, measured
+from arpent.sources.scratch import materialise
 
 # What can become of a delivery; the first that applies is its outcome.
 OUTCOMES = ("bad_layout", "bad_record", "violation", "loaded")
@@ -95,18 +95,30 @@ def count_additions(outcomes: DataFrame, added: Model, earlier_sales: int) -> Da
 def _repeating_deliveries(valid: Model, warehouse: Model) -> DataFrame:
     """The valid deliveries that find one of their ids taken.
 
-    A refused delivery blocks nobody, so each pass lets in those that are first on all their ids and refuses
-    their rivals, until no id is contested.
+    One shuffle reduces the ids to their distinct conflicts: sets of deliveries of which only one can be taken.
+    A refused delivery blocks nobody, so each turn depends on all before it, and the deliveries that have a
+    conflict are then gone through in order.
     """
-    claims = _contested(union_all(_claims(table, valid[table.name], warehouse[table.name]) for table in FACT_TABLES))
-    refused = [claims.select("delivery_id").where("false")]
-    while not claims.isEmpty():
-        waiting = claims.where("behind")
-        undecided = measured(waiting.select("delivery_id").distinct())
-        taken = joins.look_up(claims, undecided, ["delivery_id"], "left_anti")
-        refused.append(materialise(waiting.join(taken, _CLAIM, "left_semi").select("delivery_id").distinct()))
-        claims = _contested(joins.look_up(claims, refused[-1], ["delivery_id"], "left_anti"))
-    return union_all(refused)
+    claims = union_all(_claims(table, valid[table.name], warehouse[table.name]) for table in FACT_TABLES)
+    conflicts = (
+        claims.groupBy(*_CLAIM)
+        .agg(*named(rivals="sort_array(collect_set(delivery_id))", is_stored="any(delivery_id IS NULL)"))
+        .where("size(rivals) + int(is_stored) > 1")
+        .select("rivals", "is_stored")
+        .distinct()
+    )
+    turns = (
+        conflicts.select("is_stored", *named(conflict="xxhash64(rivals)", delivery_id="explode(rivals)"))
+        .groupBy("delivery_id")
+        .agg(*named(is_stored="any(is_stored)", conflicts="collect_set(conflict)"))
+    )
+    settled, refused = set(), []
+    for turn in in_order(materialise(turns), "delivery_id").toLocalIterator():
+        if turn.is_stored or not settled.isdisjoint(turn.conflicts):
+            refused.append((turn.delivery_id,))
+        else:
+            settled.update(turn.conflicts)
+    return small_table(claims.sparkSession, refused, "delivery_id bigint")
 
 
 def _claims(table: Table, offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -116,11 +128,3 @@ def _claims(table: Table, offered: DataFrame, stored: DataFrame) -> DataFrame:
         stored = stored.join(F.broadcast(offered), table.key, "left_semi")
     claims = union_all([offered, stored.distinct()])
     return claims.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("id"), "delivery_id")
-
-
-def _contested(claims: DataFrame) -> DataFrame:
-    """The claims that have a rival, stored. A valid delivery holds an id once, which bounds the window."""
-    rivals = Window.partitionBy(*_CLAIM)
-    in_turn = rivals.orderBy(F.asc_nulls_first("delivery_id"))
-    ranked = claims.withColumns({"behind": F.rank().over(in_turn) > 1, "rivals": F.count("*").over(rivals)})
-    return materialise(ranked.where("rivals > 1").select(*_CLAIM, "delivery_id", "behind"))

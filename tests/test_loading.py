@@ -137,3 +137,12 @@ def test_only_the_jobs_own_schema_is_reset_and_only_when_asked(spark, data, out)
         with pytest.raises(CatalogError):
             catalog.publish(Store(spark, out), "theirs", reset)
     assert rows(spark.table("theirs.vente")) == [(1,)]
+
+
+def test_a_long_chain_of_overlapping_deliveries_takes_few_jobs(spark, data):
+    write_deliveries(write_warehouse(data), {turn: delivery(ids=(10 + turn, 11 + turn)) for turn in range(100)})
+    spark.sparkContext.setJobGroup("chain", "overlapping deliveries")
+    outcomes = rows(loading.append_clean_files(spark, data), "delivery_id", "outcome")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert outcomes == [(turn, "duplicate_key" if turn % 2 else "appended") for turn in range(100)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 80
