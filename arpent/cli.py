@@ -28,7 +28,14 @@ from arpent.sources.scratch import materialise
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
 # Result columns that hold a check's outcome, with the value that passes.
-_PASSING = {"statut": checks.PASSED, "status": "OK", "verdict": verification.ACCEPTED, "blocks": False, "problem": None}
+_PASSING = {
+    "statut": checks.PASSED,
+    "status": "OK",
+    "state": "ok",
+    "verdict": verification.ACCEPTED,
+    "blocks": False,
+    "problem": None,
+}
 
 
 def _database(url: str) -> Database:
@@ -83,7 +90,10 @@ def build_parser(offered: Jobs | None = None) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
-    """Run one of the `offered` jobs, by default the listed ones. The status is 1 for a refusal or a failed check."""
+    """Run one job. The exit status is 1 if it refuses its input or one of its checks fails.
+
+    Other jobs may be `offered` in place of the listed ones; their results are never taken for checks.
+    """
     options = vars(build_parser(offered).parse_args(arguments))
     job, shown_rows, result_dir = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(message)s")
@@ -96,7 +106,7 @@ def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) ->
         print(f"{job.__name__}: {error}", file=sys.stderr)
         return 1
 
-    outcome = next((name for name in _PASSING if name in result.columns), None)
+    outcome = next((name for name in _PASSING if name in result.columns and not offered), None)
     if result_dir:
         result.write.parquet(result_dir)
         result = spark.read.schema(result.schema).parquet(result_dir)

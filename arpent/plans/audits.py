@@ -4,9 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent.errors import CatalogError
 from arpent.frames import small_table, union_all
 from arpent.model import EXPECTED_PERIOD, EXPECTED_ROWS, TABLES, Model, Period
-from arpent.operators import checks, constraints, deliveries, keys, profile
+from arpent.operators import checks, constraints, deliveries, drift, keys, profile
 from arpent.registry import job
 from arpent.sheets import SHEETS
 from arpent.sources import catalog, csv_files, database
@@ -33,17 +34,18 @@ def verify_database(
 ) -> DataFrame:
     """Run the acceptance checks that follow a load: structure, volumes, keys, relations, period, types, privacy.
 
-    Writes them as `checks`, beside the `type_distribution` and the `constraints` declared in `schema`, by
-    default the schema that the data folder was published as. With a `target`, the checks run on the tables of
-    that database, which by default should be as large as those of the data folder.
+    Writes them as `checks`, beside the `type_distribution` and the declared `constraints`, by default those of the
+    schema that the data folder was published as. With a `schema` or a `target`, everything is read from that
+    schema or database; by default a database's tables should be as large as those of the data folder.
     """
-    model, columns = _as_stored(spark, target or data_dir)
+    model, columns = _as_stored(spark, data_dir, schema, target)
+    declared = _declared(spark, schema or Store(spark, data_dir).notes.get("schema"), target)
     if target and not expected_rows:
         expected_rows = dict(profile.row_counts(Warehouse(spark, data_dir), "rows").collect())
     report = {
         "checks": checks.acceptance(model, columns, expected_rows or EXPECTED_ROWS, period),
         "type_distribution": checks.type_distribution(model),
-        "constraints": catalog.list_constraints(spark, schema or Store(spark, data_dir).notes.get("schema")),
+        "constraints": small_table(spark, declared, catalog.CONSTRAINT_COLUMNS),
     }
     store = Store.for_job(spark, output_dir, "verify_database")
     written = store.write_all(report)
@@ -51,6 +53,35 @@ def verify_database(
     return written["checks"]
 
 
+@job
+def audit_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema: str | None = None,
+    target: Database | None = None,
+) -> DataFrame:
+    """List the tables, columns and keys that a schema or database really holds, and how each departs from the model.
+
+    By default it audits the schema that the data folder was published as. In a `target` database, an integer column
+    whose range isn't enforced counts as changed. Writes `objects`, and their numbers against the model's as `totals`.
+    """
+    schema = schema or Store(spark, data_dir).notes.get("schema")
+    if not schema and not target:
+        raise CatalogError(f"{data_dir} was never published; name a schema or a database.")
+    tables = database.read_tables(spark, target) if target else catalog.stored_tables(spark, schema)
+    declared = _declared(spark, schema, target)
+    states = drift.compare_with_model(tables, declared, database.unbounded_integers(spark, target) if target else ())
+    objects = small_table(spark, states, "object_kind string, table_name string, object_name string, state string")
+    totals = small_table(spark, drift.count_objects(tables, declared), "subject string, expected int, observed int")
+    store = Store.for_job(spark, output_dir, "audit_schema")
+    written = store.write_all(
+        {"objects": drift.describe_objects(objects, tables), "totals": checks.with_status(totals, "observed = expected")}
+    )
+    store.commit()
+    return written["objects"]
+
+
 @job
 def integrity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether a model may be written, naming the first empty key, duplicate key or orphan that blocks it."""
@@ -87,9 +118,14 @@ def check_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the warehouse stores as many tables and columns as the model has, and count empty columns."""
-    return checks.check_structure(*_as_stored(spark, data_dir))
+def check_structure(
+    spark: SparkSession, data_dir: str, schema: str | None = None, target: Database | None = None
+) -> DataFrame:
+    """Check that the warehouse stores as many tables and columns as the model has, and count empty columns.
+
+    A data folder may hold other tables too. In a `schema` or a `target` database, every table counts.
+    """
+    return checks.check_structure(*_as_stored(spark, data_dir, schema, target))
 
 
 @job
@@ -148,13 +184,21 @@ def check_label_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_label_domain(Warehouse(spark, data_dir))
 
 
-def _as_stored(spark: SparkSession, location: str | Database) -> tuple[Model, checks.StoredColumns]:
-    """The seven tables and the columns really stored. A missing table is empty, so that an audit goes on."""
-    if isinstance(location, Database):
-        stored = database.read_tables(spark, location)
+def _as_stored(
+    spark: SparkSession, data_dir: str, schema: str | None = None, target: Database | None = None
+) -> tuple[Model, checks.StoredColumns]:
+    """The seven tables, and the columns of those really stored. A missing table is empty, so that an audit goes on."""
+    if target or schema:
+        stored = database.read_tables(spark, target) if target else catalog.stored_tables(spark, schema)
         columns = {name: rows.columns for name, rows in stored.items()}
     else:
-        stored = Warehouse(spark, location)
+        stored = Warehouse(spark, data_dir)
         columns = stored.stored_columns()
-    missing = {table.name: small_table(spark, [], table.ddl) for table in TABLES if table.name not in columns}
-    return {name: stored[name] for name in columns} | missing, columns
+    model = {it.name: stored[it.name] if it.name in columns else small_table(spark, [], it.ddl) for it in TABLES}
+    return model, columns
+
+
+def _declared(spark: SparkSession, schema: str | None, target: Database | None) -> list[tuple]:
+    if target:
+        return database.declared_constraints(spark, target)
+    return catalog.declared_constraints(spark, schema) if schema else []

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from arpent.errors import InvalidOptionError
 from arpent.frames import named, small_table, union_all
-from arpent.model import TABLES
-from arpent.operators import admission, deliveries, keys, merge, profile
+from arpent.model import TABLES, Model
+from arpent.operators import admission, deliveries, drift, keys, merge, profile
 from arpent.operators.admission import of_deliveries
 from arpent.registry import job
 from arpent.session import run_together
@@ -92,14 +92,11 @@ def publish_warehouse(
     to the table `set_aside`. With `reset` the schema is dropped and recreated; without a `schema` a new one
     is made, and noted in the output folder.
     """
-    records = csv_files.read_records(spark, data_dir)
-    typed = deliveries.typed_tables(records, materialise(deliveries.read_headers(records)))
+    typed, pooled = _pool(spark, data_dir)
     faulty = keys.stack(typed).where("fault IS NOT NULL")
-    pooled = merge.flag_superseded({name: rows.where("fault IS NULL") for name, rows in typed.items()})
 
     store = Store.for_job(spark, output_dir, "publish_warehouse")
-    tables = {table.name: pooled[table.name].where("NOT superseded").select(*table.columns) for table in TABLES}
-    store.write_all({**tables, "set_aside": faulty.select(*deliveries.RECORD)})
+    store.write_all({**_current(pooled), "set_aside": faulty.select(*deliveries.RECORD)})
     store.commit(schema=schema or store.notes.get("schema") or catalog.new_schema_name())
     published = catalog.publish(store, store.notes["schema"], reset)
 
@@ -111,3 +108,32 @@ def publish_warehouse(
         .join(profile.row_counts(published, "stored_rows"), "table_name")
         .fillna(0)
     )
+
+
+@job
+def reconcile_model_copies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
+    """Compare two copies of the seven tables key by key, and count per column where they disagree.
+
+    The target is the data folder's warehouse. The source is the warehouse of `source_dir`, by default what
+    `publish_warehouse` would make of the data folder's deliveries. Writes `one_sided_keys` and `differing_keys`.
+    """
+    source = Warehouse(spark, source_dir) if source_dir else _current(_pool(spark, data_dir)[1])
+    compared = materialise(drift.compare_copies(source, Warehouse(spark, data_dir)))
+    differing = compared.where("size(differing) > 0").select("table_name", "key", "differing")
+    store = Store.for_job(spark, output_dir, "reconcile_model_copies")
+    store.write_all({"one_sided_keys": drift.one_sided_keys(compared), "differing_keys": differing})
+    store.commit()
+    return drift.summarise_differences(compared)
+
+
+def _pool(spark: SparkSession, data_dir: str) -> tuple[Model, Model]:
+    """The typed rows of all soundly laid out files, and those without a fault, flagged if they are `superseded`."""
+    records = csv_files.read_records(spark, data_dir)
+    typed = deliveries.typed_tables(records, materialise(deliveries.read_headers(records)))
+    return typed, merge.flag_superseded({name: rows.where("fault IS NULL") for name, rows in typed.items()})
+
+
+def _current(pooled: Model) -> dict[str, DataFrame]:
+    return {table.name: pooled[table.name].where("NOT superseded").select(*table.columns) for table in TABLES}

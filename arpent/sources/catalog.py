@@ -15,6 +15,10 @@ from arpent.functions.text import identifier, literal
 from arpent.model import CONSTRAINTS, TABLES, Model
 from arpent.sources.store import Store
 
+CONSTRAINT_COLUMNS = (
+    "constraint_name string, constraint_type string, table_name string, column_name string, parent_table string"
+)
+
 _OWNED = "arpent.published"
 _NOT_NULL = "arpent.not_null"
 _CONSTRAINT = "arpent.constraint."
@@ -66,6 +70,13 @@ def read_schema(spark: SparkSession, schema: str) -> Model:
     return {table.name: spark.table(_quote(schema, table.name)) for table in TABLES}
 
 
+def stored_tables(spark: SparkSession, schema: str) -> Model:
+    """All base tables that the catalog lists in a schema, whether the model has them or not, in lower case."""
+    if not spark.catalog.databaseExists(_quote(schema)):
+        raise CatalogError(f"This session's catalog has no schema {schema}.")
+    return {name.lower(): spark.table(_quote(schema, name)) for name in _table_names(spark, schema)}
+
+
 def record_constraints(spark: SparkSession, schema: str) -> None:
     """Store the primary keys, their not-null marks and the foreign keys with the tables, once."""
     if declared_constraints(spark, schema):
@@ -83,7 +94,7 @@ def record_constraints(spark: SparkSession, schema: str) -> None:
 def declared_constraints(spark: SparkSession, schema: str) -> list[tuple]:
     """The constraints stored with a schema's tables, in the columns of `list_constraints`."""
     found = []
-    for table in published_tables(spark, schema):
+    for table in _table_names(spark, schema):
         for key, value in table_properties(spark, schema, table).items():
             if key.startswith(_CONSTRAINT):
                 name, details = key.removeprefix(_CONSTRAINT), json.loads(value)
@@ -93,17 +104,21 @@ def declared_constraints(spark: SparkSession, schema: str) -> list[tuple]:
 
 def list_constraints(spark: SparkSession, schema: str | None) -> DataFrame:
     """The declared constraints as a table; empty where there is no schema."""
-    return small_table(
-        spark,
-        declared_constraints(spark, schema) if schema else [],
-        "constraint_name string, constraint_type string, table_name string, column_name string, parent_table string",
-    )
+    return small_table(spark, declared_constraints(spark, schema) if schema else [], CONSTRAINT_COLUMNS)
 
 
 def table_properties(spark: SparkSession, schema: str, table: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {_quote(schema, table)}").collect())
 
 
+def _table_names(spark: SparkSession, schema: str) -> list[str]:
+    if not spark.catalog.databaseExists(_quote(schema)):
+        return []
+    views = {row.viewName for row in spark.sql(f"SHOW VIEWS IN {_quote(schema)}").collect() if not row.isTemporary}
+    listed = spark.sql(f"SHOW TABLES IN {_quote(schema)}").collect()
+    return [row.tableName for row in listed if not row.isTemporary and row.tableName not in views]
+
+
 def _drop_own_schema(spark: SparkSession, schema: str) -> None:
     """Forget a schema that `publish` made, unless that would delete somebody's data."""
     description = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {_quote(schema)}").collect())
