@@ -138,7 +138,7 @@ def started_jobs(request: pytest.FixtureRequest, spark: SparkSession, folder: st
 
     def run(job):
         result = job(spark, folder)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -152,6 +152,6 @@ def assert_matches_sql(job: Callable, started: Future, folder: str, needs_rows:
     columns, found = started.result()
     with duck(folder) as connection:
         wanted = connection.sql(STATEMENTS[job])
-        assert columns == wanted.columns
+        assert [name for name, _ in columns] == wanted.columns
         assert found or not needs_rows
         assert_same_rows(found, wanted.fetchall())
