@@ -7,14 +7,14 @@ a min-hash, which keeps near copies together and visits few.
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arpent.frames import named, with_columns
-from arpent.llm.divide_skip import BlockIndex, Entry
+from arpent.llm.divide_skip import BlockIndex, Entry, Link
 from arpent.operators.joins import look_up, pair_up
 from arpent.sources.scratch import materialise
 
@@ -88,21 +88,15 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return listed.select(*kept, "passage", *named(is_short="place < n_short_prefix"))
 
 
-def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction, every_link: bool) -> Iterator[tuple[int, int, int]]:
-    """Index each block's residents one by one, then let its visitors stream past.
-
-    Only a block's first lane reports the links among its residents.
-    """
+def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction, every_link: bool) -> Iterator[Link]:
+    """Index each block's residents and let its visitors stream past. Its first lane also links the residents."""
     for (_, lane, are_visitors), rows in groupby(_entries(batches), itemgetter(0)):
         entries = map(itemgetter(1), rows)
         if not are_visitors:
-            entries = list(entries)
-            index = BlockIndex(len(entries), threshold, every_link)
-        for entry in entries:
-            if are_visitors or lane == 0:
-                yield from ((entry.label, *link) for link in index.visit(entry))
-            if not are_visitors:
-                index.add(entry)
+            index = BlockIndex(list(entries), threshold, every_link)
+            yield from index.inner_links() if lane == 0 else ()
+        else:
+            yield from chain.from_iterable(map(index.visit, entries))
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Entry]]:

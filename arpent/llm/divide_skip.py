@@ -14,6 +14,7 @@ import numpy as np
 _PROBE_COST = 0.0085
 
 WeightedList = tuple[Sequence[int], int]
+Link = tuple[int, int, int | None]
 
 
 class Entry(NamedTuple):
@@ -80,34 +81,46 @@ def _probe(lists: Sequence[WeightedList], record: int, hoped: int, required: int
 
 
 class BlockIndex:
-    """The inverted lists of one block of sets, which is searched for the sets similar to another."""
+    """The inverted lists of one block's residents, which are searched for the sets similar to another.
 
-    def __init__(self, capacity: int, threshold: Fraction, every_link: bool):
-        """Without `every_link`, sets that are connected already aren't compared, so a crowd needs one link a set."""
+    A link is two labels and an overlap. Without `every_link`, residents that are connected share a label, and one
+    link with any of them ends the search for all; so a crowd costs one comparison a set.
+    """
+
+    def __init__(self, residents: Sequence[Entry], threshold: Fraction, every_link: bool):
+        self._residents, self._every_link = residents, every_link
         self._share = threshold / (1 + threshold)
-        self._every_link = every_link
+        figures = [(entry.label, entry.size, sum(entry.weights)) for entry in residents]
+        self._labels, self._sizes, self._shared = np.array(figures, np.int64).T.copy()
         self._lists: dict[int, list[int]] = defaultdict(list)
-        self._labels, self._sizes, self._shared = np.zeros((3, capacity), np.int64)
-        self._count = 0
-
-    def visit(self, entry: Entry) -> list[tuple[int, int]]:
-        """The label of each indexed set that the entry links with, and their overlap."""
-        labels, sizes, shared = (column[: self._count] for column in (self._labels, self._sizes, self._shared))
+        for record, entry in enumerate(residents):
+            for passage in entry.passages:
+                self._lists[passage].append(record)
+
+    def inner_links(self) -> Iterator[Link]:
+        """The links among the residents; or just a tie of each to the smallest label it reaches, with no overlap."""
+        for record, entry in enumerate(self._residents):
+            links = self.visit(entry._replace(label=int(self._labels[record])), before=record)
+            if self._every_link:
+                yield from links
+        reached = zip(self._residents, self._labels.tolist())
+        yield from ((entry.label, label, None) for entry, label in reached if label != entry.label)
+
+    def visit(self, entry: Entry, before: int | None = None) -> list[Link]:
+        """An entry's links with the residents, or with those `before` one of them."""
         lists = [(self._lists[key], weight) for key, weight in zip(entry.passages, entry.weights) if key in self._lists]
-        required = -(-(sizes + entry.size) * self._share.numerator // self._share.denominator)
-        wanted = bytearray(self._count)
+        required = -(-(self._sizes + entry.size) * self._share.numerator // self._share.denominator)
+        is_possible = required <= np.minimum(self._shared, sum(weight for _, weight in lists))
+        wanted = bytearray(len(self._residents))
         is_wanted = np.frombuffer(wanted, bool)
-        is_wanted[:] = (labels != entry.label) & (required <= np.minimum(shared, sum(weight for _, weight in lists)))
+        is_connected = self._labels == entry.label
+        is_wanted[:before] = (is_possible & ~is_connected)[:before]
         links = []
         for record, overlap in divide_skip(lists, required, wanted):
-            links.append((int(labels[record]), overlap))
+            links.append((entry.label, int(self._labels[record]), overlap))
             if not self._every_link:
-                is_connected = labels == labels[record]
-                labels[is_connected], is_wanted[is_connected] = entry.label, False
+                is_connected |= self._labels == self._labels[record]
+                is_wanted &= ~is_connected
+        if links and not self._every_link:
+            self._labels[is_connected] = self._labels[is_connected].min()
         return links
-
-    def add(self, entry: Entry) -> None:
-        record, self._count = self._count, self._count + 1
-        self._labels[record], self._sizes[record], self._shared[record] = entry.label, entry.size, sum(entry.weights)
-        for passage in entry.passages:
-            self._lists[passage].append(record)

@@ -21,6 +21,9 @@ from arpent.sources.scratch import materialise
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# Up to so many blocks, having a crowd's members visit all of them costs less than searching twice.
+_FEW_BLOCKS = 4
+
 
 class JaccardJoin:
     """Links the documents (`doc_id`, `text`) whose sets of shingles share at least `threshold` of their union.
@@ -94,7 +97,7 @@ class JaccardJoin:
     def _labels(self) -> DataFrame:
         """The `component` of each `node`, a set with a link.
 
-        If a crowd fills several blocks, a first search with few visits connects most of it. The sets then rank by
+        If a crowd fills many blocks, a first search with few visits connects most of it. The sets then rank by
         their component, so that the complete search sends none to a block that holds only its own component.
         """
 
@@ -102,7 +105,7 @@ class JaccardJoin:
             return block_search.search(sets, visits, self._threshold, every_link=False).select("a", "b")
 
         sets = self._sets
-        if sets.where("n_blocks > 1").isEmpty():
+        if sets.where(f"n_blocks > {_FEW_BLOCKS}").isEmpty():
             return materialise(connected_components(links(sets, block_search.needed_visits(sets))))
         known = materialise(connected_components(links(sets, block_search.leader_visits(sets))))
         sizes = materialise(known.groupBy("component").count())
