@@ -30,7 +30,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     """
     require_positive(signatures=len(signatures))
     inside = "rival.start <= it.start AND it.end <= rival.end AND rival.end - rival.start > it.end - it.start"
-    outranked = "NOT rival.suppressed AND rival.priority < it.priority AND rival.start < it.end AND it.start < rival.end"
+    overlaps = "rival.start < it.end AND it.start < rival.end"
+    outranked = f"NOT rival.suppressed AND rival.priority < it.priority AND {overlaps}"
     result = struct(
         n_words="bigint(size(words))",
         detections="detections",

@@ -31,8 +31,8 @@ FROM docs LEFT JOIN hits USING (doc_id)
 NEAR_DUPLICATE_GROUPS = rf"""
 WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))]) AS shingle
     FROM docs WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),
@@ -57,7 +57,8 @@ later AS (
     FROM windows WHERE len(contents) = 3 QUALIFY row_number() OVER (PARTITION BY contents ORDER BY doc_id, number) > 1),
 removed AS (SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS is_removed FROM later)
 SELECT doc_id,
-    if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_removed IS NULL), ''), NULL) AS text,
+    if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_removed IS NULL), ''), NULL)
+        AS text,
     count(is_removed) AS n_removed
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number) GROUP BY doc_id
 """

@@ -52,7 +52,10 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 def map_slices(
-    function: Callable[[pa.Array], pa.Array | list], returns: str, values: Column | None = None, limit: int = SLICE_BYTES
+    function: Callable[[pa.Array], pa.Array | list],
+    returns: str,
+    values: Column | None = None,
+    limit: int = SLICE_BYTES,
 ) -> Column:
     """A column made by a function that gives one result per value of a slice, by default of the column `text`."""
     result_type = DataType.fromDDL(returns)

@@ -65,4 +65,5 @@ def _without_dot_steps(path_text: str) -> str:
     walk = r"""aggregate(split(substr(whole, 2), '/'), '', (done, step) -> CASE step
         WHEN '.' THEN done WHEN '..' THEN regexp_replace(done, r'/[^/]*\z', '') ELSE concat(done, '/', step) END)"""
     walked = rf"concat({walk}, if(whole RLIKE r'/\.\.?\z', '/', ''))"
-    return bind(f"CASE WHEN whole = '' THEN '/' WHEN contains(whole, '/.') THEN {walked} ELSE whole END", whole=path_text)
+    direct = f"CASE WHEN whole = '' THEN '/' WHEN contains(whole, '/.') THEN {walked} ELSE whole END"
+    return bind(direct, whole=path_text)

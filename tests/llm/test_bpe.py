@@ -23,7 +23,8 @@ def ranked(tokens: list[bytes]) -> dict[bytes, int]:
 
 
 def library_encoder(ranks: dict[bytes, int]):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, sample_dir):
@@ -52,7 +53,8 @@ def test_replay_equals_the_library_for_ranks_in_any_order(tokens, texts):
 
 def test_odd_ids_decode_to_the_replacement_character(spark):
     lists = enumerate([None, [], [97, None, -1, 999, 98], [0xC3, 0xA9, 0xC3]])
-    decoded = bpe.detokenize(small_table(spark, lists, "doc_id int, token_ids array<int>"), bpe.Tokenizer(ranked(BYTES)))
+    encoded = small_table(spark, lists, "doc_id int, token_ids array<int>")
+    decoded = bpe.detokenize(encoded, bpe.Tokenizer(ranked(BYTES)))
     assert [row.text for row in in_id_order(decoded)] == [None, "", "a���b", "é�"]
 
 

@@ -20,7 +20,7 @@ from tests.support import duck, in_order, rows
 
 TEXT = "One line under the MIT License.\nA second line follows it.\nThe third ends the text."
 # Names that operators use for their results, their working columns and their lambda variables.
-CLASHING = ["Kept", "score", "n_words", "found", "words", "it", "line", "position", "shard", "id_hash", "_metadata", "a.b`"]
+CLASHING = "Kept score n_words found words it line position shard id_hash _metadata a.b`".split()
 
 
 def languages(docs):

@@ -46,7 +46,8 @@ def families() -> list[str]:
         texts += map(" ".join, members)
     draw.shuffle(texts)
     long_words = numbered_words("a-rather-long-word-", 20_000)
-    return [*texts, *ODD_TEXTS, *ODD_TEXTS, *jumbles(["a", "b"], 60, 14), " ".join(long_words), " ".join(long_words[900:])]
+    texts += [" ".join(long_words), " ".join(long_words[900:])]
+    return [*texts, *ODD_TEXTS, *ODD_TEXTS, *jumbles(["a", "b"], 60, 14)]
 
 
 @pytest.fixture
@@ -114,7 +115,8 @@ def test_the_threshold_is_inclusive_and_odd_ids_are_documents_like_any_other(spa
     join = JaccardJoin(records(spark, pairs))
     expected = [(None, 79, None, 1), (None, 100, 5, 3), (5, 80, 5, 3), (5, 80, 5, 3), (5, 100, 5, 1), (9, 0, 9, 1)]
     assert rows(join.components()) == expected
-    assert rows(join.membership(), "n_shingles", "class_id") == [(0, 9), (79, None), *[(80, 5)] * 2, (100, None), (100, 5)]
+    classes = rows(join.membership(), "n_shingles", "class_id")
+    assert classes == [(0, 9), (79, None), *[(80, 5)] * 2, (100, None), (100, 5)]
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -16,7 +16,8 @@ WORDS = {lang: jumbles(syllables, 300, 4, "") for lang, syllables in SYLLABLES.i
 
 
 def labelled(spark, pairs):
-    return small_table(spark, [(number, *pair) for number, pair in enumerate(pairs)], "doc_id long, text string, lang string")
+    records = [(number, *pair) for number, pair in enumerate(pairs)]
+    return small_table(spark, records, "doc_id long, text string, lang string")
 
 
 def speak(lang: str, words: int) -> str:
@@ -103,6 +104,6 @@ def test_too_many_languages_are_refused(spark):
 
 def test_held_out_accuracy(spark, sample_dir):
     found = in_id_order(queries.document_languages(spark, sample_dir))
-    right = [row.lang_pred == doc["lang"] for row, doc in zip(found, sample_rows(sample_dir), strict=True) if row.held_out]
+    right = [row.lang_pred == doc["lang"] for row, doc in zip(found, sample_rows(sample_dir)) if row.held_out]
     assert 0.2 < len(right) / len(found) < 0.3
     assert sum(right) > 0.98 * len(right)

@@ -33,7 +33,8 @@ def with_hex_crc(body: str) -> str:
 
 def wallet_key() -> str:
     raw = bytes.fromhex("0488ade4") + bytes(41) + bytes(range(33))
-    return in_base(int.from_bytes(raw + hashlib.sha256(hashlib.sha256(raw).digest()).digest()[:4]), checksums.BASE58, 111)
+    checksum = hashlib.sha256(hashlib.sha256(raw).digest()).digest()[:4]
+    return in_base(int.from_bytes(raw + checksum), checksums.BASE58, 111)
 
 
 CHECKED = {
@@ -46,7 +47,8 @@ CHECKED = {
 
 
 def test_generic_kinds_equal_a_plain_search(spark, sample_dir, data):
-    pieces = ["token", "SeCrEt", "api_key", "paſſword", "=", ":", " ", '"', "AKIA", "Z" * 8, "0a1b2c3d", "ABCDEF12", "é😀"]
+    pieces = ["token", "SeCrEt", "api_key", "paſſword", "=", ":", " ", '"']
+    pieces += ["AKIA", "Z" * 8, "0a1b2c3d", "ABCDEF12", "é😀"]
     texts = [*ODD_TEXTS, "secret:token: abcdefgh", "f" * 200_000 + " token=abcdef", *jumbles(pieces, 3_000, 30, "")]
     texts += [row["text"] for row in sample_rows(sample_dir)]
     found = in_id_order(queries.document_secrets(spark, write_documents(spark, data, texts)))
