@@ -74,10 +74,12 @@ def audit_schema(
     states = drift.compare_with_model(tables, declared, database.unbounded_integers(spark, target) if target else ())
     objects = small_table(spark, states, "object_kind string, table_name string, object_name string, state string")
     totals = small_table(spark, drift.count_objects(tables, declared), "subject string, expected int, observed int")
+    report = {
+        "objects": drift.describe_objects(objects, tables),
+        "totals": checks.with_status(totals, "observed = expected"),
+    }
     store = Store.for_job(spark, output_dir, "audit_schema")
-    written = store.write_all(
-        {"objects": drift.describe_objects(objects, tables), "totals": checks.with_status(totals, "observed = expected")}
-    )
+    written = store.write_all(report)
     store.commit()
     return written["objects"]
 

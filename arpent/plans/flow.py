@@ -1,4 +1,4 @@
-"""The whole flow, from the raw sheets or workbooks through clean files and a checked warehouse to the market answers."""
+"""The whole flow, from raw sheets or workbooks through clean files and a checked warehouse to the market answers."""
 
 import logging
 from collections.abc import Callable, Sequence

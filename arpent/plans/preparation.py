@@ -70,7 +70,9 @@ def prepare_from_workbooks(
     )
 
 
-def prepare_uploads(data_dir: str, directory_workbook: str | None, census_workbook: str | None, store: Store) -> Prepared:
+def prepare_uploads(
+    data_dir: str, directory_workbook: str | None, census_workbook: str | None, store: Store
+) -> Prepared:
     """`prepare` for sales workbooks. A directory or census that can't be used fails before anything is written."""
     spark = store.spark
 

@@ -53,7 +53,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     chunks = lines.groupBy(*_CHUNK).agg(*named(closes="min_by(closes, if(closes IS NULL, NULL, line))"))
     chunks = measured(chunks.select(*_CHUNK, next_verdict("path", by="chunk").alias("closed_later")))
     closable = F.coalesce(next_verdict(*_CHUNK, by="line"), "closed_later", F.lit(False))
-    return lines.join(broadcast_if_small(chunks), _CHUNK).withColumn("closable", closable).drop("closes", "closed_later")
+    return lines.join(broadcast_if_small(chunks), _CHUNK).select(*_CHUNK, "line", "value", closable.alias("closable"))
 
 
 def _traced(lines: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def test_records_are_found_wherever_quotes_and_line_breaks_fall(read, data):
 
 def test_odd_records_and_broken_quotes_spoil_no_other_record(read, data):
     plain = [f"{number};plain" for number in range(10)]
-    odd = ['1;a 5" pipe', '1;"LES" PINS;"x\ny"', '2;"never closed', *plain, '3;"quoted";"a\n\nb"', '4;"nor this', *plain]
-    records = ["left;right", *odd, '""']
+    odd = ['1;a 5" pipe', '1;"LES" PINS;"x\ny"', '2;"never closed', *plain, '3;"quoted";"a\n\nb"', '4;"nor this']
+    records = ["left;right", *odd, *plain, '""']
     Path(data, "a.csv").write_text("\n".join(records) + "\n")
     assert [row[1:] for row in read(data)] == list(enumerate(records, 1))
 

@@ -167,7 +167,8 @@ def test_one_deed_of_five_properties_is_withheld(spark, data):
 
 @pytest.mark.parametrize("area", [1, 10**17])
 def test_the_room_price_gap_is_exact_at_any_volume(spark, data, area):
-    totals = [(2, rooms, True, True, 1, Decimal(price) * area, Decimal(area)) for rooms, price in ((2, 2000), (3, "1999.9"))]
+    prices = {2: Decimal("2000.00"), 3: Decimal("1999.90")}
+    totals = [(2, rooms, True, True, 1, price * area, Decimal(area)) for rooms, price in prices.items()]
     traits = "code_type_local bigint, nombre_pieces_principales bigint, has_price boolean, has_area boolean"
     cells = small_table(spark, totals, f"{traits}, sales bigint, price decimal(34,2), area decimal(34,2)")
     gap = report.room_price_gap(QuarterlySummary(Warehouse(spark, write_warehouse(data)), cells))

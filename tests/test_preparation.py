@@ -129,7 +129,7 @@ def test_monthly_batches_continue_the_ids_across_stops(spark, data, out):
 
     with stopped_at_commit(2):
         incremental.prepare_sales_incrementally(spark, data, out, before=date(2020, 4, 20))
-    assert Store(spark, out).notes == {"batches": ["2020-01-01"], "last_id": 1}
+    assert Store(spark, out).notes == {"batches": ["2020-01-01"], "batch_rows": {"2020-01-01": 1}, "last_id": 1}
 
     for _ in range(2):
         stored = incremental.prepare_sales_incrementally(spark, data, out, runs=1)

@@ -198,8 +198,8 @@ def test_one_resumable_call_goes_from_three_files_to_the_answers(spark, data, ou
 
 
 def test_a_scan_with_enough_tasks_is_decoded_without_a_shuffle(spark, data, capsys):
-    files = spark.range(spark.sparkContext.defaultParallelism).selectExpr("id file_id", "'' file_name", "X'00' file_bytes")
-    files.write.parquet(table_path(data, "workbook"))
+    files = spark.range(spark.sparkContext.defaultParallelism)
+    files.selectExpr("id file_id", "'' file_name", "X'00' file_bytes").write.parquet(table_path(data, "workbook"))
     preparation.check_required_columns(spark, data).explain()
     assert "Exchange" not in capsys.readouterr().out
 
