@@ -117,6 +117,7 @@ def test_the_threshold_is_inclusive_and_odd_ids_are_documents_like_any_other(spa
     assert rows(join.components()) == expected
     classes = rows(join.membership(), "n_shingles", "class_id")
     assert classes == [(0, 9), (79, None), *[(80, 5)] * 2, (100, None), (100, 5)]
+    assert rows(join.link_counts()) == [(None, 0), (None, 2), (5, 0), (5, 2), (5, 2), (9, 0)]
 
 
 def test_one_row_of_each_group_stays(spark):
