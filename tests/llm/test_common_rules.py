@@ -1,8 +1,11 @@
 """What holds for every operator that returns one row per document."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from arpent.cli import main
@@ -13,7 +16,8 @@ from arpent.llm.language import identify_languages, train_language_model
 from arpent.llm.licenses import scan_licenses
 from arpent.llm.line_dedup import remove_repeated_lines
 from arpent.llm.quality import apply_quality_rules
-from arpent.llm.secret_scan import scan_secrets
+from arpent.llm.secret_rules import SECRET_RULES
+from arpent.llm.secret_scan import Scanner, scan_secrets
 from arpent.llm.sharding import shuffle_into_shards
 from tests.llm.support import corpus, records
 from tests.support import duck, in_order, rows
@@ -94,6 +98,12 @@ def test_plans_have_no_needless_shuffle_or_python(spark, sample_dir, capsys, job
     assert not re.search(f"{absent}|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_models_load_where_the_package_is_not_installed(tmp_path):
+    models = Scanner(SECRET_RULES), bpe.Tokenizer({bytes([byte]): byte for byte in range(256)})
+    program = "import pickle, sys; sys.modules['arpent'] = None; assert pickle.load(sys.stdin.buffer)[0].scan('f' * 24)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(models), cwd=tmp_path, check=True)
+
+
 def test_the_command_line_offers_the_corpus_jobs(spark, sample_dir, out):
     offered = {job.__name__: job for job in queries.JOBS}
     assert main(["shuffled_shards", sample_dir, "--shards", "2", "--save", out], offered) == 0
