@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from arpent.frames import aggregate_into_rows, named, small_table, union_all, with_columns
+from arpent.frames import aggregate_into_rows, named, union_all, with_columns
 from arpent.functions.text import identifier, literal
 from arpent.model import CONSTRAINTS, PRIMARY_KEYS, RELATIONS, TABLES, Model, Table
 from arpent.operators import checks
