@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.frames import broadcast_if_small, named
 from arpent.operators import joins
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import discard, materialise
 
 _JUMPS_PER_PASS = 7
 
@@ -19,6 +19,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     paths = materialise(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
     open_before, still_open = None, paths.count()
     while still_open and still_open != open_before:
+        shorter = paths
         ahead = broadcast_if_small(paths.toDF("target", "next_target", "next_hops", "next_ended"))
         for _ in range(_JUMPS_PER_PASS):
             paths = paths.join(ahead, "target", "left").selectExpr(
@@ -28,6 +29,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 "coalesce(next_ended, true) AS ended",
             )
         paths = materialise(paths)
+        discard(shorter)
         open_before, still_open = still_open, paths.where("NOT ended").count()
     return paths.select("node", *named(target="if(ended, target, NULL)", hops="if(ended, hops, NULL)"))
 
@@ -45,7 +47,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merge = _first_neighbours(edges, seed=len(merges))
         merges.append(merge)
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", merge), "b", merge))
+        contracted = _distinct_edges(_relabel(_relabel(edges, "a", merge), "b", merge))
+        discard(edges)
+        edges = contracted
 
     labels = edges.toDF("node", "component")
     for merge in reversed(merges):

@@ -82,6 +82,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return location
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run has made within one from `make_temporary_folder`."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 @lru_cache(maxsize=4096)
 def _footer_rows(spark: SparkSession, location: str, modified: int) -> int:
     """Read once for each time at which the file was `modified`."""

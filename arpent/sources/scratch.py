@@ -1,9 +1,11 @@
 """Working space in the folder that all machines share, which the cluster names in spark.checkpoint.dir."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,9 @@ from arpent.sources import files
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _temporary_folders: dict[str, str] = {}
+# Where `materialise` wrote each table. No other folder can be discarded.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,12 +50,42 @@ def materialise(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once into a shared Parquet table and read them back.
 
     This cuts the lineage, survives the loss of any executor, lets later steps read single columns, and
-    tells the planner how large the rows really are.
+    tells the planner how large the rows really are. The table stays until the application ends, unless it is
+    discarded sooner: by `discard`, or for being made within `distil` or `working_tables`.
     """
     spark = rows.sparkSession
     folder = temporary_folder(spark)
     rows.write.parquet(folder, partitionBy=partition_by or None)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _own(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that `materialise` returned and that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _own_tables.pop(table, None):
+            files.remove_own_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Discard the tables that are materialised inside when the block ends, also if it fails."""
+    made = []
+    outer = _working_tables.set(made)
+    try:
+        yield
+    finally:
+        _working_tables.reset(outer)
+        discard(*made)
+
+
+def distil(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialise the result of a step, and free every table that the step materialised on the way."""
+    with working_tables():
+        rows = step(*arguments)
+        with shuffles_released(rows.sparkSession):
+            result = materialise(rows)
+        folder = _own_tables.pop(result)
+    return _own(result, folder)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -70,3 +105,9 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _own(table: DataFrame, folder: str) -> DataFrame:
+    _own_tables[table] = folder
+    _working_tables.get([]).append(table)
+    return table

@@ -10,7 +10,7 @@ from arpent.model import VENTE
 from arpent.operators import joins
 from arpent.operators.market import SALE_QUARTER
 from arpent.registry import job
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import materialise, working_tables
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
 from arpent.streaming import runner
@@ -38,9 +38,10 @@ def stream_active_communes(
     places = cache(lambda: materialise(in_order(properties.select("id_bien", "id_commune"), "id_bien")))
     store = Store.for_job(spark, output_dir, "stream_active_communes")
 
-    def update(batch: DataFrame) -> None:
+    @working_tables()
+    def update(batch: DataFrame, lookup: DataFrame) -> None:
         sold = materialise(batch.groupBy("id_bien", "date_mutation").agg(*named(sales="count(*)")))
-        in_range = places().where(F.col("id_bien").between(*sold.agg(F.min("id_bien"), F.max("id_bien")).first()))
+        in_range = lookup.where(F.col("id_bien").between(*sold.agg(F.min("id_bien"), F.max("id_bien")).first()))
         placed = with_columns(joins.look_up(in_range, sold, ["id_bien"]), quarter_start=SALE_QUARTER)
         days = placed.groupBy(*_DAY).agg(*named(sales="sum(sales)"))
         if "daily_sales" in store:
@@ -51,7 +52,7 @@ def stream_active_communes(
         store.upsert("active_communes", _active_quarters(days, min_sales), _QUARTER)
 
     arrivals = _arrivals(spark, data_dir, files_per_batch).select("id_bien", "date_mutation")
-    runner.apply_batches(arrivals, store, update)
+    runner.apply_batches(arrivals, store, lambda batch: update(batch, places()))
     return store.read("active_communes")
 
 

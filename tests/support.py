@@ -202,6 +202,11 @@ def holds_text(folder: str, text: str) -> bool:
     return False
 
 
+def intermediate_tables(spark: SparkSession) -> set[Path]:
+    """The folders of the materialised tables that still exist."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*/*"))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in changes}
