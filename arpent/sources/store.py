@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 # An upserted table is rewritten as one piece when it has more than this many.
 _MAX_UPSERT_PIECES = 16
+# So many appended pieces of one generation are merged into one of the next.
+_PIECES_PER_MERGE = 16
 
 
 class Store:
@@ -135,16 +137,27 @@ class Store:
             self.write(name, self.read(name))
         return written
 
+    def compact(self, name: str) -> None:
+        """Merge the newest pieces of a table that every version appends to.
+
+        Every 16th version merges the pieces of the last 16, every 256th those of the last 256, and so on. Both the
+        number of pieces and the times that a row is copied grow with the logarithm of the number of versions.
+        """
+        version, span = self.version + 1, 1
+        while version % (span * _PIECES_PER_MERGE) == 0:
+            span *= _PIECES_PER_MERGE
+        recent = [piece for piece in self._entries[name]["pieces"] if _version_of(piece) > version - span]
+        if len(recent) > 1:
+            self.write(name, self._take_out(name, recent), append=True)
+
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take the rows that match `keys` out of an appended table, rewriting only the pieces that hold any."""
-        entry = self._entries[name]
         folder = "element_at(split(_metadata.file_path, '/'), -2) AS folder"
         holders = self.read(name).selectExpr(*keys.columns, folder).distinct().join(keys, keys.columns, "left_semi")
         affected = [f"{name}/{row.folder}" for row in holders.select("folder").distinct().collect()]
         if affected:
-            rows = self.spark.read.schema(entry["schema"]).parquet(*(f"{self.folder}/{piece}" for piece in affected))
+            rows = self._take_out(name, affected)
             others = rows.join(broadcast_if_small(keys), keys.columns, "left_anti").select(*rows.columns)
-            entry["pieces"] = [piece for piece in entry["pieces"] if piece not in affected]
             self.write(name, others, append=True)
 
     def commit(self, **notes: object) -> None:
@@ -156,6 +169,12 @@ class Store:
         self.version += 1
         log.info("Committed version %d of %s", self.version, self.folder)
 
+    def _take_out(self, name: str, pieces: Collection[str]) -> DataFrame:
+        """The rows of some pieces, which no longer belong to the table. Their files stay for earlier versions."""
+        entry = self._entries[name]
+        entry["pieces"] = [piece for piece in entry["pieces"] if piece not in pieces]
+        return self.spark.read.schema(entry["schema"]).parquet(*(f"{self.folder}/{piece}" for piece in pieces))
+
     def _write_split(self, name: str, rows: DataFrame, partition: Column) -> str:
         piece = self._new_piece(name)
         rows.withColumn("part", partition).write.partitionBy("part").parquet(f"{self.folder}/{piece}")
@@ -185,3 +204,7 @@ class Store:
 
 def _partition_of(piece: str) -> str:
     return piece.rpartition("/part=")[2]
+
+
+def _version_of(piece: str) -> int:
+    return int(piece.rpartition("/v")[2].partition("-")[0])

@@ -36,7 +36,7 @@ def stream_clean_sales(
     store = Store.for_job(spark, output_dir, "stream_clean_sales")
     outputs = dict.fromkeys(("kept_sales", "rejected_sales"), cleaned.columns)
     route = F.expr("if(kept, 'kept_sales', 'rejected_sales')")
-    runner.apply_batches(cleaned, store, lambda batch: store.write_routed(batch, route, outputs, append=True))
+    runner.append_batches(cleaned, store, outputs, lambda batch: store.write_routed(batch, route, outputs, append=True))
     return union_all(map(store.read, outputs))
 
 
@@ -76,10 +76,10 @@ def stream_distinct_sales(
     filled = drop_nearby_copies(cleaned, "fingerprint").where("fingerprint IS NOT NULL")
     distinct = filled.dropDuplicates(["fingerprint"]).drop("fingerprint")
 
-    store = Store.for_job(spark, output_dir, "stream_distinct_sales")
+    store, table = Store.for_job(spark, output_dir, "stream_distinct_sales"), "distinct_sales"
     with runner.large_state(spark):
-        runner.apply_batches(distinct, store, lambda batch: store.write("distinct_sales", batch, append=True))
-    return store.read("distinct_sales")
+        runner.append_batches(distinct, store, [table], lambda batch: store.write(table, batch, append=True))
+    return store.read(table)
 
 
 @job

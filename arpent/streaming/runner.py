@@ -1,6 +1,6 @@
 """Reading arriving files, and applying each micro-batch to an output folder exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,19 @@ def apply_batches(stream: DataFrame, store: Store, apply: Callable[[DataFrame],
         store.commit()
 
 
+def append_batches(
+    stream: DataFrame, store: Store, names: Collection[str], append: Callable[[DataFrame], object]
+) -> None:
+    """Like `apply_batches` for tables that only grow. They stay in few pieces however many batches come."""
+
+    def apply(batch: DataFrame) -> None:
+        append(batch)
+        for name in names:
+            store.compact(name)
+
+    apply_batches(stream, store, apply)
+
+
 def upsert_changes(aggregate: DataFrame, store: Store, table: str, keys: Sequence[str]) -> DataFrame:
     """Keep a stored table equal to a streaming aggregate, writing only the rows that each batch changes."""
     apply_batches(aggregate, store, lambda changes: store.upsert(table, changes, keys))

@@ -87,3 +87,17 @@ def test_deleting_rewrites_only_the_pieces_that_hold_the_keys(spark, out):
     assert rows(store.read("t")) == [("a", 1), ("c", 3)]
     assert store.paths("t")[0] == untouched
     assert spark.read.parquet(affected).count() == 3
+
+
+def test_appended_pieces_are_merged_by_generation_and_old_versions_stay(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "_PIECES_PER_MERGE", 3)
+    pieces = []
+    for number in range(10):
+        store = Store(spark, out)
+        store.write("vente", pairs(spark, ("same", number // 2)), append=True)
+        store.compact("vente")
+        store.commit()
+        pieces.append(len(store.paths("vente")))
+    assert pieces == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert rows(Store(spark, out).read("vente")) == [("same", number // 2) for number in range(10)]
+    assert Store(spark, out, 8).read("vente").count() == 8

@@ -24,7 +24,8 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_order_batches_and_stops_do_not_change_the_result(spark, sample_dir, data, out, job):
+def test_order_batches_and_stops_do_not_change_the_result(spark, sample_dir, data, out, job, monkeypatch):
+    monkeypatch.setattr("arpent.sources.store._PIECES_PER_MERGE", 2)
     table, statement = STREAMS[job]
     for static in ("raw_geographie", "bien", "commune"):
         shutil.copy(table_path(sample_dir, static), data)
@@ -45,7 +46,10 @@ def test_order_batches_and_stops_do_not_change_the_result(spark, sample_dir, dat
     with duck(sample_dir) as connection:
         wanted = connection.sql(statement)
         assert_same_rows(result.select(*wanted.columns).collect(), wanted.fetchall())
-    assert Store(spark, out).notes["batch"] == 2
+    store = Store(spark, out)
+    assert store.notes["batch"] == 2
+    appended = {"kept_sales", "rejected_sales", "distinct_sales"}.intersection(store.names())
+    assert all(len(store.paths(name)) == 1 for name in appended)
 
 
 def test_kept_and_rejected_rows_go_to_separate_outputs_without_the_buyer(spark, data, out):
