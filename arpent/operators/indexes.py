@@ -6,6 +6,7 @@ or quarter, so its size follows the calendar and not the number of sales.
 
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import named, small_table, with_columns
+from arpent.frames import broadcast_if_small, named, small_table, with_columns
 from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, POPULATION
-from arpent.operators.market import IS_DATED, SALE_MONTH, SALE_QUARTER, Market
+from arpent.operators.market import IS_DATED, SALE_MONTH, SALE_QUARTER, Market, beside_properties
 from arpent.operators.prices import resale_gains
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import distil, materialise
 
 BASE_DAY = date(2020, 1, 1)
 
-_PREDICTORS = {"area": "ln(area)", "house": f"double(code_type_local = {HOUSE})", "population": "ln(population_totale)"}
+_LOG_PRICE = "ln(valeur_fonciere)"
+_LOG_AREA = "ln(surface_reelle_bati)"
+_PREDICTORS = {"area": _LOG_AREA, "house": f"double(code_type_local = {HOUSE})", "population": "ln(population_totale)"}
 # Predictors whose correlation matrix has a smaller determinant count as linearly dependent.
 _MIN_DETERMINANT = 1e-11
 
@@ -33,9 +36,11 @@ def mix_adjusted_index(market: Market, base: date = BASE_DAY) -> DataFrame:
     The log price per square metre is one effect per municipality plus one per month. The municipalities'
     effects are eliminated by measuring each of their months against their own mean.
     """
-    sales = market.at_market_price().where_sale(IS_DATED).where_property("id_commune IS NOT NULL").sales()
-    sums = named(sales="count(*)", log_prices="sum(ln(double(price) / double(area)))")
-    cells = materialise(sales.groupBy("id_commune", *named(month=SALE_MONTH)).agg(*sums))
+    model = market.at_market_price().where_sale(IS_DATED).where_property("id_commune IS NOT NULL").model
+    sold = model["vente"].groupBy("id_bien", *named(month=SALE_MONTH))
+    sold = beside_properties(sold.agg(*named(sales="count(*)", log_prices=f"sum({_LOG_PRICE})")), model["bien"])
+    sums = named(sales="sum(sales)", log_prices=f"sum(log_prices - sales * {_LOG_AREA})")
+    cells = materialise(sold.groupBy("id_commune", "month").agg(*sums))
     commune = Window.partitionBy("id_commune")
     mean = F.sum("log_prices").over(commune) / F.sum("sales").over(commune)
     sums = named(sales="sum(sales)", excess="sum(log_prices - sales * mean)")
@@ -79,26 +84,10 @@ def repeat_sales_index(vente: DataFrame, base: date = BASE_DAY) -> DataFrame:
 def price_factors(market: Market, min_sales: int = 30) -> DataFrame:
     """Per region, the regression of log price on log area, a house flag and log population.
 
-    One aggregation gives every region's means and covariances, and Cramer's rule solves its three
-    equations in the same row. The coefficients are null where they aren't determined.
+    Cramer's rule solves a region's three equations in the row of its means and covariances. The coefficients
+    are null where they aren't determined.
     """
-    sales = market.at_market_price().where_property(f"code_type_local IN ({HOUSE}, {APARTMENT})").sales()
-    terms = {**_PREDICTORS, "price": "ln(price)"}
-    moments = (
-        market.join_to(sales, COMMUNE, DEPARTEMENT, POPULATION)
-        .where("population_totale > 0 AND code_region IS NOT NULL")
-        .select("code_region", *named(**terms))
-        .groupBy("code_region")
-        .agg(
-            *named(
-                nombre_ventes="count(*)",
-                all_vary=" AND ".join(f"min({term}) < max({term})" for term in terms),
-                **{f"mean_{term}": f"avg({term})" for term in terms},
-                **{_covariance(one, other): f"covar_pop({one}, {other})" for one in terms for other in terms},
-            )
-        )
-        .where(f"nombre_ventes >= {min_sales:d}")
-    )
+    moments = distil(_regional_moments, market).where(f"nombre_ventes >= {min_sales:d}")
     variances = " * ".join(_covariance(term, term) for term in _PREDICTORS)
     divisor = f"if(all_vary AND determinant > {_MIN_DETERMINANT}D * {variances}, determinant, NULL)"
     slopes = {
@@ -116,6 +105,38 @@ def price_factors(market: Market, min_sales: int = 30) -> DataFrame:
     )
 
 
+def _regional_moments(market: Market) -> DataFrame:
+    """Each region's number of sales, and their means and covariances of the predictors and the log price.
+
+    A property is one row, weighted by its sales. The means are taken first, since products of the distances from
+    them stay precise where a term hardly varies.
+    """
+    model = market.at_market_price().where_property(f"code_type_local IN ({HOUSE}, {APARTMENT})").model
+    summaries = {"sales": "count", "price": "avg", "scatter": "var_pop", "lowest": "min", "highest": "max"}
+    of_log_price = {name: f"{summary}({_LOG_PRICE})" for name, summary in summaries.items()}
+    sold = model["vente"].groupBy("id_bien").agg(*named(**of_log_price))
+    weighted = materialise(
+        market.join_to(beside_properties(sold, model["bien"]), COMMUNE, DEPARTEMENT, POPULATION)
+        .where("population_totale > 0 AND code_region IS NOT NULL")
+        .select("code_region", *summaries, *named(**_PREDICTORS))
+    )
+
+    def mean(term: str) -> str:
+        return f"sum(sales * {term}) / sum(sales)"
+
+    terms = [*_PREDICTORS, "price"]
+    all_vary = " AND ".join([*(f"min({term}) < max({term})" for term in _PREDICTORS), "min(lowest) < max(highest)"])
+    figures = named(nombre_ventes="sum(sales)", all_vary=all_vary, **{f"mean_{term}": mean(term) for term in terms})
+    regions = materialise(weighted.groupBy("code_region").agg(*figures))
+    covariances = {
+        _covariance(one, other): mean(f"({one} - mean_{one}) * ({other} - mean_{other})")
+        for one, other in combinations_with_replacement(terms, 2)
+    }
+    covariances[_covariance("price", "price")] += f" + {mean('scatter')}"
+    centred = weighted.join(broadcast_if_small(regions), "code_region")
+    return centred.groupBy(*regions.columns).agg(*named(**covariances))
+
+
 def _month_overlaps(cells: DataFrame, months: list[date]) -> np.ndarray:
     """The sum over municipalities of the outer product of their monthly sales, divided by their total.
 

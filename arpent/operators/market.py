@@ -118,9 +118,8 @@ class Market(Selection):
         properties = self.model["bien"].select("id_bien", "surface_reelle_bati", *keys)
         sold = self.model["vente"].groupBy("id_bien", *named(**sale_keys))
         sold = sold.agg(*named(sales="count(*)", price="sum(valeur_fonciere)"))
-        sides = (sold, properties) if is_small(properties) else (properties, sold)
         return (
-            joins.look_up(*sides, ["id_bien"])
+            beside_properties(sold, properties)
             .groupBy(*properties.columns[2:], *sale_keys)
             .agg(*named(sales="sum(sales)", price="sum(price)", area="sum(sales * surface_reelle_bati)"))
         )
@@ -159,6 +158,12 @@ class QuarterlySummary(Selection):
         return QuarterlySummary(self.model, step(self._cells))
 
 
+def beside_properties(sold: DataFrame, properties: DataFrame) -> DataFrame:
+    """Join sales that are summed into a few rows per `id_bien` to every row of `properties` with that id."""
+    sides = (sold, properties) if is_small(properties) else (properties, sold)
+    return joins.look_up(*sides, ["id_bien"])
+
+
 def add_up(totals: DataFrame, *keys: str) -> DataFrame:
     """Totals summed further, per key or over everything."""
     return totals.groupBy(*keys).agg(*named(sales="sum(sales)", price="sum(price)", area="sum(area)"))

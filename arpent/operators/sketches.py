@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from arpent.frames import named
 from arpent.functions.text import fold, has_text
 from arpent.model import COMMUNE
-from arpent.operators import joins
-from arpent.operators.market import IS_DATED, SALE_QUARTER, Market
+from arpent.operators.market import IS_DATED, SALE_QUARTER, Market, beside_properties
 from arpent.operators.prices import UNROUNDED_UNIT_PRICE
 from arpent.sources.scratch import materialise
 
@@ -37,17 +36,19 @@ def price_quantiles(market: Market, accuracy: int = 1000) -> DataFrame:
 def distinct_addresses(market: Market) -> DataFrame:
     """Sales and estimated distinct addresses per department and quarter and, under a null quarter, overall.
 
-    Addresses are hashed before the join, and the totals merge the quarters' HyperLogLog sketches.
+    Before the join, addresses are hashed and sales are counted per property and quarter. The totals merge the
+    quarters' HyperLogLog sketches.
     """
     addresses = (
         market.join_to(market.model["bien"], COMMUNE)
         .where(f"code_departement IS NOT NULL AND numero_voie IS NOT NULL AND {_HAS_STREET}")
         .selectExpr("id_bien", "code_departement", f"xxhash64(id_commune, numero_voie, {fold('voie')}) AS address")
     )
+    sold = market.model["vente"].where(IS_DATED).groupBy("id_bien", *named(quarter_start=SALE_QUARTER))
     quarters = (
-        joins.pair_up(market.model["vente"].where(IS_DATED), addresses, ["id_bien"])
-        .groupBy("code_departement", *named(quarter_start=SALE_QUARTER))
-        .agg(*named(sales="count(*)", sketch=f"hll_sketch_agg(address, {_HLL_PRECISION})"))
+        beside_properties(sold.agg(*named(sales="count(*)")), addresses)
+        .groupBy("code_departement", "quarter_start")
+        .agg(*named(sales="sum(sales)", sketch=f"hll_sketch_agg(address, {_HLL_PRECISION})"))
     )
     group = ("code_departement", "quarter_start")
     return quarters.groupingSets([group, group[:1]], *group).agg(

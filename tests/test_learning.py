@@ -170,3 +170,20 @@ def test_an_extreme_price_is_clipped_and_still_learned_from(spark, data):
     vente = [*(sale(key, key) for key in range(9)), sale(9, 9, price=90_000_000)]
     sales = valuation.describe_sales(Market(Warehouse(spark, write_warehouse(data, bien=bien, vente=vente))))
     assert rows(valuation.fit(sales).commune_effects, "id_commune") == [("06088",), ("75101",)]
+
+
+def test_an_id_repeated_on_both_sides_is_weighed_and_not_paired(spark, data):
+    copies, towns = 100_000, {"06088": 10_000, "06029": 75_000}
+    homes = [home(n, list(towns)[n % 2], kind=1 + n // 2 % 2, area=20 + n * n) for n in range(8)]
+    sales = [sale(n, n % 8, f"2020-0{1 + n // 8}-01", 5000 + 700 * n * n) for n in range(16)]
+    write_warehouse(data, bien=homes + homes[:1] * (copies - 1), vente=sales + sales[:1] * (copies - 1))
+
+    weights = np.array([copies**2, *[1] * 7, copies, *[1] * 7])
+    prices = np.log([it["valeur_fonciere"] for it in sales])
+    traits = [(it["surface_reelle_bati"], it["code_type_local"], towns[it["id_commune"]]) for it in homes * 2]
+    design = np.array([(1, np.log(area), kind == 1, np.log(people)) for area, kind, people in traits])
+    fit = least_squares(design * np.sqrt(weights)[:, None], prices * np.sqrt(weights))
+    r2 = 1 - weights @ (prices - design @ fit) ** 2 / (weights @ (prices - np.average(prices, weights=weights)) ** 2)
+    assert_same_rows(learning.fit_price_drivers(spark, data).collect(), [("93", weights.sum(), *fit, r2)], 1e-6)
+    index = learning.mix_adjusted_price_index(spark, data)
+    assert rows(index, "month(sale_month)", "nombre_ventes") == [(1, copies**2 + 7), (2, copies + 7)]

@@ -49,3 +49,8 @@ def test_an_address_sold_in_two_quarters_counts_once_in_all(spark, data):
 
 def test_no_sales_give_no_quantiles(spark, data):
     assert rows(analyses.approx_price_quantiles(spark, write_warehouse(data, vente=[]))) == []
+
+
+def test_an_id_repeated_on_both_sides_multiplies_sales_without_forming_pairs(spark, data):
+    write_warehouse(data, bien=[home(1, numero_voie=3, voie="DES LILAS")] * 100_000, vente=[sale(1, 1)] * 100_000)
+    assert rows(analyses.approx_distinct_addresses(spark, data), "nombre_ventes", "addresses") == [(10**10, 1)] * 2
