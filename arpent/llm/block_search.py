@@ -5,9 +5,9 @@ holds a set which shares a prefix passage with it, so that no link is missed whe
 a min-hash, which keeps near copies together and visits few.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,9 +24,11 @@ _SET_LOAD = 40
 # A block with more visitors is indexed by several tasks, each of which receives a part of them.
 VISITORS_PER_TASK = 20_000
 
-_LINKS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _OUTRANKED = "rank < if(is_short, top, top_short)"
 
+LaneWork = Callable[[list[Entry], Iterator[Entry], bool], Iterator[tuple]]
+
 
 def settle(profiles: DataFrame) -> DataFrame:
     """Give each set its home `block`, one of the `n_blocks` of its anchor, and itself as `label`.
@@ -61,6 +63,28 @@ def leader_visits(sets: DataFrame) -> DataFrame:
 
 def search(sets: DataFrame, visits: DataFrame, threshold: Fraction, every_link: bool) -> DataFrame:
     """The labels `a` and `b` and the `overlap` of linked sets that meet: all of them, or enough to connect them."""
+
+    def links(residents: list[Entry], visitors: Iterator[Entry], is_first_lane: bool) -> Iterator[Link]:
+        index = BlockIndex(residents, threshold, every_link)
+        if is_first_lane:
+            yield from index.inner_links()
+        yield from chain.from_iterable(map(index.visit, visitors))
+
+    return _map_lanes(sets, visits, links, ["a", "b", "overlap"])
+
+
+def count_links(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `set_id` with a link and `n_reached`, the rows of all the other sets that it links with."""
+
+    def tallies(residents: list[Entry], visitors: Iterator[Entry], is_first_lane: bool) -> Iterator[tuple[int, int]]:
+        return BlockIndex(residents, threshold, every_link=True).tallies(visitors, is_first_lane)
+
+    counted = _map_lanes(sets, visits, tallies, ["set_id", "n_rows"])
+    return counted.groupBy("set_id").agg(*named(n_reached="sum(n_rows)"))
+
+
+def _map_lanes(sets: DataFrame, visits: DataFrame, serve: LaneWork, columns: list[str]) -> DataFrame:
+    """The rows of integers that `serve` gives for each lane: all of a block's residents and a part of its visitors."""
     visits = materialise(visits.distinct())
     lanes = visits.groupBy("host").agg(*named(n_lanes=f"ceil(count(*) / {VISITORS_PER_TASK})")).where("n_lanes > 1")
     residents = with_columns(sets, host="block", is_visitor="false")
@@ -75,11 +99,11 @@ def search(sets: DataFrame, visits: DataFrame, threshold: Fraction, every_link:
         .select("host", "lane", "is_visitor", *Entry._fields)
     )
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for links in batched(_links(batches, threshold, every_link), _LINKS_PER_BATCH):
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*links)], ["a", "b", "overlap"])
+    def serve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(chain.from_iterable(starmap(serve, _lanes(batches))), _ROWS_PER_BATCH):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], columns)
 
-    return queues.mapInArrow(find, "a bigint, b bigint, overlap bigint")
+    return queues.mapInArrow(serve_all, ", ".join(f"{name} bigint" for name in columns))
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -88,18 +112,14 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return listed.select(*kept, "passage", *named(is_short="place < n_short_prefix"))
 
 
-def _links(batches: Iterator[pa.RecordBatch], threshold: Fraction, every_link: bool) -> Iterator[Link]:
-    """Index each block's residents and let its visitors stream past. Its first lane also links the residents."""
-    for (_, lane, are_visitors), rows in groupby(_entries(batches), itemgetter(0)):
-        entries = map(itemgetter(1), rows)
-        if not are_visitors:
-            index = BlockIndex(list(entries), threshold, every_link)
-            yield from index.inner_links() if lane == 0 else ()
-        else:
-            yield from chain.from_iterable(map(index.visit, entries))
+def _lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[Entry], Iterator[Entry], bool]]:
+    """Each lane's residents, its visitors as they stream past, and whether it is the first lane of its block."""
+    for (_, lane), rows in groupby(_entries(batches), itemgetter(0, 1)):
+        parts = (map(itemgetter(3), part) for _, part in groupby(rows, itemgetter(2)))
+        yield list(next(parts)), chain.from_iterable(parts), lane == 0
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, Entry]]:
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bool, Entry]]:
     for batch in batches:
-        for *queue, label, size, passages, weights in zip(*(column.to_numpy(False) for column in batch.columns)):
-            yield queue, Entry(int(label), int(size), passages.tolist(), weights.tolist())
+        for *queue, label, size, n_rows, passages, weights in zip(*(it.to_numpy(False) for it in batch.columns)):
+            yield *queue, Entry(int(label), int(size), int(n_rows), passages.tolist(), weights.tolist())

@@ -1,10 +1,11 @@
 """T-occurrence search in inverted lists by DivideSkip (Li, Lu and Lu, 2008), for lists that have weights."""
 
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from heapq import heapify, heappop, heappush
+from itertools import chain, repeat
 from math import log2
 from typing import NamedTuple
 
@@ -18,10 +19,11 @@ Link = tuple[int, int, int | None]
 
 
 class Entry(NamedTuple):
-    """A set of `size` shingles with its shared passages. Sets with one `label` are known to be connected."""
+    """The set of `size` shingles of `n_rows` documents. Sets with one `label` are known to be connected."""
 
     label: int
     size: int
+    n_rows: int
     passages: list[int]
     weights: list[int]
 
@@ -106,6 +108,16 @@ class BlockIndex:
         reached = zip(self._residents, self._labels.tolist())
         yield from ((entry.label, label, None) for entry, label in reached if label != entry.label)
 
+    def tallies(self, visitors: Iterable[Entry], among_residents: bool) -> Iterator[tuple[int, int]]:
+        """Labels, each with a number of rows that its set links with here. The links themselves aren't kept."""
+        rows_of, reached = {entry.label: entry.n_rows for entry in self._residents}, Counter()
+        residents = enumerate(self._residents if among_residents else ())
+        for before, entry in chain(residents, zip(repeat(None), visitors)):
+            if partners := [label for _, label, _ in self.visit(entry, before)]:
+                reached.update(dict.fromkeys(partners, entry.n_rows))
+                yield entry.label, sum(map(rows_of.get, partners))
+        yield from reached.items()
+
     def visit(self, entry: Entry, before: int | None = None) -> list[Link]:
         """An entry's links with the residents, or with those `before` one of them."""
         lists = [(self._lists[key], weight) for key, weight in zip(entry.passages, entry.weights) if key in self._lists]

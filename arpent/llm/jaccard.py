@@ -6,7 +6,6 @@ Nothing is estimated: the only chance of error is that two shingles, or two sets
 """
 
 from fractions import Fraction
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -72,7 +71,8 @@ class JaccardJoin:
 
         A group of different near copies has as many links as pairs; `components` does without them.
         """
-        links = self._all_links
+        visits = block_search.needed_visits(self._sets)
+        links = materialise(block_search.search(self._sets, visits, self._threshold, every_link=True))
         for side in "ab":
             classes = self._classes.select("set_id", "size", "head").toDF(side, f"size_{side}", f"head_{side}")
             links = look_up(links, classes, [side])
@@ -80,13 +80,15 @@ class JaccardJoin:
         return links.select(*ends, "overlap", *named(similarity="overlap / (size_a + size_b - overlap)"))
 
     def link_counts(self) -> DataFrame:
-        """Per row: `doc_id` and `n_links`, the other rows it links with, copies included. Costs as much as `links`."""
-        ends = self._all_links.selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
-        ends = ends.union(self._classes.selectExpr("set_id AS own", "set_id"))
-        reached = look_up(ends, self._classes.select("set_id", "n_rows"), ["set_id"])
-        counts = materialise(reached.groupBy("own").agg(*named(n_links="sum(n_rows) - 1")).toDF("set_id", "n_links"))
-        counted = look_up(self._members, counts, ["set_id"], "left")
-        return counted.select("doc_id", *named(n_links="coalesce(n_links, 0)"))
+        """Per row: `doc_id` and `n_links`, the other rows it links with, copies included.
+
+        Links are counted where they are found, so no pair is stored or shuffled. Each is still compared, which in a
+        group of different near copies takes time that grows with the square of its size.
+        """
+        reached = block_search.count_links(self._sets, block_search.needed_visits(self._sets), self._threshold)
+        counts = look_up(self._classes.select("set_id", "n_rows"), materialise(reached), ["set_id"], "left")
+        counted = look_up(self._members, materialise(counts), ["set_id"], "left")
+        return counted.select("doc_id", *named(n_links="coalesce(n_rows - 1, 0) + coalesce(n_reached, 0)"))
 
     def surplus(self) -> DataFrame:
         """The keys of the documents that don't head their component, and of the heads (`is_head`) with equal rows."""
@@ -94,11 +96,6 @@ class JaccardJoin:
         documents = grouped.agg(*named(is_head=f"any({DOCUMENT_ORDER} = head)", times="count(*)"))
         return documents.where("NOT is_head OR times > 1").drop("times")
 
-    @cached_property
-    def _all_links(self) -> DataFrame:
-        visits = block_search.needed_visits(self._sets)
-        return materialise(block_search.search(self._sets, visits, self._threshold, every_link=True))
-
     def _grouped_members(self) -> DataFrame:
         """The rows with the `head` and `n_rows` of their component, or nulls if they are alone in it."""
         classes = look_up(self._classes.drop("sampled"), self._labels().toDF("set_id", "label"), ["set_id"], "left")

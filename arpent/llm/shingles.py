@@ -39,7 +39,7 @@ _FREQUENT = np.iinfo(np.int64).max
 _POSTINGS = "bucket int, shingles binary, owners binary"
 _SHARED_POSTINGS = "bucket int, owners binary, passages binary, holders binary"
 _PROFILES = (
-    "set_id bigint, size bigint, passages array<bigint>, weights array<bigint>, n_unique bigint, "
+    "set_id bigint, size bigint, n_rows bigint, passages array<bigint>, weights array<bigint>, n_unique bigint, "
     "n_prefix int, n_short_prefix int, anchor bigint"
 )
 
@@ -108,7 +108,7 @@ def profile_sets(docs: DataFrame, sets: DataFrame, width: int, threshold: Fracti
 
     with shuffles_released(docs.sparkSession):
         shared = union_all([materialise(index(wave)) for wave in range(waves)])
-        sizes = sets.select(F.pmod("set_id", F.lit(buckets)).cast("int").alias("bucket"), "set_id", "size")
+        sizes = sets.select(F.pmod("set_id", F.lit(buckets)).cast("int").alias("bucket"), "set_id", "size", "n_rows")
         paired = shared.groupBy("bucket").cogroup(sizes.groupBy("bucket"))
         return materialise(
             paired.applyInArrow(lambda a, b: pa.Table.from_pylist(list(_profiles(a, b, threshold)), schema), _PROFILES)
@@ -164,21 +164,22 @@ def _shared(bucket: pa.Table, frequent: np.ndarray, buckets: int) -> pa.Table:
 
 def _profiles(shared: pa.Table, sets: pa.Table, threshold: Fraction) -> Iterator[dict]:
     owners, _, passages, weights = _distinct(*_unpacked(shared, "owners", "holders", "passages"))
-    sizes = dict(zip(sets["set_id"].to_numpy().tolist(), sets["size"].to_numpy().tolist()))
+    ids = sets["set_id"].to_numpy().tolist()
+    sizes, copies = (dict(zip(ids, sets[name].to_numpy().tolist())) for name in ("size", "n_rows"))
     firsts = run_starts(owners)
     spans = zip(firsts.tolist(), [*firsts[1:].tolist(), len(owners)])
     for set_id, weight, span in zip(owners[firsts].tolist(), np.add.reduceat(weights, firsts).tolist(), spans):
         if weight * threshold.denominator >= sizes[set_id] * threshold.numerator:
-            yield _profile(set_id, sizes[set_id], passages[slice(*span)], weights[slice(*span)], threshold)
+            profile = _profile(sizes[set_id], passages[slice(*span)], weights[slice(*span)], threshold)
+            yield {"set_id": set_id, "n_rows": copies[set_id], **profile}
 
 
-def _profile(set_id: int, size: int, passages: np.ndarray, weights: np.ndarray, threshold: Fraction) -> dict:
+def _profile(size: int, passages: np.ndarray, weights: np.ndarray, threshold: Fraction) -> dict:
     from_here_on = np.cumsum(weights[::-1])[::-1]
     n_prefix = np.count_nonzero(from_here_on >= ceil(threshold * size))
     # A weighted min-hash that leaves out the rarest passages, in which near copies differ most.
     lots = ((passages[n_prefix - 1 :] & 0xFFFFFFFF) + 1) / 2**32
     return {
-        "set_id": set_id,
         "size": size,
         "passages": passages,
         "weights": weights,

@@ -95,6 +95,12 @@ def test_results_are_the_same_when_everything_is_split_and_salted(spark, tiny_li
     assert rows(join.components()) == components
 
 
+def test_links_are_counted_once_across_blocks_and_lanes(spark, tiny_limits):
+    sets = [shingle_set(text) for text in families()]
+    linked = [sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) - 1 if one else 0 for one in sets]
+    assert rows(JaccardJoin(corpus(spark, families())).link_counts()) == list(enumerate(linked))
+
+
 def test_a_crowd_of_near_copies_is_connected_without_comparing_all_pairs(spark, tiny_limits, monkeypatch):
     visits, search = [], block_search.search
 
