@@ -4,7 +4,8 @@ Each text is scanned where it is read, without a shuffle.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from heapq import heappop, heappush
 from string import ascii_uppercase, hexdigits
 from typing import NamedTuple
 
@@ -71,11 +72,11 @@ class Scanner:
             for keyword in set(map(_folded, rule.keywords)):
                 self._automaton.add_word(keyword, [*self._automaton.get(keyword, []), (len(keyword), number)])
         self._automaton.make_automaton()
+        self._longest = max(len(keyword) for rule in rules for keyword in rule.keywords)
 
     def scan(self, text: str) -> list[Finding]:
-        hits = self._automaton.iter(_folded(text))
         findings, consumed = [], [0] * len(self._rules)
-        for start, number in sorted((last + 1 - length, number) for last, rules in hits for length, number in rules):
+        for start, number in self._hits(text):
             rule, pattern = self._rules[number]
             if start < consumed[number] or not (match := pattern.match(text, start)):
                 continue
@@ -85,6 +86,19 @@ class Scanner:
                 findings.append(Finding(rule.kind, *match.span(), *match.span(value), bool(rule.check)))
         return findings
 
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and the rule of each keyword, in that order, in memory that doesn't grow with their number.
+
+        The automaton reports keywords by their ends, so a hit waits until no longer one can start before it.
+        """
+        waiting = []
+        for last, rules in self._automaton.iter(_folded(text)):
+            while waiting and waiting[0][0] <= last - self._longest:
+                yield heappop(waiting)
+            for length, number in rules:
+                heappush(waiting, (last + 1 - length, number))
+        yield from sorted(waiting)
+
 
 def _folded(text: str) -> str:
     """The form that keywords are sought in. It has one ASCII character for each of the text's, so places agree."""

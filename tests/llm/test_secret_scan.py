@@ -3,12 +3,13 @@
 import base64
 import hashlib
 import re
+import tracemalloc
 import zlib
 
 import pytest
 
 from arpent.llm import checksums, queries
-from arpent.llm.secret_rules import SECRET_RULES
+from arpent.llm.secret_rules import SECRET_RULES, SecretRule
 from arpent.llm.secret_scan import Scanner, redact_secrets
 from tests.llm.support import ODD_TEXTS, corpus, in_id_order, jumbles, sample_rows, write_documents
 
@@ -93,6 +94,28 @@ def test_formats_without_a_checksum_are_found_unverified():
     assert scan("A secret token of esteem, see https://example.com:8080/a@b") == []
 
 
+def test_a_keyword_within_a_longer_one_keeps_the_findings_in_order():
+    scan = Scanner([SecretRule("inner", ["key"], "key"), SecretRule("outer", ["monkeys"], "monkeys")]).scan
+    assert [it[:2] for it in scan("monkeys key monkeys")] == [
+        ("outer", 0),
+        ("inner", 3),
+        ("inner", 8),
+        ("outer", 12),
+        ("inner", 15),
+    ]
+
+
+def test_a_long_hex_dump_takes_little_more_memory_than_its_text():
+    scan, dump = Scanner(SECRET_RULES).scan, "0123456789abcdef" * 20_000
+    tracemalloc.start()
+    try:
+        found, (_, peak) = scan(dump), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [it[:3] for it in found] == [("hex", 0, len(dump))]
+    assert peak < 10 * len(dump)
+
+
 def test_redaction_masks_overlapping_secrets_once(spark):
     texts = [f'é token = "{"ab12" * 8}" and {CHECKED["npm"]}.', "nothing here", "", None]
     found = in_id_order(redact_secrets(corpus(spark, texts)))
