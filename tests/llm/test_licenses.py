@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -49,6 +50,30 @@ def test_the_keyword_gate_loses_no_match(spark):
     assert len(set(SIGNATURES)) == len(SIGNATURES) > 300
 
 
+def spelled_out(pattern: str, draw: random.Random) -> str:
+    """One way through a signature's pattern, with its gaps as wide as they may be."""
+    text = re.sub(r"\(\?: \[\^ \]\+\)\{0,(\d+)\}\??", lambda gap: " filler" * int(gap[1]), f"(?:{pattern})")
+    text = re.sub(r"\[([^]]+)\]", lambda letters: draw.choice(letters[1]), text.replace("[^ ]+", "filler"))
+    text = re.sub(r"([\w ])\?", lambda letter: draw.choice([letter[1], ""]), text)
+    while group := re.search(r"\(\?:([^()]*)\)(\??)", text):
+        text = text[: group.start()] + draw.choice(group[1].split("|") + [""] * len(group[2])) + text[group.end() :]
+    return text
+
+
+def test_every_signature_finds_the_whole_of_its_own_wordings(spark):
+    draw = random.Random(0)
+    wordings = sorted({(n, spelled_out(it.pattern, draw)) for n, it in enumerate(SIGNATURES) for _ in range(40)})
+    assert [text for _, text in wordings if text.count("@") != 1] == []
+    found = in_id_order(scan_licenses(corpus(spark, [f"Notice: {text.replace('@', '')}." for _, text in wordings])))
+    missed = [
+        text
+        for (priority, text), row in zip(wordings, found, strict=True)
+        if (priority, 1, row.n_words) not in [(it.priority, it.start, it.end) for it in row.detections]
+    ]
+    assert missed == []
+    assert {label for row in found for label in row.licenses} == {signature.label for signature in SIGNATURES}
+
+
 def test_containment_comes_before_priority(spark):
     patterns = {"inner": "@b c", "left": "a @b c d", "twin": "@a b c d", "right": "@d e", "apart": "@f"}
     signatures = [Signature(label, pattern, 0.5) for label, pattern in patterns.items()]
