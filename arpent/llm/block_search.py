@@ -38,7 +38,7 @@ def settle(profiles: DataFrame) -> DataFrame:
     crowds = materialise(profiles.groupBy("anchor").agg(*named(crowd=f"sum(size(passages) + {_SET_LOAD})")))
     sets = with_columns(look_up(profiles, crowds, ["anchor"]), n_blocks=f"ceil(crowd / {BLOCK_LOAD})", label="set_id")
     sets = with_columns(sets, block="xxhash64(anchor, pmod(set_id, n_blocks))")
-    return materialise(with_columns(sets, rank="struct(crowd, block AS team)").drop("anchor", "crowd"))
+    return with_columns(sets, rank="struct(crowd, block AS team)").drop("anchor", "crowd")
 
 
 def needed_visits(sets: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from arpent.llm.columns import DOCUMENT_KEY, DOCUMENT_ORDER, Carried, require_po
 from arpent.llm.shingles import describe_set, profile_sets
 from arpent.operators.graph import connected_components
 from arpent.operators.joins import look_up
-from arpent.sources.scratch import materialise
+from arpent.sources.scratch import discard, distil, materialise
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -44,7 +44,9 @@ class JaccardJoin:
         self._members = materialise(described.select("doc_id", *DOCUMENT_KEY, "found.*"))
         summary = named(size="max(size)", sampled="first(sampled)", head=f"min({DOCUMENT_ORDER})", n_rows="count(*)")
         self._classes = materialise(self._members.where("size > 0").groupBy("set_id").agg(*summary))
-        self._sets = block_search.settle(profile_sets(rows, self._classes, width, self._threshold, waves))
+        profiles = profile_sets(rows, self._classes, width, self._threshold, waves)
+        self._sets = distil(block_search.settle, profiles)
+        discard(profiles)
 
     def components(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles`, the smallest id it reaches as `component_id`, and the `component_size`.
@@ -98,7 +100,8 @@ class JaccardJoin:
 
     def _grouped_members(self) -> DataFrame:
         """The rows with the `head` and `n_rows` of their component, or nulls if they are alone in it."""
-        classes = look_up(self._classes.drop("sampled"), self._labels().toDF("set_id", "label"), ["set_id"], "left")
+        labels = distil(self._labels).toDF("set_id", "label")
+        classes = look_up(self._classes.drop("sampled"), labels, ["set_id"], "left")
         classes = with_columns(classes.where("label IS NOT NULL OR n_rows > 1"), label="coalesce(label, set_id)")
         classes = materialise(classes)
         groups = materialise(classes.groupBy("label").agg(*named(head="min(head)", n_rows="sum(n_rows)")))
@@ -117,13 +120,13 @@ class JaccardJoin:
 
         sets = self._sets
         if sets.where(f"n_blocks > {_FEW_BLOCKS}").isEmpty():
-            return materialise(connected_components(links(sets, block_search.needed_visits(sets))))
-        known = materialise(connected_components(links(sets, block_search.leader_visits(sets))))
+            return connected_components(links(sets, block_search.needed_visits(sets)))
+        known = distil(lambda: connected_components(links(sets, block_search.leader_visits(sets))))
         sizes = materialise(known.groupBy("component").count())
         teams = materialise(look_up(known, sizes, ["component"]).withColumnRenamed("node", "set_id"))
         sets = with_columns(look_up(sets, teams, ["set_id"], "left"), label="coalesce(component, set_id)")
         sets = materialise(with_columns(sets, rank="struct(coalesce(count, 1) AS crowd, label AS team)"))
-        return materialise(connected_components(links(sets, block_search.needed_visits(sets)).union(known)))
+        return connected_components(links(sets, block_search.needed_visits(sets)).union(known))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -133,7 +136,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
     equal rows stays. Null and wordless texts are in no component, and all stay.
     """
     carried = Carried(docs, "doc_id", "text")
-    surplus = materialise(JaccardJoin(carried.rows, width, threshold).surplus())
+    surplus = distil(lambda: JaccardJoin(carried.rows, width, threshold).surplus())
     keyed, key = with_columns(carried.rows, **DOCUMENT_KEY), list(DOCUMENT_KEY)
     kept = look_up(keyed, surplus.select(*key), key, "left_anti").drop(*key)
     repeated_heads = surplus.where("is_head").select(*key)

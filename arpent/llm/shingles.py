@@ -25,7 +25,7 @@ from arpent.frames import union_all
 from arpent.llm.arrays import bounds_of, hash_runs, is_among, lists_by_owner, mix, run_starts, structs, unroll
 from arpent.llm.tasks import VALID_TEXT, map_slices, share, slices
 from arpent.llm.words import Words
-from arpent.sources.scratch import materialise, shuffles_released
+from arpent.sources.scratch import discard, materialise, shuffles_released
 
 POSTINGS_PER_BUCKET = 1_000_000
 # One posting in so many is sampled, and a shingle that is sampled so often, in about 130,000 sets, is frequent.
@@ -107,12 +107,14 @@ def profile_sets(docs: DataFrame, sets: DataFrame, width: int, threshold: Fracti
         return postings.applyInArrow(lambda bucket: _shared(bucket, frequent.value, buckets), _SHARED_POSTINGS)
 
     with shuffles_released(docs.sparkSession):
-        shared = union_all([materialise(index(wave)) for wave in range(waves)])
+        shared = [materialise(index(wave)) for wave in range(waves)]
         sizes = sets.select(F.pmod("set_id", F.lit(buckets)).cast("int").alias("bucket"), "set_id", "size", "n_rows")
-        paired = shared.groupBy("bucket").cogroup(sizes.groupBy("bucket"))
-        return materialise(
+        paired = union_all(shared).groupBy("bucket").cogroup(sizes.groupBy("bucket"))
+        profiles = materialise(
             paired.applyInArrow(lambda a, b: pa.Table.from_pylist(list(_profiles(a, b, threshold)), schema), _PROFILES)
         )
+    discard(*shared)
+    return profiles
 
 
 def _frequent_shingles(sets: DataFrame) -> np.ndarray:
