@@ -12,7 +12,7 @@ from arpent.llm.columns import Carried
 from arpent.llm.decontamination import drop_contaminated
 from arpent.llm.jaccard import drop_near_duplicates
 from arpent.llm.line_dedup import remove_repeated_lines
-from arpent.sources.scratch import materialise, shuffles_released
+from arpent.sources.scratch import discard, distil
 from arpent.sources.tables import read_table
 
 
@@ -60,10 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is stored as Parquet in the shared folder."""
+    """Apply the stages to the folder's documents. Each one's result is stored as Parquet in the shared folder.
+
+    A result is freed once the next is stored, so that folder never holds more than two editions of the corpus.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        with shuffles_released(spark):
-            docs = materialise(result)
+        result = distil(stage, spark, docs, sf_dir)
+        discard(docs)
+        docs = result
     return docs

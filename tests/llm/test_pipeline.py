@@ -3,7 +3,7 @@ import hashlib
 import corpus_pipeline
 from arpent.frames import small_table
 from tests.llm.support import jumbles
-from tests.support import rows
+from tests.support import intermediate_tables, rows
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, n_removed string"
 WORDS = sorted(set(jumbles(["ka", "ki", "tu", "ta", "mo", "ne"], 3_000, 6, "")))
@@ -41,7 +41,10 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data):
         (None, line(10), "ka"),
     ]
     kept = {None: line(10), 1: lines(0, 1, 2), 4: line(3), 6: lines(4, 5), 10: long_text}
+    before = intermediate_tables(spark)
     result = corpus_pipeline.run(spark, write_folder(spark, data, documents))
+    assert len(intermediate_tables(spark) - before) == 1
+    assert spark.read.parquet(f"{data}/documents.parquet").count() == len(documents)
     assert rows(result, "doc_id", "n_chars", "decoded_sha256", "score", "n_removed") == [
         (doc_id, len(text), hashlib.sha256(text.encode()).hexdigest(), "mine", "mine") for doc_id, text in kept.items()
     ]
