@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from arpent.frames import union_all
 from arpent.llm.arrays import bounds_of, hash_runs, is_among, lists_by_owner, mix, run_starts, structs, unroll
-from arpent.llm.tasks import VALID_TEXT, map_slices, share, slices
+from arpent.llm.tasks import VALID_TEXT, frugally, map_slices, share, slices
 from arpent.llm.words import Words
 from arpent.sources.scratch import discard, materialise, shuffles_released
 
@@ -103,8 +103,11 @@ def profile_sets(docs: DataFrame, sets: DataFrame, width: int, threshold: Fracti
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _postings(batches, width, frequent, wave, waves, ceil(buckets / waves))
 
+        def gather(bucket: pa.Table) -> pa.Table:
+            return frugally(_shared, bucket, frequent.value, buckets)
+
         postings = docs.selectExpr(VALID_TEXT).mapInArrow(post, _POSTINGS).groupBy("bucket")
-        return postings.applyInArrow(lambda bucket: _shared(bucket, frequent.value, buckets), _SHARED_POSTINGS)
+        return postings.applyInArrow(gather, _SHARED_POSTINGS)
 
     with shuffles_released(docs.sparkSession):
         shared = [materialise(index(wave)) for wave in range(waves)]

@@ -1,5 +1,6 @@
 """Running Python on executors within bounded memory."""
 
+import ctypes
 import pickle
 import sys
 from collections.abc import Callable, Iterator
@@ -51,6 +52,18 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def frugally(function: Callable, *arguments: object):
+    """Call a function, and give the memory of its working arrays back to the system.
+
+    The allocators would keep it, and since Spark reuses workers, all later stages would have that much less.
+    """
+    result = function(*arguments)
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+    return result
+
+
 def map_slices(
     function: Callable[[pa.Array], pa.Array | list],
     returns: str,
@@ -63,7 +76,7 @@ def map_slices(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for result in map(function, slices(batch, limit)):
+            for result in (frugally(function, some) for some in slices(batch, limit)):
                 yield pa.array(result, arrow_type) if isinstance(result, list) else result.cast(arrow_type)
 
     # The mark only keeps the optimiser from running the function a second time for a later filter.
