@@ -13,6 +13,7 @@ from arpent.errors import CatalogError
 from arpent.frames import small_table
 from arpent.functions.text import identifier, literal
 from arpent.model import CONSTRAINTS, TABLES, Model
+from arpent.sources import files
 from arpent.sources.store import Store
 
 CONSTRAINT_COLUMNS = (
@@ -37,8 +38,8 @@ def publish(store: Store, schema: str, reset: bool = False) -> Model:
     spark = store.spark
     if reset and spark.catalog.databaseExists(_quote(schema)):
         _drop_own_schema(spark, schema)
-    home = literal(f"{store.folder}/_schemas/{uuid4().hex}")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(schema)} LOCATION {home} WITH PROPERTIES ('{_OWNED}' = 'true')")
+    if not spark.catalog.databaseExists(_quote(schema)):
+        _create_schema(store, schema)
 
     existing = published_tables(spark, schema)
     foreign = [name for name in existing if _OWNED not in table_properties(spark, schema, name)]
@@ -119,6 +120,13 @@ def _table_names(spark: SparkSession, schema: str) -> list[str]:
     return [row.tableName for row in listed if not row.isTemporary and row.tableName not in views]
 
 
+def _create_schema(store: Store, schema: str) -> None:
+    """Make a schema and take away the empty folder that Spark gives it, so that dropping it deletes nothing."""
+    home = f"{store.folder}/_schemas/{uuid4().hex}"
+    store.spark.sql(f"CREATE SCHEMA {_quote(schema)} LOCATION {literal(home)} WITH PROPERTIES ('{_OWNED}' = 'true')")
+    files.remove_own_folder(store.spark, home)
+
+
 def _drop_own_schema(spark: SparkSession, schema: str) -> None:
     """Forget a schema that `publish` made, unless that would delete somebody's data."""
     description = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {_quote(schema)}").collect())
@@ -127,6 +135,8 @@ def _drop_own_schema(spark: SparkSession, schema: str) -> None:
     managed = [table.name for table in spark.catalog.listTables(_quote(schema)) if table.tableType == "MANAGED"]
     if managed:
         raise CatalogError(f"Resetting {schema} would delete the files of its tables {', '.join(managed)}.")
+    if files.exists(spark, description["Location"]):
+        raise CatalogError(f"Resetting {schema} would delete the folder {description['Location']}.")
     spark.sql(f"DROP SCHEMA {_quote(schema)} CASCADE")
 
 

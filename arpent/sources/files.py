@@ -83,7 +83,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def remove_own_folder(spark: SparkSession, location: str) -> None:
-    """Remove a folder that this run has made within one from `make_temporary_folder`."""
+    """Remove a folder that this run has made under a new random name."""
     file_system, path = _resolve(spark, location)
     file_system.delete(path, True)
 

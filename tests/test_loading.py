@@ -139,6 +139,16 @@ def test_only_the_jobs_own_schema_is_reset_and_only_when_asked(spark, data, out)
     assert rows(spark.table("theirs.vente")) == [(1,)]
 
 
+def test_a_reset_never_deletes_what_was_put_in_the_schemas_folder(spark, data, out):
+    write_deliveries(data, {1: delivery()})
+    loading.publish_warehouse(spark, data, f"{out} 100%", "squatted")
+    location = dict(spark.sql("DESCRIBE SCHEMA squatted").collect())["Location"]
+    spark.range(3).write.parquet(location)
+    with pytest.raises(CatalogError, match="would delete the folder"):
+        catalog.publish(Store(spark, f"{out} 100%"), "squatted", reset=True)
+    assert spark.read.parquet(location).count() == 3
+
+
 def test_a_long_chain_of_overlapping_deliveries_takes_few_jobs(spark, data):
     write_deliveries(write_warehouse(data), {turn: delivery(ids=(10 + turn, 11 + turn)) for turn in range(100)})
     spark.sparkContext.setJobGroup("chain", "overlapping deliveries")
