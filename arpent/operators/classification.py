@@ -8,9 +8,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import named, with_columns
 from arpent.functions.numbers import weighted_sum
 from arpent.model import APARTMENT, HOUSE, Model
+from arpent.operators.joins import look_up
 from arpent.operators.market import commune_populations
 
 _HAS_AREA = "surface_reelle_bati > 0"
@@ -54,7 +55,7 @@ class TypeModel:
 def describe_properties(model: Model) -> DataFrame:
     """The houses, apartments and untyped properties, each with its municipality's population."""
     homes = model["bien"].where(f"code_type_local IS NULL OR code_type_local IN ({HOUSE}, {APARTMENT})")
-    return homes.join(broadcast_if_small(commune_populations(model)), "id_commune", "left")
+    return look_up(homes, commune_populations(model), ["id_commune"], "left")
 
 
 def with_held_out(properties: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from arpent.frames import broadcast_if_small, named, union_all, with_columns
+from arpent.frames import named, union_all, with_columns
 from arpent.model import VENTE
+from arpent.operators.joins import look_up
 from arpent.operators.market import PRICE_PER_M2, Market, commune_departments
 from arpent.operators.sheet_quality import DEED_KEY
 from arpent.sources.scratch import materialise
@@ -20,7 +21,7 @@ def publishable_prices(market: Market, min_deeds: int = 5, max_percent: int = 85
     aren't; what remains is 'withheld'. Every deed is in one row, so subtracting rows uncovers nothing.
     """
     is_safe = f"actes >= {min_deeds:d} AND 100 * dearest <= {max_percent:d} * price"
-    cells = _deeds(market).join(broadcast_if_small(commune_departments(market.model)), "id_commune")
+    cells = look_up(_deeds(market), commune_departments(market.model), ["id_commune"])
     cells = with_columns(cells, actes="1L", price="valeur_fonciere", dearest="valeur_fonciere")
 
     published = []

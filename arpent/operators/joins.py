@@ -4,7 +4,8 @@ A side that is known to be small is broadcast. Otherwise a sample finds the *hot
 half a task's share of the rows. Their rows are dealt over all tasks by a salt, and their partners on the
 other side are copied to each. The sample decides only where rows meet, never whether they do.
 
-Sampling reads the key columns once more, so the sampled side should be cheap to compute.
+Sampling reads the key columns once more, so the sampled side should be cheap to compute. A stream can't be
+sampled, so its lookups aren't salted.
 """
 
 from collections.abc import Sequence, Set
@@ -26,6 +27,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     """Join rows to a table that has only a few rows per key. `how` is inner, left, left_semi or left_anti."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(shuffled_if_large(table), list(keys), how)
     return _salted_join(rows, table, keys, how, hot_keys(rows, keys), frozenset())
 
 

@@ -73,18 +73,18 @@ class Selection(ABC):
     def of_kind(self, kind: str) -> Self:
         """The sales of properties whose type bears exactly the label `kind`."""
         codes = self.model["type_local"].where(F.col("libelle_type_local") == kind).select("code_type_local")
-        return self._narrow("bien", lambda rows: rows.join(broadcast_if_small(codes), "code_type_local"))
+        return self._narrow("bien", lambda rows: joins.look_up(rows, codes, ["code_type_local"]))
 
     def within(self, departments: Column) -> Self:
         """The sales in the departments whose row of `departement` meets a condition."""
         wanted = broadcast_if_small(self.model["departement"].where(departments))
-        communes = broadcast_if_small(self.model["commune"].join(wanted, "code_departement", "left_semi"))
-        return self._narrow("bien", lambda rows: rows.join(communes, "id_commune", "left_semi"))
+        communes = self.model["commune"].join(wanted, "code_departement", "left_semi")
+        return self._narrow("bien", lambda rows: joins.look_up(rows, communes, ["id_commune"], "left_semi"))
 
     def join_to(self, rows: DataFrame, *tables: Table) -> DataFrame:
         """Join rows to each of the tables of places in turn, on that table's key."""
         for table in tables:
-            rows = rows.join(broadcast_if_small(self.model[table.name]), table.key)
+            rows = joins.look_up(rows, self.model[table.name], [table.key])
         return rows
 
     def by_place(self, *tables: Table) -> DataFrame:

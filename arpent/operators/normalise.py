@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import named, with_columns
 from arpent.functions import dates, numbers, text
 from arpent.model import AREA, BIEN, COMMUNE, PRICE, TYPE_LABELS, UNKNOWN_TYPE_LABEL, VENTE
 from arpent.operators import cleaning
+from arpent.operators.joins import look_up
 from arpent.operators.numbering import assign_ids, sort_and_number
 from arpent.sheets import PROVENANCE, SALES, SUCCESSOR_CELL
 from arpent.sources.scratch import materialise
@@ -110,19 +111,19 @@ def build_population(census: DataFrame, commune: DataFrame) -> DataFrame:
             population_totale=numbers.to_integer("ptot"),
         ),
     )
-    return first_row_per_key(counts.join(_keys(commune), "id_commune"), "id_commune")
+    return first_row_per_key(_in_known_communes(counts, commune), "id_commune")
 
 
 def route_sales(sales: DataFrame, commune: DataFrame) -> DataFrame:
     """Add each row's `id_commune`, and `kept`: whether that is a key of the built `commune` table."""
-    known = broadcast_if_small(commune.select("id_commune", F.lit(True).alias("kept")))
-    routed = _with_commune_key(sales).join(known, "id_commune", "left")
+    known = commune.select("id_commune", F.lit(True).alias("kept"))
+    routed = look_up(_with_commune_key(sales), known, ["id_commune"], "left")
     return with_columns(routed, id_commune="nullif(id_commune, '')", kept="kept IS NOT NULL")
 
 
 def kept_sales(sales: DataFrame, commune: DataFrame) -> DataFrame:
     """The rows of known municipalities, with their `id_commune`. No other cell decides."""
-    return _with_commune_key(sales).join(_keys(commune), "id_commune")
+    return _in_known_communes(_with_commune_key(sales), commune)
 
 
 def rejected_sales(sales: DataFrame, commune: DataFrame) -> DataFrame:
@@ -197,5 +198,5 @@ def _with_commune_key(sales: DataFrame) -> DataFrame:
     return with_columns(sales, id_commune=text.commune_key("code_departement", "code_commune"))
 
 
-def _keys(commune: DataFrame) -> DataFrame:
-    return broadcast_if_small(commune.select("id_commune"))
+def _in_known_communes(rows: DataFrame, commune: DataFrame) -> DataFrame:
+    return look_up(rows, commune.select("id_commune"), ["id_commune"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from arpent.frames import broadcast_if_small, named, small_table, union_all, with_columns
 from arpent.functions.ratios import percent_change, quotient, unit_price
 from arpent.model import APARTMENT, COMMUNE, DEPARTEMENT, HOUSE, POPULATION, REGION, Model
+from arpent.operators.joins import look_up
 from arpent.operators.market import IS_DATED, PRICE_PER_M2, SALE_MONTH, Market, add_up, commune_populations
 from arpent.operators.report import REPORT_YEAR, first_half
 from arpent.sources.scratch import measured
@@ -25,29 +26,25 @@ def wide_sales(model: Model) -> DataFrame:
     The rows are gathered by month before the names widen them, so that each month is written as a few large
     files. Rebalancing splits a month that is too large for one task.
     """
-    return (
-        with_columns(Market(model).sales("left"), sale_month=SALE_MONTH)
-        .hint("rebalance", "sale_month")
-        .join(broadcast_if_small(model["type_local"]), "code_type_local", "left")
-        .join(broadcast_if_small(measured(places(model))), "id_commune", "left")
-        .selectExpr(
-            "id_vente",
-            "id_bien",
-            "date_mutation",
-            "sale_month",
-            "valeur_fonciere",
-            "surface_reelle_bati",
-            "nombre_pieces_principales",
-            "libelle_type_local",
-            "id_commune",
-            "nom_commune",
-            "code_departement",
-            "nom_departement",
-            "code_region",
-            "nom_region",
-            "population_totale",
-            f"{unit_price('valeur_fonciere', 'surface_reelle_bati')} AS prix_m2",
-        )
+    sales = with_columns(Market(model).sales("left"), sale_month=SALE_MONTH).hint("rebalance", "sale_month")
+    typed = look_up(sales, model["type_local"], ["code_type_local"], "left")
+    return look_up(typed, measured(places(model)), ["id_commune"], "left").selectExpr(
+        "id_vente",
+        "id_bien",
+        "date_mutation",
+        "sale_month",
+        "valeur_fonciere",
+        "surface_reelle_bati",
+        "nombre_pieces_principales",
+        "libelle_type_local",
+        "id_commune",
+        "nom_commune",
+        "code_departement",
+        "nom_departement",
+        "code_region",
+        "nom_region",
+        "population_totale",
+        f"{unit_price('valeur_fonciere', 'surface_reelle_bati')} AS prix_m2",
     )
 
 

@@ -13,9 +13,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.frames import broadcast_if_small, named, with_columns
+from arpent.frames import named, with_columns
 from arpent.functions.numbers import weighted_sum
 from arpent.model import APARTMENT, HOUSE
+from arpent.operators.joins import look_up
 from arpent.operators.market import HAS_MARKET_PRICE, Market, commune_departments, commune_populations
 from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
@@ -54,8 +55,8 @@ class PriceModel:
 
     def estimate(self, sales: DataFrame) -> DataFrame:
         """Add `estimated_price` and `baseline_price` to `describe_sales` rows, whose prices aren't read."""
-        placed = sales.join(broadcast_if_small(self.department_effects), "code_departement", "left")
-        placed = placed.join(broadcast_if_small(self.commune_effects), "id_commune", "left")
+        placed = look_up(sales, self.department_effects, ["code_departement"], "left")
+        placed = look_up(placed, self.commune_effects, ["id_commune"], "left")
         trend = _trend(self.baseline, self.intercept, self.weights)
         effects = "coalesce(department_effect, 0D) + coalesce(commune_effect, 0D)"
         return with_columns(
@@ -78,14 +79,10 @@ class PriceModel:
 def describe_sales(market: Market) -> DataFrame:
     """The sales of properties with an area, with what the model needs. The lookups add and drop no row."""
     sale = ("id_vente", "id_bien", "date_mutation", "valeur_fonciere")
-    return (
-        market.with_area()
-        .sales()
-        .select(*sale, "id_commune", "surface_reelle_bati", "code_type_local")
-        .join(broadcast_if_small(commune_departments(market.model)), "id_commune", "left")
-        .join(broadcast_if_small(commune_populations(market.model)), "id_commune", "left")
-        .withColumn("code_departement", F.expr("coalesce(code_departement, left(id_commune, 2))"))
-    )
+    sales = market.with_area().sales().select(*sale, "id_commune", "surface_reelle_bati", "code_type_local")
+    for facts in (commune_departments(market.model), commune_populations(market.model)):
+        sales = look_up(sales, facts, ["id_commune"], "left")
+    return with_columns(sales, code_departement="coalesce(code_departement, left(id_commune, 2))")
 
 
 def fit(sales: DataFrame) -> PriceModel:

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from arpent.frames import small_table
-from arpent.operators import joins
+from arpent.model import COMMUNE
+from arpent.operators import joins, normalise
+from arpent.operators.market import Market
 from tests.support import in_order, nothing_is_small, rows
 
 # Key 1 is hot on the left, 2 on the right, 3 and null on both. Keys 4 and 5 are hot and have no partner.
@@ -28,6 +30,12 @@ def nested_loops(left_keys: list, right_keys: list, how: str) -> list[tuple]:
     return in_order(joined)
 
 
+def largest_share(joined) -> float:
+    counts = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(counts) == 60_000
+    return max(counts) / 60_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_gives_the_rows_of_a_plain_join(spark, how):
     few = [1, 1, 3, None, *range(30, 70)]
@@ -48,15 +56,31 @@ def test_pairing_gives_the_rows_of_a_plain_join(spark, left_keys, how):
 def test_identical_rows_that_make_a_third_of_a_table_are_spread(spark, hot_side):
     sides = [spark.range(60_000, numPartitions=16).selectExpr("id AS key")] * 2
     sides[hot_side] = sides[hot_side].selectExpr("if(key % 3 = 0, 7, key) AS key")
-
-    def largest_share(joined) -> float:
-        return max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) / 60_000
-
     with nothing_is_small(spark):
         assert largest_share(sides[0].join(sides[1], "key")) > 0.4
         assert largest_share(joins.pair_up(*sides, ["key"])) < 0.22
 
 
+def placed_sales(sales, commune):
+    keyed = sales.selectExpr("code_departement || code_commune AS id_commune")
+    return Market({"commune": commune}).join_to(keyed, COMMUNE)
+
+
+@pytest.mark.parametrize("join", [normalise.kept_sales, normalise.route_sales, placed_sales])
+def test_a_hot_municipality_is_spread_when_the_directory_is_not_broadcast(spark, join):
+    local_code = "string(100 + if(id % 3 = 0, 0, id % 900)) AS code_commune"
+    sales = spark.range(60_000, numPartitions=16).selectExpr("'75' AS code_departement", local_code)
+    commune = spark.range(75_100, 76_000).selectExpr("string(id) AS id_commune")
+    with nothing_is_small(spark):
+        assert largest_share(join(sales, commune)) < 0.3
+
+
+def test_a_stream_is_joined_without_a_sample(spark):
+    stream = spark.readStream.format("rate").load().selectExpr("value AS key")
+    with nothing_is_small(spark):
+        assert joins.look_up(stream, table(spark, [1], "b", 1), ["key"]).isStreaming
+
+
 def test_evenly_spread_keys_are_not_hot(spark):
     with nothing_is_small(spark):
         assert joins.hot_keys(spark.range(10_000).selectExpr("id % 100 AS key"), ["key"]) == set()
