@@ -28,7 +28,7 @@ _PASSAGE_LENGTH = 300
 _MEAN_SPLICED_WORDS = 10
 _TRAINING_CHAIN_WORDS = 40
 # Text bytes times languages that are labelled at once.
-_CELLS_AT_ONCE = 16 * 1024 * 1024
+_CELLS_AT_ONCE = 8 * 1024 * 1024
 _RESULT = "struct<lang_pred: string, score: double, lang_spans: array<struct<lang: string, start: int, end: int>>>"
 
 

@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(errors)
 
 # How much text a task works on at once. Its working arrays take up to forty times as much.
 SLICE_BYTES = 2 * 1024 * 1024
+# How much text Spark hands to a task at once. The JVM and the Python worker each hold such a batch outside the heap.
+BATCH_BYTES = 8 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The column `text` as tasks get it: never null, and with U+FFFD for bytes that aren't UTF-8.
 VALID_TEXT = f"make_valid_utf8({TEXT})"
@@ -43,6 +46,12 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to `BATCH_BYTES`, unless it names a size itself. No result depends on it."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts or lists with about `limit` bytes or elements each. No value is ever cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -71,6 +80,7 @@ def map_slices(
     limit: int = SLICE_BYTES,
 ) -> Column:
     """A column made by a function that gives one result per value of a slice, by default of the column `text`."""
+    bound_batches(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
