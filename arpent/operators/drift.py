@@ -1,16 +1,20 @@
 """Where stored tables depart from the model, and where two copies of the model depart from each other."""
 
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from arpent.frames import aggregate_into_rows, named, union_all, with_columns
 from arpent.functions.text import identifier, literal
 from arpent.model import CONSTRAINTS, PRIMARY_KEYS, RELATIONS, TABLES, Model, Table
-from arpent.operators import checks
+from arpent.operators import checks, joins
+from arpent.session import run_together
+from arpent.sources.scratch import materialise
 
 _OBJECT = ["object_kind", "table_name", "object_name"]
+_IS_SHARED = "(key IS NOT NULL AND least(source_rows, target_rows) > 0)"
 
 
 def compare_with_model(
@@ -71,32 +75,10 @@ def count_objects(tables: Model, constraints: Iterable[tuple]) -> list[tuple[str
 def compare_copies(source: Model, target: Model) -> DataFrame:
     """One row per table and `key`, null included: its `source_rows`, its `target_rows` and its `differing` columns.
 
-    A column differs if the key's sets of values in it do. Cells are aggregated one by one, so a key may have any
-    number of rows.
+    A column differs if the key's sets of values in it do. A key may have any number of rows.
     """
-
-    def cells(table: Table, rows: DataFrame, in_source: bool) -> DataFrame:
-        values = ", ".join(f"string({name})" for name in table.columns)
-        labels = named(table_name=literal(table.name), key=f"string({table.key})", in_source=str(in_source))
-        return rows.select("*", *labels).selectExpr("table_name", "key", "in_source", f"posexplode(array({values}))")
-
-    sides = ((source, True), (target, False))
-    values = (
-        union_all(cells(table, copy[table.name], in_source) for table in TABLES for copy, in_source in sides)
-        .groupBy("table_name", "key", "pos", "col")
-        .agg(*named(in_source="count_if(in_source)", in_target="count_if(NOT in_source)"))
-    )
-    keys = values.groupBy("table_name", "key").agg(
-        *named(
-            source_rows="sum(if(pos = 0, in_source, 0))",
-            target_rows="sum(if(pos = 0, in_target, 0))",
-            unmatched="bit_or(if(least(in_source, in_target) = 0, shiftleft(1, pos), 0))",
-        )
-    )
-    columns = ", ".join(f"'{table.name}', array({', '.join(map(literal, table.columns))})" for table in TABLES)
-    is_shared = "key IS NOT NULL AND least(source_rows, target_rows) > 0"
-    differing = f"filter(map({columns})[table_name], (name, place) -> {is_shared} AND getbit(unmatched, place) = 1)"
-    return with_columns(keys, differing=differing).drop("unmatched")
+    comparisons = [partial(_compare_table, table, source[table.name], target[table.name]) for table in TABLES]
+    return union_all(run_together(source["vente"].sparkSession, comparisons))
 
 
 def one_sided_keys(compared: DataFrame) -> DataFrame:
@@ -119,3 +101,60 @@ def summarise_differences(compared: DataFrame) -> DataFrame:
     per_column = differences.groupBy(*differences.columns).agg(*named(differing_keys="count(*)"))
     listed = checks.list_columns(compared.sparkSession, {table.name: table.columns for table in TABLES})
     return listed.join(per_table, "table_name", "left").join(per_column, differences.columns, "left").fillna(0)
+
+
+def _compare_table(table: Table, source: DataFrame, target: DataFrame) -> DataFrame:
+    """Count the keys first, so that rows are shuffled whole, and only those of shared, repeated keys as cells."""
+    alike = dict(set(source.dtypes) & set(target.dtypes))
+    key, *values = (name if name in alike else f"string({name})" for name in table.columns)
+    columns = table.columns[1:]
+    sides = [
+        rows.select(*named(key=key, in_source=str(in_source), **dict(zip(columns, values))))
+        for rows, in_source in ((source, True), (target, False))
+    ]
+    both = union_all(sides)
+    counts = both.groupBy("key").agg(*named(source_rows="count_if(in_source)", target_rows="count_if(NOT in_source)"))
+    irregular = materialise(counts.where("key IS NULL OR greatest(source_rows, target_rows) > 1"))
+
+    singles = (joins.look_up(rows.where("key IS NOT NULL"), irregular, ["key"], "left_anti") for rows in sides)
+    repeats = joins.look_up(both, irregular.where(_IS_SHARED), ["key"], "left_semi")
+    keys = union_all(
+        [
+            _compare_rows(*singles, columns),
+            _compare_cells(repeats, columns),
+            with_columns(irregular.where(f"NOT {_IS_SHARED}"), unmatched="0"),
+        ]
+    )
+    names = f"array({', '.join(map(literal, columns))})"
+    differing = f"filter({names}, (name, place) -> getbit(unmatched, place) = 1)"
+    return keys.select(
+        *named(table_name=literal(table.name), key="string(key)"),
+        "source_rows",
+        "target_rows",
+        *named(differing=f"if(unmatched > 0 AND {_IS_SHARED}, {differing}, array())"),
+    )
+
+
+def _compare_rows(source: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For keys with at most one row on each side: those rows' numbers, and a bit per `unmatched` column."""
+    bits = (f"if(source.{name} <=> target.{name}, 0, {1 << place})" for place, name in enumerate(columns))
+    counts = {f"{side}_rows": f"bigint({side}.in_source IS NOT NULL)" for side in ("source", "target")}
+    paired = source.alias("source").join(target.alias("target"), "key", "full")
+    return paired.select("key", *named(**counts, unmatched=" + ".join(bits)))
+
+
+def _compare_cells(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like `_compare_rows` for any keys. Cells are aggregated one by one, so that no task gets all of a key's rows."""
+    cells = f"posexplode(array({', '.join(f'string({name})' for name in columns)}))"
+    values = (
+        both.selectExpr("key", "in_source", cells)
+        .groupBy("key", "pos", "col")
+        .agg(*named(in_source="count_if(in_source)", in_target="count_if(NOT in_source)"))
+    )
+    return values.groupBy("key").agg(
+        *named(
+            source_rows="sum(if(pos = 0, in_source, 0))",
+            target_rows="sum(if(pos = 0, in_target, 0))",
+            unmatched="bit_or(if(least(in_source, in_target) = 0, shiftleft(1, pos), 0))",
+        )
+    )

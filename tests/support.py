@@ -207,6 +207,22 @@ def intermediate_tables(spark: SparkSession) -> set[Path]:
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*/*"))
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its shuffles write."""
+
+    def count(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return count(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return count(step.plan())
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(count(inputs.apply(place)) for place in range(inputs.size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in changes}

@@ -3,12 +3,13 @@
 import pytest
 
 from arpent.errors import CatalogError, IntegrityError
+from arpent.operators import drift
 from arpent.plans import audits, integrity, loading
 from arpent.sources import database
 from arpent.sources.database import Connection, Database
 from arpent.sources.store import Store
 from arpent.sources.tables import Warehouse
-from tests.support import delivery, home, rows, write_deliveries, write_warehouse
+from tests.support import delivery, home, nothing_is_small, rows, shuffled_rows, write_deliveries, write_warehouse
 
 
 def departures(objects) -> list[tuple]:
@@ -73,3 +74,21 @@ def test_by_default_the_latest_deliveries_are_held_against_the_warehouse(spark,
     write_deliveries(write_warehouse(data), {1: delivery((1, 2), price=5), 2: delivery((1, 9), price=100_000)})
     prices = loading.reconcile_model_copies(spark, data).where("column_name = 'valeur_fonciere'")
     assert rows(prices) == [("vente", "valeur_fonciere", 3, 2, 1, 0, 2, 1)]
+
+
+def test_large_copies_are_shuffled_as_rows_and_only_repeated_keys_as_cells(spark, data, tmp_path):
+    same = [*map(home, range(1000)), home(7, rooms=9), home(None)]
+    repeats = [*[home(7, rooms=5)] * 500, home(-1), home(-1), home(None, rooms=9)]
+    source = write_warehouse(data, bien=[*same, *repeats, home(-2, voie="a")])
+    target = write_warehouse(str(tmp_path / "other"), bien=[*same, home(-2, voie="a ")])
+    with nothing_is_small(spark):
+        compared = drift.compare_copies(Warehouse(spark, source), Warehouse(spark, target)).where("table_name = 'bien'")
+        assert 0 < shuffled_rows(compared) < 3 * 2500
+        found = rows(compared)
+    assert len(found) == 1003
+    assert [row[1:] for row in found if row[2:] != (1, 1, [])] == [
+        (None, 2, 1, []),
+        ("-1", 2, 0, []),
+        ("-2", 1, 1, ["voie"]),
+        ("7", 502, 2, ["nombre_pieces_principales"]),
+    ]
