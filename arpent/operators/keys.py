@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.frames import named, struct_array, union_all
+from arpent.frames import named, struct_array, union_all, with_columns
 from arpent.functions import text
 from arpent.model import CONSTRAINTS, Constraint, Model
 from arpent.operators import joins
@@ -46,16 +46,18 @@ def stack(model: Model) -> DataFrame:
 
 
 def key_usage(
-    stacked: DataFrame, constraints: Sequence[Constraint] = CONSTRAINTS, scope: Sequence[str] = ()
+    stacked: DataFrame, constraints: Sequence[Constraint] = CONSTRAINTS, scope: Sequence[str] = (), sift: bool = False
 ) -> DataFrame:
     """One row per constraint and value of its column, with its `holders` and whether it is an `orphan`.
 
     Keys are only compared among rows that agree on the `scope` columns. A null is never an orphan here.
+    With `sift`, values are left out where they and their neighbours are proved sound, which pays if most are.
     """
     families = _families(constraints)
     slots = range(max(map(len, families)))
+    mentions = _mentions(stacked, constraints, scope)
     counts = (
-        _mentions(stacked, constraints, scope)
+        (_near_defects(mentions, scope) if sift else mentions)
         .groupBy(*scope, "family", *KEY_VALUE)
         .agg(*named(per_slot=f"array({', '.join(f'count_if(slot = {slot})' for slot in slots)})"))
     )
@@ -72,14 +74,15 @@ def key_usage(
 
 
 def key_metrics(
-    stacked: DataFrame, constraints: Sequence[Constraint] = CONSTRAINTS, scope: Sequence[str] = ()
+    stacked: DataFrame, constraints: Sequence[Constraint] = CONSTRAINTS, scope: Sequence[str] = (), sift: bool = False
 ) -> DataFrame:
     """One row of counts per constraint whose table has rows.
 
     For the keys a, a, a, a, b, null, null there are 2 `repeated_values` (null is a value), 4
     `repeated_rows` and 3 `surplus_rows`. `missing_rows` adds missing-value words to the `null_rows`.
+    With `sift`, only the counts of orphans and of missing or repeated primary keys are complete.
     """
-    return key_usage(stacked, constraints, scope).groupBy(*scope, "constraint_name").agg(*named(**_METRICS))
+    return key_usage(stacked, constraints, scope, sift).groupBy(*scope, "constraint_name").agg(*named(**_METRICS))
 
 
 def key_defects(model: Model) -> DataFrame:
@@ -137,6 +140,30 @@ def _mentions(stacked: DataFrame, constraints: Sequence[Constraint], scope: Sequ
     return listed.selectExpr(*scope, "inline_outer(mentions)")
 
 
+def _near_defects(mentions: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The mentions in every word that has an orphan, or a missing or repeated primary key.
+
+    A word holds 64 neighbouring numbers with a bit for each, or a single text. It has a repeat if it has more rows
+    than bits, and an orphan if a bit is referred to but not held.
+    """
+    word = ["family", "text_key", "number_word"]
+    placed = with_columns(
+        mentions, number_word="shiftright(number_key, 6)", bit="shiftleft(1L, int(coalesce(number_key, 0) & 63))"
+    )
+    words = placed.groupBy(*scope, *word).agg(
+        *named(holders="count_if(slot = 0)", held="bit_or(if(slot = 0, bit, 0))", wanted="bit_or(if(slot > 0, bit, 0))")
+    )
+    defects = (
+        "holders > bit_count(held)",
+        f"holders > 0 AND number_word IS NULL AND {text.is_missing('text_key')}",
+        "(wanted & ~held) <> 0 AND (text_key IS NOT NULL OR number_word IS NOT NULL)",
+    )
+    # A hash is never null, and a collision only lets a sound word through to be counted.
+    label = named(word=f"xxhash64({', '.join([*scope, *word])})")
+    faulty = materialise(words.where(" OR ".join(defects)).select(*label))
+    return joins.look_up(placed.select("*", *label), faulty, ["word"], "left_semi")
+
+
 def _constraint_name(families: list[list[Constraint]]) -> str:
     names = (", ".join(f"'{constraint.name}'" for constraint in members) for members in families)
     return f"array({', '.join(f'array({members})' for members in names)})[family][slot]"

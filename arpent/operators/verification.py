@@ -54,8 +54,9 @@ def find_errors(files: DataFrame, cells: DataFrame, period: Period = EXPECTED_PE
 
     Every check runs whatever the others find; one that lacks its file or column finds nothing.
     """
-    needed = with_columns(cells, type_cell="code_type_local", day=dates.to_date("date_mutation"))
-    needed = materialise(_with_text_keys(needed).select(*_TABLE, *_KEY_COLUMNS, "type_cell", "day"))
+    day = f"if(date_mutation IS NULL, NULL, {dates.to_date('date_mutation')})"
+    needed = materialise(cells.select(*_TABLE, *_KEY_COLUMNS, *named(day=day)))
+    needed = _with_text_keys(with_columns(needed, type_cell="code_type_local"))
     return union_all([_file_errors(files), _key_errors(files, needed), _scope_errors(files, needed, period)])
 
 
@@ -93,7 +94,7 @@ def text_report(files: DataFrame, errors: DataFrame) -> DataFrame:
 
 def _with_text_keys(cells: DataFrame) -> DataFrame:
     """Keys as the file checks compare them: trimmed, all blanks being one ordinary value."""
-    return with_columns(cells, **{name: f"coalesce({text.trim(name)}, '')" for name in _KEY_COLUMNS})
+    return with_columns(cells, **{name: f"coalesce({text.trim_cell(name)}, '')" for name in _KEY_COLUMNS})
 
 
 def _checkable_constraints(files: DataFrame) -> DataFrame:

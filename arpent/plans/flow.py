@@ -13,6 +13,7 @@ from arpent.operators import constraints, deliveries
 from arpent.operators.report import describe_answers
 from arpent.plans import delivered_files, preparation, questions
 from arpent.registry import job
+from arpent.session import run_together
 from arpent.sheets import CENSUS, DIRECTORY, SHEETS
 from arpent.sources import catalog, csv_files, scratch, workbooks
 from arpent.sources.store import Store
@@ -75,10 +76,14 @@ def _run(
 
     if _is_due(clean):
         prepare(clean)
-    if _is_due(verification):
-        delivered_files.verify_clean_files(spark, clean.folder, verification.folder)
-    if _is_due(warehouse):
-        _load_warehouse(clean.path(csv_files.CSV_ENTRY), warehouse, schema or catalog.new_schema_name())
+    # Both only read the clean files, so they run side by side. The warehouse still commits second.
+    readers = {
+        verification: partial(delivered_files.verify_clean_files, spark, clean.folder, verification.folder),
+        warehouse: partial(_load_warehouse, clean.path(csv_files.CSV_ENTRY), warehouse),
+    }
+    run_together(spark, [step for stage, step in readers.items() if _is_due(stage)])
+    if not warehouse.version:
+        warehouse.commit(schema=schema or catalog.new_schema_name())
     _publish(warehouse, schema or warehouse.notes["schema"])
     if _is_due(report):
         questions.market_report(spark, warehouse.folder, report.folder)
@@ -91,13 +96,12 @@ def _is_due(stage: Store) -> bool:
     return not stage.version
 
 
-def _load_warehouse(csv_dir: str, store: Store, schema: str) -> None:
+def _load_warehouse(csv_dir: str, store: Store) -> None:
     typed = {
         table.name: deliveries.type_cells(csv_files.read_table(store.spark, csv_dir, table), [table]).drop("bad_cells")
         for table in TABLES
     }
     constraints.require_integrity(store.write_all(typed))
-    store.commit(schema=schema)
 
 
 def _publish(warehouse: Store, schema: str) -> None:

@@ -15,8 +15,8 @@ from arpent.functions.records import BYTE_ORDER_MARK, header_names
 from arpent.model import EXPECTED_ROWS, TABLES, Model, Table
 from arpent.session import run_together
 from arpent.sources import files, tables
-from arpent.sources.csv_records import DIALECT, find_records
-from arpent.sources.scratch import materialise, measured
+from arpent.sources.csv_records import DIALECT, FoundRecords, find_records
+from arpent.sources.scratch import materialise
 from arpent.sources.store import Store
 
 # The entry of a job's output folder that holds its seven CSV tables.
@@ -84,29 +84,28 @@ def read_records(spark: SparkSession, data_dir: str, expected_rows: Mapping[str,
         raise MissingInputError(f"No {RECORD_TABLE} table and no CSV files in {data_dir}")
 
     folder = files.qualify(spark, data_dir)
-    records = find_records(spark, folder)
-    parts = materialise(_place_parts(records, folder))
+    found = find_records(spark, folder)
+    parts = materialise(_place_parts(found, folder))
     volumes = ", ".join(f"'{name}.csv', {rows:d}L" for name, rows in expected_rows.items())
     return (
-        records.join(broadcast_if_small(parts), "path")
-        .where("position > first_position OR gives_header")
+        found.records.join(broadcast_if_small(parts), "file")
+        .where("position > 0 OR gives_header")
         .selectExpr(
             "delivery_id",
             "file_name",
-            "position - first_position + records_before + 1 AS line_no",
+            "position + records_before + 1 AS line_no",
             "record_text",
-            f"bigint(if(position = first_position, map({volumes})[file_name], NULL)) AS announced_rows",
+            f"bigint(if(position = 0, map({volumes})[file_name], NULL)) AS announced_rows",
         )
     )
 
 
-def _place_parts(records: DataFrame, folder: str) -> DataFrame:
+def _place_parts(found: FoundRecords, folder: str) -> DataFrame:
     """One row per physical file: the delivered file it belongs to, and how many records precede it there.
 
     Parts whose headers disagree leave their table without a header, so that it fails the layout check.
     """
-    parts = records.groupBy("path").agg(*named(position="min(position)", data_records="count(*) - 1"))
-    parts = records.join(broadcast_if_small(measured(parts)), ["path", "position"])
+    parts = with_columns(found.records.where("position = 0").join(found.files, "file"), data_records="record_count - 1")
 
     depth = sum(1 for step in folder.split("/") if step)
     top, below = (f"url_decode(get(array_remove(split(path, '/'), ''), {depth + step}))" for step in (0, 1))
@@ -121,10 +120,9 @@ def _place_parts(records: DataFrame, folder: str) -> DataFrame:
     in_order = whole_file.orderBy("path")
     headers_agree = F.min("header").over(whole_file) == F.max("header").over(whole_file)
     return parts.select(
-        "path",
+        "file",
         "delivery_id",
         "file_name",
-        F.col("position").alias("first_position"),
         (F.sum("data_records").over(in_order) - F.col("data_records")).alias("records_before"),
         ((F.row_number().over(in_order) == 1) & headers_agree).alias("gives_header"),
     )

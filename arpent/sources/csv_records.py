@@ -1,73 +1,125 @@
 """Finding the records of CSV files of any size, whose quoted fields may hold line breaks.
 
-A task that starts in the middle of such a file doesn't know whether it is inside quotes. So each chunk is worked
-out for both cases, and the chunks' outcomes then show which case is true.
+A task that starts in the middle of such a file doesn't know whether it is inside quotes. So the lines are taken in
+short chunks. In a plain chunk every line is a record, which needs neither a shuffle nor a sort. A tangled chunk is
+worked out for both cases, and the chunks' outcomes then show which case is true.
 
 As in `split_fields`, a quote that isn't properly closed is an ordinary character, and so swallows no other record.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arpent.frames import broadcast_if_small, named, with_columns
 from arpent.functions.records import SEPARATOR, closes_quotes, ends_inside_quotes
-from arpent.sources.scratch import materialise, measured
+from arpent.sources.scratch import materialise
 
 DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
-_CHUNK = ["path", "chunk"]
+# The line numbers of a chunk, and those of each piece that it is made of, differ only in so many last bits.
+_CHUNK_BITS = 14
+_PIECE_BITS = 8
 _CASES = {"outside": False, "inside": True}
 
 
-def find_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record under a folder, stored: its file's `path`, its `record_text`, and a `position` there.
+class FoundRecords(NamedTuple):
+    """Each `file` number with its `path` and `record_count`, and each `record_text` with its `file` and `position`."""
+
+    files: DataFrame
+    records: DataFrame
+
+
+def find_records(spark: SparkSession, folder: str) -> FoundRecords:
+    """Every record under a folder, stored.
 
     A line's position is the number of records that end before it, so the lines of one record share theirs.
     """
-    lines = materialise(_traced(_lines(spark, folder)))
+    lines = materialise(_lines(spark, folder))
+    chunks = materialise(_chunks(lines))
+    traced = materialise(_traced(_lines_of(chunks.where("is_tangled"), lines, "closed_later")))
+    starts = materialise(_chunk_starts(chunks, traced))
+
+    plain = _lines_of(starts.where("NOT is_tangled"), lines, "file", "records_before")
     placed = with_columns(
-        lines.join(broadcast_if_small(materialise(_chunk_starts(lines))), _CHUNK),
+        traced.join(broadcast_if_small(starts), "chunk"),
         position="records_before + if(starts_inside, ended_if_inside, ended_if_outside)",
         is_part="if(starts_inside, part_if_inside, part_if_outside)",
     )
-    text = r"array_join(sort_array(collect_list(struct(chunk, line, value))).value, '\n')"
-    joined = materialise(placed.where("is_part").groupBy("path", "position").agg(*named(value=text)))
-    records = placed.where("NOT is_part AND value <> ''").select(*joined.columns).union(joined)
-    return records.select("path", "position", *named(record_text=r"btrim(value, '\r\n')"))
+    text = r"btrim(array_join(sort_array(collect_list(struct(block, line, value))).value, '\n'), '\r\n')"
+    joined = materialise(placed.where("is_part").groupBy("file", "position").agg(*named(record_text=text)))
+    whole_line = r"if(startswith(value, '\r') OR endswith(value, '\r'), btrim(value, '\r'), value)"
+    one_liners = plain.selectExpr("file", "records_before + line - chunk", whole_line).union(
+        placed.where("NOT is_part AND value <> ''").selectExpr("file", "position", whole_line)
+    )
+    return FoundRecords(starts.groupBy("file", "path").agg(*named(record_count="sum(ends)")), joined.union(one_liners))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines, each `closable` if a field that it left open would be properly closed further down its file."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
+    """The lines, numbered without gaps in each `block` that a task reads. One `is_odd` if it may be no whole record."""
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
         "_metadata.file_path AS path",
-        "_metadata.file_block_start AS chunk",
+        "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
         "value",
         f"{closes_quotes('value')} AS closes",
+        f"value = '' OR {ends_inside_quotes('value')} AS is_odd",
+    )
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """One row per `chunk`, which goes by the number of its first line.
+
+    A piece `is_tangled` if it has an odd line, or if a field that is open at its start would be properly closed.
+    Neighbouring pieces of the same kind make a chunk, so that a rare line break tangles only the lines around it.
+    """
+    pieces = lines.groupBy("path", "block", F.shiftright("line", _PIECE_BITS)).agg(
+        *named(
+            line="min(line)",
+            last_line="max(line)",
+            is_odd="bool_or(is_odd)",
+            closes="min_by(closes, if(closes IS NULL, NULL, line))",
+        )
+    )
+    later = _later("path", "block", "line")
+    plain_later, tangled_later = (F.expr(f"count_if(is_tangled = {kind})").over(later) for kind in (False, True))
+    return (
+        pieces.withColumn("closed_later", F.last("closes", ignorenulls=True).over(later))
+        .withColumn("is_tangled", F.expr("is_odd OR coalesce(closes, closed_later, false)"))
+        .withColumn("others_later", F.when(F.col("is_tangled"), plain_later).otherwise(tangled_later))
+        .groupBy("path", "block", F.shiftright("line", _CHUNK_BITS), "is_tangled", "others_later")
+        .agg(*named(chunk="min(line)", last_line="max(last_line)", closed_later="max_by(closed_later, line)"))
+        .select("path", "block", "chunk", "last_line", "closed_later", "is_tangled")
     )
 
-    def next_verdict(*within: str, by: str) -> Column:
-        later = Window.partitionBy(*within).orderBy(F.desc(by)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("closes", ignorenulls=True).over(later)
 
-    chunks = lines.groupBy(*_CHUNK).agg(*named(closes="min_by(closes, if(closes IS NULL, NULL, line))"))
-    chunks = measured(chunks.select(*_CHUNK, next_verdict("path", by="chunk").alias("closed_later")))
-    closable = F.coalesce(next_verdict(*_CHUNK, by="line"), "closed_later", F.lit(False))
-    return lines.join(broadcast_if_small(chunks), _CHUNK).select(*_CHUNK, "line", "value", closable.alias("closable"))
+def _lines_of(chunks: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+    """The lines of some chunks, with `columns` of these. They meet by their numbers, as paths are slow to compare."""
+    is_near = f"shiftright(line, {_CHUNK_BITS}) = shiftright(chunk, {_CHUNK_BITS})"
+    bounds = broadcast_if_small(chunks.select("chunk", "last_line", *columns))
+    within = lines.join(bounds, F.expr(f"{is_near} AND line BETWEEN chunk AND last_line"))
+    return within.select("chunk", "line", "value", "closes", *columns)
+
+
+def _later(within: str, *by: str) -> WindowSpec:
+    """The rows after the current one, of which the nearest is the last."""
+    return Window.partitionBy(within).orderBy(*map(F.desc, by)).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _traced(lines: DataFrame) -> DataFrame:
     """The lines, each with what follows if its chunk starts outside quotes, and if it starts inside.
 
     In either case we learn whether a field is still `open` after the line, whether the line is only `part` of a
-    record, and how many records `ended` before it.
+    record, and how many records `ended` before it. A field stays open only if it is properly closed further down.
     """
+    closable = F.coalesce(F.last("closes", True).over(_later("chunk", "line")), "closed_later", F.lit(False))
     steps = with_columns(
-        lines,
+        lines.select("chunk", "line", "value", closable.alias("closable")),
         open_if_outside="closable AND " + ends_inside_quotes("value"),
         open_if_inside="closable AND " + ends_inside_quotes("""concat('"', value)"""),
     )
-    in_chunk = Window.partitionBy(*_CHUNK).orderBy("line")
+    in_chunk = Window.partitionBy("chunk").orderBy("line")
     earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     outcomes = {}
     for case, starts_open in _CASES.items():
@@ -77,22 +129,25 @@ def _traced(lines: DataFrame) -> DataFrame:
     return _accumulate(steps, in_chunk).withColumns(outcomes)
 
 
-def _chunk_starts(lines: DataFrame) -> DataFrame:
-    """For each chunk, whether it `starts_inside` quotes and the `records_before` it in its file."""
-    steps = lines.groupBy(*_CHUNK).agg(
-        *named(
-            open_if_outside="max_by(open_if_outside, line)",
-            open_if_inside="max_by(open_if_inside, line)",
-            ends_if_outside=_record_ends("outside"),
-            ends_if_inside=_record_ends("inside"),
-        )
+def _chunk_starts(chunks: DataFrame, traced: DataFrame) -> DataFrame:
+    """Add each chunk's `file`, whether it `starts_inside` quotes, its record `ends` and the `records_before` it."""
+    outcomes = traced.groupBy("chunk").agg(
+        *named(**{f"open_if_{case}": f"max_by(open_if_{case}, line)" for case in _CASES}),
+        *named(**{f"ends_if_{case}": _record_ends(case) for case in _CASES}),
     )
-    in_file = Window.partitionBy("path").orderBy("chunk")
-    ends = F.expr("if(starts_inside, ends_if_inside, ends_if_outside)")
+    steps = chunks.join(outcomes, "chunk", "left").fillna(False, [f"open_if_{case}" for case in _CASES])
+    in_file = Window.partitionBy("path").orderBy("block", "chunk")
+    ends = F.expr("if(is_tangled, if(starts_inside, ends_if_inside, ends_if_outside), last_line - chunk + 1)")
     return (
         _accumulate(steps, in_file)
         .withColumn("starts_inside", F.lag("open_if_outside", default=False).over(in_file))
-        .select(*_CHUNK, "starts_inside", (F.sum(ends).over(in_file) - ends).alias("records_before"))
+        .select(
+            *chunks.columns,
+            "starts_inside",
+            F.first("chunk").over(in_file).alias("file"),
+            ends.alias("ends"),
+            (F.sum(ends).over(in_file) - ends).alias("records_before"),
+        )
     )
 
 

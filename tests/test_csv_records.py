@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from arpent.sources import csv_files
-from tests.support import rows, settings
+from arpent.sources import csv_files, csv_records
+from arpent.sources.scratch import materialise
+from tests.support import rows, settings, shuffled_rows
 
 
 def as_record(fields: list[str]) -> str:
@@ -45,3 +46,29 @@ def test_odd_records_and_broken_quotes_spoil_no_other_record(read, data):
 def test_a_record_may_have_any_number_of_fields(spark, data):
     Path(data, "a.csv").write_text("left;right\n" + "x;" * 21_000)
     assert rows(csv_files.read_records(spark, data), "length(record_text)") == [(10,), (42_000,)]
+
+
+def test_only_the_lines_around_a_line_break_are_shuffled(spark, data, monkeypatch):
+    shuffled = []
+
+    def count_and_store(table):
+        shuffled.append(shuffled_rows(table))
+        return materialise(table)
+
+    monkeypatch.setattr(csv_records, "materialise", count_and_store)
+    records = [f'{number};"a;b"' if number % 5000 else f'{number};"a\nb"' for number in range(20_000)]
+    Path(data, "a.csv").write_text("\n".join(records))
+    assert rows(csv_files.read_records(spark, data), "line_no", "record_text") == list(enumerate(records, 1))
+    assert 0 < sum(shuffled) < len(records) / 10
+
+
+def test_a_field_may_span_pieces_and_chunks_that_look_plain(read, data, monkeypatch):
+    monkeypatch.setattr(csv_records, "_PIECE_BITS", 1)
+    monkeypatch.setattr(csv_records, "_CHUNK_BITS", 4)
+    generator, wanted = random.Random(5), []
+    cells = ["plain"] * 12 + ["x\n" * 40, "a\nb", '"\n\n"', ";", 'a "b"']
+    for name, line_end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        records = [as_record(generator.choices(cells, k=2)) for _ in range(60)]
+        Path(data, name).write_bytes(("\n\n\n" + line_end.join(records)).encode())
+        wanted += [(name, number, record) for number, record in enumerate(records, 1)]
+    assert read(data) == wanted
